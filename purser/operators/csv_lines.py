@@ -104,7 +104,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
             F.count_if(F.col("value") == "").alias("n_empty"),
         )
     )
-    data_type = F.lit(list(csv_fields.WIDENING_TYPES))[F.col("type_no")]
+    data_type = F.get(F.lit(list(csv_fields.WIDENING_TYPES)), F.col("type_no"))
     return headers.join(summaries, place, "left").select(
         "file_id",
         (F.col("position") + 1).alias("field_no"),

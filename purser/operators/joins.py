@@ -37,8 +37,8 @@ def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
 
 
 def broadcast_if_small(table: DataFrame, limit: int | None = None) -> DataFrame:
-    """The stored table, marked for broadcast if ``fits_broadcast`` allows it."""
-    return F.broadcast(table) if fits_broadcast(table, limit) else table
+    """The stored table, marked for broadcast if it fits, and else for a join that can spill."""
+    return F.broadcast(table) if fits_broadcast(table, limit) else table.hint("merge")
 
 
 def _hot_keys(rows: DataFrame, key: str, n_partitions: int) -> list:
@@ -62,7 +62,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     own_salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
     salted_rows = rows.withColumn("_salt", own_salt)
-    salted_table = table.withColumn("_salt", every_salt)
+    salted_table = table.withColumn("_salt", every_salt).hint("merge")
     return _left_join(salted_rows, salted_table, [key, "_salt"]).drop("_salt")
 
 

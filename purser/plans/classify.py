@@ -17,10 +17,17 @@ from purser.passengers.model import with_predicted_label
 from purser.passengers.rules import CATEGORIES, INPUTS, LABELLED, UNLABELLED
 from purser.passengers.tables import KEY, LABEL, read_table
 from purser.plans.profiling import sorted_fare_profile
-from purser.sources.csv import write_csv
+from purser.sources.csv import read_csv, write_csv
 from purser.sources.files import require_absent
 from purser.sources.scratch import scratch_path, stage
 
+REPORTS = ("fare_profile", "search", "parameters", "quality")
+
+
+def read_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """One of the ``REPORTS`` of a finished run."""
+    return read_csv(spark, f"{out_dir}/reports/{name}", multi_line=True)
+
 
 def classify_lines(
     lines: DataFrame,
@@ -87,3 +94,6 @@ def classify_end_to_end(
     """Go from raw passenger lists to predicted labels with a cross-validated random forest."""
     lines = read_table(spark, data_dir, "manifest_lines")
     return classify_lines(lines, out_dir or scratch_path(spark, "classified"))
+
+
+JOBS = (classify_end_to_end,)

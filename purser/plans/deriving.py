@@ -96,3 +96,6 @@ def family_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col(LABEL) == 1).alias("n_survived"),
         F.max("size").alias("declared_size"),
     ).withColumn("is_complete", F.col("n_members").eqNullSafe(F.col("declared_size")))
+
+
+JOBS = (derive_features, sql_other_titles, title_segments, family_groups)

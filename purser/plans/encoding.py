@@ -122,3 +122,15 @@ def build_feature_matrix(
     set_aside = both_datasets(lambda dataset: failing(_prepared(spark, data_dir, dataset), checks))
     set_aside.write.parquet(f"{out_dir}/quarantine")
     return both_datasets(encoded)
+
+
+JOBS = (
+    index_categories,
+    index_tickets,
+    index_and_decode_label,
+    one_hot_keep_unseen,
+    bucketize_fares,
+    learn_bucket_edges,
+    unencodable_rows,
+    build_feature_matrix,
+)

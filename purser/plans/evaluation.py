@@ -73,3 +73,16 @@ def accuracy_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     per_slice = joined.fillna({"is_matched": False}).groupBy(*slices).agg(*sums)
     rates = metrics.with_rates(per_slice)
     return rates.select(*slices, "n_rows", "false_pos", "false_neg", "accuracy")
+
+
+JOBS = (
+    area_under_pr,
+    area_under_pr_binned,
+    pr_curve,
+    area_under_roc,
+    best_threshold,
+    select_best_scorer,
+    confusion_metrics,
+    calibration_bins,
+    accuracy_by_slice,
+)

@@ -77,3 +77,6 @@ def age_fill_error(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     by_method = errors.unpivot("n_rows", list(guesses), "method", "mean_abs_error")
     return by_method.select("method", "n_rows", "mean_abs_error")
+
+
+JOBS = (fill_constants, fill_group_median, fill_fare_by_ticket, fill_port_by_class, age_fill_error)

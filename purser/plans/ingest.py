@@ -7,7 +7,7 @@ from purser.operators.csv_lines import infer_columns
 from purser.passengers.manifests import LoadedManifests, parse_manifests
 from purser.passengers.rules import UNLABELLED
 from purser.passengers.tables import read_passengers, read_table
-from purser.sources.csv import read_csv, write_csv
+from purser.sources.csv import LINE_END, read_csv, write_csv
 from purser.sources.scratch import scratch_path
 
 
@@ -45,4 +45,7 @@ def export_csv(
     out_dir = out_dir or scratch_path(spark, "export")
     passengers = read_passengers(spark, data_dir, UNLABELLED)
     write_csv(passengers, out_dir, single_file=single_file, overwrite=overwrite)
-    return read_csv(spark, out_dir, passengers.schema, multi_line=True)
+    return read_csv(spark, out_dir, passengers.schema, multi_line=True, line_end=LINE_END)
+
+
+JOBS = (ingest_manifests, csv_rejected_lines, csv_infer_schema, export_csv)

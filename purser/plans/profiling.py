@@ -116,3 +116,18 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     passengers = read_all_passengers(spark, data_dir)
     banded = features.banded_features()
     return profile.category_drift(passengers, banded, "dataset", LABELLED, UNLABELLED)
+
+
+JOBS = (
+    fare_profile,
+    column_profile,
+    category_cardinalities,
+    preview_rows,
+    null_rows,
+    missing_ages_by_title,
+    median_fare_by_title,
+    median_age_listed_titles,
+    title_coverage,
+    survival_by_feature,
+    feature_drift,
+)

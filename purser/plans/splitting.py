@@ -52,3 +52,6 @@ def ticket_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the passengers about 80/20 so that people on one ticket are never on both sides."""
     passengers = read_passengers(spark, data_dir, LABELLED).select(KEY, "ticket").distinct()
     return split.split_by_group(passengers, KEY, "ticket")
+
+
+JOBS = (train_holdout_split, random_split, stratified_folds, fold_class_balance, ticket_split)

@@ -96,3 +96,12 @@ def learning_curve(
         "train_percent int, n_train bigint, n_holdout bigint, "
         "train_area double, holdout_area double",
     )
+
+
+JOBS = (
+    train_holdout_scores,
+    forest_holdout_predictions,
+    out_of_fold_scores,
+    forest_per_class,
+    learning_curve,
+)

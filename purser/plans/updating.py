@@ -62,3 +62,6 @@ def rescore_changed(spark: SparkSession, data_dir: str, out_dir: str | None = No
     if not rescored.isEmpty():
         table.merge(f"rescoring{len(table.merged_batches())}", rescored)
     return table.read().drop("changed_at")
+
+
+JOBS = (upsert_passengers, rescore_changed)

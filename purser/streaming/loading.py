@@ -84,3 +84,6 @@ def stream_score_updates(
     keep = ["update_id", KEY]
     distinct = first_deliveries(updates.select(*keep, *MODEL_COLUMNS), "update_id")
     return append_to_table(model.predict(distinct, keep), out_dir, pace)
+
+
+JOBS = (stream_ingest_manifests, stream_prepare_updates, stream_score_updates)

@@ -89,3 +89,6 @@ def stream_daily_accuracy(
         "scorer", "score_date", "n_rows", "n_positive", "false_pos", "false_neg", "accuracy"
     )
     return keep_summary(accuracy, out_dir or scratch_path(spark, "accuracy"), pace)
+
+
+JOBS = (stream_fare_profile, stream_daily_gaps, stream_daily_accuracy)
