@@ -11,6 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def nan_to_null(value: Column | str) -> Column:
     """The value as a double, with NaN turned into null."""
     return F.nanvl(value, F.lit(None).cast("double"))
@@ -23,12 +27,12 @@ def is_missing(value: Column | str) -> Column:
 
 def is_finite(value: Column | str) -> Column:
     """True for ordinary numbers only: not for null, NaN or the infinities."""
-    return F.abs(nan_to_null(value)) < math.inf
+    return F.abs(value) < math.inf
 
 
 def finite(value: Column | str) -> Column:
-    """The value as a double, with NaN and the infinities turned into null."""
-    return F.when(is_finite(value), nan_to_null(value))
+    """The value, with NaN and the infinities turned into null."""
+    return F.when(is_finite(value), _column(value))
 
 
 def bucket(value: Column | str, lower_edges: Sequence[float]) -> Column:
@@ -36,6 +40,8 @@ def bucket(value: Column | str, lower_edges: Sequence[float]) -> Column:
 
     The last bucket has no upper end. Missing values and those below the first edge give null.
     """
-    number = nan_to_null(value)
-    edges_reached = sum((number >= edge).cast("int") for edge in lower_edges)
-    return F.when(number >= lower_edges[0], edges_reached - 1)
+    number = _column(value)
+    chosen = F.when(is_missing(number) | (number < lower_edges[0]), None)
+    for bucket_no, upper_edge in enumerate(lower_edges[1:]):
+        chosen = chosen.when(number < upper_edge, bucket_no)
+    return chosen.otherwise(len(lower_edges) - 1)

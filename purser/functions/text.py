@@ -11,4 +11,4 @@ def run_before(text: Column | str, characters: str, terminator: str) -> Column:
     and null for null text. A match is tried only where a run starts and never backtracks, so the
     cost stays linear even for a text that is one very long word.
     """
-    return F.regexp_extract(text, f"(?<!{characters})({characters}++){terminator}", 1)
+    return F.regexp_extract(text, f"(?<!{characters})(?>({characters}+)){terminator}", 1)

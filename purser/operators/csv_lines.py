@@ -4,6 +4,8 @@ A table of lines has the columns ``file_id``, ``line_no`` and ``line_text``; lin
 its header. Every line is judged on its own, so one huge file costs no more than many small ones.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import reduce
 from operator import or_
@@ -13,14 +15,30 @@ from pyspark.sql import functions as F
 
 from purser.functions import csv_fields
 from purser.functions.flags import switch
-from purser.functions.numeric import is_finite
-from purser.sources.tables import Columns
+from purser.sources.tables import Columns, ddl
 
 
 def _with_text(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_text", csv_fields.without_carriage_return(F.col("line_text")))
 
 
+def _record(text: Column, columns: Columns) -> Column:
+    """The typed fields of a line that passes the strict checks, else null."""
+    schema = ddl({**columns, "_unreadable": "string"})
+    options = {**csv_fields.DOUBLED_QUOTES, "columnNameOfCorruptRecord": "_unreadable"}
+    return F.when(csv_fields.fits_types(text, columns.values()), F.from_csv(text, schema, options))
+
+
+def _reason(text: Column, record: Column, columns: Columns, key: str) -> Column:
+    doubles = [record[name] for name, data_type in columns.items() if data_type == "double"]
+    overflows = [record["_unreadable"].isNotNull(), *(F.abs(x) == math.inf for x in doubles)]
+    return (
+        F.when(record.isNull() & ~csv_fields.is_well_formed(text, len(columns)), "shape")
+        .when(reduce(or_, overflows, record.isNull()), "number")
+        .when(record[key].isNull(), "no_id")
+    )
+
+
 def parse_lines(
     lines: DataFrame, layouts: Mapping[str, Columns], layout: Column, key: str
 ) -> DataFrame:
@@ -34,46 +52,27 @@ def parse_lines(
     * ``number``: a numeric field that is not plain digits or does not fit its type,
     * ``no_id``: an empty ``key`` field.
     """
-    types = {name: kind for columns in layouts.values() for name, kind in columns.items()}
-    text, fields = F.col("_text"), F.col("_fields")
-
-    def by_layout(expression) -> Column:
-        return switch(F.col("_layout"), {name: expression(c) for name, c in layouts.items()})
-
-    def field(name: str) -> Column:
-        return by_layout(lambda c: fields[list(c).index(name)] if name in c else F.lit(None))
-
-    fits = by_layout(lambda columns: csv_fields.fits_types(text, columns.values()))
-    is_intact = by_layout(lambda columns: csv_fields.is_well_formed(text, len(columns)))
+    text, records = F.col("_text"), F.col("_records")
+    parsed = [
+        F.when(layout == name, _record(text, columns)).alias(name)
+        for name, columns in layouts.items()
+    ]
     # Filters cannot move below a generator. Without it, a filter on the verdict would be rewritten
-    # in terms of the raw text and split each line once per field.
-    split_once = F.explode(F.array(F.when(fits, csv_fields.split_fields(text))))
-    given = {name: F.col(f"_{name}") for name in types}
-    typed = (
-        _with_text(lines)
-        .withColumn("_layout", layout)
-        .withColumn("_fields", split_once)
-        .withColumns({f"_{name}": field(name) for name in types})
-        .withColumns({f"_{name}": _value(raw) for name, raw in given.items()})
-        .withColumns({name: given[name].try_cast(kind) for name, kind in types.items()})
-    )
-
-    numbers = [name for name, kind in types.items() if kind != "string"]
-    overflows = [given[name].isNotNull() & ~is_finite(name).eqNullSafe(True) for name in numbers]
+    # in terms of the raw text and parse each line several times.
+    with_records = _with_text(lines).withColumn("_records", F.explode(F.array(F.struct(*parsed))))
+
+    fields = defaultdict(list)
+    for name, columns in layouts.items():
+        for column in columns:
+            fields[column].append(records[name][column])
+    reasons = {name: _reason(text, records[name], layouts[name], key) for name in layouts}
     is_skipped = (F.col("line_no") == 1) | (text == "")
-    reason = (
-        F.when(is_skipped, None)
-        .when(fields.isNull() & ~is_intact, "shape")
-        .when(reduce(or_, overflows, fields.isNull()), "number")
-        .when(F.col(key).isNull(), "no_id")
+    return with_records.select(
+        *lines.columns,
+        *(F.coalesce(*sources).alias(column) for column, sources in fields.items()),
+        is_skipped.alias("is_skipped"),
+        F.when(~is_skipped, switch(layout, reasons)).alias("reason"),
     )
-    verdict = [is_skipped.alias("is_skipped"), reason.alias("reason")]
-    return typed.select(*lines.columns, *types, *verdict)
-
-
-def _value(field: Column) -> Column:
-    """The text of a field, or null if it is empty."""
-    return F.when(~field.isin("", '""'), csv_fields.unquote(field))
 
 
 def _fields_by_position(lines: DataFrame) -> DataFrame:

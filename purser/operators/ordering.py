@@ -60,28 +60,30 @@ def running_totals(
     itself, and ``n_total``, the sum over its group.
     """
     sliced = _with_slices(stage(rows, "totals"), order)
-    # Structs compare equal where their fields are both null, so null keys form groups too.
-    sliced = sliced.withColumn("_group", F.struct(*by) if by else F.lit(0))
-    direction = F.desc if descending else F.asc
+    direction = F.desc_nulls_first if descending else F.asc_nulls_first
+    totals = {amount: f"{amount}_total" for amount in amounts}
 
-    group = Window.partitionBy("_group").orderBy(direction("_slice"))
+    # Each slice of a group gets an opening balance: a row that sorts first, having no value to
+    # order by, and carries the sums of the earlier slices. A group has one such row per slice.
+    group = Window.partitionBy(*by).orderBy(direction("_slice"))
     earlier_slices = group.rowsBetween(Window.unboundedPreceding, -1)
     all_slices = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    per_slice = sliced.groupBy("_group", "_slice").agg(*(F.sum(a).alias(a) for a in amounts))
-    carried = per_slice.select(
-        "_group",
+    per_slice = sliced.groupBy(*by, "_slice").agg(*(F.sum(a).alias(a) for a in amounts))
+    openings = per_slice.select(
+        *by,
         "_slice",
-        *(F.zeroifnull(F.sum(a).over(earlier_slices)).alias(f"_{a}_carried") for a in amounts),
-        *(F.sum(a).over(all_slices).alias(f"{a}_total") for a in amounts),
+        *(F.sum(amount).over(earlier_slices).alias(amount) for amount in amounts),
+        *(F.sum(amount).over(all_slices).alias(total) for amount, total in totals.items()),
     )
 
-    within_slice = (
-        Window.partitionBy("_group", "_slice")
+    so_far = (
+        Window.partitionBy("_slice", *by)
         .orderBy(direction(order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    so_far = [
-        (F.col(f"_{a}_carried") + F.sum(a).over(within_slice)).alias(f"{a}_so_far") for a in amounts
-    ]
-    totals = [f"{a}_total" for a in amounts]
-    return sliced.join(carried, ["_group", "_slice"]).select(*rows.columns, *so_far, *totals)
+    summed = sliced.unionByName(openings, allowMissingColumns=True).select(
+        *rows.columns,
+        *(F.sum(amount).over(so_far).alias(f"{amount}_so_far") for amount in amounts),
+        *(F.first(total).over(so_far).alias(total) for total in totals.values()),
+    )
+    return summed.where(F.col(order).isNotNull())

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.functions.flags import translate
-from purser.functions.numeric import is_finite
 from purser.learning.forest import Forest, ForestSetting
 from purser.operators.encode import VectorLayout, learn_vocabularies
 from purser.operators.impute import learn_medians
@@ -36,7 +35,7 @@ def read_examples(spark: SparkSession, data_dir: str, **extra: Column) -> DataFr
 
 def _without_implausible_numbers(passengers: DataFrame) -> DataFrame:
     plausible = {
-        name: F.when(F.col(name).between(low, high) & is_finite(name), F.col(name))
+        name: F.when(F.col(name).between(low, high), F.col(name))
         for name, (low, high) in rules.PLAUSIBLE_RANGES.items()
     }
     titled = features.with_salutation(passengers)

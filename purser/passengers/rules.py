@@ -1,6 +1,7 @@
 """The fixed values that define the passenger features and fills."""
 
 import math
+import sys
 
 LABELLED, UNLABELLED = "labelled", "unlabelled"
 
@@ -74,5 +75,5 @@ PLAUSIBLE_RANGES = {
     "sibsp": (0, 20),
     "parch": (0, 20),
     "age": (0, 120),
-    "fare": (0, math.inf),
+    "fare": (0, sys.float_info.max),
 }

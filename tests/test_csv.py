@@ -4,7 +4,9 @@ from itertools import product
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from purser.operators.csv_lines import parse_lines
 from purser.passengers.manifests import REJECTED, LoadedManifests, read_manifest_files
 from purser.plans.ingest import csv_rejected_lines, export_csv, ingest_manifests
 from purser.sources.csv import read_csv, read_lines, write_csv
@@ -13,6 +15,11 @@ from tests.support import assert_same_rows, load_rows, session_settings
 
 HEADER = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
 
+SPECIAL_CHARACTERS = ['"', ",", "\\", "\r", "\n", "\t", " ", "#", "\0", "\ufeff", "é"]
+SPECIAL_TEXTS = [
+    "".join(letters) for n in (1, 2, 3, 4) for letters in product(SPECIAL_CHARACTERS, repeat=n)
+]
+
 
 def test_reads_doubled_quotes_and_infers_types(spark, tmp_path):
     # Made-up names.
@@ -34,8 +41,7 @@ def test_reads_doubled_quotes_and_infers_types(spark, tmp_path):
 
 
 def test_every_short_text_of_special_characters_comes_back(spark, tmp_path):
-    alphabet = ['"', ",", "\\", "\r", "\n", "\t", " ", "#", "\0", "\ufeff", "é"]
-    texts = ["".join(letters) for n in (1, 2, 3, 4) for letters in product(alphabet, repeat=n)]
+    texts = SPECIAL_TEXTS
     rows = small_table(spark, zip(texts, range(len(texts)), texts), "a string, n int, b string")
     write_csv(rows, str(tmp_path / "out"))
     assert_same_rows(read_csv(spark, str(tmp_path / "out"), rows.schema, multi_line=True), rows)
@@ -47,6 +53,37 @@ def test_every_short_text_of_special_characters_comes_back(spark, tmp_path):
     assert_same_rows(read_elsewhere, rows)
 
 
+def strict_fields(line: str) -> list[str | None] | None:
+    """The fields of a line, read one character at a time, or None if its quoting is broken."""
+    fields, state = [""], "start"
+    for character in line:
+        if character == "," and state != "quoted":
+            fields, state = [*fields, ""], "start"
+        elif character == '"' and state in ("start", "quoted"):
+            state = "quoted" if state == "start" else "closed"
+        elif (character == '"') != (state == "closed"):
+            return None
+        else:
+            fields[-1] += character
+            state = "quoted" if state in ("quoted", "closed") else "plain"
+    return None if state == "quoted" else [field or None for field in fields]
+
+
+def test_every_short_line_is_judged_and_parsed_strictly(spark):
+    patterns = ["1,{}", "1,{},x", "1,x,{}", '1,"{}",x', '1,x,"{}"']
+    texts = [pattern.format(text) for pattern in patterns for text in SPECIAL_TEXTS]
+    expected = []
+    for line_no, text in enumerate(texts, 2):
+        fields = strict_fields(text.removesuffix("\r")) or []
+        verdict = (*fields[1:], None) if len(fields) == 3 else (None, None, "shape")
+        expected.append((line_no, text, *verdict))
+
+    lines = small_table(spark, enumerate(texts, 2), "line_no bigint, line_text string")
+    layouts = {"only": {"id": "int", "a": "string", "b": "string"}}
+    parsed = parse_lines(lines, layouts, F.lit("only"), "id")
+    assert_same_rows(parsed.select("line_no", "line_text", "a", "b", "reason"), expected)
+
+
 def test_doubles_come_back_exactly(spark, tmp_path):
     numbers = [0.1 + 0.2, -0.0, 5e-324, 1.7976931348623157e308, math.inf, -math.inf, math.nan, None]
     rows = small_table(spark, enumerate(numbers), "n int, x double")
