@@ -52,7 +52,9 @@ def grow_flag_tree(
     one aggregation over those counts.
     """
     flags = [flag(condition).alias(name) for name, condition in conditions.items()]
-    counts = rows.groupBy(*flags).agg(F.count("*").alias("n_rows"), F.sum(label).alias("n_positive"))
+    counts = rows.groupBy(*flags).agg(
+        F.count("*").alias("n_rows"), F.sum(label).alias("n_positive")
+    )
     combinations = counts.select(F.array(*conditions).alias("flags"), "n_rows", "n_positive")
     placed = stage(combinations, "combinations").withColumn("node_id", F.lit(1))
 

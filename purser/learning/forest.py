@@ -22,16 +22,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.operators.encode import VectorLayout
-from purser.operators.metrics import usable_scores
+from purser.operators.metrics import as_scores
 from purser.operators.quantiles import exact_quantiles, numeric_values
 from purser.operators.split import SEED
 from purser.sources.files import read_json, write_json
+from purser.sources.scratch import stage
 from purser.sources.tables import small_table
 
 # Bagging draws weighted rows whole. Heavy ones are cut into pieces so that it always has about
 # this many to draw from; with fewer training rows than this, each is a piece of its own.
 _BAGGING_PIECES = 10_000
-_PIECES_PER_TASK = 20_000
+
+# Fixed rather than taken from the cluster's size, since the partitions decide the random draws.
+_ROWS_PER_TASK = 20_000
 
 # Declaring both classes saves MLlib a pass and gives two probabilities even if one class is absent.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -89,15 +92,6 @@ def tally(rows: DataFrame, layout: VectorLayout, binning: Binning, by: Sequence[
     return binning.apply(rows).groupBy(*by, *layout.inputs).agg(F.count("*").alias("n_rows"))
 
 
-@contextmanager
-def _persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def training_set(tallied: DataFrame, layout: VectorLayout, label: str) -> Iterator[DataFrame]:
     """``features, label, weight`` from the result of ``tally``, cached while the block runs.
@@ -106,26 +100,28 @@ def training_set(tallied: DataFrame, layout: VectorLayout, label: str) -> Iterat
     their content, so the same data gives the same forest on any cluster.
     """
     columns = [*layout.inputs, label]
-    with _persisted(tallied.groupBy(*columns).agg(F.sum("n_rows").alias("n_rows"))) as counts:
-        n_distinct, n_rows = counts.agg(F.count("*"), F.sum("n_rows")).first()
-        if not n_rows:
-            raise ValueError("there are no rows to train on")
-        # MLlib also needs at least as many rows as a nominal input has codes.
-        fewest_pieces = max(2, *layout.nominal.values(), 0)
-        piece_weight = min(math.ceil(n_rows / _BAGGING_PIECES), n_rows / fewest_pieces)
-        n_pieces = F.ceil(F.col("n_rows") / piece_weight).cast("int")
-        weight = F.explode(F.array_repeat(F.col("n_rows") / n_pieces, n_pieces))
-        weighted = (
-            counts.repartition(math.ceil(n_distinct / _PIECES_PER_TASK), *columns)
-            .sortWithinPartitions(*columns)
-            .select(
-                layout.vector(),
-                F.col(label).cast("double").alias("label", metadata=_TWO_CLASSES),
-                weight.alias("weight"),
-            )
+    counts = stage(tallied.groupBy(*columns).agg(F.sum("n_rows").alias("n_rows")), "training")
+    n_distinct, n_rows = counts.agg(F.count("*"), F.sum("n_rows")).first()
+    if not n_rows:
+        raise ValueError("there are no rows to train on")
+
+    # MLlib also needs at least as many rows as a nominal input has codes.
+    fewest_pieces = max([2, *layout.nominal.values()])
+    piece_weight = min(math.ceil(n_rows / _BAGGING_PIECES), n_rows / fewest_pieces)
+    n_pieces = F.ceil(F.col("n_rows") / piece_weight).cast("int")
+    weighted = (
+        counts.repartition(math.ceil(n_distinct / _ROWS_PER_TASK), *columns)
+        .sortWithinPartitions(*columns)
+        .select(
+            layout.vector(),
+            F.col(label).cast("double").alias("label", metadata=_TWO_CLASSES),
+            F.explode(F.array_repeat(F.col("n_rows") / n_pieces, n_pieces)).alias("weight"),
         )
-        with _persisted(weighted):
-            yield weighted
+    )
+    try:
+        yield weighted.persist()
+    finally:
+        weighted.unpersist()
 
 
 def grow(training: DataFrame, setting: ForestSetting) -> RandomForestClassificationModel:
@@ -176,7 +172,7 @@ class Forest:
     def scores_for_metrics(self, rows: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
         """Input for the quality measures. Rows that are the same to the forest are scored once."""
         tallied = tally(rows, self.layout, self.binning, [*by, label])
-        return usable_scores(self.score_binned(tallied), "probability", label, "n_rows")
+        return as_scores(self.score_binned(tallied), "probability", label, "n_rows")
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the impurity decrease, its one-hot slots added together."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from purser.learning.forest import Forest, ForestSetting, grow, learn_binnings, tally, training_set
 from purser.learning.parallel import run_concurrently
 from purser.operators.encode import VectorLayout
-from purser.operators.metrics import precision_recall_area, usable_scores
+from purser.operators.metrics import as_scores, precision_recall_area
 from purser.operators.ordering import number_rows
 from purser.operators.split import SEED, TRAIN
 from purser.sources.scratch import stage
@@ -26,7 +26,8 @@ def shuffled_copies(rows: DataFrame, columns: Sequence[str], seed: int = SEED) -
     previous = F.pmod(F.col("_position") - 1, F.lit(max(ring.count(), 1)))
     donors = ring.select(previous.alias("_position"), F.struct(*columns).alias("_next"))
 
-    copies = ring.join(donors, "_position").withColumn("shuffled", F.explode(F.lit([None, *columns])))
+    each_copy = F.explode(F.lit([None, *columns]))
+    copies = ring.join(donors, "_position").withColumn("shuffled", each_copy)
     swapped = {
         name: F.when(F.col("shuffled") == name, F.col("_next")[name]).otherwise(F.col(name))
         for name in columns
@@ -70,7 +71,7 @@ def eliminate_inputs(
     def judge(step: tuple[Forest, str]) -> EliminationStep:
         forest, weakest = step
         scored = forest.score_binned(tallied.where(~is_train))
-        areas = precision_recall_area(usable_scores(scored, "probability", label, "n_rows"), [subset])
+        areas = precision_recall_area(as_scores(scored, "probability", label, "n_rows"), [subset])
         by_subset = dict(areas.select(subset, "area").collect())
         return EliminationStep(forest.layout.inputs, weakest, by_subset)
 

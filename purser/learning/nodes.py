@@ -57,11 +57,12 @@ def _flatten_trees(saved: DataFrame, max_depth: int) -> DataFrame:
             return 1 + min(below, default=math.inf)
 
         def visit(node: dict, node_id: int, settled: list):
+            """``settled[d]`` is the probability of the ancestor that is a leaf at depth limit d."""
             depth, weights = node_id.bit_length() - 1, node["impurityStats"]
             probability = weights[1] / sum(weights) if sum(weights) else None
             # MLlib prunes a split until the tree is deep enough for it to change a prediction.
-            splits_from = min(depth + levels_to_other_label(node, node["prediction"]), max_depth + 1)
-            settled = settled + [probability] * (splits_from - len(settled))
+            splits_from = depth + levels_to_other_label(node, node["prediction"])
+            settled = settled + [probability] * (min(splits_from, max_depth + 1) - len(settled))
             row = {**node, "node_id": node_id, "depth": depth, "probability": probability}
             if not children(node):
                 yield {**row, "gain": None, "probability_by_depth": settled}

@@ -37,7 +37,8 @@ def forest_rules(forest: Forest, rows: DataFrame, label: str) -> DataFrame:
     Node n of a tree sends a row to node 2n if the test holds, else to node 2n + 1. The value
     tested is the column ``feature``, or 1 or 0 for whether it equals ``category``. The test is
     that the value is at most ``threshold``, given in the column's own unit, or among
-    ``left_values``. Leaves have no feature. A row's score is the mean ``probability`` of its leaves.
+    ``left_values``. Leaves have no feature. A row's score is the mean ``probability`` of the
+    leaves that it reaches.
     """
     spark = rows.sparkSession
     saved = scratch_path(spark, "trees")

@@ -82,7 +82,9 @@ def learn_medians(
     both = per_group.unionByName(overall, allowMissingColumns=True)
 
     medians = exact_medians(both, ["is_overall", key, "column_name"], "value")
-    as_columns = [F.max(F.when(F.col("column_name") == c, F.col("value"))).alias(c) for c in columns]
+    as_columns = [
+        F.max(F.when(F.col("column_name") == name, F.col("value"))).alias(name) for name in columns
+    ]
     table = stage(medians.groupBy("is_overall", key).agg(*as_columns), "medians")
     found = table.where("is_overall").first()
     fallbacks = {name: found[name] if found else None for name in columns}

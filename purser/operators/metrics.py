@@ -1,6 +1,6 @@
 """Quality measures for two-class scores, for any number of models at once.
 
-``usable_scores`` brings scored rows into the form that the other functions take. Those give one
+``as_scores`` brings scored rows into the form that the other functions take. Those give one
 result per group of ``by``, such as a model or a model and fold. Curves and areas are exact: rows
 are counted per distinct score and the counts are summed along the scores in parallel slices, so a
 model with billions of distinct scores is no special case.
@@ -27,13 +27,13 @@ def predicted_label(score: str) -> Column:
     return flag(F.col(score) > CUT_OFF)
 
 
-def usable_scores(rows: DataFrame, score: str, label: str, count: str | None = None) -> DataFrame:
-    """The rows with a finite score and label 0 or 1, with ``score, positives, negatives`` added.
+def as_scores(rows: DataFrame, score: str, label: str, count: str | None = None) -> DataFrame:
+    """Add ``score, positives, negatives`` to rows with a finite score and label 0 or 1.
 
     The last two say how many cases of each label a row stands for: one, or the column ``count``.
     """
     cases = (F.col(count) if count else F.lit(1)).cast("bigint")
-    return rows.where(is_finite(score) & F.col(label).isin(0, 1)).withColumns(
+    return rows.withColumns(
         {
             "score": F.col(score),
             "positives": cases * flag(F.col(label) == 1),
@@ -42,6 +42,14 @@ def usable_scores(rows: DataFrame, score: str, label: str, count: str | None = N
     )
 
 
+def usable_scores(rows: DataFrame, score: str, label: str) -> DataFrame:
+    """Like ``as_scores``, for stored scores among which other scores and labels are to be skipped.
+
+    Scores fresh from a model need no such filter, which would make Spark compute them twice.
+    """
+    return as_scores(rows.where(is_finite(score) & F.col(label).isin(0, 1)), score, label)
+
+
 def _cases() -> Column:
     return F.col("positives") + F.col("negatives")
 
@@ -177,7 +185,7 @@ def with_rates(cells: DataFrame) -> DataFrame:
 
 
 def calibration(scores: DataFrame, by: Sequence[str], n_bands: int = 10) -> DataFrame:
-    """``*by, band, n_rows, mean_score, positive_rate`` for equal bands of the scores from 0 to 1."""
+    """``*by, band, n_rows, mean_score, positive_rate`` for equal bands of scores from 0 to 1."""
     band = bucket("score", [number / n_bands for number in range(n_bands)])
     n_rows = F.sum(_cases())
     return (

@@ -46,7 +46,7 @@ def _cell(field: StructField) -> Column:
 
 
 def column_summaries(rows: DataFrame) -> DataFrame:
-    """Exact ``n_rows, n_missing, n_distinct, min_value, max_value`` of every column, in one scan."""
+    """Exact ``n_rows, n_missing, n_distinct, min_value, max_value`` per column, in one scan."""
     cells = rows.select(F.inline(F.array(*map(_cell, rows.schema))))
     counts = cells.groupBy(*cells.columns).agg(F.count("*").alias("n"))
     # A count of zero for each column keeps it in the report when the table is empty.

@@ -113,9 +113,13 @@ class UpsertTable:
     def newer_than_stored(self, rows: DataFrame) -> DataFrame:
         """The newest of each key's rows, if merging it would change the table."""
         folders = self._live_folders()
-        stored = self._load(folders[_SNAPSHOT] + folders[_CHANGES]).dropna("all", None, self._version)
-        held = stored.select(F.col(self._key).alias("_key"), F.struct(*self._version).alias("_held"))
-        is_held = [F.col(self._key) == F.col("_key"), F.struct(*self._version) <= F.col("_held")]
+        key, version = F.col(self._key), F.struct(*self._version)
+        held = (
+            self._load(folders[_SNAPSHOT] + folders[_CHANGES])
+            .dropna("all", subset=list(self._version))
+            .select(key.alias("_key"), version.alias("_version"))
+        )
+        is_held = (key == F.col("_key")) & (version <= F.col("_version"))
         return self._newest(rows).join(held, is_held, "left_anti")
 
     def _newest(self, rows: DataFrame) -> DataFrame:

@@ -90,6 +90,13 @@ class Replacements:
             .withColumn("fare_bucket", features.fare_bucket())
         )
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        write_json(spark, f"{folder}/replacements.json", asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Replacements:
+        return cls(**read_json(spark, f"{folder}/replacements.json"))
+
     def _number(self, name: str) -> Column:
         by_title = translate(F.col("title"), self.title_medians[name])
         return F.coalesce(name, by_title, F.lit(self.overall_medians[name]))
@@ -128,12 +135,11 @@ class PassengerModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.forest.save(spark, path)
-        write_json(spark, f"{path}/replacements.json", asdict(self.replacements))
+        self.replacements.save(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PassengerModel:
-        replacements = Replacements(**read_json(spark, f"{path}/replacements.json"))
-        return cls(replacements, Forest.load(spark, path))
+        return cls(Replacements.load(spark, path), Forest.load(spark, path))
 
 
 def with_predicted_label(scored: DataFrame) -> DataFrame:

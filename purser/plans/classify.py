@@ -89,11 +89,14 @@ def classify_lines(
 
 
 def classify_end_to_end(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Sequence[ForestSetting] = DEFAULT_GRID,
 ) -> DataFrame:
     """Go from raw passenger lists to predicted labels with a cross-validated random forest."""
     lines = read_table(spark, data_dir, "manifest_lines")
-    return classify_lines(lines, out_dir or scratch_path(spark, "classified"))
+    return classify_lines(lines, out_dir or scratch_path(spark, "classified"), settings=settings)
 
 
 JOBS = (classify_end_to_end,)

@@ -17,7 +17,8 @@ curve AS (
 ),
 trapezoids AS (
     SELECT *, true_pos / predicted AS height,
-           lag(true_pos / predicted) OVER (PARTITION BY scorer, fold ORDER BY score DESC) AS previous,
+           lag(true_pos / predicted) OVER (PARTITION BY scorer, fold ORDER BY score DESC)
+               AS previous,
            positives / nullif(all_positives, 0) AS width
     FROM curve
 ),

@@ -86,7 +86,8 @@ def learning_curve(
             model = PassengerModel.fit(rows.where(is_train))
             subset = F.when(is_train, TRAIN).otherwise(HOLDOUT)
             judged = rows.where(is_train | is_holdout).withColumn("subset", subset)
-            measured = precision_recall_area(model.scores_for_metrics(judged, ["subset"]), ["subset"])
+            scores = model.scores_for_metrics(judged, ["subset"])
+            measured = precision_recall_area(scores, ["subset"])
             areas = dict(measured.select("subset", "area").collect())
         return percent, n_train, n_holdout, areas.get(TRAIN), areas.get(HOLDOUT)
 

@@ -14,31 +14,36 @@ class Ledger:
 
     Each attempt at a step writes to a folder of its own and then leaves an empty marker in
     ``_finished``. Readers go by the markers, so they never see half-written output, and nothing is
-    ever renamed, replaced or removed. One application may write to a ledger at a time.
+    ever renamed, replaced or removed.
+
+    A ledger has one writer at a time. The markers are listed once, when it is opened; open it again
+    to see what a writer has finished since.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
-        self._markers = f"{path}/_finished"
+        attempts = list_names(spark, f"{path}/_finished")
+        self._folders = {name.rpartition(".")[0]: f"{path}/{name}" for name in attempts}
 
     def finished(self) -> dict[str, str]:
         """The folder of every finished step, by rising step name."""
-        attempts = list_names(self._spark, self._markers)
-        folders = {name.rpartition(".")[0]: f"{self._path}/{name}" for name in attempts}
-        return dict(sorted(folders.items()))
+        return dict(sorted(self._folders.items()))
 
     @contextmanager
     def attempt(self, step: str) -> Iterator[str]:
         """Give a new folder to write to, and mark the step finished if the block ends normally."""
+        if "/" in step:
+            raise ValueError(f"a step name must be usable as a file name: {step}")
         name = f"{step}.{uuid.uuid4().hex[:12]}"
-        yield f"{self._path}/{name}"
-        write_bytes(self._spark, f"{self._markers}/{name}", b"")
+        folder = f"{self._path}/{name}"
+        yield folder
+        write_bytes(self._spark, f"{self._path}/_finished/{name}", b"")
+        self._folders[step] = folder
 
     def once(self, step: str, write: Callable[[str], object]) -> str:
         """The step's folder, after calling ``write`` to fill it unless that was done before."""
-        folder = self.finished().get(step)
-        if folder is None:
+        if step not in self._folders:
             with self.attempt(step) as folder:
                 write(folder)
-        return folder
+        return self._folders[step]

@@ -1,5 +1,7 @@
 """Streams that store every arriving line or update exactly once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,10 @@ def _loads(spark: SparkSession, out_dir: str) -> Ledger:
     return Ledger(spark, f"{out_dir}/loads")
 
 
+def _write_load(lines: DataFrame, folder: str) -> None:
+    LoadedManifests.write(lines, f"{folder}/lines").report().write.parquet(f"{folder}/report")
+
+
 def streamed_manifests(spark: SparkSession, out_dir: str) -> LoadedManifests:
     """The typed tables and the quarantine that ``stream_ingest_manifests`` has stored so far."""
     folders = _loads(spark, out_dir).finished().values()
@@ -43,10 +49,7 @@ def stream_ingest_manifests(
     loads = _loads(spark, out_dir)
 
     def load(lines: DataFrame, batch: str) -> None:
-        if batch not in loads.finished():
-            with loads.attempt(batch) as folder:
-                loaded = LoadedManifests.write(lines, f"{folder}/lines")
-                loaded.report().write.parquet(f"{folder}/report")
+        loads.once(batch, partial(_write_load, lines))
 
     for_each_batch(stream_table(spark, data_dir, "manifest_lines", pace), load, out_dir, pace)
     paths = [f"{folder}/report" for folder in loads.finished().values()]

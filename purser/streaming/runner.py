@@ -1,6 +1,6 @@
 """What the streaming jobs share: sources, pacing, deduplication and sinks."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -15,8 +15,14 @@ from purser.passengers.tables import TABLES, table_path
 from purser.sources.ledger import Ledger
 from purser.sources.tables import ddl
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Remembering every key that was ever delivered takes more room than the executors' heaps have.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -65,21 +71,21 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries started in the block keep state in RocksDB, unless a store has been chosen."""
-    is_chosen = spark.conf.get(_STATE_STORE, None) is not None
-    if not is_chosen:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, to queries started in the block, those settings that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        if not is_chosen:
-            spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, out_dir: str, pace: Pace) -> None:
     writer = writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(**pace.trigger())
-    with _state_on_disk(spark):
+    with _defaults(spark, _STATE_ON_DISK):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -88,7 +94,7 @@ def _run(spark: SparkSession, writer: DataStreamWriter, out_dir: str, pace: Pace
 
 
 def append_to_table(stream: DataFrame, out_dir: str, pace: Pace) -> DataFrame:
-    """Append each row to the Parquet table ``<out_dir>/rows`` exactly once, and return the table."""
+    """Append each row to the Parquet table ``<out_dir>/rows`` exactly once, and return it."""
     spark, path = stream.sparkSession, f"{out_dir}/rows"
     _run(spark, stream.writeStream.format("parquet").option("path", path), out_dir, pace)
     return spark.read.schema(stream.schema).parquet(path)

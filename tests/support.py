@@ -105,7 +105,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
-# With these, small tables take the paths of large ones: nothing is broadcast or merged into one task.
+# With these, small tables are treated like large ones: not broadcast, not merged into one task.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -27,7 +27,8 @@ def out_dir(spark, data_dir, tmp_path_factory) -> str:
     for path, lines in files.items():
         path.parent.mkdir(exist_ok=True)
         path.write_bytes("\n".join(lines).encode())
-    main(["classify", "--csv", f"{root}/labelled", f"{root}/unlabelled", "--out-dir", f"{root}/out"])
+    inputs = [f"{root}/labelled", f"{root}/unlabelled"]
+    main(["classify", "--csv", *inputs, "--out-dir", f"{root}/out"])
     return f"{root}/out"
 
 
@@ -58,7 +59,7 @@ def test_every_encodable_unlabelled_line_gets_a_label(predictions, typed_dir):
 @pytest.mark.parametrize("sex, pclass, label", [("female", 1, "1"), ("male", 3, "0")])
 def test_clear_groups_get_their_usual_label(predictions, typed_dir, sex, pclass, label):
     passengers = load_rows(typed_dir, "passengers_unlabelled")
-    group = {row["passenger_id"] for row in passengers if (row["sex"], row["pclass"]) == (sex, pclass)}
+    group = {p["passenger_id"] for p in passengers if (p["sex"], p["pclass"]) == (sex, pclass)}
     assert fmean(given == label for number, given in predictions if number in group) > 0.8
 
 

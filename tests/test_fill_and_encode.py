@@ -17,8 +17,9 @@ from tests.support import assert_same_rows, load_rows
 
 def test_saved_medians_fill_other_rows(spark, tmp_path):
     schema = "kind string, x double, y double"
-    known = [("a", 1, None), ("a", 2, None), (None, 9, None), (None, 8, None), ("b", None, math.nan)]
-    learn_medians(small_table(spark, known, schema), "kind", ["x", "y"]).save(str(tmp_path / "fill"))
+    known = [("a", 1, None), ("a", 2, None), (None, 9, None), (None, 8, None)]
+    training = small_table(spark, [*known, ("b", None, math.nan)], schema)
+    learn_medians(training, "kind", ["x", "y"]).save(str(tmp_path / "fill"))
 
     gaps = [("a", math.nan, 5), (None, None, None), ("b", None, None), ("a", -7, math.nan)]
     filled = GroupFill.load(spark, str(tmp_path / "fill")).apply(small_table(spark, gaps, schema))

@@ -37,7 +37,8 @@ def widgets(spark, n_rows: int, seed: int):
         colour, length = rng.choice(LAYOUT.one_hot["colour"]), rng.lognormvariate(0, 1)
         grade = rng.randrange(4)
         odds = math.exp(2 * (colour == "red") + 2 * (grade % 2) - 1) * length**2
-        rows.append((number, colour, length, grade, rng.randrange(2), int(rng.random() * (1 + odds) > 1)))
+        noise, good = rng.randrange(2), int(rng.random() * (1 + odds) > 1)
+        rows.append((number, colour, length, grade, noise, good))
     schema = "id bigint, colour string, length double, grade int, noise int, good int"
     return stage(small_table(spark, rows, schema), "widgets")
 
@@ -83,7 +84,7 @@ def test_a_forest_ignores_row_order_and_partitioning(spark, forest, train, unsee
     assert again.score(unseen, ["id"]).collect() == forest.score(unseen, ["id"]).collect()
 
 
-def test_a_reloaded_forest_scores_alike_and_leaves_kept_columns_alone(spark, forest, unseen, tmp_path):
+def test_a_reloaded_forest_scores_alike_and_bins_no_kept_column(spark, forest, unseen, tmp_path):
     forest.save(spark, str(tmp_path / "a forest"))
     scored = Forest.load(spark, str(tmp_path / "a forest")).score(unseen, ["id", "length"])
     assert_same_rows(scored, forest.score(unseen, ["id", "length"]))

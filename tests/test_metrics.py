@@ -43,8 +43,8 @@ def test_areas_equal_those_of_mllib(spark, measure, name):
     assert measure(scores, []).first().area == pytest.approx(evaluator.evaluate(scores), abs=1e-12)
 
 
-any_score = st.sampled_from([0.0, -0.0, 0.5, 1.0]) | st.floats(allow_nan=False, allow_infinity=False)
-some_scores = st.lists(any_score, min_size=1, max_size=8)
+any_number = st.floats(allow_nan=False, allow_infinity=False)
+some_scores = st.lists(st.sampled_from([0.0, -0.0, 0.5, 1.0]) | any_number, min_size=1, max_size=8)
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
@@ -65,7 +65,7 @@ def test_areas_equal_their_definitions_on_any_scores(spark, ones_and_zeros):
 def test_counted_rows_equal_repeated_rows(spark):
     counted = [("m", 0.9, 1, 3), ("m", 0.9, 0, 2), ("m", 0.5, 1, 4), ("m", 0.2, 0, 7)]
     table = small_table(spark, counted, "model string, p double, label int, n int")
-    weighted = metrics.usable_scores(table, "p", "label", "n")
+    weighted = metrics.as_scores(table, "p", "label", "n")
     repeated = scores_of(spark, {"m": [(p, y) for _, p, y, n in counted for _ in range(n)]})
     for measure in (metrics.area_and_accuracy, metrics.calibration):
         assert_same_rows(measure(weighted, ["model"]), measure(repeated, ["model"]))
@@ -84,7 +84,8 @@ def test_coarse_curves_keep_their_area_with_rare_labels_and_heavy_ties(spark):
     n_points = coarse.select("model", "score").distinct().groupBy("model").count()
     assert max(row["count"] for row in n_points.collect()) <= 1_001
     exact = {name: plain_pr_area(pairs) for name, pairs in models.items()}
-    assert areas(metrics.precision_recall_area(coarse, ["model"])) == pytest.approx(exact, abs=0.002)
+    estimated = areas(metrics.precision_recall_area(coarse, ["model"]))
+    assert estimated == pytest.approx(exact, abs=0.002)
 
 
 def test_a_tie_in_f1_goes_to_the_highest_threshold(spark):
@@ -96,5 +97,5 @@ def test_a_tie_between_models_goes_to_the_first_name(spark):
     rows = [(name, 0, score, label) for name in "ba" for score, label in [(0.9, 1), (0.1, 0)]]
     rows += [("a", 1, 0.3, 1), ("A", 0, 0.3, 0)]
     table = small_table(spark, rows, "model string, fold int, score double, label int")
-    result = metrics.compare_by_folds(metrics.usable_scores(table, "score", "label"), "model", "fold")
+    result = metrics.compare_by_folds(metrics.as_scores(table, "score", "label"), "model", "fold")
     assert_same_rows(result, [("a", 1, 1.0, True), ("b", 1, 1.0, False), ("A", 0, None, False)])

@@ -8,7 +8,6 @@ from statistics import fmean
 import pytest
 
 from purser.cli import main
-from purser.learning.rules import score_by_rules
 from purser.learning.search import settings_grid
 from purser.passengers import rules
 from purser.passengers.model import PassengerModel, Replacements, read_examples
@@ -86,7 +85,8 @@ def test_holdout_predictions_are_good_and_ignore_holdout_labels(spark, data_dir,
     assert all(row.predicted == (row.probability > 0.5) for row in rows)
     assert_beats_scoring_by_sex(rows, usable)
 
-    changed = training.forest_holdout_predictions(spark, with_labels_flipped(tmp_path, usable, is_holdout))
+    relabelled = with_labels_flipped(tmp_path, usable, is_holdout)
+    changed = training.forest_holdout_predictions(spark, relabelled)
     assert_same_rows(changed.drop("survived"), result.drop("survived"))
 
 
@@ -178,7 +178,8 @@ def test_elimination_selects_the_smallest_set_that_keeps_the_area(spark, data_di
     rows = explaining.eliminate_features(spark, data_dir).collect()
     assert [row.n_features for row in rows] == list(range(22, 0, -1))
     for larger, smaller in zip(rows, rows[1:]):
-        assert {*smaller.features.split(","), larger.weakest_feature} == {*larger.features.split(",")}
+        dropped = set(larger.features.split(",")) ^ set(smaller.features.split(","))
+        assert dropped == {larger.weakest_feature}
     good = [row for row in rows if row.validation_area >= rows[0].validation_area - 0.01]
     assert [row for row in rows if row.is_selected] == good[-1:]
     assert good[-1].holdout_area > 0.65
@@ -191,8 +192,8 @@ def test_exported_rules_score_like_the_exported_model(spark, awkward_dir, tmp_pa
 
     model = PassengerModel.load(spark, str(tmp_path / "export" / "model"))
     passengers = read_passengers(spark, awkward_dir, rules.UNLABELLED)
-    by_rules = score_by_rules(model.replacements.apply(passengers), exported, ["passenger_id"])
-    assert_same_rows(by_rules, model.score(passengers, ["passenger_id"]))
+    by_rules = explaining.score_from_rules(spark, awkward_dir, str(tmp_path / "export"))
+    assert_same_rows(by_rules, model.predict(passengers, ["passenger_id"]))
 
 
 def read_predictions(folder) -> list[tuple]:
@@ -204,7 +205,7 @@ def read_predictions(folder) -> list[tuple]:
     return rows
 
 
-def test_scores_are_those_of_label_one_even_if_it_is_the_commoner(spark, data_dir, usable, tmp_path):
+def test_scores_are_for_label_one_even_if_it_is_the_commoner(spark, data_dir, usable, tmp_path):
     unlabelled = load_rows(data_dir, "passengers_unlabelled")
     twin = {**unlabelled[0], "passenger_id": -1, "ticket": "other", "cabin": "other"}
     with_labels_flipped(tmp_path / "data", usable, lambda row: True)
@@ -216,12 +217,13 @@ def test_scores_are_those_of_label_one_even_if_it_is_the_commoner(spark, data_di
     assert scores[-1] == scores[unlabelled[0]["passenger_id"]]
     for sex in ("male", "female"):
         mean = fmean(scores[row["passenger_id"]] for row in unlabelled if row["sex"] == sex)
-        assert 1 - mean == pytest.approx(share_of_ones(r for r in usable if r["sex"] == sex), abs=0.1)
+        share_before_flip = share_of_ones(row for row in usable if row["sex"] == sex)
+        assert mean == pytest.approx(1 - share_before_flip, abs=0.1)
     labels = [(number, str(int(score > 0.5))) for number, score in scores.items()]
     assert_same_rows(read_predictions(tmp_path / "out" / "predictions"), labels)
 
 
-def test_training_and_scoring_commands_each_need_only_their_own_table(spark, data_dir, usable, tmp_path):
+def test_training_and_scoring_each_need_only_their_own_table(spark, data_dir, usable, tmp_path):
     unlabelled = load_rows(data_dir, "passengers_unlabelled")
     to_learn = write_tables(tmp_path / "learn", {"passengers_labelled": usable})
     to_score = write_tables(tmp_path / "score", {"passengers_unlabelled": unlabelled})

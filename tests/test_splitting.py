@@ -51,7 +51,8 @@ def test_dealt_folds_ignore_partitioning_and_are_not_id_ranges(spark):
 
 
 def test_a_ticket_is_never_on_both_sides(spark, awkward_dir):
-    given = {(r["passenger_id"], r["ticket"]) for r in load_rows(awkward_dir, "passengers_labelled")}
+    labelled = load_rows(awkward_dir, "passengers_labelled")
+    given = {(row["passenger_id"], row["ticket"]) for row in labelled}
     rows = ticket_split(spark, awkward_dir).collect()
     assert_same_rows([row[:2] for row in rows], given)
     groups = defaultdict(list)
