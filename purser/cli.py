@@ -7,14 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from purser.catalog import jobs
-from purser.passengers.manifests import read_manifest_files
+from purser.passengers.manifests import as_manifest_lines, manifest_text
 from purser.passengers.tables import read_table
 from purser.plans.classify import REPORTS, classify_lines, read_report
 from purser.plans.deriving import query_features
+from purser.plans.ingest import load_csv_files
 from purser.plans.scoring import score_passengers, train_model
 from purser.session import session_builder
 from purser.sources.files import require_absent
 from purser.sources.tables import store
+from purser.streaming.loading import watch_csv_folders
 from purser.streaming.runner import Pace
 
 _ROWS_SHOWN = 40
@@ -32,7 +34,7 @@ def _classify(args: argparse.Namespace) -> None:
     spark = _session(args)
     require_absent(spark, args.out_dir)
     if args.csv:
-        lines = read_manifest_files(spark, *args.csv)
+        lines = as_manifest_lines(manifest_text(spark.read, *args.csv))
     else:
         lines = read_table(spark, args.data_dir, "manifest_lines")
     classify_lines(lines, args.out_dir, trials_dir=args.trials_dir, single_file=not args.many_files)
@@ -41,6 +43,14 @@ def _classify(args: argparse.Namespace) -> None:
         read_report(spark, args.out_dir, name).show(_ROWS_SHOWN, truncate=False)
 
 
+def _load(args: argparse.Namespace) -> None:
+    load_csv_files(_session(args), *args.csv, args.data_dir)
+
+
+def _watch(args: argparse.Namespace) -> None:
+    _deliver(watch_csv_folders(_session(args), *args.csv, args.out_dir, Pace(args.every)), None)
+
+
 def _train(args: argparse.Namespace) -> None:
     train_model(_session(args), args.data_dir, args.model_dir)
 
@@ -86,14 +96,25 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
+    two_paths = {"nargs": 2, "metavar": ("LABELLED", "UNLABELLED")}
+
     classify = command("classify", _classify, "go from raw CSV lists to a CSV of predicted labels")
     source = classify.add_mutually_exclusive_group(required=True)
-    source.add_argument("--csv", nargs=2, metavar=("LABELLED", "UNLABELLED"), help="CSV paths")
+    source.add_argument("--csv", **two_paths, help="CSV files or folders")
     source.add_argument("--data-dir", help="folder with the table manifest_lines")
     classify.add_argument("--out-dir", required=True, help="new folder for all output")
     classify.add_argument("--trials-dir", help="folder from which a stopped search can resume")
     classify.add_argument("--many-files", action="store_true", help="write predictions in parallel")
 
+    load = command("load", _load, "turn CSV lists into the tables that the other jobs read")
+    load.add_argument("--csv", **two_paths, required=True, help="CSV files or folders")
+    load.add_argument("--data-dir", required=True, help="folder for the new tables")
+
+    watch = command("watch", _watch, "load the CSV lists that have arrived since the last time")
+    watch.add_argument("--csv", **two_paths, required=True, help="folders that CSV files arrive in")
+    watch.add_argument("--out-dir", required=True, help="folder for the tables and the checkpoint")
+    watch.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+
     train = command("train", _train, "train a model and save it")
     train.add_argument("--data-dir", required=True, help="folder with passengers_labelled")
     train.add_argument("--model-dir", required=True, help="new folder for the model")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from purser.functions.flags import flag, translate
-from purser.sources.scratch import stage
+from purser.sources.scratch import scratch_scope, stage
 from purser.sources.tables import small_table
 
 
@@ -40,6 +40,7 @@ def _best_flag(node: _Counts, sides: Mapping[int, Mapping[int, _Counts]]) -> int
     return flag_no if impurity < node.impurity() else None
 
 
+@scratch_scope()
 def grow_flag_tree(
     rows: DataFrame, conditions: Mapping[str, Column], label: str, max_depth: int
 ) -> DataFrame:

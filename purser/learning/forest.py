@@ -9,6 +9,7 @@ table, with the counts as weights. Every row is counted; none is sampled away.
 from __future__ import annotations
 
 import math
+import sys
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -26,7 +27,7 @@ from purser.operators.metrics import as_scores
 from purser.operators.quantiles import exact_quantiles, numeric_values
 from purser.operators.split import SEED
 from purser.sources.files import read_json, write_json
-from purser.sources.scratch import stage
+from purser.sources.scratch import scratch_scope, stage
 from purser.sources.tables import small_table
 
 # Bagging draws weighted rows whole. Heavy ones are cut into pieces so that it always has about
@@ -60,6 +61,7 @@ class Binning:
     def apply(self, rows: DataFrame) -> DataFrame:
         """Replace each measurement by the number of its bin."""
         for name, edges in self.edges.items():
+            # MLlib's buckets exclude their upper edge, so each edge moves up by the least amount.
             splits = [-math.inf, *(math.nextafter(edge, math.inf) for edge in edges), math.inf]
             bucketizer = Bucketizer(splits=splits, inputCol=name, outputCol="_bin")
             binned = bucketizer.transform(rows)
@@ -77,7 +79,7 @@ def learn_binnings(
     if columns:
         values = numeric_values(rows, columns)
         for row in exact_quantiles(values, ["column_name"], "value", shares).collect():
-            if math.isfinite(math.nextafter(abs(row.value), math.inf)):
+            if abs(row.value) < sys.float_info.max:
                 quantiles[row.column_name][shares[row.share_no]] = row.value
 
     def edges(name: str, n: int) -> list[float]:
@@ -105,17 +107,18 @@ def training_set(tallied: DataFrame, layout: VectorLayout, label: str) -> Iterat
     if not n_rows:
         raise ValueError("there are no rows to train on")
 
-    # MLlib also needs at least as many rows as a nominal input has codes.
-    fewest_pieces = max([2, *layout.nominal.values()])
-    piece_weight = min(math.ceil(n_rows / _BAGGING_PIECES), n_rows / fewest_pieces)
-    n_pieces = F.ceil(F.col("n_rows") / piece_weight).cast("int")
+    # MLlib needs as many rows as a nominal input has codes, so a handful of rows are all repeated.
+    count = F.col("n_rows") * math.ceil(max([2, *layout.nominal.values()]) / n_rows)
+    n_pieces = F.ceil(count / math.ceil(n_rows / _BAGGING_PIECES))
+    # Whole weights add up exactly, in whatever order the tasks report their sums.
+    weights = F.transform(F.sequence(count, count + n_pieces - 1), lambda n: F.floor(n / n_pieces))
     weighted = (
         counts.repartition(math.ceil(n_distinct / _ROWS_PER_TASK), *columns)
         .sortWithinPartitions(*columns)
         .select(
             layout.vector(),
             F.col(label).cast("double").alias("label", metadata=_TWO_CLASSES),
-            F.explode(F.array_repeat(F.col("n_rows") / n_pieces, n_pieces)).alias("weight"),
+            F.explode(weights).alias("weight"),
         )
     )
     try:
@@ -145,6 +148,7 @@ class Forest:
     trees: RandomForestClassificationModel
 
     @classmethod
+    @scratch_scope()
     def fit(
         cls,
         rows: DataFrame,

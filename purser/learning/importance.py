@@ -1,6 +1,6 @@
 """Finding out which inputs a forest needs."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from purser.operators.encode import VectorLayout
 from purser.operators.metrics import as_scores, precision_recall_area
 from purser.operators.ordering import number_rows
 from purser.operators.split import SEED, TRAIN
-from purser.sources.scratch import stage
+from purser.sources.scratch import scratch_scope, stage
 
 
 def shuffled_copies(rows: DataFrame, columns: Sequence[str], seed: int = SEED) -> DataFrame:
@@ -43,6 +43,12 @@ class EliminationStep(NamedTuple):
     areas: Mapping[str, float | None]
 
 
+def _weakest_input(forest: Forest) -> str:
+    importances = forest.importances()
+    return min(importances, key=importances.get)
+
+
+@scratch_scope()
 def eliminate_inputs(
     rows: DataFrame,
     layout: VectorLayout,
@@ -59,20 +65,17 @@ def eliminate_inputs(
     binning = binnings[setting.max_bins]
     tallied = stage(tally(rows, layout, binning, [subset, label]), "tally")
 
-    fitted = []
-    while layout.slots:
-        with training_set(tallied.where(is_train), layout, label) as training:
-            forest = Forest(layout, binning, grow(training, setting))
-        importances = forest.importances()
-        weakest = min(importances, key=importances.get)
-        fitted.append((forest, weakest))
-        layout = layout.without(weakest)
-
-    def judge(step: tuple[Forest, str]) -> EliminationStep:
-        forest, weakest = step
+    def shrinking_forests(remaining: VectorLayout) -> Iterator[Forest]:
+        while remaining.slots:
+            with training_set(tallied.where(is_train), remaining, label) as training:
+                forest = Forest(remaining, binning, grow(training, setting))
+            yield forest
+            remaining = remaining.without(_weakest_input(forest))
+
+    def judge(forest: Forest) -> EliminationStep:
         scored = forest.score_binned(tallied.where(~is_train))
         areas = precision_recall_area(as_scores(scored, "probability", label, "n_rows"), [subset])
         by_subset = dict(areas.select(subset, "area").collect())
-        return EliminationStep(forest.layout.inputs, weakest, by_subset)
+        return EliminationStep(forest.layout.inputs, _weakest_input(forest), by_subset)
 
-    return run_concurrently(rows.sparkSession, judge, fitted)
+    return run_concurrently(rows.sparkSession, judge, shrinking_forests(layout))

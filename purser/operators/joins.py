@@ -1,17 +1,15 @@
 """Joining a table of learned values onto a large table whose keys may be badly skewed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
+from purser.operators.partitions import for_sketching, shuffle_partitions
+
 _WORD_BYTES = 8
 _SMALLEST_SUPPORT = 1e-4  # Spark's frequent-items sketch accepts nothing lower.
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _field_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, StringType):
         content = F.octet_length(field.name)
@@ -44,7 +42,7 @@ def broadcast_if_small(table: DataFrame, limit: int | None = None) -> DataFrame:
 def _hot_keys(rows: DataFrame, key: str, n_partitions: int) -> list:
     """A list of at most 10,000 keys that includes all those big enough to fill a partition."""
     support = min(max(1 / n_partitions, _SMALLEST_SUPPORT), 0.01)
-    frequent = rows.stat.freqItems([key], support).first()[0]
+    frequent = for_sketching(rows.select(key)).freqItems([key], support).first()[0]
     return [value for value in frequent if value is not None]
 
 

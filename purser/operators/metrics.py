@@ -15,6 +15,7 @@ from purser.functions.flags import flag
 from purser.functions.numeric import bucket, is_finite
 from purser.operators.joins import lookup
 from purser.operators.ordering import running_totals
+from purser.operators.partitions import for_sketching
 from purser.operators.quantiles import SKETCH_ACCURACY
 from purser.sources.scratch import stage
 
@@ -145,7 +146,8 @@ def coarsen(scores: DataFrame, key: str, n_points: int = 1000) -> DataFrame:
     n_cuts = n_points // 2
     shares = [number / (n_cuts - 1) for number in range(n_cuts)]
     quantiles = F.array_distinct(F.percentile_approx("score", shares, SKETCH_ACCURACY))
-    per_key = scores.where(F.col("positives") > 0).groupBy(key).agg(quantiles.alias("_cuts"))
+    of_label_one = scores.where(F.col("positives") > 0).select(key, "score")
+    per_key = for_sketching(of_label_one).groupBy(key).agg(quantiles.alias("_cuts"))
     searched = lookup(scores, stage(per_key, "cuts"), key).withColumn("_reached", F.lit(0))
 
     # A binary search for the number of cuts at or below the score, one projection per step.

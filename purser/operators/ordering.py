@@ -12,7 +12,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from purser.operators.joins import shuffle_partitions
+from purser.operators.partitions import shuffle_partitions
 from purser.sources.scratch import stage
 
 # Slices are hashed to partitions, so it takes a few per partition to load them evenly.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
 from purser.functions.numeric import finite, nan_to_null
+from purser.operators.partitions import for_sketching
 from purser.sources.scratch import stage
 from purser.sources.tables import small_table
 
@@ -83,7 +84,8 @@ def estimated_cardinalities(
         sketch = F.hll_sketch_agg(hashed, _SKETCH_REGISTER_BITS).alias("sketch")
         return F.struct(F.lit(name).alias("column_name"), F.count(name).alias("n"), sketch)
 
-    sketches = rows.groupBy(by).agg(F.array(*map(summary, columns)).alias("summaries"))
+    groups = for_sketching(rows.select(by, *columns)).groupBy(by)
+    sketches = groups.agg(F.array(*map(summary, columns)).alias("summaries"))
     return (
         sketches.select(by, F.inline("summaries"))
         .withColumn(by, F.explode(F.array(F.col(by), F.lit(overall))))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from purser.functions.numeric import is_missing
 from purser.operators.ordering import running_totals
+from purser.operators.partitions import for_sketching
 
 # An estimated quantile of n values is off by at most n / SKETCH_ACCURACY positions.
 SKETCH_ACCURACY = 10_000
@@ -50,7 +51,7 @@ def exact_medians(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
 def estimated_medians(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     """``*by, n_values, median`` in a single pass, from mergeable sketches."""
     median = F.percentile_approx(column, 0.5, SKETCH_ACCURACY)
-    groups = rows.where(~is_missing(column)).groupBy(*by)
+    groups = for_sketching(rows.select(*by, column).where(~is_missing(column))).groupBy(*by)
     return groups.agg(F.count("*").alias("n_values"), median.alias("median"))
 
 
@@ -58,7 +59,7 @@ def estimated_edges(rows: DataFrame, by: Sequence[str], column: str, n_buckets:
     """``*by, edge_no, n_values, edge``: the edges, from 1, between equally filled buckets."""
     shares = [number / n_buckets for number in range(1, n_buckets)]
     edges = F.percentile_approx(column, shares, SKETCH_ACCURACY)
-    groups = rows.where(~is_missing(column)).groupBy(*by)
+    groups = for_sketching(rows.select(*by, column).where(~is_missing(column))).groupBy(*by)
     sketched = groups.agg(F.count("*").alias("n_values"), edges.alias("edges"))
     listed = sketched.select("*", F.posexplode("edges").alias("position", "edge"))
     return listed.select(*by, (F.col("position") + 1).alias("edge_no"), "n_values", "edge")

@@ -16,7 +16,7 @@ from purser.operators.metrics import predicted_label
 from purser.passengers import features, rules
 from purser.passengers.tables import KEY, LABEL, has_usable_label, read_passengers
 from purser.sources.files import read_json, write_json
-from purser.sources.scratch import stage
+from purser.sources.scratch import scratch_scope, stage
 
 # All that a score depends on. A name matters only through its salutation.
 MODEL_COLUMNS = ("pclass", "salutation", "sex", "age", "sibsp", "parch", "fare", "embarked")
@@ -55,6 +55,7 @@ class Replacements:
     vocabularies: Mapping[str, Sequence[str]]
 
     @classmethod
+    @scratch_scope()
     def fit(cls, training: DataFrame) -> Replacements:
         ranges = rules.PLAUSIBLE_RANGES
         medians = learn_medians(_without_implausible_numbers(training), "title", list(ranges))

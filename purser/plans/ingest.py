@@ -4,11 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.operators.csv_lines import infer_columns
-from purser.passengers.manifests import LoadedManifests, parse_manifests
-from purser.passengers.rules import UNLABELLED
-from purser.passengers.tables import read_passengers, read_table
+from purser.passengers.manifests import (
+    LoadedManifests,
+    as_manifest_lines,
+    manifest_text,
+    parse_manifests,
+)
+from purser.passengers.rules import LABELLED, UNLABELLED
+from purser.passengers.tables import TABLES, read_passengers, read_table, table_path
 from purser.sources.csv import LINE_END, read_csv, write_csv
+from purser.sources.files import require_absent
 from purser.sources.scratch import scratch_path
+from purser.sources.tables import store
+
+
+def load_csv_files(
+    spark: SparkSession, labelled_path: str, unlabelled_path: str, data_dir: str
+) -> None:
+    """Make ``manifest_lines`` and both passenger tables in a data folder from CSV files.
+
+    Lines that cannot be loaded stay in the first table, where ``csv_rejected_lines`` finds them.
+    """
+    tables = {dataset: f"passengers_{dataset}" for dataset in (LABELLED, UNLABELLED)}
+    for name in ("manifest_lines", *tables.values()):
+        require_absent(spark, table_path(data_dir, name))
+    lines = as_manifest_lines(manifest_text(spark.read, labelled_path, unlabelled_path))
+    stored = store(lines, table_path(data_dir, "manifest_lines"))
+    for dataset, name in tables.items():
+        parsed = parse_manifests(stored.where(F.col("dataset") == dataset))
+        accepted = parsed.where(F.col("outcome") == dataset).select(*TABLES[name])
+        accepted.write.parquet(table_path(data_dir, name))
 
 
 def ingest_manifests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -49,10 +49,15 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return json.loads(bytes(stream.readAllBytes()))
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a uniquely named folder in ``parent``. It alone is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder inside ``parent``, which goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent.rstrip('/')}/purser-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

@@ -1,12 +1,17 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from purser.sources.files import make_temporary_folder
+from purser.sources.files import TemporaryFolder
 from purser.sources.tables import store
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -19,9 +24,26 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space that is taken in the block, once the block ends.
+
+    Use it, also as a decorator, around work that returns no DataFrame over that space.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path that all executors can reach and that lasts as long as the application."""
-    return f"{make_temporary_folder(spark, _shared_folder(spark), 'purser')}/{purpose}"
+    """An unused path that all executors can reach.
+
+    It lasts to the end of the enclosing ``scratch_scope``, or else of the application.
+    """
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    if cleanup := _scope.get():
+        cleanup.callback(folder.remove)
+    return f"{folder.path}/{purpose}"
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:

@@ -1,18 +1,19 @@
 """Streams that store every arriving line or update exactly once."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.passengers import features
-from purser.passengers.manifests import LoadedManifests
+from purser.passengers.manifests import LoadedManifests, as_manifest_lines, manifest_text
 from purser.passengers.model import MODEL_COLUMNS
 from purser.passengers.rules import UNLABELLED
 from purser.passengers.tables import KEY
 from purser.plans.scoring import standing_model
 from purser.sources.ledger import Ledger
-from purser.sources.scratch import scratch_path
+from purser.sources.scratch import scratch_path, scratch_scope
 from purser.streaming.runner import (
     Pace,
     append_to_table,
@@ -33,11 +34,23 @@ def _write_load(lines: DataFrame, folder: str) -> None:
 
 
 def streamed_manifests(spark: SparkSession, out_dir: str) -> LoadedManifests:
-    """The typed tables and the quarantine that ``stream_ingest_manifests`` has stored so far."""
+    """The typed tables and the quarantine that a stream of lists has stored so far."""
     folders = _loads(spark, out_dir).finished().values()
     return LoadedManifests(spark, [f"{folder}/lines" for folder in folders])
 
 
+def _load_batches(
+    stream: DataFrame, write: Callable[[DataFrame, str], None], out_dir: str, pace: Pace
+) -> DataFrame:
+    """Have each batch written to a folder once, and return the sum of the batches' reports."""
+    spark = stream.sparkSession
+    loads = _loads(spark, out_dir)
+    for_each_batch(stream, lambda rows, name: loads.once(name, partial(write, rows)), out_dir, pace)
+    paths = [f"{folder}/report" for folder in loads.finished().values()]
+    reports = spark.read.schema(_LOAD_REPORT).parquet(*paths)
+    return reports.groupBy("file_id").agg(*(F.sum(n).alias(n) for n in reports.columns[1:]))
+
+
 def stream_ingest_manifests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -45,16 +58,21 @@ def stream_ingest_manifests(
 
     A batch's typed rows, rejected lines and counts become visible together or not at all.
     """
-    out_dir = out_dir or scratch_path(spark, "manifests")
-    loads = _loads(spark, out_dir)
+    lines = stream_table(spark, data_dir, "manifest_lines", pace)
+    return _load_batches(lines, _write_load, out_dir or scratch_path(spark, "manifests"), pace)
 
-    def load(lines: DataFrame, batch: str) -> None:
-        loads.once(batch, partial(_write_load, lines))
 
-    for_each_batch(stream_table(spark, data_dir, "manifest_lines", pace), load, out_dir, pace)
-    paths = [f"{folder}/report" for folder in loads.finished().values()]
-    reports = spark.read.schema(_LOAD_REPORT).parquet(*paths)
-    return reports.groupBy("file_id").agg(*(F.sum(n).alias(n) for n in reports.columns[1:]))
+def watch_csv_folders(
+    spark: SparkSession, labelled_dir: str, unlabelled_dir: str, out_dir: str, pace: Pace = Pace()
+) -> DataFrame:
+    """Like ``stream_ingest_manifests``, for the CSV files that are dropped into two folders."""
+
+    def write(text: DataFrame, folder: str) -> None:
+        with scratch_scope():
+            _write_load(as_manifest_lines(text), folder)
+
+    text = manifest_text(pace.reader(spark), labelled_dir, unlabelled_dir)
+    return _load_batches(text, write, out_dir, pace)
 
 
 def stream_prepare_updates(

@@ -1,6 +1,7 @@
 """Helpers for building input tables and comparing results."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import groupby
@@ -33,6 +34,19 @@ def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
     return str(folder)
 
 
+def write_csv_files(folder: Path, lines: Iterable[dict]) -> list[str]:
+    """Turn rows of ``manifest_lines`` back into files, and return the two datasets' folders."""
+    folders = {dataset: folder / dataset for dataset in ("labelled", "unlabelled")}
+    for path in folders.values():
+        path.mkdir(exist_ok=True)
+    files = defaultdict(list)
+    for line in sorted(lines, key=lambda line: line["line_no"]):
+        files[folders[line["dataset"]] / f"{line['file_id']}.csv"].append(line["line_text"])
+    for path, texts in files.items():
+        path.write_bytes("".join(f"{text}\n" for text in texts).encode())
+    return list(map(str, folders.values()))
+
+
 def load_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 

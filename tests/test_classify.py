@@ -10,7 +10,7 @@ import pytest
 from purser.catalog import sql_definitions
 from purser.cli import main
 from purser.plans.classify import classify_end_to_end, read_report
-from tests.support import assert_matches_sql, load_rows, run_sql, write_tables
+from tests.support import assert_matches_sql, load_rows, run_sql, write_csv_files, write_tables
 
 
 def records(folder: str, job: str) -> list[dict]:
@@ -21,13 +21,7 @@ def records(folder: str, job: str) -> list[dict]:
 @pytest.fixture(scope="module")
 def out_dir(spark, data_dir, tmp_path_factory) -> str:
     root = tmp_path_factory.mktemp("classify")
-    files = defaultdict(list)
-    for line in sorted(load_rows(data_dir, "manifest_lines"), key=lambda line: line["line_no"]):
-        files[root / line["dataset"] / f"{line['file_id']}.csv"].append(line["line_text"])
-    for path, lines in files.items():
-        path.parent.mkdir(exist_ok=True)
-        path.write_bytes("\n".join(lines).encode())
-    inputs = [f"{root}/labelled", f"{root}/unlabelled"]
+    inputs = write_csv_files(root, load_rows(data_dir, "manifest_lines"))
     main(["classify", "--csv", *inputs, "--out-dir", f"{root}/out"])
     return f"{root}/out"
 

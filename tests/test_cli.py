@@ -5,7 +5,9 @@ import pytest
 
 from purser.catalog import jobs, sql_definitions
 from purser.cli import main
-from tests.support import assert_matches_sql
+from purser.passengers.tables import read_all_passengers
+from purser.streaming.loading import streamed_manifests
+from tests.support import assert_matches_sql, assert_same_rows, load_rows, run_sql, write_csv_files
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -32,6 +34,28 @@ def test_run_stores_a_jobs_output_and_result(spark, data_dir, tmp_path, name, op
     assert_matches_sql(result, data_dir, sql_definitions()[name])
 
 
+def test_load_makes_the_input_tables_from_csv_files(spark, data_dir, tmp_path):
+    folders = write_csv_files(tmp_path, load_rows(data_dir, "manifest_lines"))
+    made = str(tmp_path / "data")
+    main(["load", "--csv", *folders, "--data-dir", made])
+
+    _, accepted = run_sql(data_dir, sql_definitions()["ingest_manifests"])
+    assert_same_rows(read_all_passengers(spark, made), [row[2:] for row in accepted])
+    _, rejected = run_sql(data_dir, sql_definitions()["csv_rejected_lines"])
+    found = jobs()["csv_rejected_lines"](spark, made)
+    assert_same_rows(found.drop("file_id"), [row[1:] for row in rejected])
+
+
+def test_watch_loads_each_arriving_csv_file_once(spark, data_dir, tmp_path):
+    lines, out_dir = load_rows(data_dir, "manifest_lines"), str(tmp_path / "out")
+    for is_early in (True, False):
+        arrived = [line for line in lines if (line["file_id"] <= 2) == is_early]
+        main(["watch", "--csv", *write_csv_files(tmp_path, arrived), "--out-dir", out_dir])
+    _, accepted = run_sql(data_dir, sql_definitions()["ingest_manifests"])
+    loaded = streamed_manifests(spark, out_dir).accepted()
+    assert_same_rows(loaded.drop("file_id"), [row[1:] for row in accepted])
+
+
 def test_an_option_that_a_job_lacks_is_refused():
     with pytest.raises(SystemExit, match="fare_profile takes no out_dir"):
         main(["run", "fare_profile", "--data-dir", "unused", "--out-dir", "unused"])

@@ -7,9 +7,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from purser.operators.csv_lines import parse_lines
-from purser.passengers.manifests import REJECTED, LoadedManifests, read_manifest_files
+from purser.passengers.manifests import REJECTED, LoadedManifests, as_manifest_lines, manifest_text
 from purser.plans.ingest import csv_rejected_lines, export_csv, ingest_manifests
-from purser.sources.csv import read_csv, read_lines, write_csv
+from purser.sources.csv import located_lines, number_lines, read_csv, write_csv
 from purser.sources.tables import small_table
 from tests.support import assert_same_rows, load_rows, session_settings
 
@@ -107,7 +107,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     for name, lines in files.items():
         (tmp_path / name).write_bytes("\n".join(lines).encode())
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        rows = read_lines(spark, str(tmp_path)).collect()
+        rows = number_lines(located_lines(spark.read, str(tmp_path))).collect()
     actual = [(row.file_path.rpartition("/")[2], row.line_no, row.line_text) for row in rows]
     expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
     assert_same_rows(actual, expected)
@@ -118,11 +118,11 @@ def test_files_with_other_columns_are_refused(spark, tmp_path):
     labelled, unlabelled = tmp_path / "labelled.csv", tmp_path / "unlabelled.csv"
     labelled.write_text(f"\ufeff{HEADER.lower()}\r\n", encoding="utf-8")
     unlabelled.write_text(HEADER.replace("Survived,", "").replace("Name", '"Name"'))
-    assert read_manifest_files(spark, str(labelled), str(unlabelled)).count() == 2
+    assert as_manifest_lines(manifest_text(spark.read, str(labelled), str(unlabelled))).count() == 2
 
     labelled.write_text(HEADER.replace("SibSp,Parch", "Parch,SibSp"))
     with pytest.raises(ValueError, match="unexpected CSV header"):
-        read_manifest_files(spark, str(labelled), str(unlabelled))
+        as_manifest_lines(manifest_text(spark.read, str(labelled), str(unlabelled)))
 
 
 def test_a_load_accounts_for_every_line(spark, awkward_dir, tmp_path):

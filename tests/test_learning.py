@@ -68,7 +68,7 @@ def test_counted_rows_teach_as_much_as_mllib_learns_from_all_rows(spark, unseen)
     with training_set(tally(many, LAYOUT, counted.binning, ["good"]), LAYOUT, "good") as pieces:
         n_pieces, total_weight = pieces.agg(F.count("*"), F.sum("weight")).first()
     assert n_pieces < 12_000
-    assert total_weight == pytest.approx(40_000)
+    assert total_weight == 40_000
 
     plain = RandomForestClassifier(labelCol="good", maxDepth=8, seed=1)
     model = plain.fit(many.select(LAYOUT.vector(), "good"))
@@ -155,6 +155,7 @@ def test_a_restart_fits_only_what_is_missing_or_has_other_data(train, tmp_path,
         fits_of_search(train)
     failing.clear()
     assert fits_of_search(train) == ["gini", "gini"]
+    assert fits_of_search(train) == []
     assert fits_of_search(train.where("id > 0")) == ["entropy", "entropy", "gini", "gini"]
 
 

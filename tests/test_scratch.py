@@ -3,7 +3,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from purser.sources.scratch import scratch_path, stage
+from purser.learning.parallel import run_concurrently
+from purser.sources.scratch import scratch_path, scratch_scope, stage
 
 
 def test_scratch_tables_lie_in_the_configured_folder_and_never_collide(spark):
@@ -13,6 +14,18 @@ def test_scratch_tables_lie_in_the_configured_folder_and_never_collide(spark):
     assert set(first.inputFiles()).isdisjoint(second.inputFiles())
 
 
+def test_a_scope_frees_what_it_and_its_threads_took_and_nothing_else(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = stage(spark.range(3), "earlier")
+    before = set(shared.iterdir())
+    with scratch_scope():
+        stage(earlier, "own")
+        run_concurrently(spark, lambda name: stage(earlier, name), ["one", "two"])
+        assert len(set(shared.iterdir()) - before) == 3
+    assert set(shared.iterdir()) == before
+    assert stage(earlier, "later").count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     on_cluster = Mock()
     on_cluster.conf.get.return_value = None
