@@ -22,6 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from purser.functions.numeric import to_decimals
 from purser.operators.encode import VectorLayout
 from purser.operators.metrics import as_scores
 from purser.operators.quantiles import exact_quantiles, numeric_values
@@ -70,14 +71,16 @@ class Binning:
 
 
 def learn_binnings(
-    rows: DataFrame, columns: Sequence[str], bin_counts: Collection[int]
+    rows: DataFrame, layout: VectorLayout, bin_counts: Collection[int]
 ) -> dict[int, Binning]:
-    """Equally filled bins for each number of bins, all from one pass."""
+    """Equally filled bins of the layout's measurements for each number of bins, from one pass."""
+    columns = list(layout.continuous)
     wanted = {n: {Fraction(number, n) for number in range(1, n)} for n in bin_counts}
     shares = sorted(set().union(*wanted.values()))
     quantiles = defaultdict(dict)
     if columns:
-        values = numeric_values(rows, columns)
+        coarse = {name: to_decimals(name, n) for name, n in layout.continuous.items()}
+        values = numeric_values(rows.withColumns(coarse), columns)
         for row in exact_quantiles(values, ["column_name"], "value", shares).collect():
             if abs(row.value) < sys.float_info.max:
                 quantiles[row.column_name][shares[row.share_no]] = row.value
@@ -157,7 +160,7 @@ class Forest:
         setting: ForestSetting = ForestSetting(),
     ) -> Forest:
         """Learn from rows whose inputs are all present and whose label is 0 or 1."""
-        binning = learn_binnings(rows, layout.continuous, [setting.max_bins])[setting.max_bins]
+        binning = learn_binnings(rows, layout, [setting.max_bins])[setting.max_bins]
         with training_set(tally(rows, layout, binning, [label]), layout, label) as training:
             return cls(layout, binning, grow(training, setting))
 

@@ -61,8 +61,7 @@ def eliminate_inputs(
     The table is counted once. Each step only merges the counts that the dropped input kept apart.
     """
     is_train = F.col(subset) == TRAIN
-    binnings = learn_binnings(rows.where(is_train), layout.continuous, [setting.max_bins])
-    binning = binnings[setting.max_bins]
+    binning = learn_binnings(rows.where(is_train), layout, [setting.max_bins])[setting.max_bins]
     tallied = stage(tally(rows, layout, binning, [subset, label]), "tally")
 
     def shrinking_forests(remaining: VectorLayout) -> Iterator[Forest]:

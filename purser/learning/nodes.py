@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from purser.functions.flags import flag, translate
-from purser.operators.joins import broadcast_if_small
+from purser.operators.joins import join_strategy
 from purser.sources.scratch import stage
 
 # The three fit into 64 bits, which lets Spark join on them as on a single number.
@@ -106,8 +106,9 @@ def leaves_reached(rows: DataFrame, nodes: DataFrame, leaf_columns: Sequence[str
     last_tree, depth = nodes.agg(F.max("tree_no"), F.max("depth")).first()
     rule = ["slot", "threshold", "left_values"]
     is_leaf = F.col("slot").isNull()
-    splits = broadcast_if_small(nodes.where(~is_leaf).select(*NODE_KEY, *rule), _BROADCAST_BYTES)
-    leaves = nodes.where(is_leaf).select(*NODE_KEY, *leaf_columns)
+    strategy = join_strategy(nodes, _BROADCAST_BYTES)
+    splits = nodes.where(~is_leaf).select(*NODE_KEY, *rule).hint(strategy)
+    leaves = nodes.where(is_leaf).select(*NODE_KEY, *leaf_columns).hint(strategy)
 
     value = F.get("slots", F.col("slot"))
     goes_left = F.coalesce(value <= F.col("threshold"), F.array_contains("left_values", value))
@@ -116,4 +117,4 @@ def leaves_reached(rows: DataFrame, nodes: DataFrame, leaf_columns: Sequence[str
     placed = rows.withColumn("tree_no", F.explode(trees)).withColumn("node_id", F.lit(1))
     for _ in range(depth):
         placed = placed.join(splits, NODE_KEY, "left").withColumn("node_id", child).drop(*rule)
-    return placed.drop("slots").join(broadcast_if_small(leaves, _BROADCAST_BYTES), NODE_KEY, "left")
+    return placed.drop("slots").join(leaves, NODE_KEY, "left")

@@ -121,13 +121,14 @@ class VectorLayout:
         one_hot: The categories of each text column. k of them take k - 1 slots, and the last is
             all zeros.
         nominal: The number of codes, counted from 0, of each column that numbers categories.
-        continuous: The columns that hold measurements rather than counts or flags.
+        continuous: The number of decimals that matter in each column that holds measurements
+            rather than counts or flags.
     """
 
     inputs: Sequence[str]
     one_hot: Mapping[str, Sequence[str]] = field(default_factory=dict)
     nominal: Mapping[str, int] = field(default_factory=dict)
-    continuous: Sequence[str] = ()
+    continuous: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def slots(self) -> list[Slot]:
@@ -144,7 +145,7 @@ class VectorLayout:
         return replace(
             self,
             inputs=[other for other in self.inputs if other != name],
-            continuous=[other for other in self.continuous if other != name],
+            continuous={other: n for other, n in self.continuous.items() if other != name},
         )
 
     def array(self) -> Column:

@@ -1,12 +1,15 @@
 """Joining a table of learned values onto a large table whose keys may be badly skewed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 from purser.operators.partitions import for_sketching, shuffle_partitions
 
+BROADCAST = "broadcast"
+
 _WORD_BYTES = 8
+_HASHED_PARTITION_BYTES = 64 * 2**20
 _SMALLEST_SUPPORT = 1e-4  # Spark's frequent-items sketch accepts nothing lower.
 
 
@@ -20,23 +23,25 @@ def _field_bytes(field: StructField) -> Column:
     return F.coalesce(content, F.lit(0)).cast("bigint") + _WORD_BYTES
 
 
-def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
-    """Whether a stored table takes at most ``limit`` bytes once it is uncompressed.
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jconf.autoBroadcastJoinThreshold()
 
-    The limit defaults to ``spark.sql.autoBroadcastJoinThreshold``. The rows are measured, since a
-    Parquet file can be far smaller than what it holds.
-    """
-    if limit is None:
-        limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if limit < 0:
-        return False
-    row_bytes = sum(map(_field_bytes, table.schema), F.lit(_WORD_BYTES))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
+def join_strategy(table: DataFrame, broadcast_bytes: int | None = None) -> str:
+    """The join hint that suits the size of a stored table of numbers, texts and numeric arrays.
 
-def broadcast_if_small(table: DataFrame, limit: int | None = None) -> DataFrame:
-    """The stored table, marked for broadcast if it fits, and else for a join that can spill."""
-    return F.broadcast(table) if fits_broadcast(table, limit) else table.hint("merge")
+    It is broadcast if it is within ``broadcast_bytes``, by default the session's
+    ``spark.sql.autoBroadcastJoinThreshold``. It is hashed if each partition's share fits in memory,
+    and otherwise sorted, which can spill. The rows are measured, because Spark's own estimate goes
+    by the Parquet files, which can be far smaller than what they hold.
+    """
+    spark = table.sparkSession
+    row_bytes = sum(map(_field_bytes, table.schema), F.lit(_WORD_BYTES))
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    if size <= (broadcast_bytes or _broadcast_threshold(spark)):
+        return BROADCAST
+    fits_by_partition = size <= _HASHED_PARTITION_BYTES * shuffle_partitions(spark)
+    return "shuffle_hash" if fits_by_partition else "merge"
 
 
 def _hot_keys(rows: DataFrame, key: str, n_partitions: int) -> list:
@@ -46,13 +51,13 @@ def _hot_keys(rows: DataFrame, key: str, n_partitions: int) -> list:
     return [value for value in frequent if value is not None]
 
 
-def _left_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-    renamed = {key: f"_table_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), matches, "left").drop(*renamed.values())
+def _left_join(rows: DataFrame, table: DataFrame, key: str, *also: Column) -> DataFrame:
+    same_key = F.col(key).eqNullSafe(F.col("_table_key"))
+    keyed = table.withColumnRenamed(key, "_table_key")
+    return rows.join(keyed, [same_key, *also], "left").drop("_table_key")
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, strategy: str) -> DataFrame:
     n_salts = shuffle_partitions(rows.sparkSession)
     is_hot = F.col(key).isNull() | F.col(key).isin(_hot_keys(rows, key, n_salts))
     # The input partition, unlike a hash of the row, also spreads rows that are exact copies, and
@@ -60,8 +65,9 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     own_salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
     salted_rows = rows.withColumn("_salt", own_salt)
-    salted_table = table.withColumn("_salt", every_salt).hint("merge")
-    return _left_join(salted_rows, salted_table, [key, "_salt"]).drop("_salt")
+    salted_table = table.withColumn("_table_salt", every_salt).hint(strategy)
+    same_salt = F.col("_salt") == F.col("_table_salt")
+    return _left_join(salted_rows, salted_table, key, same_salt).drop("_salt", "_table_salt")
 
 
 def lookup(
@@ -73,9 +79,10 @@ def lookup(
     with the rows of hot keys spread over all partitions. Rows for which ``needed`` is not true
     stay out of that shuffle, so their added columns may be null.
     """
-    if fits_broadcast(table):
-        return _left_join(rows, F.broadcast(table), [key])
+    strategy = join_strategy(table)
+    if strategy == BROADCAST:
+        return _left_join(rows, F.broadcast(table), key)
     if needed is None:
-        return _salted_join(rows, table, key)
-    joined = _salted_join(rows.where(needed), table, key)
+        return _salted_join(rows, table, key, strategy)
+    joined = _salted_join(rows.where(needed), table, key, strategy)
     return joined.unionByName(rows.where(~needed.eqNullSafe(True)), allowMissingColumns=True)

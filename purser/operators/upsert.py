@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.operators.joins import fits_broadcast
+from purser.operators.joins import BROADCAST, join_strategy
 from purser.sources.ledger import Ledger
 from purser.sources.tables import Columns, ddl
 
@@ -103,7 +103,7 @@ class UpsertTable:
         if not folders[_CHANGES]:
             return snapshot
         changed_keys = changes.select(self._key)
-        if not fits_broadcast(changed_keys):
+        if join_strategy(changed_keys) != BROADCAST:
             return self._newest(snapshot.unionByName(changes))
         # With few changes, only the snapshot rows that they touch need to be shuffled.
         touched = snapshot.join(F.broadcast(changed_keys), self._key, "left_semi")

@@ -110,7 +110,8 @@ def prepare(passengers: DataFrame, dataset: str) -> DataFrame:
 def vector_layout(vocabularies: Mapping[str, Sequence[str]]) -> VectorLayout:
     """The feature vector for these sexes and ports; 23 slots with two and three of them."""
     nominal = {"fare_bucket": len(rules.FARE_EDGES)}
-    return VectorLayout(rules.INPUTS, vocabularies, nominal, rules.MEASURES)
+    continuous = dict.fromkeys(rules.MEASURES, rules.LEARNED_DECIMALS)
+    return VectorLayout(rules.INPUTS, vocabularies, nominal, continuous)
 
 
 def input_problems(vocabularies: Mapping[str, Sequence[str]]) -> dict[str, Column]:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.functions.flags import translate
+from purser.functions.numeric import to_decimals
 from purser.learning.forest import Forest, ForestSetting
 from purser.operators.encode import VectorLayout, learn_vocabularies
 from purser.operators.impute import learn_medians
@@ -22,17 +23,20 @@ from purser.sources.scratch import scratch_scope, stage
 MODEL_COLUMNS = ("pclass", "salutation", "sex", "age", "sibsp", "parch", "fare", "embarked")
 
 
-def read_examples(spark: SparkSession, data_dir: str, **extra: Column) -> DataFrame:
+def as_examples(labelled: DataFrame, **extra: Column) -> DataFrame:
     """The passengers with label 0 or 1 as a narrow scratch table, with ``extra`` columns added.
 
     Training reads its rows several times; this way names are parsed and keys hashed only once.
     """
-    labelled = read_passengers(spark, data_dir, rules.LABELLED)
     usable = features.with_salutation(labelled.where(has_usable_label()))
     added = [value.alias(name) for name, value in extra.items()]
     return stage(usable.select(KEY, LABEL, *MODEL_COLUMNS, *added), "examples")
 
 
+def read_examples(spark: SparkSession, data_dir: str, **extra: Column) -> DataFrame:
+    return as_examples(read_passengers(spark, data_dir, rules.LABELLED), **extra)
+
+
 def _without_implausible_numbers(passengers: DataFrame) -> DataFrame:
     plausible = {
         name: F.when(F.col(name).between(low, high), F.col(name))
@@ -58,7 +62,9 @@ class Replacements:
     @scratch_scope()
     def fit(cls, training: DataFrame) -> Replacements:
         ranges = rules.PLAUSIBLE_RANGES
-        medians = learn_medians(_without_implausible_numbers(training), "title", list(ranges))
+        coarse = {name: to_decimals(name, rules.LEARNED_DECIMALS) for name in rules.MEASURES}
+        plausible = _without_implausible_numbers(training).withColumns(coarse)
+        medians = learn_medians(plausible, "title", list(ranges))
         per_flag = sorted(medians.values.dropna(subset="title").collect())
         return cls(
             title_medians={

@@ -69,6 +69,10 @@ INPUTS = (
 CATEGORIES = ("sex", "embarked")
 MEASURES = ("age", "fare")
 
+# A model learns its medians and bin edges to this many decimals. Finer ones would tell it
+# nothing, and would keep close values from being counted together before they are shuffled.
+LEARNED_DECIMALS = 2
+
 # A model with learned replacements treats numbers outside these ranges as missing.
 PLAUSIBLE_RANGES = {
     "pclass": (min(TRAVEL_CLASSES), max(TRAVEL_CLASSES)),

@@ -2,12 +2,16 @@
 
 from pyspark.sql import SparkSession
 
-# The jobs plan many small queries around a few large ones. These settings make planning cheaper
-# and change no result.
+# None of these changes a result.
 _SETTINGS = {
+    # The jobs plan many small queries around a few large ones, so planning should be cheap.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # With very many one-hot slots, generated methods would grow too long for the JVM to compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Outputs are split into a handful of folders at most, which needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 

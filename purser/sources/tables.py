@@ -16,15 +16,9 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
 
 
-def write_mode(overwrite: bool) -> str:
-    return "overwrite" if overwrite else "errorifexists"
-
-
-def store(
-    rows: DataFrame, path: str, *, partition_by: Sequence[str] = (), overwrite: bool = False
-) -> DataFrame:
-    """Write the rows as Parquet and return the written table."""
-    rows.write.parquet(path, mode=write_mode(overwrite), partitionBy=list(partition_by))
+def store(rows: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write the rows to a new Parquet folder and return the written table."""
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

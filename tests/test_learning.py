@@ -25,7 +25,7 @@ LAYOUT = VectorLayout(
     inputs=["colour", "length", "grade", "noise"],
     one_hot={"colour": ["red", "green", "blue"]},
     nominal={"grade": 4},
-    continuous=["length"],
+    continuous={"length": 3},
 )
 
 
@@ -121,7 +121,7 @@ def test_rules_score_like_the_forest_and_count_every_row(forest, train, unseen):
 def test_the_search_equals_fitting_every_setting_and_fold_on_its_own(train, tmp_path):
     grid = settings_grid([8], [1, 3, 6], ["entropy"])
     result = cross_validate(train, LAYOUT, "good", "id", grid, str(tmp_path), n_folds=2)
-    binning = learn_binnings(train, ["length"], [8])[8]
+    binning = learn_binnings(train, LAYOUT, [8])[8]
 
     def fold_area(setting: ForestSetting, fold: int) -> float:
         in_fold = fold_by_key("id", 2) == fold

@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from purser.operators.joins import fits_broadcast, lookup
+from purser.operators.joins import join_strategy, lookup
 from purser.operators.ordering import number_rows, running_totals
 from purser.operators.quantiles import exact_medians, exact_quantiles
 from purser.sources.scratch import stage
@@ -47,11 +47,19 @@ def test_lookup_keeps_rows_that_need_nothing(spark, as_if_large):
 
 def test_a_table_that_only_compresses_well_is_not_broadcast(spark):
     table = stage(spark.range(2_000).withColumn("text", F.repeat(F.lit("x"), 10_000)), "wide")
-    assert fits_broadcast(table.select("id"))
-    assert not fits_broadcast(table)
+    assert join_strategy(table.select("id")) == "broadcast"
+    assert join_strategy(table) == "shuffle_hash"
     assert "Broadcast" not in physical_plan(lookup(spark.range(10), table, "id"))
 
 
+def test_a_table_too_large_to_hash_by_partition_gets_a_join_that_can_spill(spark):
+    table = spark.range(10_000).withColumn("text", F.repeat(F.lit("x"), 10_000))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        joined = lookup(spark.range(-1, 2), table, "id").select("id", F.length("text"))
+        assert "SortMergeJoin" in physical_plan(joined)
+        assert_same_rows(joined, [(-1, None), (0, 10_000), (1, 10_000)])
+
+
 @pytest.mark.parametrize("n_rows", [0, 1, 5_000])
 def test_rows_are_numbered_in_order_across_partitions(spark, as_if_large, n_rows):
     rows = spark.range(n_rows, numPartitions=5).withColumn("band", F.col("id") % 3)
