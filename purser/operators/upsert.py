@@ -26,18 +26,19 @@ def newest_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFra
 
 
 def batches_by_time(
-    rows: DataFrame, time: str, period: timedelta
+    rows: DataFrame, row_id: str, time: str, period: timedelta
 ) -> Iterator[tuple[str, DataFrame]]:
     """Cut a feed into one named batch per period of ``time``, oldest first.
 
-    A name includes the batch's row count, so a period that has grown since it was merged counts as
-    a new batch.
+    A name includes the count and a checksum of the batch's row ids, so a period whose rows have
+    changed since it was merged counts as a new batch.
     """
     seconds = int(period.total_seconds())
     start = (F.floor(F.unix_seconds(time) / seconds) * seconds).alias("start")
-    for first_second, n_rows in sorted(rows.groupBy(start).count().collect()):
+    periods = rows.groupBy(start).agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(row_id))))
+    for first_second, n_rows, checksum in sorted(periods.collect()):
         begin, end = (F.timestamp_seconds(F.lit(first_second + n)) for n in (0, seconds))
-        name = f"from{first_second}-for{seconds}-rows{n_rows}"
+        name = f"from{first_second}-rows{n_rows}-{checksum}"
         yield name, rows.where((F.col(time) >= begin) & (F.col(time) < end))
 
 

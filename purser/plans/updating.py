@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.operators.upsert import UpsertTable, batches_by_time
+from purser.passengers.features import with_salutation
+from purser.passengers.model import MODEL_COLUMNS
 from purser.passengers.rules import UNLABELLED
 from purser.passengers.tables import KEY, LABEL, RECORD, UPDATE_VERSION, read_passengers, read_table
 from purser.plans.scoring import standing_model
@@ -40,7 +42,7 @@ def upsert_passengers(
     table = per_passenger_table(spark, out_dir or scratch_path(spark, "passengers"), RECORD)
     table.start(_original_records(spark, data_dir))
     updates = read_table(spark, data_dir, "passenger_updates")
-    for name, batch in batches_by_time(updates, "received_at", period):
+    for name, batch in batches_by_time(updates, "update_id", "received_at", period):
         table.merge(name, batch)
     return table.read().drop("changed_at")
 
@@ -57,8 +59,9 @@ def rescore_changed(spark: SparkSession, data_dir: str, out_dir: str | None = No
     keep = [KEY, *UPDATE_VERSION]
     table.start(model.predict(_original_records(spark, data_dir), keep))
 
-    updates = read_table(spark, data_dir, "passenger_updates")
-    rescored = stage(model.predict(table.newer_than_stored(updates), keep), "rescored")
+    updates = with_salutation(read_table(spark, data_dir, "passenger_updates"))
+    changed = table.newer_than_stored(updates.select(*keep, *MODEL_COLUMNS))
+    rescored = stage(model.predict(changed, keep), "rescored")
     if not rescored.isEmpty():
         table.merge(f"rescoring{len(table.merged_batches())}", rescored)
     return table.read().drop("changed_at")
