@@ -149,4 +149,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("purser").setLevel(logging.INFO)
-    args.action(args)
+    try:
+        args.action(args)
+    except (FileExistsError, FileNotFoundError) as wrong_path:
+        raise SystemExit(f"purser: {wrong_path}") from None

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from purser.operators.joins import BROADCAST, join_strategy
 from purser.sources.ledger import Ledger
-from purser.sources.tables import Columns, ddl
+from purser.sources.tables import Columns, ddl, read_folders
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
@@ -140,7 +140,7 @@ class UpsertTable:
         return {kind: [s.folder for s in live if s.kind == kind] for kind in (_SNAPSHOT, _CHANGES)}
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
-        return self._spark.read.schema(ddl(self._columns)).parquet(*folders)
+        return read_folders(self._spark, folders, ddl(self._columns))
 
     def _write(self, kind: str, batch: str, rows: DataFrame) -> None:
         with self._ledger.attempt(f"{len(self._steps()):08d}-{kind}-{batch}") as folder:

@@ -10,8 +10,6 @@ _SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # With very many one-hot slots, generated methods would grow too long for the JVM to compile.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Outputs are split into a handful of folders at most, which needs no sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 

@@ -24,6 +24,11 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output path already exists: {path}")
 
 
+def require_present(spark: SparkSession, path: str) -> None:
+    if not exists(spark, path):
+        raise FileNotFoundError(f"input path does not exist: {path}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)
@@ -44,6 +49,7 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
+    require_present(spark, path)
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))

@@ -22,6 +22,13 @@ def store(rows: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -> Da
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
+    """The rows of any number of Parquet folders, even none."""
+    if not folders:
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables with the same columns, repeats kept."""
     return reduce(DataFrame.unionByName, tables)

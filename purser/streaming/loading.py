@@ -14,6 +14,7 @@ from purser.passengers.tables import KEY
 from purser.plans.scoring import standing_model
 from purser.sources.ledger import Ledger
 from purser.sources.scratch import scratch_path, scratch_scope
+from purser.sources.tables import read_folders
 from purser.streaming.runner import (
     Pace,
     append_to_table,
@@ -47,7 +48,7 @@ def _load_batches(
     loads = _loads(spark, out_dir)
     for_each_batch(stream, lambda rows, name: loads.once(name, partial(write, rows)), out_dir, pace)
     paths = [f"{folder}/report" for folder in loads.finished().values()]
-    reports = spark.read.schema(_LOAD_REPORT).parquet(*paths)
+    reports = read_folders(spark, paths, _LOAD_REPORT)
     return reports.groupBy("file_id").agg(*(F.sum(n).alias(n) for n in reports.columns[1:]))
 
 
@@ -72,7 +73,8 @@ def watch_csv_folders(
             _write_load(as_manifest_lines(text), folder)
 
     text = manifest_text(pace.reader(spark), labelled_dir, unlabelled_dir)
-    return _load_batches(text, write, out_dir, pace)
+    report = _load_batches(text, write, out_dir, pace)
+    return streamed_manifests(spark, out_dir).file_paths().join(report, "file_id")
 
 
 def stream_prepare_updates(

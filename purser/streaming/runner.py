@@ -12,8 +12,9 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from purser.passengers.tables import TABLES, table_path
+from purser.sources.files import require_present
 from purser.sources.ledger import Ledger
-from purser.sources.tables import ddl
+from purser.sources.tables import ddl, read_folders
 
 # Remembering every key that was ever delivered takes more room than the executors' heaps have.
 _STATE_ON_DISK = {
@@ -49,6 +50,7 @@ class Pace:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     """An input table as a stream of the files that it has and gains."""
+    require_present(spark, table_path(data_dir, name))
     # Written as a pattern, because a plain path may only name a folder and not a single file.
     pattern = table_path(data_dir, f"{{{name}}}")
     return pace.reader(spark).schema(ddl(TABLES[name])).parquet(pattern)
@@ -126,7 +128,7 @@ class StoredSummary:
 
     def read(self, schema: StructType) -> DataFrame:
         latest = list(self._ledger.finished().values())[-1:]
-        return self._spark.read.schema(schema).parquet(*latest)
+        return read_folders(self._spark, latest, schema.toDDL())
 
 
 def keep_summary(aggregated: DataFrame, out_dir: str, pace: Pace) -> DataFrame:

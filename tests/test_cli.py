@@ -52,8 +52,10 @@ def test_watch_loads_each_arriving_csv_file_once(spark, data_dir, tmp_path):
         arrived = [line for line in lines if (line["file_id"] <= 2) == is_early]
         main(["watch", "--csv", *write_csv_files(tmp_path, arrived), "--out-dir", out_dir])
     _, accepted = run_sql(data_dir, sql_definitions()["ingest_manifests"])
-    loaded = streamed_manifests(spark, out_dir).accepted()
-    assert_same_rows(loaded.drop("file_id"), [row[1:] for row in accepted])
+    loaded = streamed_manifests(spark, out_dir)
+    file_numbers = {key: int(Path(path).stem) for key, path in loaded.file_paths().collect()}
+    traced = [(file_numbers[row.file_id], *row[1:]) for row in loaded.accepted().collect()]
+    assert_same_rows(traced, accepted)
 
 
 def test_an_option_that_a_job_lacks_is_refused():
@@ -61,6 +63,15 @@ def test_an_option_that_a_job_lacks_is_refused():
         main(["run", "fare_profile", "--data-dir", "unused", "--out-dir", "unused"])
 
 
+@pytest.mark.parametrize(
+    "command",
+    [["run", "stream_daily_accuracy"], ["score", "--model-dir", "missing", "--out-dir", "unused"]],
+)
+def test_a_missing_input_is_an_error_and_not_an_empty_result(spark, tmp_path, command):
+    with pytest.raises(SystemExit, match="does not exist"):
+        main([*command, "--data-dir", str(tmp_path)])
+
+
 def test_sql_shows_its_result(spark, data_dir, capsys):
     statement = "SELECT DISTINCT salutation FROM labelled_features WHERE mstr = 1"
     main(["sql", statement, "--data-dir", data_dir])

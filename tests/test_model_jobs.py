@@ -232,7 +232,7 @@ def test_training_and_scoring_each_need_only_their_own_table(spark, data_dir, us
 
     main(["train", "--data-dir", to_learn, *model])
     main(score)
-    with pytest.raises(FileExistsError):
+    with pytest.raises(SystemExit, match="already exists"):
         main(score)
     main([*score, "--overwrite"])
     assert len(read_predictions(tmp_path / "out")) == len(unlabelled)
