@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from purser.operators.joins import lookup
 from purser.operators.ordering import number_rows
+from purser.sources.scratch import stage
 
 # One-hot slots widen every row. Columns with more values than this call for a CategoryIndex.
 MAX_ONE_HOT_SLOTS = 10_000
@@ -69,22 +70,43 @@ class CategoryIndex:
         return cls(column, spark.read.parquet(f"{folder}/{column}"))
 
 
-def learn_vocabularies(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """The non-null values of text columns that are to be one-hot encoded, commonest first."""
+def commonest_categories(rows: DataFrame, columns: Sequence[str], n: int) -> dict[str, list[str]]:
+    """The ``n`` commonest non-null values in some text columns, by column and commonest first."""
     values = rows.unpivot([], list(columns), "column_name", "category").dropna()
     counts = values.groupBy("column_name", "category").count()
-    ranked = counts.orderBy(F.desc("count"), "category").take(MAX_ONE_HOT_SLOTS + 1)
-    if len(ranked) > MAX_ONE_HOT_SLOTS:
+    ranked = counts.orderBy(F.desc("count"), "category", "column_name").take(n)
+    return {name: [row.category for row in ranked if row.column_name == name] for name in columns}
+
+
+def learn_vocabularies(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """All non-null values of text columns that are to be one-hot encoded, commonest first."""
+    vocabularies = commonest_categories(rows, columns, MAX_ONE_HOT_SLOTS + 1)
+    if sum(map(len, vocabularies.values())) > MAX_ONE_HOT_SLOTS:
         raise ValueError(
             f"{', '.join(columns)}: more than {MAX_ONE_HOT_SLOTS} values to one-hot encode; "
             "clean the data or number it with a CategoryIndex"
         )
-    return {name: [row.category for row in ranked if row.column_name == name] for name in columns}
+    return vocabularies
+
+
+def outside_vocabularies(vocabularies: Mapping[str, Sequence[str]]) -> dict[str, Column]:
+    """For each column, whether its value is present but not in its vocabulary."""
+    return {
+        name: F.col(name).isNotNull() & ~F.col(name).isin(list(categories))
+        for name, categories in vocabularies.items()
+    }
 
 
-def is_unseen(column: str, categories: Sequence[str]) -> Column:
-    """Whether the value is present but not among the categories; never null."""
-    return F.col(column).isNotNull() & ~F.col(column).isin(list(categories))
+def mark_unseen(rows: DataFrame, seen: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_unseen``: whether the value is present but in that column of no ``seen`` row.
+
+    Unlike a vocabulary, this works with any number of values. ``rows`` may be a stream.
+    """
+    for name in columns:
+        values = stage(seen.select(name).distinct().withColumn("_seen", F.lit(True)), "seen")
+        is_unseen = F.col(name).isNotNull() & F.col("_seen").isNull()
+        rows = lookup(rows, values, name).withColumn(f"{name}_unseen", is_unseen).drop("_seen")
+    return rows
 
 
 def _indicator(column: str, category: str) -> Column:

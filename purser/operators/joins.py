@@ -46,6 +46,8 @@ def join_strategy(table: DataFrame, broadcast_bytes: int | None = None) -> str:
 
 def _hot_keys(rows: DataFrame, key: str, n_partitions: int) -> list:
     """A list of at most 10,000 keys that includes all those big enough to fill a partition."""
+    if rows.isStreaming:
+        return []
     support = min(max(1 / n_partitions, _SMALLEST_SUPPORT), 0.01)
     frequent = for_sketching(rows.select(key)).freqItems([key], support).first()[0]
     return [value for value in frequent if value is not None]
@@ -76,8 +78,9 @@ def lookup(
     """Add the columns of ``table``, a stored table with one row per key, to every row.
 
     A null key matches a null key. A small table is broadcast. Otherwise both sides are shuffled,
-    with the rows of hot keys spread over all partitions. Rows for which ``needed`` is not true
-    stay out of that shuffle, so their added columns may be null.
+    with the rows of hot keys spread over all partitions; a stream's hot keys cannot be known, so
+    only its null key is spread. Rows for which ``needed`` is not true stay out of that shuffle, so
+    their added columns may be null.
     """
     strategy = join_strategy(table)
     if strategy == BROADCAST:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from purser.functions.flags import flag, membership_flags, range_flags, translate
 from purser.functions.numeric import bucket, nan_to_null
 from purser.functions.text import run_before
-from purser.operators.encode import VectorLayout, is_unseen
+from purser.operators.encode import VectorLayout
 from purser.passengers import rules
 from purser.passengers.tables import LABEL, has_usable_label
 
@@ -114,13 +114,16 @@ def vector_layout(vocabularies: Mapping[str, Sequence[str]]) -> VectorLayout:
     return VectorLayout(rules.INPUTS, vocabularies, nominal, continuous)
 
 
-def input_problems(vocabularies: Mapping[str, Sequence[str]]) -> dict[str, Column]:
-    """For each column, what keeps a prepared row from being encoded; null if nothing does."""
+def input_problems(unseen: Mapping[str, Column]) -> dict[str, Column]:
+    """For each column, what keeps a prepared row from being encoded; null if nothing does.
+
+    ``unseen`` holds, for each category column, the condition that its value has no slot.
+    """
     columns = (*rules.PLAUSIBLE_RANGES, *rules.CATEGORIES)
     problems = {name: F.when(F.col(name).isNull(), "missing") for name in columns}
     problems["fare"] = problems["fare"].when(F.col("fare") < 0, "negative")
-    for name, known in vocabularies.items():
-        problems[name] = problems[name].when(is_unseen(name, known), "unseen")
+    for name, is_unseen in unseen.items():
+        problems[name] = problems[name].when(is_unseen, "unseen")
     return problems
 
 

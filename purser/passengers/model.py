@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from purser.functions.flags import translate
 from purser.functions.numeric import to_decimals
 from purser.learning.forest import Forest, ForestSetting
-from purser.operators.encode import VectorLayout, learn_vocabularies
+from purser.operators.encode import VectorLayout, commonest_categories
 from purser.operators.impute import learn_medians
 from purser.operators.metrics import predicted_label
 from purser.passengers import features, rules
@@ -75,7 +75,7 @@ class Replacements:
                 name: float(ranges[name][0]) if median is None else median
                 for name, median in medians.fallbacks.items()
             },
-            vocabularies=learn_vocabularies(training, rules.CATEGORIES),
+            vocabularies=commonest_categories(training, rules.CATEGORIES, rules.LEARNED_CATEGORIES),
         )
 
     @property

@@ -73,6 +73,9 @@ MEASURES = ("age", "fare")
 # nothing, and would keep close values from being counted together before they are shuffled.
 LEARNED_DECIMALS = 2
 
+# Should junk give sex and port more values than this, a model treats the rarest as unseen.
+LEARNED_CATEGORIES = 200
+
 # A model with learned replacements treats numbers outside these ranges as missing.
 PLAUSIBLE_RANGES = {
     "pclass": (min(TRAVEL_CLASSES), max(TRAVEL_CLASSES)),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from purser.learning.forest import ForestSetting
 from purser.learning.search import DEFAULT_GRID, cross_validate
 from purser.operators.checks import failing, passing
-from purser.operators.encode import learn_vocabularies
+from purser.operators.encode import learn_vocabularies, outside_vocabularies
 from purser.operators.metrics import area_and_accuracy
 from purser.operators.split import TRAIN, subset_by_key
 from purser.passengers import features
@@ -62,7 +62,7 @@ def classify_lines(
     unlabelled = features.prepare(loaded.table(UNLABELLED), UNLABELLED)
 
     vocabularies = learn_vocabularies(labelled, CATEGORIES)
-    to_score = features.input_problems(vocabularies)
+    to_score = features.input_problems(outside_vocabularies(vocabularies))
     to_learn = to_score | features.label_problems()
     failing(labelled, to_learn).write.parquet(f"{out_dir}/unusable/{LABELLED}")
     failing(unlabelled, to_score).write.parquet(f"{out_dir}/unusable/{UNLABELLED}")

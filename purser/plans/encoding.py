@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 
 from purser.functions.numeric import is_finite, is_missing
 from purser.operators.checks import failing, findings, passing
-from purser.operators.encode import CategoryIndex, learn_vocabularies, one_hot
+from purser.operators.encode import (
+    CategoryIndex,
+    learn_vocabularies,
+    mark_unseen,
+    one_hot,
+    outside_vocabularies,
+)
 from purser.operators.quantiles import estimated_edges, numeric_values
 from purser.passengers import features
 from purser.passengers.rules import CATEGORIES, FARE_EDGES, LABELLED, MEASURES, UNLABELLED
@@ -94,11 +100,15 @@ def learn_bucket_edges(
 
 def unencodable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every value that would still stop encoding or fitting after the fixed fills."""
-    problems = features.input_problems(_vocabularies(spark, data_dir))
-    checks = {LABELLED: problems | features.label_problems(), UNLABELLED: problems}
-    return both_datasets(
-        lambda dataset: findings(_prepared(spark, data_dir, dataset), checks[dataset], [KEY])
-    ).distinct()
+    labelled = _prepared(spark, data_dir, LABELLED)
+    unlabelled = mark_unseen(_prepared(spark, data_dir, UNLABELLED), labelled, CATEGORIES)
+    to_learn = features.input_problems({}) | features.label_problems()
+    to_score = features.input_problems({name: F.col(f"{name}_unseen") for name in CATEGORIES})
+    found = {
+        LABELLED: findings(labelled, to_learn, [KEY]).distinct(),
+        UNLABELLED: findings(unlabelled, to_score, [KEY]),
+    }
+    return both_datasets(found.get)
 
 
 def build_feature_matrix(
@@ -111,7 +121,8 @@ def build_feature_matrix(
     """
     out_dir = out_dir or scratch_path(spark, "features")
     vocabularies = _vocabularies(spark, data_dir)
-    layout, checks = features.vector_layout(vocabularies), features.input_problems(vocabularies)
+    layout = features.vector_layout(vocabularies)
+    checks = features.input_problems(outside_vocabularies(vocabularies))
 
     def encoded(dataset: str) -> DataFrame:
         kept = [KEY, LABEL] if dataset == LABELLED else [KEY]

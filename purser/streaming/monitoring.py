@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from purser.functions.numeric import is_missing
 from purser.operators import metrics
-from purser.operators.encode import is_unseen, learn_vocabularies
+from purser.operators.encode import mark_unseen
 from purser.operators.profile import group_profile
 from purser.passengers.rules import CATEGORIES, LABELLED
 from purser.passengers.tables import LABEL, RECORD, read_passengers
@@ -57,16 +57,17 @@ def stream_daily_gaps(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Count, by day of change, updates that lack values, bring new categories or arrive late."""
-    known = learn_vocabularies(read_passengers(spark, data_dir, LABELLED), CATEGORIES)
+    updates = stream_table(spark, data_dir, "passenger_updates", pace)
+    labelled = read_passengers(spark, data_dir, LABELLED)
     delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
     conditions = {
         "missing_age": is_missing("age"),
         "missing_fare": is_missing("fare"),
         "missing_port": F.isnull("embarked"),
-        "n_unseen": is_unseen("sex", known["sex"]) | is_unseen("embarked", known["embarked"]),
+        "n_unseen": F.col("sex_unseen") | F.col("embarked_unseen"),
         "n_late": delay > LATE_AFTER // timedelta(microseconds=1),
     }
-    observed = stream_table(spark, data_dir, "passenger_updates", pace).select(
+    observed = mark_unseen(updates, labelled, CATEGORIES).select(
         "update_id",
         utc_date("changed_at").alias("change_date"),
         *(condition.alias(name) for name, condition in conditions.items()),

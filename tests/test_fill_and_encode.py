@@ -6,7 +6,12 @@ from pyspark.ml.feature import Bucketizer, OneHotEncoder, StringIndexer, VectorA
 from pyspark.sql import functions as F
 
 from purser.operators.checks import passing
-from purser.operators.encode import MAX_ONE_HOT_SLOTS, CategoryIndex, learn_vocabularies
+from purser.operators.encode import (
+    MAX_ONE_HOT_SLOTS,
+    CategoryIndex,
+    learn_vocabularies,
+    outside_vocabularies,
+)
 from purser.operators.impute import GroupFill, learn_medians, learn_modes
 from purser.passengers import features, rules
 from purser.passengers.tables import read_passengers
@@ -70,7 +75,7 @@ def slot_kinds(table, column: str) -> dict[int, str]:
 def test_vectors_equal_those_of_mllib_stages(spark, data_dir):
     usual = {"sex": ["male", "female"], "embarked": ["S", "C", "Q"]}
     prepared = features.prepare(read_passengers(spark, data_dir, rules.LABELLED), rules.LABELLED)
-    clean = passing(prepared, features.input_problems(usual))
+    clean = passing(prepared, features.input_problems(outside_vocabularies(usual)))
 
     renamed = {"sex": "sex_slots", "embarked": "port_slots", "fare_bucket": "band"}
     stages = [
