@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
-from purser.operators.partitions import for_sketching, shuffle_partitions
+from purser.operators.partitions import DRAWS_PER_PARTITION, planning_sample, shuffle_partitions
 
 BROADCAST = "broadcast"
 
 _WORD_BYTES = 8
 _HASHED_PARTITION_BYTES = 64 * 2**20
-_SMALLEST_SUPPORT = 1e-4  # Spark's frequent-items sketch accepts nothing lower.
 
 
 def _field_bytes(field: StructField) -> Column:
@@ -44,13 +43,12 @@ def join_strategy(table: DataFrame, broadcast_bytes: int | None = None) -> str:
     return "shuffle_hash" if fits_by_partition else "merge"
 
 
-def _hot_keys(rows: DataFrame, key: str, n_partitions: int) -> list:
-    """A list of at most 10,000 keys that includes all those big enough to fill a partition."""
+def _hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys that would fill half a shuffle partition; at most about two per partition."""
     if rows.isStreaming:
         return []
-    support = min(max(1 / n_partitions, _SMALLEST_SUPPORT), 0.01)
-    frequent = for_sketching(rows.select(key)).freqItems([key], support).first()[0]
-    return [value for value in frequent if value is not None]
+    draws = planning_sample(rows, key).dropna().groupBy(key).count()
+    return [row[key] for row in draws.where(F.col("count") >= DRAWS_PER_PARTITION / 2).collect()]
 
 
 def _left_join(rows: DataFrame, table: DataFrame, key: str, *also: Column) -> DataFrame:
@@ -61,7 +59,7 @@ def _left_join(rows: DataFrame, table: DataFrame, key: str, *also: Column) -> Da
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: str, strategy: str) -> DataFrame:
     n_salts = shuffle_partitions(rows.sparkSession)
-    is_hot = F.col(key).isNull() | F.col(key).isin(_hot_keys(rows, key, n_salts))
+    is_hot = F.col(key).isNull() | F.col(key).isin(_hot_keys(rows, key))
     # The input partition, unlike a hash of the row, also spreads rows that are exact copies, and
     # unlike a random number it is the same when a lost task runs again.
     own_salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)

@@ -12,7 +12,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from purser.operators.partitions import shuffle_partitions
+from purser.operators.partitions import planning_sample, shuffle_partitions
 from purser.sources.scratch import stage
 
 # Slices are hashed to partitions, so it takes a few per partition to load them evenly.
@@ -39,7 +39,8 @@ def _with_slices(rows: DataFrame, order: str) -> DataFrame:
     """Add ``_slice``, which rises with the order column and cuts the table into even shares."""
     n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     shares = [number / n_slices for number in range(1, n_slices)]
-    cuts = rows.approxQuantile(order, shares, 0.25 / n_slices)
+    cuts = planning_sample(rows, order).approxQuantile(order, shares, 0.25 / n_slices)
+    # Zero is always among the splits, because a Bucketizer needs at least two buckets.
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})
     sliced = Bucketizer(splits=splits, inputCol=order, outputCol="_slice").transform(rows)
     return sliced.withColumn("_slice", F.col("_slice").cast("int"))

@@ -1,7 +1,8 @@
-"""How many tasks share a piece of work."""
+"""Deciding how work is shared among tasks."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+DRAWS_PER_PARTITION = 100
 _MOST_SKETCHES = 10_000
 
 
@@ -9,6 +10,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def planning_sample(rows: DataFrame, column: str) -> DataFrame:
+    """About ``DRAWS_PER_PARTITION`` random values of a column for each shuffle partition.
+
+    Like the sample behind Spark's own sort, it decides only which task gets which rows. Every row
+    is still processed, and no result depends on what was drawn.
+    """
+    n_draws = DRAWS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return rows.select(column).sample(fraction=n_draws / max(rows.count(), n_draws), seed=0)
+
+
 def for_sketching(rows: DataFrame) -> DataFrame:
     """The same rows in few enough partitions to be summarised by sketches.
 
