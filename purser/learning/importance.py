@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from purser.learning.forest import Forest, ForestSetting, grow, learn_binnings, tally, training_set
 from purser.learning.parallel import run_concurrently
 from purser.operators.encode import VectorLayout
-from purser.operators.metrics import as_scores, precision_recall_area
+from purser.operators.metrics import as_scores, stepwise_area
 from purser.operators.ordering import number_rows
 from purser.operators.split import SEED, TRAIN
 from purser.sources.scratch import scratch_scope, stage
@@ -59,6 +59,7 @@ def eliminate_inputs(
     """Fit on the 'train' rows of ``subset``, drop the weakest input, and repeat down to one.
 
     The table is counted once. Each step only merges the counts that the dropped input kept apart.
+    Forests with few inputs give heavily tied scores, so all are judged by ``stepwise_area``.
     """
     is_train = F.col(subset) == TRAIN
     binning = learn_binnings(rows.where(is_train), layout, [setting.max_bins])[setting.max_bins]
@@ -73,7 +74,7 @@ def eliminate_inputs(
 
     def judge(forest: Forest) -> EliminationStep:
         scored = forest.score_binned(tallied.where(~is_train))
-        areas = precision_recall_area(as_scores(scored, "probability", label, "n_rows"), [subset])
+        areas = stepwise_area(as_scores(scored, "probability", label, "n_rows"), [subset])
         by_subset = dict(areas.select(subset, "area").collect())
         return EliminationStep(forest.layout.inputs, _weakest_input(forest), by_subset)
 

@@ -111,6 +111,16 @@ def area_and_accuracy(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def stepwise_area(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``*by, area`` under the precision-recall curve drawn in steps: the average precision.
+
+    Prefer it for models with few distinct scores. A trapezoid spans a large tie from the point
+    before it, so a handful of higher-scoring rows can move that area by a tenth or more.
+    """
+    area = F.try_divide(F.sum(F.col("positives") * F.col("precision")), F.sum("positives"))
+    return _thresholds(scores, by).groupBy(*by).agg(area.alias("area"))
+
+
 def roc_area(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """``*by, n_positive, n_negative, area``: how often label 1 outscores label 0, ties as half."""
     outscoring = F.col("true_pos") - F.col("positives") / 2

@@ -62,6 +62,13 @@ def test_areas_equal_their_definitions_on_any_scores(spark, ones_and_zeros):
     assert areas(metrics.roc_area(scores, ["model"])) == pytest.approx(roc)
 
 
+def test_one_row_above_a_large_tie_hardly_moves_the_stepwise_area(spark):
+    tie = [(0.5, 1)] * 50 + [(0.5, 0)] * 50
+    scores = scores_of(spark, {"right": [(0.9, 1), *tie], "wrong": [(0.9, 0), *tie]})
+    expected = {"right": (1 + 50 * 51 / 101) / 51, "wrong": 50 / 101}
+    assert areas(metrics.stepwise_area(scores, ["model"])) == pytest.approx(expected)
+
+
 def test_counted_rows_equal_repeated_rows(spark):
     counted = [("m", 0.9, 1, 3), ("m", 0.9, 0, 2), ("m", 0.5, 1, 4), ("m", 0.2, 0, 7)]
     table = small_table(spark, counted, "model string, p double, label int, n int")

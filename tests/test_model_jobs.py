@@ -15,6 +15,7 @@ from purser.passengers.tables import RECORD, read_passengers
 from purser.plans import explaining, training, tuning
 from purser.plans.scoring import batch_score
 from purser.sources.tables import ddl, small_table
+from tests.awkward import learnable_tables
 from tests.support import assert_same_rows, load_rows, plain_pr_area, write_tables
 
 
@@ -31,6 +32,11 @@ def share_of_ones(rows) -> float:
     return fmean(row["survived"] for row in rows)
 
 
+@pytest.fixture(scope="module")
+def data_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("learnable"), learnable_tables())
+
+
 @pytest.fixture(scope="module")
 def usable(data_dir) -> list[dict]:
     return [row for row in load_rows(data_dir, "passengers_labelled") if row["survived"] in (0, 1)]
