@@ -46,6 +46,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{folder.path}/{purpose}"
 
 
+def lasting_path(spark: SparkSession, purpose: str) -> str:
+    """Like ``scratch_path``, but it lasts as long as the application, whatever the scope."""
+    return f"{TemporaryFolder(spark, _shared_folder(spark)).path}/{purpose}"
+
+
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once and return them as a scratch table.
 
