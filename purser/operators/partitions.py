@@ -1,9 +1,12 @@
 """Deciding how work is shared among tasks."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 DRAWS_PER_PARTITION = 100
 _MOST_SKETCHES = 10_000
+_NARROW_ROWS_PER_FILE = 1_000_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -27,3 +30,13 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     million file splits of a huge table would hand that task tens of gigabytes.
     """
     return rows.coalesce(max(_MOST_SKETCHES, rows.sparkSession.sparkContext.defaultParallelism))
+
+
+def for_storing(rows: DataFrame, n_rows: int = 0) -> DataFrame:
+    """About ``n_rows`` narrow rows, by default few, in as many partitions as are worth a file.
+
+    A number of shuffle partitions that suits wide rows would leave a great many tiny files. Every
+    core still gets a task.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(n_cores, math.ceil(n_rows / _NARROW_ROWS_PER_FILE)))

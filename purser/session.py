@@ -1,5 +1,8 @@
 """A session for running the jobs on their own. The library works with any other session too."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # None of these changes a result.
@@ -16,3 +19,16 @@ _SETTINGS = {
 def session_builder(app_name: str) -> SparkSession.Builder:
     """A builder that leaves the master, memory and partition counts to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map=_SETTINGS)
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, to queries started in the block, those settings that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

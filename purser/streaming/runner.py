@@ -1,7 +1,6 @@
 """What the streaming jobs share: sources, pacing, deduplication and sinks."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -12,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from purser.passengers.tables import TABLES, table_path
+from purser.session import session_defaults
 from purser.sources.files import require_present
 from purser.sources.ledger import Ledger
 from purser.sources.tables import ddl, read_folders
@@ -72,22 +72,9 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, to queries started in the block, those settings that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def _run(spark: SparkSession, writer: DataStreamWriter, out_dir: str, pace: Pace) -> None:
     writer = writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(**pace.trigger())
-    with _defaults(spark, _STATE_ON_DISK):
+    with session_defaults(spark, _STATE_ON_DISK):
         query = writer.start()
     try:
         query.awaitTermination()
