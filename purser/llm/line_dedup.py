@@ -23,6 +23,7 @@ from purser.llm.columns import (
 )
 from purser.llm.line_index import LineIndex
 from purser.operators.joins import join_strategy
+from purser.operators.partitions import for_storing
 from purser.sources.scratch import scratch_path, scratch_scope, stage
 from purser.sources.tables import stack, store
 
@@ -48,7 +49,8 @@ def _line_hashes(docs: DataFrame, min_length: int) -> DataFrame:
 def _places_to_drop(lines: DataFrame, first_holders: DataFrame) -> DataFrame:
     # With the document in the key, the rows of a very common line are spread over all tasks.
     repeats = lines.join(first_holders.hint("merge"), ["line_hash", "doc_id"], "left_anti")
-    return repeats.groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places"))
+    places = repeats.groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places"))
+    return for_storing(places, lines.count())
 
 
 def _without_lines(docs: DataFrame, drops: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ from purser.llm.columns import (
     text_or_empty,
 )
 from purser.operators.joins import join_strategy
-from purser.operators.partitions import shuffle_partitions
+from purser.operators.partitions import for_storing, shuffle_partitions
 from purser.sources.scratch import stage
 from purser.sources.tables import small_table
 
@@ -125,7 +125,7 @@ class SourceRings:
             }
         )
         arcs = self._rows.groupBy(arc).agg(F.sum(own_size).alias("size"))
-        self._arcs = stage(arcs.select(f"{arc}.*", "size"), "arcs")
+        self._arcs = stage(for_storing(arcs.select(f"{arc}.*", "size")), "arcs")
 
     def sizes(self) -> dict[Source, int]:
         """The tokens of each source, in the order of their names' code points, null last."""
@@ -147,7 +147,7 @@ class SourceRings:
         joined = arcs.join(rings, F.col("source").eqNullSafe(F.col("name")))
         opening = (F.col("before") - F.col("first")).alias("opening")
         columns = ["source", "number", "length", "target", "shard_ends", opening]
-        return stage(joined.select(*columns), "rings")
+        return stage(for_storing(joined.select(*columns)), "rings")
 
     def _placed(self, plan: MixPlan) -> DataFrame:
         """The rows with their ring, and their start on it as counted from the first block."""

@@ -33,6 +33,7 @@ from purser.llm.vectors import (
 )
 from purser.llm.workers import bounded_slices, ship_library
 from purser.operators.joins import join_strategy, lookup
+from purser.operators.partitions import for_storing
 from purser.sources.scratch import scratch_path, scratch_scope, stage
 from purser.sources.tables import store
 
@@ -160,7 +161,8 @@ class NeighbourIndex:
             for side, name in ((entries, "n_entry_parts"), (visits, "n_visit_parts"))
         )
         parts = entry_parts.join(visit_parts, "cell", "full")
-        return stage(parts.where(F.greatest("n_entry_parts", "n_visit_parts") > 1), "crowded")
+        crowded = parts.where(F.greatest("n_entry_parts", "n_visit_parts") > 1)
+        return stage(for_storing(crowded), "crowded")
 
     def _probe(self, queries: DataFrame, k: int, n_probes: int) -> DataFrame:
         dimension = self.hashes.dimension
@@ -183,7 +185,7 @@ class NeighbourIndex:
             tiles = _tiled(entries, crowded, "entry", "visit")
             paired = tiles.cogroup(_tiled(visits, crowded, "visit", "entry"))
             shortlists = paired.applyInArrow(search_cell, from_arrow_schema(SHORTLISTS))
-            return store(merge_shortlists(shortlists, k), path)
+            return store(for_storing(merge_shortlists(shortlists, k), k * queries.count()), path)
 
     def search(self, queries: DataFrame, k: int = 20, *, n_probes: int | None = None) -> DataFrame:
         """``query_id, rank, vec_id, score`` for the ``k`` best rows found for each query.

@@ -20,6 +20,7 @@ from purser.llm.columns import (
     words,
 )
 from purser.llm.decision_list import Condition, Rule, first_match, learn_rules
+from purser.operators.partitions import for_storing
 from purser.sources.files import read_json, write_json
 from purser.sources.scratch import scratch_scope, stage
 
@@ -148,7 +149,8 @@ class QualityFilter:
         texts = id_and_text(docs)
         verdicts = labels.groupBy("doc_id").agg((F.max("quality") == 0).alias("is_positive"))
         usable = verdicts.dropna().join(texts.select("doc_id"), "doc_id", "left_semi")
-        chosen = seeded_sample(stage(usable, "labels"), "doc_id", max_examples, seed)
+        known = stage(for_storing(usable, labels.count()), "labels")
+        chosen = seeded_sample(known, "doc_id", max_examples, seed)
         measured = with_statistics(texts.join(F.broadcast(chosen), "doc_id"))
         features = _features()
         examples = measured.where(~self._fails_base()).select(
@@ -156,7 +158,7 @@ class QualityFilter:
             (F.pmod(F.hash("doc_id", F.lit(seed)), F.lit(3)) == 0).alias("is_for_pruning"),
             *(value.alias(name) for name, value in features.items()),
         )
-        stored = stage(examples.hint("rebalance"), "examples")
+        stored = stage(for_storing(examples.hint("rebalance"), max_examples), "examples")
         return replace(self, rules=tuple(learn_rules(stored, list(features))))
 
     def judge(self, docs: DataFrame) -> DataFrame:

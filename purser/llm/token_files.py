@@ -26,7 +26,7 @@ from purser.llm.workers import (
     open_file,
     ship_library,
 )
-from purser.operators.partitions import shuffle_partitions
+from purser.operators.partitions import for_storing, shuffle_partitions
 from purser.sources.files import qualified, require_absent
 from purser.sources.scratch import scratch_scope, stage
 
@@ -133,7 +133,7 @@ class TokenFiles:
         with scratch_scope():
             files = stage(ordered.mapInArrow(write_part, from_arrow_schema(_FILES)), "files")
             manifest = with_total_before(files, ["part", "number"], "n_tokens", "start")
-            manifest.drop("part", "number").write.parquet(f"{folder}/manifest")
+            for_storing(manifest.drop("part", "number")).write.parquet(f"{folder}/manifest")
         return cls(spark, folder)
 
     def manifest(self) -> DataFrame:
