@@ -29,12 +29,16 @@ from purser.llm import hash_arrays
 from purser.llm.columns import text_or_empty, with_fields
 from purser.llm.hash_arrays import HashArrays
 from purser.llm.workers import offsets_of, places_in_runs, ship_library, text_slices
+from purser.session import session_defaults
 from purser.sources.files import qualified, read_json, require_absent, write_json
 
 # No word holds a space, so no word can be mistaken for a mark.
 _START, _END = (xxhash.xxh3_64_intdigest(mark) for mark in (b" start", b" end"))
 _TEXT_BYTES_PER_SHARD = 12 * 2**20
 
+# Otherwise each order's shuffle files stay on the executors until they are garbage collected.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _SHARD_SUMMARY = pa.schema(
     {
         "shard": pa.int32(),
@@ -167,8 +171,9 @@ def _count_level(
         return pa.Table.from_pylist([summary], _SHARD_SUMMARY)
 
     blocks = texts.mapInArrow(count, hash_arrays.BLOCKS).repartitionById(n_shards, "shard")
-    summaries = blocks.groupBy("shard").applyInArrow(gather, from_arrow_schema(_SHARD_SUMMARY))
-    shards = summaries.collect()
+    with session_defaults(texts.sparkSession, _RELEASE_SHUFFLES):
+        summaries = blocks.groupBy("shard").applyInArrow(gather, from_arrow_schema(_SHARD_SUMMARY))
+        shards = summaries.collect()
     files = {shard.shard: shard.file for shard in shards}
     return _Level(
         order=order,
