@@ -49,11 +49,12 @@ def contracted(chunks: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch(list(_stars(np.hstack(held))), ["node", "parent"])
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, links_per_task: int) -> DataFrame:
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return contracted(np.stack([batch["node"], batch["parent"]]) for batch in batches)
 
-    return stage(links.mapInArrow(contract, LINKS), "links")
+    n_tasks = 1 + links.count() // links_per_task
+    return stage(links.coalesce(n_tasks).mapInArrow(contract, LINKS), "links")
 
 
 def _least_parents(links: DataFrame, key: str) -> DataFrame:
@@ -64,14 +65,16 @@ def _least_parents(links: DataFrame, key: str) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link on from its parent to that parent's least parent."""
     found = lookup(links, _least_parents(links, "parent"), "parent")
-    return found.select("node", F.coalesce("least", "parent").alias("parent")).distinct()
+    moved = found.select("node", F.coalesce("least", "parent").alias("parent"))
+    return stage(moved.distinct(), "links")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave every node its least parent, and link its other parents to that one."""
     found = lookup(links, _least_parents(links, "node"), "node")
     node = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return found.select(node.alias("node"), F.col("least").alias("parent")).distinct()
+    moved = found.select(node.alias("node"), F.col("least").alias("parent"))
+    return stage(moved.distinct(), "links")
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -81,13 +84,13 @@ def _are_stars(links: DataFrame) -> bool:
     return uses.where((F.col("side") == 0) & (F.col("n") > 1)).isEmpty()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, *, links_per_task: int = _LINKS_IN_MEMORY) -> DataFrame:
     """From ``LINKS``, one for every node but the smallest of its component, which is its parent.
 
     Every step is stored in the shared scratch folder, so a lost executor costs one step at most.
     """
     ship_library(links.sparkSession)
-    links = stage(links.distinct(), "links")
-    while not _are_stars(links := _contract(links)):
-        links = _small_star(stage(_large_star(links), "links"))
+    links = stage(links, "links")
+    while not _are_stars(links := _contract(links, links_per_task)):
+        links = _small_star(_large_star(links))
     return links

@@ -21,6 +21,7 @@ from purser.llm.columns import bind, id_and_text, lower_ascii, words
 from purser.llm.components import LINKS, connected_components, contracted
 from purser.llm.workers import bounded_slices, offsets_of, places_in_runs, ship_library
 from purser.operators.joins import join_strategy, lookup
+from purser.operators.partitions import for_storing
 from purser.sources.scratch import scratch_path, scratch_scope, stage
 from purser.sources.tables import store
 
@@ -90,11 +91,13 @@ def _table_entries(nodes: DataFrame, n_segments: int) -> DataFrame:
 def _matching_cells(entries: DataFrame, ball: list[int], cell_size: int) -> DataFrame:
     """``seekers, members``: the contents of any two cells whose buckets lie within the ball."""
     sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / cell_size).alias("n_cells"))
-    crowded = stage(sizes.where(F.col("n_cells") > 1), "crowded")
+    n_entries = entries.count()
+    crowded = stage(for_storing(sizes.where(F.col("n_cells") > 1), n_entries), "crowded")
     n_cells = F.coalesce("n_cells", F.lit(1))
     own_cell = F.pmod(F.xxhash64("member"), n_cells).alias("cell")
     filled = lookup(entries, crowded, "bucket").groupBy("bucket", own_cell)
-    cells = stage(filled.agg(F.collect_list("member").alias("members")), "cells")
+    listed = filled.agg(F.collect_list("member").alias("members"))
+    cells = stage(for_storing(listed, n_entries), "cells")
 
     # Nearness is mutual, so a cell looks only at lower buckets, and at its own if it has company.
     probe, own = F.col("bucket").bitwiseXOR(F.col("mask")), F.col("bucket")
@@ -151,9 +154,11 @@ def group_fingerprints(
     with scratch_scope():
         stored = stage(fingerprinted.select("doc_id", "fingerprint", "n_rows"), "fingerprints")
         firsts = stored.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-        nodes = stage(firsts.dropna(), "nodes")
+        n_rows = stored.count()
+        nodes = stage(for_storing(firsts.dropna(), n_rows), "nodes")
         matches = _matching_cells(_table_entries(nodes, n_segments), ball, cell_size)
-        stars = connected_components(matches.mapInArrow(link, LINKS))
+        links = matches.mapInArrow(link, LINKS).distinct()
+        stars = connected_components(for_storing(links, n_rows))
         rooted = nodes.join(stars.hint(join_strategy(stars)), "node", "left")
         roots = rooted.select("fingerprint", F.coalesce("parent", "node").alias("root"))
         labelled = lookup(stored, stage(roots, "roots"), "fingerprint")

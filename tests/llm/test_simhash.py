@@ -78,7 +78,7 @@ def test_long_chains_and_a_hub_converge_when_spread_over_many_tasks(spark):
     links = [*zip(nodes[:399], nodes[1:400]), *((nodes[400], node) for node in nodes[401:])]
     rows = small_table(spark, [(max(link), min(link)) for link in links], LINKS)
     with session_settings(spark, AS_IF_LARGE):
-        stars = sorted(map(tuple, connected_components(rows).collect()))
+        stars = sorted(map(tuple, connected_components(rows, links_per_task=50).collect()))
     roots = smallest_reachable(nodes, links)
     assert stars == sorted((node, root) for node, root in roots.items() if node != root)
 
