@@ -12,13 +12,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from purser.llm.workers import bounded_slices, text_slices
+from purser.llm.workers import bounded_slices, offsets_of, text_slices
 
 ID_TYPE = np.dtype("<u4")
 """Binary columns of token ids hold little-endian unsigned 32-bit integers."""
 
 _ID_LISTS = pa.large_list(pa.uint32())
-_REMEMBERED_BYTES = 16 * 2**20
+_REMEMBERED_BYTES = 8 * 2**20
+_WORDS_PER_TEXT = 200
 _BYTES_PER_CALL = 2**15
 
 
@@ -58,31 +59,41 @@ class Vocabulary:
 
 def _encodes_words_apart(settings: dict) -> bool:
     """Whether no token reaches across the start of a space that follows a visible character."""
-    splitter = settings["pre_tokenizer"] or {}
+    splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(" " in each["content"] or each["rstrip"] for each in settings["added_tokens"])
+        and not any(" " in each["content"] or each["lstrip"] or each["rstrip"] for each in added)
     )
 
 
+def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes behind some texts, and the offsets at which each text starts and ends."""
+    _, offsets, content = texts.buffers()
+    own_offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(content, np.uint8), own_offsets
+
+
+def _texts_of(utf8: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, *map(pa.py_buffer, (offsets, utf8)))
+
+
+def _word_ends(utf8: np.ndarray, start: int, stop: int) -> np.ndarray:
+    """Places of spaces that follow a visible character. Missing one only costs some speed."""
+    spaces = start + 2 + np.flatnonzero(utf8[start + 2 : stop] == ord(" "))
+    last, lead = utf8[spaces - 1], utf8[spaces - 2]
+    # Visible ASCII and U+00C0 to U+07FF hold no white space.
+    return spaces[((last > 0x20) & (last < 0x7F)) | ((lead > 0xC2) & (lead < 0xE0))]
+
+
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that ends a word, and the offsets of each text's words."""
-    _, offset_buffer, content = texts.buffers()
-    offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset)
-    utf8 = np.frombuffer(content, np.uint8)
-    first = offsets[0] + 2
-    spaces = first + np.flatnonzero(utf8[first : offsets[-1]] == ord(" "))
-    last_byte, lead_byte = utf8[spaces - 1], utf8[spaces - 2]
-    # Visible ASCII and U+00C0 to U+07FF hold no white space. Leaving a cut out is always safe.
-    is_safe = ((last_byte > 0x20) & (last_byte < 0x7F)) | ((lead_byte > 0xC2) & (lead_byte < 0xE0))
-    cuts = spaces[is_safe]
+    """The texts cut at their word ends, and the offsets of each text's words."""
+    utf8, offsets = _bytes_of(texts)
+    cuts = _word_ends(utf8, offsets[0], offsets[-1])
     places = np.searchsorted(cuts, offsets)
-    bounds = np.insert(cuts, places, offsets)
-    words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), content)
-    return words, places + np.arange(len(offsets))
+    return _texts_of(utf8, np.insert(cuts, places, offsets)), places + np.arange(len(offsets))
 
 
 class _Encoder:
@@ -94,10 +105,18 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._by_word = _encodes_words_apart(json.loads(definition))
+        settings = json.loads(definition)
+        self._by_word = _encodes_words_apart(settings)
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], _ID_LISTS)
-        self.largest_id = max(self._tokenizer.get_vocab().values())
+
+        vocabulary = self._tokenizer.get_vocab()
+        self.largest_id = max(vocabulary.values())
+        # A byte-level token is spelled with one character for each of its bytes.
+        self._token_bytes = np.zeros(self.largest_id + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for added in settings["added_tokens"]:
+            self._token_bytes[added["id"]] = len(added["content"].encode())
 
     def _tokenize(self, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], _ID_LISTS)]
@@ -107,6 +126,18 @@ class _Encoder:
             parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
         return pa.concat_arrays(parts)
 
+    def _tokenize_words(self, words: pa.Array) -> pa.Array:
+        """Like ``_tokenize``, but words go in as long texts, since every text has its overhead."""
+        utf8, offsets = _bytes_of(words)
+        is_joined = np.isin(offsets, _word_ends(utf8, offsets[0], offsets[-1]))
+        is_joined[::_WORDS_PER_TEXT] = False
+        ids = self._tokenize(_texts_of(utf8, offsets[~is_joined])).values
+        token_offsets = offsets[0] + offsets_of(self._token_bytes[ids.to_numpy()])
+        if token_offsets[-1] != offsets[-1]:
+            # Some bytes are not in the vocabulary, so the words cannot be told apart by length.
+            return self._tokenize(words)
+        return pa.LargeListArray.from_arrays(np.searchsorted(token_offsets, offsets), ids)
+
     def _recall(self, words: pa.Array) -> pa.Array:
         while self._words.nbytes > _REMEMBERED_BYTES:
             # The words met first are mostly the frequent ones.
@@ -115,7 +146,7 @@ class _Encoder:
         n_known = len(self._words)
         batch = words.dictionary_encode()
         numbered = pa.concat_arrays([self._words, batch.dictionary]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._tokenize(numbered.dictionary[n_known:])])
+        ids = pa.concat_arrays([self._ids, self._tokenize_words(numbered.dictionary[n_known:])])
         self._words, self._ids = numbered.dictionary, ids
         return ids.take(numbered.indices[n_known:]).take(batch.indices)
 

@@ -22,7 +22,7 @@ from purser.sources.files import write_bytes
 from purser.sources.scratch import lasting_path
 
 # Work on a batch takes some twenty times the size of its texts in memory.
-TEXT_BYTES_PER_BATCH = 6 * 2**20
+TEXT_BYTES_PER_BATCH = 4 * 2**20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -64,7 +64,10 @@ def bounded_slices(costs: np.ndarray, budget: int) -> Iterator[slice]:
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Slices of whole texts, none of them null, with about ``TEXT_BYTES_PER_BATCH`` bytes each."""
-    return bounded_slices(pc.binary_length(texts).to_numpy(), TEXT_BYTES_PER_BATCH)
+    for part in bounded_slices(pc.binary_length(texts).to_numpy(), TEXT_BYTES_PER_BATCH):
+        yield part
+        # Arrow would keep what the slice needed, even in a worker that waits for its next task.
+        pa.default_memory_pool().release_unused()
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
