@@ -4,85 +4,98 @@ A table of lines has the columns ``file_id``, ``line_no`` and ``line_text``; lin
 its header. Every line is judged on its own, so one huge file costs no more than many small ones.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import or_
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from purser.functions import csv_fields
-from purser.functions.flags import switch
-from purser.sources.tables import Columns, ddl
+from purser.sources.tables import Columns
 
 
-def _with_text(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_text", csv_fields.without_carriage_return(F.col("line_text")))
+def _with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a generator, below which Spark moves no filter.
 
-
-def _record(text: Column, columns: Columns) -> Column:
-    """The typed fields of a line that passes the strict checks, else null."""
-    schema = ddl({**columns, "_unreadable": "string"})
-    options = {**csv_fields.DOUBLED_QUOTES, "columnNameOfCorruptRecord": "_unreadable"}
-    return F.when(csv_fields.fits_types(text, columns.values()), F.from_csv(text, schema, options))
+    Otherwise a filter on it would be rewritten in terms of the raw text, and parse a line again.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def _reason(text: Column, record: Column, columns: Columns, key: str) -> Column:
-    doubles = [record[name] for name, data_type in columns.items() if data_type == "double"]
-    overflows = [record["_unreadable"].isNotNull(), *(F.abs(x) == math.inf for x in doubles)]
-    return (
-        F.when(record.isNull() & ~csv_fields.is_well_formed(text, len(columns)), "shape")
-        .when(reduce(or_, overflows, record.isNull()), "number")
-        .when(record[key].isNull(), "no_id")
-    )
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add ``_text`` without its carriage return, its ``_fields``, and ``_intact`` for them."""
+    text, fields = F.col("_text"), F.col("_fields")
+    bare = lines.withColumn("_text", csv_fields.without_carriage_return(F.col("line_text")))
+    split = _with_once(bare, "_fields", csv_fields.split_fields(text))
+    return split.withColumn("_intact", csv_fields.is_whole_line(fields, text))
 
 
 def parse_lines(
-    lines: DataFrame, layouts: Mapping[str, Columns], layout: Column, key: str
+    lines: DataFrame, columns: Columns, key: str, positions: Column, n_fields: Column
 ) -> DataFrame:
     """Add the typed fields of every line, with a verdict. No line is dropped.
 
-    ``layout`` names, for each line, the entry of ``layouts`` that lists its fields; fields that
-    only other layouts have come out null, as do empty ones. ``is_skipped`` marks headers and empty
-    lines. Any other line is good if ``reason`` is null. Otherwise that is the first of
+    A line must have ``n_fields`` fields. The array ``positions`` says which of them, from 0, holds
+    each column; a column without a position comes out null, as does an empty field. One split both
+    judges and parses a line. ``is_skipped`` marks headers and empty lines. Any other line is good
+    if ``reason`` is null. Otherwise that is the first of
 
     * ``shape``: broken quoting or a wrong number of fields,
     * ``number``: a numeric field that is not plain digits or does not fit its type,
     * ``no_id``: an empty ``key`` field.
     """
-    text, records = F.col("_text"), F.col("_records")
-    parsed = [
-        F.when(layout == name, _record(text, columns)).alias(name)
-        for name, columns in layouts.items()
-    ]
-    # Filters cannot move below a generator. Without it, a filter on the verdict would be rewritten
-    # in terms of the raw text and parse each line several times.
-    with_records = _with_text(lines).withColumn("_records", F.explode(F.array(F.struct(*parsed))))
-
-    fields = defaultdict(list)
-    for name, columns in layouts.items():
-        for column in columns:
-            fields[column].append(records[name][column])
-    reasons = {name: _reason(text, records[name], layouts[name], key) for name in layouts}
-    is_skipped = (F.col("line_no") == 1) | (text == "")
-    return with_records.select(
+    has_shape = F.col("_intact") & F.array_size("_fields").eqNullSafe(n_fields)
+    picked = F.transform(positions, lambda position: F.get("_fields", position))
+    texts = F.when(has_shape, F.transform(picked, lambda field: csv_fields.unquote(field)))
+    split = _with_once(_with_fields(lines), "_texts", texts)
+
+    text = {name: F.col("_texts")[number] for number, name in enumerate(columns)}
+    values = (csv_fields.typed(text[name], kind).alias(name) for name, kind in columns.items())
+    parsed, record = _with_once(split, "_record", F.struct(*values)), F.col("_record")
+    numbers = (name for name, kind in columns.items() if kind != "string")
+    unreadable = ((text[name] != "") & record[name].isNull() for name in numbers)
+    is_skipped = (F.col("line_no") == 1) | (F.col("_text") == "")
+    reason = (
+        F.when(is_skipped, None)
+        .when(F.col("_texts").isNull(), "shape")
+        .when(reduce(or_, unreadable, F.lit(False)), "number")
+        .when(record[key].isNull(), "no_id")
+    )
+    verdict = [is_skipped.alias("is_skipped"), reason.alias("reason")]
+    return parsed.select(*lines.columns, "_record.*", *verdict)
+
+
+def read_headers(lines: DataFrame, names: Sequence[Collection[str]]) -> DataFrame:
+    """Each file's first line with its ``n_fields``, and the ``matches`` of some columns in it.
+
+    For each column, ``names`` has the spellings to look for, whatever their ASCII case, and
+    ``matches`` gets the positions at which one occurs. A header with broken quoting names nothing.
+    """
+
+    def folded(field: Column) -> Column:
+        return F.translate(csv_fields.unquote(field), ascii_uppercase, ascii_lowercase)
+
+    def matches(spellings: Collection[str]) -> Column:
+        def position_if_named(name: Column, position: Column) -> Column:
+            return F.when(F.col("_intact") & name.isin(*map(str.lower, spellings)), position)
+
+        return F.array_compact(F.transform("_names", position_if_named))
+
+    headers = _with_fields(lines.where(F.col("line_no") == 1))
+    return headers.withColumn("_names", F.transform("_fields", folded)).select(
         *lines.columns,
-        *(F.coalesce(*sources).alias(column) for column, sources in fields.items()),
-        is_skipped.alias("is_skipped"),
-        F.when(~is_skipped, switch(layout, reasons)).alias("reason"),
+        F.array_size("_fields").alias("n_fields"),
+        F.array(*map(matches, names)).alias("matches"),
     )
 
 
 def _fields_by_position(lines: DataFrame) -> DataFrame:
     """``file_id, n_fields, position, value`` for every field of the non-empty, intact lines."""
-    text = F.col("_text")
-    intact = _with_text(lines).where((text != "") & csv_fields.is_well_formed(text))
-    split = intact.select("file_id", csv_fields.split_fields(text).alias("fields"))
-    counted = split.withColumn("n_fields", F.array_size("fields"))
-    # The outer form keeps Spark from adding a filter for empty arrays, which would split again.
-    listed = counted.select("*", F.posexplode_outer("fields").alias("position", "field"))
+    intact = _with_fields(lines).where((F.col("_text") != "") & F.col("_intact"))
+    counted = intact.withColumn("n_fields", F.array_size("_fields"))
+    listed = counted.select("*", F.posexplode("_fields").alias("position", "field"))
     value = csv_fields.unquote(F.col("field")).alias("value")
     return listed.select("file_id", "n_fields", "position", value)
 

@@ -47,13 +47,20 @@ TABLES = {
     },
 }
 
+# Lines that were loaded from CSV files also say how their file's header lays out the fields.
+LINE_LAYOUT = {"n_fields": "int", "positions": "array<int>"}
+
+
+def table_schema(name: str) -> str:
+    return ddl(TABLES[name] | (LINE_LAYOUT if name == "manifest_lines" else {}))
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    return spark.read.schema(table_schema(name)).parquet(table_path(data_dir, name))
 
 
 def read_passengers(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:

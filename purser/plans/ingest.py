@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from purser.operators.csv_lines import infer_columns
 from purser.passengers.manifests import (
+    CSV_NAMES,
     LoadedManifests,
     as_manifest_lines,
     manifest_text,
@@ -12,7 +13,7 @@ from purser.passengers.manifests import (
 )
 from purser.passengers.rules import LABELLED, UNLABELLED
 from purser.passengers.tables import TABLES, read_passengers, read_table, table_path
-from purser.sources.csv import LINE_END, read_csv, write_csv
+from purser.sources.csv import LINE_END, read_csv, read_csv_by_header, write_csv
 from purser.sources.files import require_absent
 from purser.sources.scratch import scratch_path
 from purser.sources.tables import store
@@ -36,6 +37,16 @@ def load_csv_files(
         accepted.write.parquet(table_path(data_dir, name))
 
 
+def load_passenger_csv(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+    """Write CSV files whose columns are reordered, extra or absent to one new, typed table.
+
+    Unlike ``load_csv_files`` it takes values with line breaks, and stops at a malformed line.
+    """
+    require_absent(spark, out_dir)
+    columns = TABLES["passengers_labelled"]
+    return store(read_csv_by_header(spark, csv_path, columns, CSV_NAMES), out_dir)
+
+
 def ingest_manifests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load raw passenger lists into typed tables, and return the accepted lines.
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
-from purser.passengers.tables import TABLES, table_path
+from purser.passengers.tables import table_path, table_schema
 from purser.session import session_defaults
 from purser.sources.files import require_present
 from purser.sources.ledger import Ledger
-from purser.sources.tables import ddl, read_folders
+from purser.sources.tables import read_folders
 
 # Remembering every key that was ever delivered takes more room than the executors' heaps have.
 _STATE_ON_DISK = {
@@ -53,7 +53,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> D
     require_present(spark, table_path(data_dir, name))
     # Written as a pattern, because a plain path may only name a folder and not a single file.
     pattern = table_path(data_dir, f"{{{name}}}")
-    return pace.reader(spark).schema(ddl(TABLES[name])).parquet(pattern)
+    return pace.reader(spark).schema(table_schema(name)).parquet(pattern)
 
 
 def utc_date(timestamp: str) -> Column:
