@@ -27,6 +27,38 @@ def group_profile(rows: DataFrame, by: Sequence[str], measure: str) -> DataFrame
     )
 
 
+def partial_profile(rows: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
+    """Statistics of each group from which ``merged_profile`` gets those of any larger groups."""
+    value = finite(measure)
+    return rows.groupBy(*by).agg(
+        F.count("*").alias("n_rows"),
+        F.count(value).alias("n_values"),
+        F.avg(value).alias("mean"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+        F.var_pop(value).alias("variance"),
+    )
+
+
+def merged_profile(partials: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
+    """The ``group_profile`` of the rows behind a ``partial_profile`` with more grouping columns."""
+    n_values, group = F.col("n_values"), Window.partitionBy(*by)
+    mean = F.try_divide(F.sum(n_values * F.col("mean")).over(group), F.sum(n_values).over(group))
+    squares = F.sum(n_values * (F.col("variance") + (F.col("mean") - F.col("overall")) ** 2))
+    deviation = F.when(F.sum(n_values) > 1, F.sqrt(squares / (F.sum(n_values) - 1)))
+    return (
+        partials.withColumn("overall", mean)
+        .groupBy(*by)
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.max("overall").alias(f"mean_{measure}"),
+            F.min("low").alias(f"min_{measure}"),
+            F.max("high").alias(f"max_{measure}"),
+            deviation.alias(f"stddev_{measure}"),
+        )
+    )
+
+
 def preview(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
     """The rows with the smallest keys, numbered from 1 in ``row_no``, without a full sort."""
     first = rows.orderBy(key).limit(n_rows)

@@ -1,17 +1,24 @@
 """Keeping the newest version of each record, in a table that is updated batch by batch."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.operators.joins import BROADCAST, join_strategy
+from purser.operators.joins import join_strategy
+from purser.operators.partitions import shuffle_partitions
+from purser.sources.buckets import bucket_of, read_buckets, write_buckets
+from purser.sources.files import read_json, write_json
 from purser.sources.ledger import Ledger
-from purser.sources.tables import Columns, ddl, read_folders
+from purser.sources.scratch import scratch_path
+from purser.sources.tables import Columns, ddl, read_folders, store
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_SNAPSHOT, _CHANGES, _FOLDED = "snapshot", "changes", "folded"
+
+# Periods this far apart share a batch, so that stray timestamps cannot make batches without end.
+_PERIODS_PER_CYCLE = 520
 
 
 def newest_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
@@ -25,21 +32,36 @@ def newest_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFra
     return newest.select(key, "_record.*").select(*rows.columns)
 
 
-def batches_by_time(
-    rows: DataFrame, row_id: str, time: str, period: timedelta
+def new_batches(
+    feed: DataFrame,
+    row_id: str,
+    time: str,
+    period: timedelta,
+    merged: Collection[str],
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> Iterator[tuple[str, DataFrame]]:
-    """Cut a feed into one named batch per period of ``time``, oldest first.
+    """Cut a feed into one named batch per period of ``time``, and give those not yet ``merged``.
 
     A name includes the count and a checksum of the batch's row ids, so a period whose rows have
-    changed since it was merged counts as a new batch.
+    changed since it was merged counts as new. The feed is scanned twice, however many batches there
+    are: its ids and times, and then the new rows, which go through ``prepare`` together.
     """
-    seconds = int(period.total_seconds())
-    start = (F.floor(F.unix_seconds(time) / seconds) * seconds).alias("start")
-    periods = rows.groupBy(start).agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(row_id))))
-    for first_second, n_rows, checksum in sorted(periods.collect()):
-        begin, end = (F.timestamp_seconds(F.lit(first_second + n)) for n in (0, seconds))
-        name = f"from{first_second}-rows{n_rows}-{checksum}"
-        yield name, rows.where((F.col(time) >= begin) & (F.col(time) < end))
+    seconds = F.unix_seconds(time)
+    number = F.pmod(F.floor(seconds / int(period.total_seconds())), F.lit(_PERIODS_PER_CYCLE))
+    name = F.format_string(
+        "period%d-rows%d-%x", F.col("number"), F.count("*"), F.bit_xor(F.xxhash64(row_id))
+    )
+    periods = feed.withColumn("number", number).groupBy("number")
+    listed = periods.agg(name.alias("name"), F.min(seconds).alias("first")).collect()
+    new = sorted((each for each in listed if each.name not in merged), key=lambda each: each.first)
+    if not new:
+        return
+    is_recent = F.col(time) >= F.timestamp_seconds(F.lit(new[0].first - 1))
+    rows = prepare(feed.where(is_recent & number.isin([each.number for each in new])))
+    path = scratch_path(feed.sparkSession, "batches")
+    stored = store(rows.withColumn("period_no", number), path, partition_by=["period_no"])
+    for each in new:
+        yield each.name, stored.where(F.col("period_no") == each.number)
 
 
 class _Step(NamedTuple):
@@ -50,12 +72,13 @@ class _Step(NamedTuple):
 
 
 class UpsertTable:
-    """A Parquet table with one row per key: a snapshot, plus the batches merged since.
+    """A Parquet table with one row per key: a snapshot in key buckets, plus the changes since.
 
-    A merge writes only its own batch, so it costs the same however large the table is. Reading
-    lets the greatest version of each key win, which makes late and repeated rows harmless. Every
-    ``compact_after`` merges, a new snapshot is written. Each write is a ``Ledger`` step, so a stop
-    at any point leaves the last complete state readable.
+    A merge writes only its own batch. Reading lets the greatest version of each key win, which
+    makes late and repeated rows harmless; the changes are joined to the snapshot bucket by bucket,
+    so the snapshot is never shuffled. Every ``compact_after`` merges the changes are folded
+    together, and only when they are half as many as the snapshot's rows is a new snapshot written.
+    Each write is a ``Ledger`` step, so a stop at any point leaves the last complete state readable.
     """
 
     def __init__(
@@ -67,23 +90,34 @@ class UpsertTable:
         version: Sequence[str],
         compact_after: int = 8,
     ) -> None:
+        """A new table gets as many buckets as the session has shuffle partitions."""
         self._spark = spark
         self._ledger = Ledger(spark, path)
         self._columns = columns
+        self._stored_schema = ddl({**columns, "_bucket": "int"})
         self._key = key
         self._version = version
         self._compact_after = compact_after
+        n_partitions = shuffle_partitions(spark)
+        settings = Ledger(spark, f"{path}/settings").once(
+            "buckets", lambda folder: write_json(spark, f"{folder}/n.json", n_partitions)
+        )
+        self._n_buckets = read_json(spark, f"{settings}/n.json")
 
     def exists(self) -> bool:
         return bool(self._steps())
 
+    def bucket(self) -> Column:
+        """The number of the bucket that a row's key belongs to."""
+        return bucket_of(self._key, self._n_buckets)
+
     def merged_batches(self) -> set[str]:
         return {step.batch for step in self._steps() if step.kind == _CHANGES}
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer use, for a retention job to clear."""
-        steps = self._steps()
-        return [step.folder for step in steps[: self._latest_snapshot(steps)]]
+        snapshot, changes = self._live_folders()
+        return [step.folder for step in self._steps() if step.folder not in (snapshot, *changes)]
 
     def start(self, rows: DataFrame) -> None:
         """Write the first snapshot from rows with distinct keys, unless the table exists."""
@@ -94,34 +128,37 @@ class UpsertTable:
         """Merge in the rows of a named batch, unless a batch of that name was merged before."""
         if batch not in self.merged_batches():
             self._write(_CHANGES, batch, self._newest(rows.select(*self._columns)))
-        if len(self._live_folders()[_CHANGES]) >= self._compact_after:
-            self._write(_SNAPSHOT, "compacted", self.read())
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        folders = self._live_folders()
-        snapshot, changes = self._load(folders[_SNAPSHOT]), self._load(folders[_CHANGES])
-        if not folders[_CHANGES]:
+        if len(self._live_folders()[1]) >= self._compact_after:
+            self._compact()
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current row of every key, or of the keys in some buckets, which skips the others."""
+        snapshot_folder, change_folders = self._live_folders()
+        is_wanted = F.lit(True) if buckets is None else F.col("_bucket").isin(list(buckets))
+        changes = self._changes(change_folders).where(is_wanted).drop("_bucket")
+        if snapshot_folder is None:
+            return self._newest(changes)
+        snapshot = self._snapshot(snapshot_folder).where(is_wanted).drop("_bucket")
+        if not change_folders:
             return snapshot
-        changed_keys = changes.select(self._key)
-        if join_strategy(changed_keys) != BROADCAST:
-            return self._newest(snapshot.unionByName(changes))
-        # With few changes, only the snapshot rows that they touch need to be shuffled.
-        touched = snapshot.join(F.broadcast(changed_keys), self._key, "left_semi")
-        untouched = snapshot.join(F.broadcast(changed_keys), self._key, "left_anti")
-        return self._newest(changes.unionByName(touched)).unionByName(untouched)
-
-    def newer_than_stored(self, rows: DataFrame) -> DataFrame:
-        """The newest of each key's rows, if merging it would change the table."""
-        folders = self._live_folders()
-        key, version = F.col(self._key), F.struct(*self._version)
-        held = (
-            self._load(folders[_SNAPSHOT] + folders[_CHANGES])
-            .dropna("all", subset=list(self._version))
-            .select(key.alias("_key"), version.alias("_version"))
-        )
-        is_held = (key == F.col("_key")) & (version <= F.col("_version"))
-        return self._newest(rows).join(held, is_held, "left_anti")
+        same_key, own = F.col(self._key) == F.col("_key"), F.struct(*self._version)
+        strategy = join_strategy(changes.select(self._key, *self._version))
+        newer = self._versions(changes).hint(strategy)
+        kept = snapshot.join(newer, same_key & (own <= F.col("_version")), "left_anti")
+        held = self._versions(snapshot.dropna("all", subset=list(self._version))).hint("merge")
+        won = self._newest(changes).join(held, same_key & (own < F.col("_version")), "left_anti")
+        return kept.unionByName(won)
+
+    def _versions(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self._key, F.struct(*self._version)).toDF("_key", "_version")
+
+    def _compact(self) -> None:
+        snapshot, folders = self._live_folders()
+        changes = self._changes(folders)
+        if snapshot and 2 * changes.count() < self._snapshot(snapshot).count():
+            self._write(_FOLDED, "changes", self._newest(changes))
+        else:
+            self._write(_SNAPSHOT, "compacted", self.read(), shuffle=snapshot is None)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return newest_per_key(rows, self._key, self._version)
@@ -130,18 +167,25 @@ class UpsertTable:
         finished = self._ledger.finished()
         return [_Step(*name.split("-", 2), folder) for name, folder in finished.items()]
 
-    @staticmethod
-    def _latest_snapshot(steps: Sequence[_Step]) -> int:
-        return max((at for at, step in enumerate(steps) if step.kind == _SNAPSHOT), default=0)
+    def _live_folders(self) -> tuple[str | None, list[str]]:
+        snapshot, changes = None, []
+        for step in self._steps():
+            if step.kind == _SNAPSHOT:
+                snapshot, changes = step.folder, []
+            else:
+                changes = [step.folder] if step.kind == _FOLDED else [*changes, step.folder]
+        return snapshot, changes
 
-    def _live_folders(self) -> dict[str, list[str]]:
-        steps = self._steps()
-        live = steps[self._latest_snapshot(steps) :]
-        return {kind: [s.folder for s in live if s.kind == kind] for kind in (_SNAPSHOT, _CHANGES)}
+    def _snapshot(self, folder: str) -> DataFrame:
+        return read_buckets(self._spark, folder, self._stored_schema, self._key, self._n_buckets)
 
-    def _load(self, folders: Sequence[str]) -> DataFrame:
-        return read_folders(self._spark, folders, ddl(self._columns))
+    def _changes(self, folders: Sequence[str]) -> DataFrame:
+        return read_folders(self._spark, folders, self._stored_schema)
 
-    def _write(self, kind: str, batch: str, rows: DataFrame) -> None:
+    def _write(self, kind: str, batch: str, rows: DataFrame, *, shuffle: bool = True) -> None:
+        stored = rows.select(*self._columns, self.bucket().alias("_bucket"))
         with self._ledger.attempt(f"{len(self._steps()):08d}-{kind}-{batch}") as folder:
-            rows.select(*self._columns).write.parquet(folder)
+            if kind == _SNAPSHOT:
+                write_buckets(stored, folder, self._key, self._n_buckets, shuffle=shuffle)
+            else:
+                stored.write.parquet(folder)

@@ -3,18 +3,17 @@
 Run them again with the same ``out_dir`` whenever the feed has grown or a run was stopped.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.operators.upsert import UpsertTable, batches_by_time
-from purser.passengers.features import with_salutation
-from purser.passengers.model import MODEL_COLUMNS
+from purser.operators.upsert import UpsertTable, new_batches
 from purser.passengers.rules import UNLABELLED
 from purser.passengers.tables import KEY, LABEL, RECORD, UPDATE_VERSION, read_passengers, read_table
 from purser.plans.scoring import standing_model
-from purser.sources.scratch import scratch_path, stage
+from purser.sources.scratch import scratch_path, scratch_scope
 from purser.sources.tables import Columns
 
 _PREDICTION = {"probability": "double", LABEL: "string"}
@@ -32,6 +31,18 @@ def _original_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_passengers(spark, data_dir, UNLABELLED).withColumns(no_version)
 
 
+@scratch_scope()
+def _merge_feed(
+    table: UpsertTable,
+    updates: DataFrame,
+    period: timedelta,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    merged = table.merged_batches()
+    for name, batch in new_batches(updates, "update_id", "received_at", period, merged, prepare):
+        table.merge(name, batch)
+
+
 def upsert_passengers(
     spark: SparkSession,
     data_dir: str,
@@ -41,17 +52,20 @@ def upsert_passengers(
     """Merge the feed into the stored passengers, one batch per ``period`` of arrival."""
     table = per_passenger_table(spark, out_dir or scratch_path(spark, "passengers"), RECORD)
     table.start(_original_records(spark, data_dir))
-    updates = read_table(spark, data_dir, "passenger_updates")
-    for name, batch in batches_by_time(updates, "update_id", "received_at", period):
-        table.merge(name, batch)
+    _merge_feed(table, read_table(spark, data_dir, "passenger_updates"), period)
     return table.read().drop("changed_at")
 
 
-def rescore_changed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rescore_changed(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    period: timedelta = timedelta(weeks=1),
+) -> DataFrame:
     """Keep stored predictions current by scoring only new and corrected passengers.
 
-    The first run saves a model and scores everyone. After that, a passenger is scored only when
-    the feed holds a newer record than the one behind the stored prediction.
+    The first run saves a model and scores everyone. After that, only the updates of those
+    periods of arrival are read and scored that have gained rows since the last run.
     """
     out_dir = out_dir or scratch_path(spark, "rescoring")
     model = standing_model(spark, data_dir, f"{out_dir}/model")
@@ -59,11 +73,8 @@ def rescore_changed(spark: SparkSession, data_dir: str, out_dir: str | None = No
     keep = [KEY, *UPDATE_VERSION]
     table.start(model.predict(_original_records(spark, data_dir), keep))
 
-    updates = with_salutation(read_table(spark, data_dir, "passenger_updates"))
-    changed = table.newer_than_stored(updates.select(*keep, *MODEL_COLUMNS))
-    rescored = stage(model.predict(changed, keep), "rescored")
-    if not rescored.isEmpty():
-        table.merge(f"rescoring{len(table.merged_batches())}", rescored)
+    updates = read_table(spark, data_dir, "passenger_updates")
+    _merge_feed(table, updates, period, lambda new: model.predict(new, [*keep, "received_at"]))
     return table.read().drop("changed_at")
 
 

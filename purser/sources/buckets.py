@@ -8,7 +8,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from purser.sources.files import qualified
 
@@ -22,9 +23,19 @@ def _table_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def write_buckets(rows: DataFrame, path: str, key: str, n_buckets: int) -> None:
-    """Write a new folder with one file per bucket, sorted by the key."""
-    writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
+def bucket_of(key: str, n_buckets: int) -> Column:
+    return F.pmod(F.hash(key), F.lit(n_buckets))
+
+
+def write_buckets(
+    rows: DataFrame, path: str, key: str, n_buckets: int, *, shuffle: bool = True
+) -> None:
+    """Write a new folder with one file per bucket, sorted by the key.
+
+    Rows that come out of such buckets need no ``shuffle``; each task then writes files of its own.
+    """
+    gathered = rows.repartition(n_buckets, key) if shuffle else rows
+    writer = gathered.write.bucketBy(n_buckets, key).sortBy(key)
     with _table_name(rows.sparkSession) as name:
         writer.saveAsTable(name, format="parquet", path=qualified(rows.sparkSession, path))
 

@@ -5,13 +5,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from purser.catalog import sql_definitions
-from purser.operators.upsert import UpsertTable
+from purser.operators.upsert import UpsertTable, new_batches
 from purser.plans.scoring import standing_model
 from purser.plans.updating import rescore_changed, upsert_passengers
 from purser.sources.ledger import Ledger
 from purser.sources.tables import ddl, small_table
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, write_tables
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_same_rows,
+    counting_reads,
+    physical_plan,
+    session_settings,
+    write_tables,
+)
 
 COLUMNS = {"id": "int", "version": "int", "value": "string"}
 
@@ -50,10 +58,33 @@ def test_a_failed_merge_leaves_the_table_as_it_was(table, rows):
     assert_same_rows(table.read(), [(1, 1, "changed"), (2, None, "original")])
 
 
-def test_only_rows_that_would_change_the_table_are_newer(table, rows):
-    table.merge("a", rows((1, 5, "x"), (3, 5, "x"), (4, 5, "x")))
-    offered = rows((1, 5, "x"), (2, 1, "y"), (2, 0, "y"), (3, 4, "y"), (4, 6, "y"), (5, 0, "y"))
-    assert_same_rows(table.newer_than_stored(offered), [(2, 1, "y"), (4, 6, "y"), (5, 0, "y")])
+def test_small_batches_never_rewrite_or_shuffle_the_snapshot(spark, tmp_path, rows):
+    table = UpsertTable(spark, str(tmp_path), COLUMNS, "id", ["version"], compact_after=2)
+    table.start(rows(*((number, 5, "original") for number in range(100))))
+    for number, version in enumerate([6, 4, 7, 8]):
+        table.merge(f"batch{number}", rows((number, version, "changed")))
+    assert sum("snapshot" in step for step in Ledger(spark, str(tmp_path)).finished()) == 1
+
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        current = table.read()
+        assert sorted(row.id for row in current.collect() if row.value == "changed") == [0, 2, 3]
+        assert current.count() == 100
+        # A scan stays bucketed only if no shuffle lies between it and the join above it.
+        assert physical_plan(current).count("Bucketed: true") == 2
+        assert "Bucketed: false" not in physical_plan(current)
+    assert_same_rows(table.read([1, 3]), current.where(table.bucket().isin(1, 3)))
+
+
+def test_a_feed_is_scanned_twice_however_many_batches_it_has(spark):
+    days = spark.range(-3, 9).withColumn("at", F.timestamp_seconds(F.col("id") * 86_400 - 0.5))
+    feed, n_read = counting_reads(days)
+    batches = dict(new_batches(feed, "id", "at", timedelta(days=1), merged=()))
+    assert [row.id for batch in batches.values() for row in sorted(batch.collect())] == list(
+        range(-3, 9)
+    )
+    assert len(batches) > 10 and n_read.value == 2 * 12
+    *merged, last = batches
+    assert list(dict(new_batches(feed, "id", "at", timedelta(days=1), merged))) == [last]
 
 
 def test_output_of_a_stopped_step_is_never_used(spark, tmp_path):
