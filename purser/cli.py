@@ -12,10 +12,12 @@ from purser.passengers.manifests import as_manifest_lines, manifest_text
 from purser.passengers.tables import read_table
 from purser.plans.classify import REPORTS, classify_lines, read_report
 from purser.plans.deriving import query_features
-from purser.plans.ingest import load_csv_files
-from purser.plans.scoring import score_passengers, train_model
+from purser.plans.encoding import encode_updates, fit_feature_pipeline
+from purser.plans.ingest import load_csv_files, load_passenger_csv
+from purser.plans.scoring import score_lines, score_passengers, train_model
 from purser.session import session_builder
-from purser.sources.files import require_absent
+from purser.sources.csv import located_lines, number_lines
+from purser.sources.files import require_absent, require_present
 from purser.sources.tables import store
 from purser.streaming.loading import watch_csv_folders
 from purser.streaming.runner import Pace
@@ -48,6 +50,10 @@ def _load(args: argparse.Namespace) -> None:
     load_csv_files(_session(args), *args.csv, args.data_dir)
 
 
+def _load_table(args: argparse.Namespace) -> None:
+    load_passenger_csv(_session(args), args.csv, args.out_dir)
+
+
 def _watch(args: argparse.Namespace) -> None:
     _deliver(watch_csv_folders(_session(args), *args.csv, args.out_dir, Pace(args.every)), None)
 
@@ -61,6 +67,26 @@ def _score(args: argparse.Namespace) -> None:
     score_passengers(spark, args.data_dir, args.model_dir, args.out_dir, overwrite=args.overwrite)
 
 
+def _score_lists(args: argparse.Namespace) -> None:
+    spark = _session(args)
+    if args.csv:
+        require_present(spark, args.csv)
+        lines = number_lines(located_lines(spark.read, args.csv))
+    else:
+        lines = read_table(spark, args.data_dir, "manifest_lines")
+    _deliver(score_lines(lines, args.model_dir, args.out_dir), None)
+
+
+def _fit_features(args: argparse.Namespace) -> None:
+    fit_feature_pipeline(_session(args), args.data_dir, args.pipeline_dir)
+
+
+def _encode(args: argparse.Namespace) -> None:
+    spark = _session(args)
+    require_absent(spark, args.out_dir)
+    _deliver(encode_updates(spark, args.data_dir, args.pipeline_dir), args.out_dir)
+
+
 def _sql(args: argparse.Namespace) -> None:
     _deliver(query_features(_session(args), args.data_dir, args.statement), args.result)
 
@@ -111,6 +137,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--csv", **two_paths, required=True, help="CSV files or folders")
     load.add_argument("--data-dir", required=True, help="folder for the new tables")
 
+    table = command("load-table", _load_table, "load CSV files of any layouts into one table")
+    table.add_argument("--csv", required=True, help="CSV file or folder")
+    table.add_argument("--out-dir", required=True, help="new folder for the Parquet table")
+
     watch = command("watch", _watch, "load the CSV lists that have arrived since the last time")
     watch.add_argument("--csv", **two_paths, required=True, help="folders that CSV files arrive in")
     watch.add_argument("--out-dir", required=True, help="folder for the tables and the checkpoint")
@@ -126,6 +156,22 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--out-dir", required=True, help="new folder for the CSV files")
     score.add_argument("--overwrite", action="store_true", help="replace the folder if it exists")
 
+    lists = command("score-lists", _score_lists, "score raw CSV lists with a saved model")
+    source = lists.add_mutually_exclusive_group(required=True)
+    source.add_argument("--csv", help="CSV file or folder")
+    source.add_argument("--data-dir", help="folder with the table manifest_lines")
+    lists.add_argument("--model-dir", required=True, help="folder of a saved model")
+    lists.add_argument("--out-dir", required=True, help="new folder for scores and rejected lines")
+
+    fit = command("fit-features", _fit_features, "fit the feature pipeline and save it")
+    fit.add_argument("--data-dir", required=True, help="folder with passengers_labelled")
+    fit.add_argument("--pipeline-dir", required=True, help="new folder for the pipeline")
+
+    encode = command("encode", _encode, "turn the feed into vectors with a saved feature pipeline")
+    encode.add_argument("--data-dir", required=True, help="folder with passenger_updates")
+    encode.add_argument("--pipeline-dir", required=True, help="folder of a saved pipeline")
+    encode.add_argument("--out-dir", required=True, help="new folder for the vectors")
+
     sql = command("sql", _sql, "query the views labelled_features and unlabelled_features")
     sql.add_argument("statement")
     sql.add_argument("--data-dir", required=True, help="folder with both passenger tables")

@@ -35,11 +35,6 @@ def finite(value: Column | str) -> Column:
     return F.when(is_finite(value), _column(value))
 
 
-def to_decimals(value: Column | str, decimals: int) -> Column:
-    """The nearest number with that many decimals. It avoids slow decimal arithmetic."""
-    return F.rint(_column(value) * 10.0**decimals) / 10.0**decimals
-
-
 def bucket(value: Column | str, lower_edges: Sequence[float]) -> Column:
     """Number, from 0, of the last rising edge at or below the value.
 

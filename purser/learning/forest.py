@@ -1,9 +1,9 @@
-"""Random forests for labels 0 and 1, grown by MLlib from counted rows.
+"""Random forests and other MLlib classifiers for labels 0 and 1.
 
-A forest sees a measurement only through its at most ``max_bins`` quantile bins, so rows that agree
-in all bins and other inputs are the same to it. Binning and counting them first takes one pass and
-leaves a table that soon stops growing with the data. MLlib then makes its many passes over that
-table, with the counts as weights. Every row is counted; none is sampled away.
+A classifier sees a measurement only through its at most ``max_bins`` quantile bins, so rows that
+agree in all bins and other inputs are the same to it. They are binned and counted in one pass. The
+counts are all that is needed to judge a classifier on every row, and are spelled out again, row by
+row, to train one.
 """
 
 from __future__ import annotations
@@ -13,17 +13,18 @@ import sys
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from fractions import Fraction
+from typing import Protocol
 
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.functions.numeric import to_decimals
-from purser.operators.encode import VectorLayout
+from purser.operators.encode import VectorLayout, as_nominal
 from purser.operators.metrics import as_scores
 from purser.operators.quantiles import exact_quantiles, numeric_values
 from purser.operators.split import SEED
@@ -31,26 +32,47 @@ from purser.sources.files import read_json, write_json
 from purser.sources.scratch import scratch_scope, stage
 from purser.sources.tables import small_table
 
-# Bagging draws weighted rows whole. Heavy ones are cut into pieces so that it always has about
-# this many to draw from; with fewer training rows than this, each is a piece of its own.
-_BAGGING_PIECES = 10_000
+MAX_TRAINING_ROWS = 1_000_000
 
 # Fixed rather than taken from the cluster's size, since the partitions decide the random draws.
 _ROWS_PER_TASK = 20_000
 
-# Declaring both classes saves MLlib a pass and gives two probabilities even if one class is absent.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
+class Setting(Protocol):
+    """How a classifier is to be fitted."""
+
+    max_bins: int
+    max_training_rows: int
+
+    def estimator(self, layout: VectorLayout) -> Estimator: ...
 
 
 @dataclass(frozen=True)
 class ForestSetting:
-    """The parameters of a forest. All others keep MLlib's defaults."""
+    """The parameters of a forest. All others keep MLlib's defaults.
+
+    The trees learn from about ``max_training_rows`` rows at most, chosen by a hash of their key.
+    Bins, fills, encoders, measures and scores always cover all rows.
+    """
 
     max_bins: int = 32
     max_depth: int = 8
     impurity: str = "gini"
     num_trees: int = 20
     seed: int = SEED
+    max_training_rows: int = MAX_TRAINING_ROWS
+
+    def estimator(self, layout: VectorLayout) -> RandomForestClassifier:
+        return RandomForestClassifier(
+            maxBins=self.max_bins,
+            maxDepth=self.max_depth,
+            impurity=self.impurity,
+            numTrees=self.num_trees,
+            seed=self.seed,
+            # The usual square root, but of the inputs. Taken of the slots, it would let a flood of
+            # rare categories crowd all other inputs out of a node's choice.
+            featureSubsetStrategy=str(len(layout.inputs) ** -0.5),
+        )
 
 
 @dataclass(frozen=True)
@@ -79,8 +101,7 @@ def learn_binnings(
     shares = sorted(set().union(*wanted.values()))
     quantiles = defaultdict(dict)
     if columns:
-        coarse = {name: to_decimals(name, n) for name, n in layout.continuous.items()}
-        values = numeric_values(rows.withColumns(coarse), columns)
+        values = numeric_values(rows, columns)
         for row in exact_quantiles(values, ["column_name"], "value", shares).collect():
             if abs(row.value) < sys.float_info.max:
                 quantiles[row.column_name][shares[row.share_no]] = row.value
@@ -92,115 +113,150 @@ def learn_binnings(
     return {n: Binning({name: edges(name, n) for name in columns}) for n in bin_counts}
 
 
-def tally(rows: DataFrame, layout: VectorLayout, binning: Binning, by: Sequence[str]) -> DataFrame:
-    """Count, as ``n_rows``, the rows that agree in ``by`` and in all binned inputs."""
-    return binning.apply(rows).groupBy(*by, *layout.inputs).agg(F.count("*").alias("n_rows"))
+def training_sample(rows: DataFrame, key: str, max_rows: int) -> Column:
+    """A condition on the key that about ``max_rows`` of the rows meet, or all if they are fewer."""
+    share = max_rows / max(rows.count(), 1)
+    return F.shiftrightunsigned(F.xxhash64(key, F.lit(SEED)), 11) < share * 2**53
+
+
+def tally(
+    rows: DataFrame,
+    layout: VectorLayout,
+    binning: Binning,
+    by: Sequence[str],
+    sample: Column | None = None,
+) -> DataFrame:
+    """Count, as ``n_rows``, the rows that agree in ``by`` and in all binned inputs.
+
+    Those of them that are in a ``training_sample`` are also counted as ``n_sampled``.
+    """
+    sampled = [] if sample is None else [F.count_if(sample).alias("n_sampled")]
+    groups = binning.apply(layout.indexed(rows)).groupBy(*by, *layout.columns)
+    return groups.agg(F.count("*").alias("n_rows"), *sampled)
 
 
 @contextmanager
-def training_set(tallied: DataFrame, layout: VectorLayout, label: str) -> Iterator[DataFrame]:
-    """``features, label, weight`` from the result of ``tally``, cached while the block runs.
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def training_set(
+    tallied: DataFrame, layout: VectorLayout, label: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``features, label, *keep`` for every sampled row of a stored ``tally``.
 
     MLlib's draws follow the order of its input. The rows are therefore partitioned and sorted by
     their content, so the same data gives the same forest on any cluster.
     """
-    columns = [*layout.inputs, label]
-    counts = stage(tallied.groupBy(*columns).agg(F.sum("n_rows").alias("n_rows")), "training")
-    n_distinct, n_rows = counts.agg(F.count("*"), F.sum("n_rows")).first()
+    n_rows = tallied.agg(F.sum("n_sampled")).first()[0]
     if not n_rows:
         raise ValueError("there are no rows to train on")
-
     # MLlib needs as many rows as a nominal input has codes, so a handful of rows are all repeated.
-    count = F.col("n_rows") * math.ceil(max([2, *layout.nominal.values()]) / n_rows)
-    n_pieces = F.ceil(count / math.ceil(n_rows / _BAGGING_PIECES))
-    # Whole weights add up exactly, in whatever order the tasks report their sums.
-    weights = F.transform(F.sequence(count, count + n_pieces - 1), lambda n: F.floor(n / n_pieces))
-    weighted = (
-        counts.repartition(math.ceil(n_distinct / _ROWS_PER_TASK), *columns)
-        .sortWithinPartitions(*columns)
-        .select(
-            layout.vector(),
-            F.col(label).cast("double").alias("label", metadata=_TWO_CLASSES),
-            F.explode(weights).alias("weight"),
-        )
+    n_copies = F.col("n_sampled") * math.ceil(max([2, *layout.nominal.values()]) / n_rows)
+    columns = [*layout.columns, label, *keep]
+    copies = tallied.where(n_copies > 0).select(
+        *columns, F.explode(F.sequence(F.lit(1), n_copies)).alias("_copy")
     )
-    try:
-        yield weighted.persist()
-    finally:
-        weighted.unpersist()
+    spread = copies.repartition(math.ceil(n_rows / _ROWS_PER_TASK), *columns, "_copy")
+    assembled = layout.assemble(spread.sortWithinPartitions(*columns))
+    # With both classes declared, MLlib saves a pass and gives two probabilities in any case.
+    return assembled.select("features", as_nominal(F.col(label), "label", 2), *keep)
 
 
-def grow(training: DataFrame, setting: ForestSetting) -> RandomForestClassificationModel:
-    """Fit MLlib's forest to a ``training_set``."""
-    return RandomForestClassifier(
-        maxBins=setting.max_bins,
-        maxDepth=setting.max_depth,
-        impurity=setting.impurity,
-        numTrees=setting.num_trees,
-        seed=setting.seed,
-        weightCol="weight",
-    ).fit(training)
+def grow(training: DataFrame, layout: VectorLayout, setting: Setting) -> Model:
+    """Fit MLlib's model to a ``training_set``."""
+    return setting.estimator(layout).fit(training)
+
+
+def with_probability(model: Model, assembled: DataFrame) -> DataFrame:
+    """Replace ``features`` by the ``probability`` of label 1.
+
+    For a model that gives only margins, it is the logistic function of the margin.
+    """
+    scored = model.transform(assembled)
+    if "probability" in scored.columns:
+        probability = vector_to_array(F.col("probability"))[1]
+    else:
+        probability = 1 / (1 + F.exp(-vector_to_array(F.col("rawPrediction"))[1]))
+    return scored.select(*assembled.drop("features").columns, probability.alias("probability"))
 
 
 @dataclass(frozen=True)
-class Forest:
-    """A fitted forest with the layout and bins of its inputs."""
+class Classifier:
+    """A fitted forest or MLlib pipeline, with the layout and bins of its inputs."""
 
     layout: VectorLayout
     binning: Binning
-    trees: RandomForestClassificationModel
+    model: RandomForestClassificationModel | PipelineModel
 
-    @classmethod
-    @scratch_scope()
-    def fit(
-        cls,
-        rows: DataFrame,
-        layout: VectorLayout,
-        label: str,
-        setting: ForestSetting = ForestSetting(),
-    ) -> Forest:
-        """Learn from rows whose inputs are all present and whose label is 0 or 1."""
-        binning = learn_binnings(rows, layout, [setting.max_bins])[setting.max_bins]
-        with training_set(tally(rows, layout, binning, [label]), layout, label) as training:
-            return cls(layout, binning, grow(training, setting))
+    @staticmethod
+    def of(layout: VectorLayout, binning: Binning, model: Model) -> Classifier:
+        """A ``Forest`` if the model is one."""
+        kind = Forest if isinstance(model, RandomForestClassificationModel) else Classifier
+        return kind(layout, binning, model)
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``*keep, probability`` for every row. The probability is always that of label 1."""
-        # The kept columns travel in a struct, since binning replaces the columns it works on.
-        inputs = rows.select(F.struct(*keep).alias("_kept"), *self.layout.inputs)
-        return self.score_binned(self.binning.apply(inputs)).select("_kept.*", "probability")
+        return self.score_binned(self.binned(rows, keep)).select("_kept.*", "probability")
+
+    def binned(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The inputs as the model sees them, and untouched in the struct ``_kept`` the others."""
+        kept = F.struct(*keep).alias("_kept")
+        return self.binning.apply(self.layout.indexed(rows).select(kept, *self.layout.columns))
 
     def score_binned(self, binned: DataFrame) -> DataFrame:
         """Add ``probability`` to rows whose measurements are already binned."""
-        scored = self.trees.transform(binned.select("*", self.layout.vector()))
-        of_label_one = vector_to_array(F.col("probability"))[1]
-        return scored.select(*binned.columns, of_label_one.alias("probability"))
+        return with_probability(self.model, self.layout.assemble(binned))
 
     def scores_for_metrics(self, rows: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
-        """Input for the quality measures. Rows that are the same to the forest are scored once."""
+        """Input for the quality measures. Rows that are the same to the model are scored once."""
         tallied = tally(rows, self.layout, self.binning, [*by, label])
         return as_scores(self.score_binned(tallied), "probability", label, "n_rows")
 
-    def importances(self) -> dict[str, float]:
-        """Each input's share of the impurity decrease, its one-hot slots added together."""
-        shares = dict.fromkeys(self.layout.inputs, 0.0)
-        for slot, share in zip(self.layout.slots, self.trees.featureImportances.toArray()):
-            shares[slot.source] += float(share)
-        return shares
-
     def parameters(self, spark: SparkSession) -> DataFrame:
-        """``parameter, value`` for every MLlib parameter of the forest, defaults included."""
-        given = self.trees.extractParamMap()
-        listed = sorted((parameter.name, str(value)) for parameter, value in given.items())
+        """``parameter, value`` for every MLlib parameter of the classifier, defaults included."""
+        last = self.model.stages[-1] if isinstance(self.model, PipelineModel) else self.model
+        listed = sorted((each.name, str(value)) for each, value in last.extractParamMap().items())
         return small_table(spark, listed, "parameter string, value string")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.trees.write().session(spark).save(f"{path}/trees")
-        inputs = {"layout": asdict(self.layout), "bin_edges": self.binning.edges}
-        write_json(spark, f"{path}/inputs.json", inputs)
+        self.model.write().session(spark).save(f"{path}/fitted")
+        self.layout.save(spark, path)
+        described = {"is_forest": isinstance(self, Forest), "bin_edges": self.binning.edges}
+        write_json(spark, f"{path}/classifier.json", described)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Classifier:
+        described = read_json(spark, f"{path}/classifier.json")
+        kind = RandomForestClassificationModel if described["is_forest"] else PipelineModel
+        model = kind.read().session(spark).load(f"{path}/fitted")
+        return cls.of(VectorLayout.load(spark, path), Binning(described["bin_edges"]), model)
+
+
+class Forest(Classifier):
+    """A classifier that is a random forest."""
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Forest:
-        inputs = read_json(spark, f"{path}/inputs.json")
-        trees = RandomForestClassificationModel.read().session(spark).load(f"{path}/trees")
-        return cls(VectorLayout(**inputs["layout"]), Binning(inputs["bin_edges"]), trees)
+    @scratch_scope()
+    def fit(
+        cls,
+        rows: DataFrame,
+        layout: VectorLayout,
+        label: str,
+        key: str,
+        setting: ForestSetting = ForestSetting(),
+    ) -> Forest:
+        """Learn from rows whose inputs are all present and whose label is 0 or 1."""
+        binning = learn_binnings(rows, layout, [setting.max_bins])[setting.max_bins]
+        sample = training_sample(rows, key, setting.max_training_rows)
+        tallied = stage(tally(rows, layout, binning, [label], sample), "tally")
+        with cached(training_set(tallied, layout, label)) as training:
+            return cls(layout, binning, grow(training, layout, setting))
+
+    def importances(self) -> dict[str, float]:
+        """Each input's share of the impurity decrease, its one-hot slots added together."""
+        shares = self.model.featureImportances.toArray()
+        return {name: float(shares[slots].sum()) for name, slots in self.layout.slots.items()}

@@ -6,7 +6,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from purser.learning.forest import Forest, ForestSetting, grow, learn_binnings, tally, training_set
+from purser.learning.forest import (
+    Forest,
+    ForestSetting,
+    cached,
+    grow,
+    learn_binnings,
+    tally,
+    training_sample,
+    training_set,
+)
 from purser.learning.parallel import run_concurrently
 from purser.operators.encode import VectorLayout
 from purser.operators.metrics import as_scores, stepwise_area
@@ -53,22 +62,24 @@ def eliminate_inputs(
     rows: DataFrame,
     layout: VectorLayout,
     label: str,
+    key: str,
     subset: str,
     setting: ForestSetting = ForestSetting(),
 ) -> list[EliminationStep]:
     """Fit on the 'train' rows of ``subset``, drop the weakest input, and repeat down to one.
 
-    The table is counted once. Each step only merges the counts that the dropped input kept apart.
-    Forests with few inputs give heavily tied scores, so all are judged by ``stepwise_area``.
+    The table is counted once. Forests with few inputs give heavily tied scores, so all are judged
+    by ``stepwise_area``.
     """
     is_train = F.col(subset) == TRAIN
     binning = learn_binnings(rows.where(is_train), layout, [setting.max_bins])[setting.max_bins]
-    tallied = stage(tally(rows, layout, binning, [subset, label]), "tally")
+    sample = training_sample(rows.where(is_train), key, setting.max_training_rows)
+    tallied = stage(tally(rows, layout, binning, [subset, label], sample), "tally")
 
     def shrinking_forests(remaining: VectorLayout) -> Iterator[Forest]:
-        while remaining.slots:
-            with training_set(tallied.where(is_train), remaining, label) as training:
-                forest = Forest(remaining, binning, grow(training, setting))
+        while any(remaining.slots.values()):
+            with cached(training_set(tallied.where(is_train), remaining, label)) as training:
+                forest = Forest(remaining, binning, grow(training, remaining, setting))
             yield forest
             remaining = remaining.without(_weakest_input(forest))
 

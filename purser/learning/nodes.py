@@ -1,10 +1,10 @@
-"""Saved forests as a table of nodes, and scoring from that table with joins alone.
+"""A forest as a table of nodes, and scoring from that table with joins alone.
 
-Node 1 is a tree's root, and node n has the children 2n on the left and 2n + 1 on the right. A row
-goes left if its value in the node's slot is at most ``threshold``, or is among ``left_values``.
+Node 1 is a tree's root, and node n has the children 2n on the left and 2n + 1 on the right. A node
+tests the input at ``input_no``: its value, or if the node has a ``category``, 1 or 0 for whether it
+is that one. A row goes left if the value is at most ``threshold``, or is among ``left_values``.
 """
 
-import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -13,108 +13,108 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from purser.functions.flags import flag, translate
+from purser.functions.flags import flag
+from purser.learning.forest import Forest
+from purser.operators.encode import VectorLayout
 from purser.operators.joins import join_strategy
-from purser.sources.scratch import stage
+from purser.sources.scratch import scratch_path, stage
 
-# The three fit into 64 bits, which lets Spark join on them as on a single number.
-NODE_KEY = ["forest_no", "tree_no", "node_id"]
+# The two fit into 64 bits, which lets Spark join on them as on a single number.
+NODE_KEY = ["tree_no", "node_id"]
 
 _NODES = """
-    forest_no smallint, tree_no smallint, node_id int, depth int, slot int, threshold double,
-    left_values array<double>, gain double, probability double, probability_by_depth array<double>
+    tree_no int, node_id int, depth int, input_no int, category bigint, threshold double,
+    left_values array<double>, gain double, probability double
 """
 
 # The part of MLlib's saved model data that is read here.
 _SAVED_NODES = """
     treeID int,
     nodeData struct<
-        id int, prediction double, impurityStats array<double>, gain double,
-        leftChild int, rightChild int,
+        id int, impurityStats array<double>, gain double, leftChild int, rightChild int,
         split struct<featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int>
     >
 """
 
-# Node tables grow with the settings, not with the data: sixty default forests take under 100 MB.
-_BROADCAST_BYTES = 256 * 2**20
 
-
-def _flatten_trees(saved: DataFrame, max_depth: int) -> DataFrame:
+def _flatten_trees(saved: DataFrame, layout: VectorLayout) -> DataFrame:
     schema = StructType.fromDDL(_NODES)
     arrow_schema = to_arrow_schema(schema)
+    inputs = [(slots, name in layout.one_hot) for name, slots in layout.slots.items()]
 
     # Defined in here so that it is shipped whole and executors need not import this package.
     def flatten(tree: pa.Table) -> pa.Table:
         by_id = {node["id"]: node for node in tree.to_pylist()}
 
-        def children(node: dict) -> list[dict]:
-            return [by_id[child] for child in (node["leftChild"], node["rightChild"]) if child >= 0]
-
-        def levels_to_other_label(node: dict, label: float) -> float:
-            if node["prediction"] != label:
-                return 0
-            below = (levels_to_other_label(child, label) for child in children(node))
-            return 1 + min(below, default=math.inf)
-
-        def visit(node: dict, node_id: int, settled: list):
-            """``settled[d]`` is the probability of the ancestor that is a leaf at depth limit d."""
-            depth, weights = node_id.bit_length() - 1, node["impurityStats"]
-            probability = weights[1] / sum(weights) if sum(weights) else None
-            # MLlib prunes a split until the tree is deep enough for it to change a prediction.
-            splits_from = depth + levels_to_other_label(node, node["prediction"])
-            settled = settled + [probability] * (min(splits_from, max_depth + 1) - len(settled))
+        def rule(node: dict) -> dict:
+            slot, test = node["featureIndex"], node["leftCategoriesOrThreshold"]
+            input_no = next(n for n, (slots, _) in enumerate(inputs) if slot in slots)
+            slots, is_one_hot = inputs[input_no]
+            limit = {"threshold": test[0]} if node["numCategories"] < 0 else {"left_values": test}
+            category = slot - slots.start if is_one_hot else None
+            return {"input_no": input_no, "category": category, **limit}
+
+        def visit(node: dict, node_id: int):
+            counts, depth = node["impurityStats"], node_id.bit_length() - 1
+            probability = counts[1] / sum(counts) if sum(counts) else None
             row = {**node, "node_id": node_id, "depth": depth, "probability": probability}
-            if not children(node):
-                yield {**row, "gain": None, "probability_by_depth": settled}
+            if node["leftChild"] < 0:
+                yield {**row, "gain": None}
                 return
-            test = node["leftCategoriesOrThreshold"]
-            rule = {"threshold": test[0]} if node["numCategories"] < 0 else {"left_values": test}
-            yield {**row, **rule, "slot": node["featureIndex"]}
-            for side, child in enumerate(children(node)):
-                yield from visit(child, 2 * node_id + side, settled)
+            yield {**row, **rule(node)}
+            yield from visit(by_id[node["leftChild"]], 2 * node_id)
+            yield from visit(by_id[node["rightChild"]], 2 * node_id + 1)
 
-        return pa.Table.from_pylist(list(visit(by_id[0], 1, [])), arrow_schema)
+        return pa.Table.from_pylist(list(visit(by_id[0], 1)), arrow_schema)
 
-    return saved.groupBy("forest_no", "tree_no").applyInArrow(flatten, schema)
+    return saved.groupBy("tree_no").applyInArrow(flatten, schema)
 
 
-def read_nodes(spark: SparkSession, folders: Sequence[str], max_depth: int) -> DataFrame:
-    """One row per node of the MLlib forests saved in ``folders``, which have distinct names.
+def node_table(spark: SparkSession, forest: Forest) -> DataFrame:
+    """One row per node, whose ``probability`` is the share of label 1 in its tree's sample there.
 
-    ``forest_no`` is the position in ``folders``, and ``slot`` is null for leaves. A leaf also has
-    ``probability_by_depth``: for every depth limit from 0 to ``max_depth``, the probability that
-    its rows would get from the same tree grown only that deep.
+    ``input_no`` is null for a leaf, and ``category`` is a category's index.
     """
-    numbers = {folder.rpartition("/")[2]: number for number, folder in enumerate(folders)}
-    folder_name = F.element_at(F.split("_metadata.file_path", "/"), -3)
-    saved = spark.read.schema(_SAVED_NODES).parquet(*(f"{folder}/data" for folder in folders))
-    flat = saved.select(
-        translate(folder_name, numbers).cast("smallint").alias("forest_no"),
-        F.col("treeID").cast("smallint").alias("tree_no"),
-        "nodeData.*",
-        "nodeData.split.*",
-    )
-    return stage(_flatten_trees(flat.drop("split"), max_depth), "nodes")
+    folder = scratch_path(spark, "trees")
+    forest.model.write().session(spark).save(folder)
+    saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/data")
+    flat = saved.select(F.col("treeID").alias("tree_no"), "nodeData.*", "nodeData.split.*")
+    return stage(_flatten_trees(flat.drop("split"), forest.layout), "nodes")
+
+
+def as_tested(binned: DataFrame, layout: VectorLayout) -> DataFrame:
+    """Binned rows with their inputs gathered as ``leaves_reached`` and ``node_table`` need them."""
+    inputs = F.array(*layout.columns).cast("array<double>")
+    return binned.withColumns({"numbers": inputs, "categories": inputs}).drop(*layout.columns)
+
+
+def with_ancestors(nodes: DataFrame) -> DataFrame:
+    """Repeat each row for every ``ancestor_id`` of its node, from the node itself to the root."""
+    climbing = nodes.withColumn("_levels", F.explode(F.sequence(F.lit(0), "depth")))
+    ancestor = F.call_function("shiftright", F.col("node_id"), F.col("_levels"))
+    return climbing.withColumn("ancestor_id", ancestor).drop("_levels")
 
 
 def leaves_reached(rows: DataFrame, nodes: DataFrame, leaf_columns: Sequence[str]) -> DataFrame:
-    """Send rows with ``forest_no`` and the array ``slots`` down every tree of their forest.
+    """Send rows down every tree. Their arrays ``numbers`` and ``categories`` go by ``input_no``.
 
     Gives one row per input row and tree, with ``tree_no``, the ``node_id`` of the leaf and its
     ``leaf_columns``. Each level is one join, and all of them run in a single stage.
     """
     last_tree, depth = nodes.agg(F.max("tree_no"), F.max("depth")).first()
-    rule = ["slot", "threshold", "left_values"]
-    is_leaf = F.col("slot").isNull()
-    strategy = join_strategy(nodes, _BROADCAST_BYTES)
-    splits = nodes.where(~is_leaf).select(*NODE_KEY, *rule).hint(strategy)
-    leaves = nodes.where(is_leaf).select(*NODE_KEY, *leaf_columns).hint(strategy)
-
-    value = F.get("slots", F.col("slot"))
+    rule = ["input_no", "category", "threshold", "left_values"]
+    input_no = F.col("input_no")
+    splits = nodes.where(input_no.isNotNull()).select(*NODE_KEY, *rule)
+    leaves = nodes.where(input_no.isNull()).select(*NODE_KEY, *leaf_columns)
+    splits, leaves = (table.hint(join_strategy(table)) for table in (splits, leaves))
+
+    is_category = F.get("categories", input_no).eqNullSafe(F.col("category")).cast("double")
+    value = F.when(F.col("category").isNull(), F.get("numbers", input_no)).otherwise(is_category)
     goes_left = F.coalesce(value <= F.col("threshold"), F.array_contains("left_values", value))
-    child = F.when(is_leaf, F.col("node_id")).otherwise(2 * F.col("node_id") + flag(~goes_left))
-    trees = F.sequence(F.lit(0), F.lit(last_tree)).cast("array<smallint>")
+    node_id = F.col("node_id")
+    child = F.when(input_no.isNull(), node_id).otherwise(2 * node_id + flag(~goes_left))
+    trees = F.sequence(F.lit(0), F.lit(last_tree))
     placed = rows.withColumn("tree_no", F.explode(trees)).withColumn("node_id", F.lit(1))
     for _ in range(depth):
         placed = placed.join(splits, NODE_KEY, "left").withColumn("node_id", child).drop(*rule)
-    return placed.drop("slots").join(leaves, NODE_KEY, "left")
+    return placed.drop("numbers", "categories").join(leaves, NODE_KEY, "left")

@@ -6,29 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from purser.learning.forest import Forest, tally
-from purser.learning.nodes import NODE_KEY, leaves_reached, read_nodes
-from purser.operators.encode import Slot
-from purser.sources.scratch import scratch_path
-from purser.sources.tables import small_table
-
-
-def _as_only_forest(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("forest_no", F.lit(0).cast("smallint"))
+from purser.learning.nodes import NODE_KEY, as_tested, leaves_reached, node_table, with_ancestors
+from purser.operators.encode import VectorLayout
+from purser.sources.tables import small_table, stack
 
 
 def _traffic(forest: Forest, nodes: DataFrame, rows: DataFrame, label: str) -> DataFrame:
     """How many of the rows, and how many with label 1, pass through each node."""
-    tallied = tally(rows, forest.layout, forest.binning, [label]).select(
-        "n_rows",
-        (F.col("n_rows") * F.col(label)).alias("n_positive"),
-        forest.layout.array().alias("slots"),
-    )
+    tallied = as_tested(tally(rows, forest.layout, forest.binning, [label]), forest.layout)
+    counted = tallied.withColumn("n_positive", F.col("n_rows") * F.col(label)).drop(label)
     sums = [F.sum(name).alias(name) for name in ("n_rows", "n_positive")]
-    at_leaves = leaves_reached(_as_only_forest(tallied), nodes, ["depth"])
-    per_leaf = at_leaves.groupBy(*NODE_KEY, "depth").agg(*sums)
-    climbing = per_leaf.withColumn("levels_up", F.explode(F.sequence(F.lit(0), "depth")))
-    ancestors = climbing.withColumn("node_id", F.expr("shiftright(node_id, levels_up)"))
-    return ancestors.groupBy(*NODE_KEY).agg(*sums)
+    per_leaf = leaves_reached(counted, nodes, ["depth"]).groupBy(*NODE_KEY, "depth").agg(*sums)
+    passed = with_ancestors(per_leaf).withColumn("node_id", F.col("ancestor_id"))
+    return passed.groupBy(*NODE_KEY).agg(*sums)
+
+
+def _category_names(nodes: DataFrame, layout: VectorLayout) -> DataFrame:
+    """``feature, category, name`` for the index of every category."""
+    none = small_table(nodes.sparkSession, [], "feature string, category bigint, name string")
+    names = (
+        index.table.select(F.lit(feature), "category_index", "category").toDF(*none.columns)
+        for feature, index in layout.one_hot.items()
+    )
+    return stack([none, *names])
 
 
 def forest_rules(forest: Forest, rows: DataFrame, label: str) -> DataFrame:
@@ -41,27 +41,22 @@ def forest_rules(forest: Forest, rows: DataFrame, label: str) -> DataFrame:
     leaves that it reaches.
     """
     spark = rows.sparkSession
-    saved = scratch_path(spark, "trees")
-    forest.trees.write().session(spark).save(saved)
-    nodes = read_nodes(spark, [saved], forest.trees.getMaxDepth())
-
+    nodes = node_table(spark, forest)
     described = (
-        (position, slot.source, slot.category, forest.binning.edges.get(slot.source))
-        for position, slot in enumerate(forest.layout.slots)
-    )
-    slots = small_table(
-        spark, described, "slot int, feature string, category string, edges array<double>"
+        (number, name, forest.binning.edges.get(name))
+        for number, name in enumerate(forest.layout.inputs)
     )
+    inputs = small_table(spark, described, "input_no int, feature string, edges array<double>")
     upper_edge_of_bin = F.get("edges", F.floor("threshold").cast("int"))
     return (
-        nodes.join(slots, "slot", "left")
+        nodes.join(inputs, "input_no", "left")
+        .join(_category_names(nodes, forest.layout), ["feature", "category"], "left")
         .join(_traffic(forest, nodes, rows, label), NODE_KEY, "left")
         .select(
-            F.col("tree_no").cast("int"),
-            "node_id",
+            *NODE_KEY,
             "depth",
             "feature",
-            "category",
+            F.col("name").alias("category"),
             F.coalesce(upper_edge_of_bin, "threshold").alias("threshold"),
             "left_values",
             "gain",
@@ -74,16 +69,16 @@ def forest_rules(forest: Forest, rows: DataFrame, label: str) -> DataFrame:
 
 def score_by_rules(rows: DataFrame, rules: DataFrame, key: Sequence[str]) -> DataFrame:
     """``*key, probability`` from the table of ``forest_rules`` alone, without the model."""
-    tested = rules.dropna(subset="feature").select("feature", "category").distinct()
-    slots = sorted((Slot(*row) for row in tested.collect()), key=lambda slot: slot.name)
-    slot_name = F.concat(F.col("feature"), F.coalesce(F.concat(F.lit("="), "category"), F.lit("")))
-    names = F.lit([slot.name for slot in slots]).cast("array<string>")
-    nodes = _as_only_forest(rules).withColumns(
-        {
-            "tree_no": F.col("tree_no").cast("smallint"),
-            "slot": (F.array_position(names, slot_name) - 1).cast("int"),
-        }
+    tested = rules.dropna(subset="feature").select("feature", F.isnotnull("category")).distinct()
+    is_text = dict(sorted(tested.collect()))
+    position = F.array_position(F.lit(list(is_text)).cast("array<string>"), F.col("feature"))
+    nodes = rules.withColumn("input_no", (position - 1).cast("int"))
+    numbers = F.array(*(F.lit(None) if text else name for name, text in is_text.items()))
+    texts = F.array(*(name if text else F.lit(None) for name, text in is_text.items()))
+    inputs = rows.select(
+        *key,
+        numbers.cast("array<double>").alias("numbers"),
+        texts.cast("array<string>").alias("categories"),
     )
-    values = F.array(*(slot.value() for slot in slots)).cast("array<double>").alias("slots")
-    votes = leaves_reached(_as_only_forest(rows.select(*key, values)), nodes, ["probability"])
+    votes = leaves_reached(inputs, nodes, ["probability"])
     return votes.groupBy(*key).agg(F.avg("probability").alias("probability"))

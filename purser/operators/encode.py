@@ -1,29 +1,34 @@
 """Turning categories into numbers, and columns into feature vectors.
 
 Categories are always ordered by falling row count, ties by rising UTF-8 bytes, so an encoding
-depends on neither row order nor partitioning.
+depends on neither row order nor partitioning. They stay in tables and are applied by joins, and
+vectors are sparse, so neither a plan nor a row grows with their number.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from typing import NamedTuple
+from functools import cached_property
+from itertools import accumulate
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from purser.operators.joins import lookup
+from purser.operators.joins import join_strategy, lookup
 from purser.operators.ordering import number_rows
-from purser.sources.scratch import stage
+from purser.operators.partitions import shuffle_partitions
+from purser.sources.files import read_json, write_json
+from purser.sources.scratch import outside_scopes
 
-# One-hot slots widen every row. Columns with more values than this call for a CategoryIndex.
-MAX_ONE_HOT_SLOTS = 10_000
 
+def index_column(name: str) -> str:
+    return f"{name}_index"
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class CategoryIndex:
     """A numbering, from 0, of a column's non-null values taken as text.
 
@@ -40,8 +45,33 @@ class CategoryIndex:
         counts = values.groupBy("category").agg(F.count("*").alias("n_rows"))
         return cls(column, number_rows(counts, [F.desc("n_rows"), "category"], "category_index"))
 
+    @cached_property
+    def _summary(self) -> Row:
+        return self.table.agg(
+            F.count("*").alias("size"),
+            F.min_by("category", "category_index").alias("commonest"),
+            F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
+        ).first()
+
+    @property
+    def size(self) -> int:
+        return self._summary.size
+
+    @property
+    def commonest(self) -> str | None:
+        return self._summary.commonest
+
+    @cached_property
+    def _strategy(self) -> str:
+        return join_strategy(self.table.drop("n_rows"))
+
+    def _hot_categories(self) -> list[str]:
+        """Those that filled half a shuffle partition when they were counted."""
+        least = self._summary.n_rows / (2 * shuffle_partitions(self.table.sparkSession))
+        return [row.category for row in self.table.where(F.col("n_rows") >= least).collect()]
+
     def encode(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add each value's number; null and unseen values get null.
+        """Add each value's number; null and unseen values get null. ``rows`` may be a stream.
 
         A table without the column passes through unchanged, so that labelled and unlabelled rows
         can share one sequence of steps.
@@ -51,15 +81,17 @@ class CategoryIndex:
         numbers = self.table.select(
             F.col("category").alias("_category"), F.col("category_index").alias(output)
         )
-        keyed = rows.withColumn("_category", F.col(self.column).cast("string"))
-        return lookup(keyed, numbers, "_category").drop("_category")
+        keyed = rows.withColumn("_category", F.col(self.column).cast("string")).drop(output)
+        hot_keys = self._hot_categories() if rows.isStreaming else None
+        found = lookup(keyed, numbers, "_category", strategy=self._strategy, hot_keys=hot_keys)
+        return found.drop("_category")
 
     def decode(self, rows: DataFrame, index: str, output: str) -> DataFrame:
         """Add the text that each number in the column ``index`` stands for."""
         texts = self.table.select(
             F.col("category_index").alias(index), F.col("category").alias(output)
         )
-        return lookup(rows, texts, index)
+        return lookup(rows, texts, index, strategy=self._strategy)
 
     def save(self, folder: str) -> None:
         """Write the numbering to a subfolder named after the column."""
@@ -67,71 +99,62 @@ class CategoryIndex:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, column: str) -> CategoryIndex:
-        return cls(column, spark.read.parquet(f"{folder}/{column}"))
-
+        reader = spark.read.schema("category string, n_rows bigint, category_index bigint")
+        return cls(column, reader.parquet(f"{folder}/{column}"))
 
-def commonest_categories(rows: DataFrame, columns: Sequence[str], n: int) -> dict[str, list[str]]:
-    """The ``n`` commonest non-null values in some text columns, by column and commonest first."""
-    values = rows.unpivot([], list(columns), "column_name", "category").dropna()
-    counts = values.groupBy("column_name", "category").count()
-    ranked = counts.orderBy(F.desc("count"), "category", "column_name").take(n)
-    return {name: [row.category for row in ranked if row.column_name == name] for name in columns}
 
+Vocabularies = Mapping[str, CategoryIndex]
 
-def learn_vocabularies(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """All non-null values of text columns that are to be one-hot encoded, commonest first."""
-    vocabularies = commonest_categories(rows, columns, MAX_ONE_HOT_SLOTS + 1)
-    if sum(map(len, vocabularies.values())) > MAX_ONE_HOT_SLOTS:
-        raise ValueError(
-            f"{', '.join(columns)}: more than {MAX_ONE_HOT_SLOTS} values to one-hot encode; "
-            "clean the data or number it with a CategoryIndex"
-        )
-    return vocabularies
 
+def vocabularies_from_counts(counts: DataFrame, columns: Sequence[str]) -> Vocabularies:
+    """The numberings of several columns from rows of ``column_name, category, n``, in one sort.
 
-def outside_vocabularies(vocabularies: Mapping[str, Sequence[str]]) -> dict[str, Column]:
-    """For each column, whether its value is present but not in its vocabulary."""
-    return {
-        name: F.col(name).isNotNull() & ~F.col(name).isin(list(categories))
-        for name, categories in vocabularies.items()
-    }
+    Models hold on to them, so they outlast any scratch scope.
+    """
+    totals = counts.dropna(subset="category").groupBy("column_name", "category")
+    order = ["column_name", F.desc("n_rows"), "category"]
+    with outside_scopes():
+        numbered = number_rows(totals.agg(F.sum("n").alias("n_rows")), order, "place")
+    firsts = dict(numbered.groupBy("column_name").agg(F.min("place")).collect())
 
+    def numbering(name: str) -> DataFrame:
+        index = (F.col("place") - firsts.get(name, 0)).alias("category_index")
+        return numbered.where(F.col("column_name") == name).select("category", "n_rows", index)
 
-def mark_unseen(rows: DataFrame, seen: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_unseen``: whether the value is present but in that column of no ``seen`` row.
+    return {name: CategoryIndex(name, numbering(name)) for name in columns}
 
-    Unlike a vocabulary, this works with any number of values. ``rows`` may be a stream.
-    """
-    for name in columns:
-        values = stage(seen.select(name).distinct().withColumn("_seen", F.lit(True)), "seen")
-        is_unseen = F.col(name).isNotNull() & F.col("_seen").isNull()
-        rows = lookup(rows, values, name).withColumn(f"{name}_unseen", is_unseen).drop("_seen")
-    return rows
 
+def learn_vocabularies(rows: DataFrame, columns: Sequence[str]) -> Vocabularies:
+    """The numbering of each of some text columns, from one scan."""
+    values = rows.unpivot([], list(columns), "column_name", "category")
+    return vocabularies_from_counts(values.withColumn("n", F.lit(1)), columns)
 
-def _indicator(column: str, category: str) -> Column:
-    return F.col(column).eqNullSafe(category).cast("double")
 
+def with_indexes(rows: DataFrame, vocabularies: Vocabularies) -> DataFrame:
+    """Add ``<column>_index`` for each vocabulary; null for a null or unseen value."""
+    for name, vocabulary in vocabularies.items():
+        rows = vocabulary.encode(rows, index_column(name))
+    return rows
 
-def one_hot(column: str, categories: Sequence[str]) -> Column:
-    """An array with 1 at the value's category and 0 elsewhere; all 0 for null or unseen values."""
-    return F.array(*(_indicator(column, category) for category in categories)).cast("array<double>")
 
+def is_unseen(name: str) -> Column:
+    """After ``with_indexes``, whether the column's value is present but not in its vocabulary."""
+    return F.col(name).isNotNull() & F.col(index_column(name)).isNull()
 
-class Slot(NamedTuple):
-    """One position in a feature vector: an input column, or one category of it."""
 
-    source: str
-    category: str | None = None
+def as_nominal(code: Column, name: str, n_codes: int) -> Column:
+    """Codes from 0, with the metadata by which MLlib knows them for categories without a scan."""
+    metadata = {"ml_attr": {"type": "nominal", "num_vals": n_codes}}
+    return code.cast("double").alias(name, metadata=metadata)
 
-    @property
-    def name(self) -> str:
-        return self.source if self.category is None else f"{self.source}={self.category}"
 
-    def value(self) -> Column:
-        if self.category is None:
-            return F.col(self.source).cast("double")
-        return _indicator(self.source, self.category)
+def with_one_hot(rows: DataFrame, code: str, n_slots: int, output: str) -> DataFrame:
+    """Add a sparse vector with 1 at the code; all 0 if the code is null or equals ``n_slots``."""
+    if not n_slots:
+        return rows.withColumn(output, array_to_vector(F.array().cast("array<double>")))
+    coded = rows.select("*", as_nominal(F.coalesce(code, F.lit(n_slots)), "_code", n_slots + 1))
+    encoder = OneHotEncoder(inputCol="_code", outputCol=output, dropLast=True)
+    return encoder.fit(coded).transform(coded).drop("_code")
 
 
 @dataclass(frozen=True)
@@ -143,46 +166,62 @@ class VectorLayout:
         one_hot: The categories of each text column. k of them take k - 1 slots, and the last is
             all zeros.
         nominal: The number of codes, counted from 0, of each column that numbers categories.
-        continuous: The number of decimals that matter in each column that holds measurements
-            rather than counts or flags.
+        continuous: The columns that hold measurements rather than counts or flags.
     """
 
     inputs: Sequence[str]
-    one_hot: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    one_hot: Vocabularies = field(default_factory=dict)
     nominal: Mapping[str, int] = field(default_factory=dict)
-    continuous: Mapping[str, int] = field(default_factory=dict)
+    continuous: Sequence[str] = ()
+
+    @property
+    def slots(self) -> dict[str, range]:
+        """The positions that each input takes in the vector."""
+        widths = [max(self.one_hot[n].size - 1, 0) if n in self.one_hot else 1 for n in self.inputs]
+        ends = accumulate(widths)
+        return {name: range(end - n, end) for name, n, end in zip(self.inputs, widths, ends)}
 
     @property
-    def slots(self) -> list[Slot]:
-        slots = []
-        for name in self.inputs:
-            if name in self.one_hot:
-                slots.extend(Slot(name, category) for category in self.one_hot[name][:-1])
-            else:
-                slots.append(Slot(name))
-        return slots
+    def columns(self) -> list[str]:
+        """For each input, the numeric column of ``indexed`` rows that stands for it."""
+        return [index_column(name) if name in self.one_hot else name for name in self.inputs]
 
     def without(self, name: str) -> VectorLayout:
         """The same layout less one input."""
         return replace(
             self,
             inputs=[other for other in self.inputs if other != name],
-            continuous={other: n for other, n in self.continuous.items() if other != name},
+            one_hot={other: index for other, index in self.one_hot.items() if other != name},
+            continuous=[other for other in self.continuous if other != name],
         )
 
-    def array(self) -> Column:
-        return F.array(*(slot.value() for slot in self.slots))
-
-    def vector(self, name: str = "features") -> Column:
-        """An MLlib vector whose metadata names the slots and marks the categorical ones."""
-        attributes = defaultdict(list)
-        for position, slot in enumerate(self.slots):
-            attribute = {"idx": position, "name": slot.name}
-            if slot.category is not None:
-                attributes["binary"].append(attribute)
-            elif slot.source in self.nominal:
-                attributes["nominal"].append({**attribute, "num_vals": self.nominal[slot.source]})
-            else:
-                attributes["numeric"].append(attribute)
-        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(self.slots)}}
-        return array_to_vector(self.array()).alias(name, metadata=metadata)
+    def indexed(self, rows: DataFrame) -> DataFrame:
+        """Add the index of each text column, unless the rows have it already."""
+        lacking = (name for name in self.one_hot if index_column(name) not in rows.columns)
+        return with_indexes(rows, {name: self.one_hot[name] for name in lacking})
+
+    def assemble(self, rows: DataFrame) -> DataFrame:
+        """Add ``features``, a vector whose metadata names the slots and marks categorical ones."""
+        wider, parts = self.indexed(rows), []
+        for name, slots in self.slots.items():
+            if name in self.nominal:
+                parts.append(f"{name}_code")
+                wider = wider.select("*", as_nominal(F.col(name), parts[-1], self.nominal[name]))
+            elif name not in self.one_hot:
+                parts.append(name)
+            elif slots:
+                parts.append(f"{name}_slot")
+                wider = with_one_hot(wider, index_column(name), len(slots), parts[-1])
+        assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(wider)
+        return assembled.drop(*set(wider.columns) - set(rows.columns))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        for vocabulary in self.one_hot.values():
+            vocabulary.save(f"{folder}/categories")
+        write_json(spark, f"{folder}/layout.json", vars(self) | {"one_hot": list(self.one_hot)})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> VectorLayout:
+        saved = read_json(spark, f"{folder}/layout.json")
+        indexes = [CategoryIndex.load(spark, f"{folder}/categories", n) for n in saved["one_hot"]]
+        return cls(**saved | {"one_hot": {index.column: index for index in indexes}})

@@ -73,15 +73,29 @@ def learn_medians(
     When few groups have gaps, pass rows holding their keys as ``for_keys`` and no other group is
     sorted. All rows still count towards the fallbacks.
     """
-    grouped = rows.select(key, *columns)
-    if for_keys is not None:
-        wanted = stage(for_keys.select(key).distinct().withColumn("_wanted", F.lit(True)), "keys")
-        grouped = lookup(grouped, wanted, key).where("_wanted")
-    per_group = numeric_values(grouped, columns, [key]).withColumn("is_overall", F.lit(False))
-    overall = numeric_values(rows, columns).withColumn("is_overall", F.lit(True))
-    both = per_group.unionByName(overall, allowMissingColumns=True)
-
-    medians = exact_medians(both, ["is_overall", key, "column_name"], "value")
+    marked = rows.select(key, *columns)
+    if for_keys is None:
+        marked = marked.withColumn("is_wanted", F.lit(True))
+    else:
+        keys = for_keys.select(key).distinct().withColumn("is_wanted", F.lit(True))
+        marked = lookup(marked, stage(keys, "keys"), key)
+    masked = marked.withColumn(key, F.when(F.col("is_wanted"), F.col(key)))
+    values = numeric_values(masked, columns, [key, "is_wanted"])
+    counts = values.groupBy(*values.columns).agg(F.count("*").alias("n"))
+    return medians_from_counts(counts, key, columns, F.col("is_wanted"))
+
+
+def medians_from_counts(
+    counts: DataFrame, key: str, columns: Sequence[str], is_wanted: Column | bool = True
+) -> GroupFill:
+    """Like ``learn_medians``, from rows of ``<key>, column_name, value, n``.
+
+    The counts of all rows are rolled up from those of the groups, so the data is scanned only once.
+    """
+    levels = F.when(F.lit(is_wanted), F.lit([False, True])).otherwise(F.lit([True]))
+    both = counts.withColumn("is_overall", F.explode(levels))
+    rolled_up = both.withColumn(key, F.when(~F.col("is_overall"), F.col(key)))
+    medians = exact_medians(rolled_up, ["is_overall", key, "column_name"], "value", "n")
     as_columns = [
         F.max(F.when(F.col("column_name") == name, F.col("value"))).alias(name) for name in columns
     ]

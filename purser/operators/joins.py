@@ -57,9 +57,12 @@ def _left_join(rows: DataFrame, table: DataFrame, key: str, *also: Column) -> Da
     return rows.join(keyed, [same_key, *also], "left").drop("_table_key")
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, strategy: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, table: DataFrame, key: str, strategy: str, hot_keys: list | None
+) -> DataFrame:
     n_salts = shuffle_partitions(rows.sparkSession)
-    is_hot = F.col(key).isNull() | F.col(key).isin(_hot_keys(rows, key))
+    hot_keys = _hot_keys(rows, key) if hot_keys is None else hot_keys
+    is_hot = F.col(key).isNull() | F.col(key).isin(hot_keys)
     # The input partition, unlike a hash of the row, also spreads rows that are exact copies, and
     # unlike a random number it is the same when a lost task runs again.
     own_salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
@@ -71,19 +74,26 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, strategy: str) ->
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, *, needed: Column | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    *,
+    needed: Column | None = None,
+    strategy: str | None = None,
+    hot_keys: list | None = None,
 ) -> DataFrame:
     """Add the columns of ``table``, a stored table with one row per key, to every row.
 
     A null key matches a null key. A small table is broadcast. Otherwise both sides are shuffled,
-    with the rows of hot keys spread over all partitions; a stream's hot keys cannot be known, so
-    only its null key is spread. Rows for which ``needed`` is not true stay out of that shuffle, so
-    their added columns may be null.
+    with the rows of hot keys spread over all partitions. They are found from a sample unless they
+    are given, as they must be for a stream. Rows for which ``needed`` is not true stay out of that
+    shuffle, so their added columns may be null. A known ``join_strategy`` saves measuring the
+    table.
     """
-    strategy = join_strategy(table)
+    strategy = strategy or join_strategy(table)
     if strategy == BROADCAST:
         return _left_join(rows, F.broadcast(table), key)
     if needed is None:
-        return _salted_join(rows, table, key, strategy)
-    joined = _salted_join(rows.where(needed), table, key, strategy)
+        return _salted_join(rows, table, key, strategy, hot_keys)
+    joined = _salted_join(rows.where(needed), table, key, strategy, hot_keys)
     return joined.unionByName(rows.where(~needed.eqNullSafe(True)), allowMissingColumns=True)

@@ -22,15 +22,21 @@ def numeric_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]
 
 
 def exact_quantiles(
-    rows: DataFrame, by: Sequence[str], column: str, shares: Sequence[Fraction]
+    rows: DataFrame,
+    by: Sequence[str],
+    column: str,
+    shares: Sequence[Fraction],
+    count: str | None = None,
 ) -> DataFrame:
     """For each group and share, the value at sorted position ``share * n``, rounded up.
 
     Returns ``*by, share_no, <column>``, where ``share_no`` is the share's position in ``shares``.
     Missing values are skipped. Equal values are counted before anything is sorted, and no group is
-    ever held by one task. The result does not depend on row order or partitioning.
+    ever held by one task. The result does not depend on row order or partitioning. A row stands
+    for one value, or for as many as its column ``count`` says.
     """
-    counts = rows.where(~is_missing(column)).groupBy(*by, column).agg(F.count("*").alias("n"))
+    n_values = F.sum(count) if count else F.count("*")
+    counts = rows.where(~is_missing(column)).groupBy(*by, column).agg(n_values.alias("n"))
     ranked = running_totals(counts, by, column, ["n"])
 
     tops = F.lit([share.numerator for share in shares])
@@ -43,9 +49,11 @@ def exact_quantiles(
     return paired.where(holds_position).select(*by, "share_no", column)
 
 
-def exact_medians(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
+def exact_medians(
+    rows: DataFrame, by: Sequence[str], column: str, count: str | None = None
+) -> DataFrame:
     """The lower median of each group, as ``*by, <column>``: that of 1, 2, 3 and 4 is 2."""
-    return exact_quantiles(rows, by, column, [Fraction(1, 2)]).drop("share_no")
+    return exact_quantiles(rows, by, column, [Fraction(1, 2)], count).drop("share_no")
 
 
 def estimated_medians(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:

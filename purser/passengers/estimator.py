@@ -19,8 +19,8 @@ from pyspark.ml.util import (
 from pyspark.sql import DataFrame
 
 from purser.learning.forest import ForestSetting
-from purser.operators.metrics import predicted_label
 from purser.passengers.model import PassengerModel, as_examples
+from purser.passengers.tables import LABEL
 from purser.sources.scratch import scratch_scope
 
 # The field of ForestSetting behind each MLlib parameter.
@@ -55,15 +55,20 @@ class PassengerClassifier(Estimator, HasSeed, DefaultParamsReadable, DefaultPara
 
 
 class PassengerClassificationModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds ``probability``, that of label 1, and ``prediction`` to raw passengers."""
+    """Adds ``rawPrediction, probability, prediction, predictedLabel`` to raw passengers.
+
+    Labelled ones also get ``label``, so that MLlib's evaluators work with their defaults.
+    """
 
     def __init__(self, fitted: PassengerModel | None = None) -> None:
         super().__init__()
         self.fitted = fitted
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = self.fitted.score(dataset, dataset.columns)
-        return scored.withColumn("prediction", predicted_label("probability").cast("double"))
+        scored = self.fitted.transform(dataset, dataset.columns)
+        if LABEL in dataset.columns and "label" not in dataset.columns:
+            return scored.withColumn("label", scored[LABEL].cast("double"))
+        return scored
 
     def write(self) -> _Writer:
         return _Writer(self)

@@ -1,6 +1,6 @@
 """Derived passenger features and fixed fills. All are projections, so they also suit streams."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from purser.functions.flags import flag, membership_flags, range_flags, translate
 from purser.functions.numeric import bucket, nan_to_null
 from purser.functions.text import run_before
-from purser.operators.encode import VectorLayout
-from purser.passengers import rules
+from purser.operators.encode import VectorLayout, Vocabularies, is_unseen
+from purser.passengers.rules import CATEGORIES, FAMILY_BANDS, MEASURES, TITLE_FLAGS, FeatureRules
 from purser.passengers.tables import LABEL, has_usable_label
 
+_USUAL = FeatureRules()
+
 DERIVED_COLUMNS = (
     "surname",
     "salutation",
-    *rules.TITLE_FLAGS,
+    *TITLE_FLAGS,
     "total_fam_size",
-    *rules.FAMILY_BANDS,
+    *FAMILY_BANDS,
     "child",
     "mother",
 )
@@ -42,7 +44,7 @@ def with_salutation(passengers: DataFrame) -> DataFrame:
 
 def title_flag_name() -> Column:
     """The name of the flag that covers the salutation, or null."""
-    names = {title: name for name, titles in rules.TITLE_FLAGS.items() for title in titles}
+    names = {title: name for name, titles in TITLE_FLAGS.items() for title in titles}
     return translate(F.col("salutation"), names)
 
 
@@ -51,47 +53,47 @@ def family_size() -> Column:
 
 
 def in_family_band(band: str) -> Column:
-    return family_size().between(*rules.FAMILY_BANDS[band])
+    return family_size().between(*FAMILY_BANDS[band])
 
 
-def is_child() -> Column:
-    return nan_to_null("age") <= rules.CHILD_UP_TO_AGE
+def is_child(rules: FeatureRules = _USUAL) -> Column:
+    return nan_to_null("age") <= rules.child_up_to_age
 
 
-def fare_bucket() -> Column:
+def fare_bucket(rules: FeatureRules = _USUAL) -> Column:
     """0 to 6, or null for a missing or negative fare."""
-    return bucket("fare", rules.FARE_EDGES)
+    return bucket("fare", rules.fare_edges)
 
 
-def with_features(passengers: DataFrame) -> DataFrame:
+def with_features(passengers: DataFrame, rules: FeatureRules = _USUAL) -> DataFrame:
     """Add the salutation, its flags, the family size and its bands, ``child`` and ``mother``.
 
     Call this before filling ages: a passenger of unknown age is neither a child nor a mother.
     """
-    titles = membership_flags(F.col("salutation"), rules.TITLE_FLAGS)
+    titles = membership_flags(F.col("salutation"), rules.title_flags)
     is_mother = (
         (F.col("sex") == "female")
         & (F.col("parch") > 0)
-        & (nan_to_null("age") > rules.MOTHER_ABOVE_AGE)
+        & (nan_to_null("age") > rules.mother_above_age)
         & (titles["miss"] == 0)
     )
     return with_salutation(passengers).withColumns(
         {
             **titles,
             "total_fam_size": family_size(),
-            **range_flags(family_size(), rules.FAMILY_BANDS),
-            "child": flag(is_child()),
+            **range_flags(family_size(), rules.family_bands),
+            "child": flag(is_child(rules)),
             "mother": flag(is_mother),
         }
     )
 
 
-def fill_port(passengers: DataFrame) -> DataFrame:
-    return passengers.fillna({"embarked": rules.PORT_FILL})
+def fill_port(passengers: DataFrame, rules: FeatureRules = _USUAL) -> DataFrame:
+    return passengers.fillna({"embarked": rules.port_fill})
 
 
-def fill_fare(passengers: DataFrame, dataset: str) -> DataFrame:
-    fill = F.lit(rules.FARE_FILLS[dataset])
+def fill_fare(passengers: DataFrame, dataset: str, rules: FeatureRules = _USUAL) -> DataFrame:
+    fill = F.lit(rules.fare_fills[dataset])
     return passengers.withColumn("fare", F.coalesce(nan_to_null("fare"), fill))
 
 
@@ -101,29 +103,25 @@ def fill_age(passengers: DataFrame, by_salutation: Mapping[str, float]) -> DataF
     return passengers.withColumn("age", F.coalesce(nan_to_null("age"), fill))
 
 
-def prepare(passengers: DataFrame, dataset: str) -> DataFrame:
+def prepare(passengers: DataFrame, dataset: str, rules: FeatureRules = _USUAL) -> DataFrame:
     """Derive the features, apply the dataset's fixed fills and bucket the fare. Keeps every row."""
-    filled = fill_fare(fill_port(with_features(passengers)), dataset)
-    return fill_age(filled, rules.AGE_FILLS[dataset]).withColumn("fare_bucket", fare_bucket())
+    filled = fill_fare(fill_port(with_features(passengers, rules), rules), dataset, rules)
+    return fill_age(filled, rules.age_fills[dataset]).withColumn("fare_bucket", fare_bucket(rules))
 
 
-def vector_layout(vocabularies: Mapping[str, Sequence[str]]) -> VectorLayout:
+def vector_layout(vocabularies: Vocabularies, rules: FeatureRules = _USUAL) -> VectorLayout:
     """The feature vector for these sexes and ports; 23 slots with two and three of them."""
-    nominal = {"fare_bucket": len(rules.FARE_EDGES)}
-    continuous = dict.fromkeys(rules.MEASURES, rules.LEARNED_DECIMALS)
-    return VectorLayout(rules.INPUTS, vocabularies, nominal, continuous)
-
+    nominal = {"fare_bucket": len(rules.fare_edges)}
+    return VectorLayout(rules.inputs, vocabularies, nominal, MEASURES)
 
-def input_problems(unseen: Mapping[str, Column]) -> dict[str, Column]:
-    """For each column, what keeps a prepared row from being encoded; null if nothing does.
 
-    ``unseen`` holds, for each category column, the condition that its value has no slot.
-    """
-    columns = (*rules.PLAUSIBLE_RANGES, *rules.CATEGORIES)
+def input_problems() -> dict[str, Column]:
+    """For each column, what keeps a prepared and indexed row from being encoded, or else null."""
+    columns = ("pclass", "sex", "age", "sibsp", "parch", "fare", "embarked")
     problems = {name: F.when(F.col(name).isNull(), "missing") for name in columns}
     problems["fare"] = problems["fare"].when(F.col("fare") < 0, "negative")
-    for name, is_unseen in unseen.items():
-        problems[name] = problems[name].when(is_unseen, "unseen")
+    for name in CATEGORIES:
+        problems[name] = problems[name].when(is_unseen(name), "unseen")
     return problems
 
 

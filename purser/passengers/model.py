@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.functions.flags import translate
-from purser.functions.numeric import to_decimals
-from purser.learning.forest import Forest, ForestSetting
-from purser.operators.encode import VectorLayout, commonest_categories
-from purser.operators.impute import learn_medians
+from purser.learning.forest import Classifier, Forest, ForestSetting
+from purser.operators.encode import (
+    VectorLayout,
+    index_column,
+    vocabularies_from_counts,
+    with_indexes,
+)
+from purser.operators.impute import medians_from_counts
 from purser.operators.metrics import predicted_label
 from purser.passengers import features, rules
+from purser.passengers.pipeline import FeaturePipeline
 from purser.passengers.tables import KEY, LABEL, has_usable_label, read_passengers
-from purser.sources.files import read_json, write_json
+from purser.sources.files import exists, read_json, write_json
 from purser.sources.scratch import scratch_scope, stage
 
 # All that a score depends on. A name matters only through its salutation.
@@ -46,6 +52,27 @@ def _without_implausible_numbers(passengers: DataFrame) -> DataFrame:
     return titled.withColumns({**plausible, "title": features.title_flag_name()})
 
 
+def count_inputs(training: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """All that ``Replacements`` learns from, counted in one scan and stored.
+
+    A row is ``*by, column_name, title, value, category, n``. Numbers are counted by title flag.
+    """
+
+    def cell(name: str, title=None, value=None, category=None) -> Column:
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(title).cast("string").alias("title"),
+            F.lit(value).cast("double").alias("value"),
+            F.lit(category).cast("string").alias("category"),
+        )
+
+    numbers = [cell(name, F.col("title"), F.col(name)) for name in rules.PLAUSIBLE_RANGES]
+    categories = [cell(name, category=F.col(name)) for name in rules.CATEGORIES]
+    plausible = _without_implausible_numbers(training)
+    cells = plausible.select(*by, F.inline(F.array(*numbers, *categories)))
+    return stage(cells.groupBy(*cells.columns).agg(F.count("*").alias("n")), "counts")
+
+
 @dataclass(frozen=True)
 class Replacements:
     """What stands in for missing, unseen and implausible values, learned from training rows.
@@ -54,19 +81,26 @@ class Replacements:
     overall median. A category is replaced by the commonest one.
     """
 
+    FILE = "replacements.json"
+
+    layout: VectorLayout
     title_medians: Mapping[str, Mapping[str, float]]
     overall_medians: Mapping[str, float]
-    vocabularies: Mapping[str, Sequence[str]]
 
     @classmethod
     @scratch_scope()
     def fit(cls, training: DataFrame) -> Replacements:
+        return cls.from_counts(count_inputs(training))
+
+    @classmethod
+    @scratch_scope()
+    def from_counts(cls, counts: DataFrame) -> Replacements:
+        """Learn from any selection of the groups of ``count_inputs``."""
         ranges = rules.PLAUSIBLE_RANGES
-        coarse = {name: to_decimals(name, rules.LEARNED_DECIMALS) for name in rules.MEASURES}
-        plausible = _without_implausible_numbers(training).withColumns(coarse)
-        medians = learn_medians(plausible, "title", list(ranges))
+        medians = medians_from_counts(counts, "title", list(ranges))
         per_flag = sorted(medians.values.dropna(subset="title").collect())
         return cls(
+            layout=features.vector_layout(vocabularies_from_counts(counts, rules.CATEGORIES)),
             title_medians={
                 name: {row.title: row[name] for row in per_flag if row[name] is not None}
                 for name in ranges
@@ -75,13 +109,8 @@ class Replacements:
                 name: float(ranges[name][0]) if median is None else median
                 for name, median in medians.fallbacks.items()
             },
-            vocabularies=commonest_categories(training, rules.CATEGORIES, rules.LEARNED_CATEGORIES),
         )
 
-    @property
-    def layout(self) -> VectorLayout:
-        return features.vector_layout(self.vocabularies)
-
     def apply(self, passengers: DataFrame) -> DataFrame:
         """Give every row all inputs of the forest."""
         counts = {
@@ -89,64 +118,104 @@ class Replacements:
             for name in self.overall_medians
             if name not in rules.MEASURES
         }
-        categories = {name: self._category(name) for name in self.vocabularies}
-        completed = _without_implausible_numbers(passengers).withColumns({**counts, **categories})
+        indexed = with_indexes(_without_implausible_numbers(passengers), self.layout.one_hot)
+        completed = indexed.withColumns(counts | self._categories())
         return (
             features.with_features(completed.drop("name"))
             .withColumns({name: self._number(name) for name in rules.MEASURES})
             .withColumn("fare_bucket", features.fare_bucket())
         )
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        write_json(spark, f"{folder}/replacements.json", asdict(self))
+    def save_beside_layout(self, spark: SparkSession, folder: str) -> None:
+        medians = {"title_medians": self.title_medians, "overall_medians": self.overall_medians}
+        write_json(spark, f"{folder}/{self.FILE}", medians)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Replacements:
-        return cls(**read_json(spark, f"{folder}/replacements.json"))
+    def load(
+        cls, spark: SparkSession, folder: str, layout: VectorLayout | None = None
+    ) -> Replacements:
+        medians = read_json(spark, f"{folder}/{cls.FILE}")
+        return cls(layout or VectorLayout.load(spark, folder), **medians)
 
     def _number(self, name: str) -> Column:
         by_title = translate(F.col("title"), self.title_medians[name])
         return F.coalesce(name, by_title, F.lit(self.overall_medians[name]))
 
-    def _category(self, name: str) -> Column:
-        known = list(self.vocabularies[name])
-        return F.when(F.col(name).isin(known), F.col(name)).otherwise(next(iter(known), None))
+    def _categories(self) -> dict[str, Column]:
+        replaced = {}
+        for name, vocabulary in self.layout.one_hot.items():
+            index = index_column(name)
+            replaced[name] = F.when(F.isnull(index), vocabulary.commonest).otherwise(F.col(name))
+            replaced[index] = F.zeroifnull(index)
+        return replaced
 
 
 @dataclass(frozen=True)
 class PassengerModel:
-    """Replacements, encoders and forest, fitted, saved and applied as one."""
+    """Fills, encoders and classifier, saved and applied as one.
+
+    With learned ``Replacements`` it scores every row. With the fixed fills of a ``FeaturePipeline``
+    it leaves out the rows that they cannot mend.
+    """
 
-    replacements: Replacements
-    forest: Forest
+    preparation: Replacements | FeaturePipeline
+    classifier: Classifier
 
     @classmethod
-    def fit(cls, training: DataFrame, setting: ForestSetting = ForestSetting()) -> PassengerModel:
-        """Learn everything from these rows, whose labels are 0 or 1, and from no others."""
-        replacements = Replacements.fit(training)
-        forest = Forest.fit(replacements.apply(training), replacements.layout, LABEL, setting)
+    def fit(
+        cls,
+        training: DataFrame,
+        setting: ForestSetting = ForestSetting(),
+        replacements: Replacements | None = None,
+    ) -> PassengerModel:
+        """Learn a forest, and unless they are given the replacements, from rows labelled 0 or 1."""
+        replacements = replacements or Replacements.fit(training)
+        forest = Forest.fit(replacements.apply(training), replacements.layout, LABEL, KEY, setting)
         return cls(replacements, forest)
 
     def score(self, passengers: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """``*keep, probability`` for every row. A projection, so it also suits streams."""
+        """``*keep, probability`` for each row. It keeps no state, so it also suits streams."""
         # The kept columns travel in a struct, so that they come out without replacements.
-        completed = self.replacements.apply(passengers.withColumn("_given", F.struct(*keep)))
-        return self.forest.score(completed, ["_given"]).select("_given.*", "probability")
+        completed = self.preparation.apply(passengers.withColumn("_given", F.struct(*keep)))
+        return self.classifier.score(completed, ["_given"]).select("_given.*", "probability")
 
     def predict(self, passengers: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Like ``score``, with the predicted label as text in ``survived``."""
         return with_predicted_label(self.score(passengers, keep))
 
+    def transform(self, passengers: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """``*keep`` and MLlib's usual ``rawPrediction, probability, prediction, predictedLabel``.
+
+        The two vectors are for labels 0 and 1. A forest's raw prediction sums over its trees.
+        """
+        n_votes = self.classifier.model.getNumTrees if isinstance(self.classifier, Forest) else 1
+        of_one, label = F.col("probability"), predicted_label("probability")
+        both = [1 - of_one, of_one]
+        return self.score(passengers, keep).select(
+            *keep,
+            array_to_vector(F.array(*(n_votes * each for each in both))).alias("rawPrediction"),
+            array_to_vector(F.array(*both)).alias("probability"),
+            label.cast("double").alias("prediction"),
+            label.cast("string").alias("predictedLabel"),
+        )
+
+    def quarantine(self, passengers: DataFrame, path: str) -> None:
+        """Write the rows that ``score`` leaves out, if this is a model that leaves any out."""
+        if isinstance(self.preparation, FeaturePipeline):
+            self.preparation.set_aside(passengers).write.parquet(path)
+
     def scores_for_metrics(self, labelled: DataFrame, by: Sequence[str]) -> DataFrame:
-        return self.forest.scores_for_metrics(self.replacements.apply(labelled), LABEL, by)
+        return self.classifier.scores_for_metrics(self.preparation.apply(labelled), LABEL, by)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.forest.save(spark, path)
-        self.replacements.save(spark, path)
+        self.classifier.save(spark, path)
+        self.preparation.save_beside_layout(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PassengerModel:
-        return cls(Replacements.load(spark, path), Forest.load(spark, path))
+        classifier = Classifier.load(spark, path)
+        kind = Replacements if exists(spark, f"{path}/{Replacements.FILE}") else FeaturePipeline
+        return cls(kind.load(spark, path, classifier.layout), classifier)
 
 
 def with_predicted_label(scored: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import math
 import sys
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 LABELLED, UNLABELLED = "labelled", "unlabelled"
 
@@ -50,31 +52,31 @@ AGE_FILLS = {
 # The lower edges of the seven fare buckets.
 FARE_EDGES = (0, 10, 20, 30, 40, 60, 120)
 
-# The model's inputs, in the order of the feature vector.
-INPUTS = (
-    "pclass",
-    "sex",
-    *TITLE_FLAGS,
-    "total_fam_size",
-    *FAMILY_BANDS,
-    "child",
-    "mother",
-    "sibsp",
-    "parch",
-    "embarked",
-    "age",
-    "fare",
-    "fare_bucket",
-)
-CATEGORIES = ("sex", "embarked")
-MEASURES = ("age", "fare")
 
-# A model learns its medians and bin edges to this many decimals. Finer ones would tell it
-# nothing, and would keep close values from being counted together before they are shuffled.
-LEARNED_DECIMALS = 2
+@dataclass(frozen=True)
+class FeatureRules:
+    """The values above as one object, so that a saved pipeline keeps those it was fitted with."""
+
+    title_flags: Mapping[str, Sequence[str]] = field(default_factory=TITLE_FLAGS.copy)
+    family_bands: Mapping[str, Sequence[float]] = field(default_factory=FAMILY_BANDS.copy)
+    child_up_to_age: float = CHILD_UP_TO_AGE
+    mother_above_age: float = MOTHER_ABOVE_AGE
+    port_fill: str = PORT_FILL
+    fare_fills: Mapping[str, float | None] = field(default_factory=FARE_FILLS.copy)
+    age_fills: Mapping[str, Mapping[str, float]] = field(default_factory=AGE_FILLS.copy)
+    fare_edges: Sequence[float] = FARE_EDGES
+
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The model's inputs, in the order of the feature vector."""
+        family = ("total_fam_size", *self.family_bands, "child", "mother", "sibsp", "parch")
+        rest = ("embarked", "age", "fare", "fare_bucket")
+        return ("pclass", "sex", *self.title_flags, *family, *rest)
 
-# Should junk give sex and port more values than this, a model treats the rarest as unseen.
-LEARNED_CATEGORIES = 200
+
+INPUTS = FeatureRules().inputs
+CATEGORIES = ("sex", "embarked")
+MEASURES = ("age", "fare")
 
 # A model with learned replacements treats numbers outside these ranges as missing.
 PLAUSIBLE_RANGES = {

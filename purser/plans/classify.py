@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from purser.learning.forest import ForestSetting
 from purser.learning.search import DEFAULT_GRID, cross_validate
 from purser.operators.checks import failing, passing
-from purser.operators.encode import learn_vocabularies, outside_vocabularies
 from purser.operators.metrics import area_and_accuracy
 from purser.operators.split import TRAIN, subset_by_key
 from purser.passengers import features
 from purser.passengers.manifests import LoadedManifests, write_predictions
-from purser.passengers.model import with_predicted_label
-from purser.passengers.rules import CATEGORIES, INPUTS, LABELLED, UNLABELLED
+from purser.passengers.model import PassengerModel, with_predicted_label
+from purser.passengers.pipeline import FeaturePipeline
+from purser.passengers.rules import LABELLED, UNLABELLED
 from purser.passengers.tables import KEY, LABEL, read_table
 from purser.plans.profiling import sorted_fare_profile
 from purser.sources.csv import read_csv, write_csv
@@ -44,7 +44,7 @@ def classify_lines(
     * ``manifests``: the typed tables, and the rejected lines with their reasons,
     * ``unusable``: rows that the fixed fills leave unencodable, or whose label is not 0 or 1,
     * ``reports``: the fare profile, the search, the winning parameters and the winner's quality,
-    * ``forest``: the winner of the search, refitted on the 80% training share,
+    * ``model``: the winner, refitted on the 80% training share, with its fills and encoders,
     * ``predictions``: CSV with the header ``PassengerId,Survived``.
 
     Give a ``trials_dir`` to let the search of a stopped run resume. Turn ``single_file`` off when
@@ -58,27 +58,27 @@ def classify_lines(
 
     loaded = LoadedManifests.write(lines, f"{out_dir}/manifests")
     report("fare_profile", sorted_fare_profile(loaded.table(LABELLED)))
-    labelled = features.prepare(loaded.table(LABELLED), LABELLED)
-    unlabelled = features.prepare(loaded.table(UNLABELLED), UNLABELLED)
+    pipeline = FeaturePipeline.fit(loaded.table(LABELLED))
+    labelled = pipeline.prepare(loaded.table(LABELLED), LABELLED)
+    unlabelled = pipeline.prepare(loaded.table(UNLABELLED), UNLABELLED)
 
-    vocabularies = learn_vocabularies(labelled, CATEGORIES)
-    to_score = features.input_problems(outside_vocabularies(vocabularies))
+    to_score = features.input_problems()
     to_learn = to_score | features.label_problems()
     failing(labelled, to_learn).write.parquet(f"{out_dir}/unusable/{LABELLED}")
     failing(unlabelled, to_score).write.parquet(f"{out_dir}/unusable/{UNLABELLED}")
 
     usable = passing(labelled, to_learn).withColumn("subset", subset_by_key(KEY))
-    examples = stage(usable.select(KEY, LABEL, "subset", *INPUTS), "examples")
+    examples = stage(usable.select(KEY, LABEL, "subset", *pipeline.layout.columns), "examples")
     search = cross_validate(
         examples.where(F.col("subset") == TRAIN),
-        features.vector_layout(vocabularies),
+        pipeline.layout,
         LABEL,
         KEY,
         settings,
         trials_dir or scratch_path(spark, "trials"),
     )
     forest = search.forest
-    forest.save(spark, f"{out_dir}/forest")
+    PassengerModel(pipeline, forest).save(spark, f"{out_dir}/model")
     report("search", search.report(spark))
     report("parameters", forest.parameters(spark))
     scores = forest.scores_for_metrics(examples, LABEL, ["subset"])

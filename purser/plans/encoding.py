@@ -6,28 +6,26 @@ from pyspark.sql import functions as F
 
 from purser.functions.numeric import is_finite, is_missing
 from purser.operators.checks import failing, findings, passing
-from purser.operators.encode import (
-    CategoryIndex,
-    learn_vocabularies,
-    mark_unseen,
-    one_hot,
-    outside_vocabularies,
-)
+from purser.operators.encode import CategoryIndex, index_column, with_indexes, with_one_hot
 from purser.operators.quantiles import estimated_edges, numeric_values
 from purser.passengers import features
+from purser.passengers.model import MODEL_COLUMNS
+from purser.passengers.pipeline import FeaturePipeline
 from purser.passengers.rules import CATEGORIES, FARE_EDGES, LABELLED, MEASURES, UNLABELLED
-from purser.passengers.tables import KEY, LABEL, both_datasets, read_all_passengers, read_passengers
+from purser.passengers.tables import (
+    KEY,
+    LABEL,
+    both_datasets,
+    read_all_passengers,
+    read_passengers,
+    read_table,
+)
 from purser.sources.scratch import scratch_path
 from purser.sources.tables import stack, store
 
 
-def _vocabularies(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
-    labelled = features.fill_port(read_passengers(spark, data_dir, LABELLED))
-    return learn_vocabularies(labelled, CATEGORIES)
-
-
-def _prepared(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    return features.prepare(read_passengers(spark, data_dir, dataset), dataset)
+def _fitted_pipeline(spark: SparkSession, data_dir: str) -> FeaturePipeline:
+    return FeaturePipeline.fit(read_passengers(spark, data_dir, LABELLED))
 
 
 def index_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -72,11 +70,13 @@ def one_hot_keep_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every labelled category has a slot of its own; a null or unseen one is all zeros.
     """
-    vectors = [
-        one_hot(column, categories).alias(f"{column}_vec")
-        for column, categories in _vocabularies(spark, data_dir).items()
-    ]
-    return features.fill_port(read_passengers(spark, data_dir, UNLABELLED)).select(KEY, *vectors)
+    vocabularies = _fitted_pipeline(spark, data_dir).layout.one_hot
+    passengers = features.fill_port(read_passengers(spark, data_dir, UNLABELLED))
+    rows = with_indexes(passengers, vocabularies)
+    for name, vocabulary in vocabularies.items():
+        rows = with_one_hot(rows, index_column(name), vocabulary.size, f"{name}_vec")
+    vectors = [f"{name}_vec" for name in vocabularies]
+    return rows.select(KEY, *(vector_to_array(F.col(name)).alias(name) for name in vectors))
 
 
 def bucketize_fares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,10 +100,13 @@ def learn_bucket_edges(
 
 def unencodable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every value that would still stop encoding or fitting after the fixed fills."""
-    labelled = _prepared(spark, data_dir, LABELLED)
-    unlabelled = mark_unseen(_prepared(spark, data_dir, UNLABELLED), labelled, CATEGORIES)
-    to_learn = features.input_problems({}) | features.label_problems()
-    to_score = features.input_problems({name: F.col(f"{name}_unseen") for name in CATEGORIES})
+    pipeline = _fitted_pipeline(spark, data_dir)
+    labelled, unlabelled = (
+        pipeline.prepare(read_passengers(spark, data_dir, dataset), dataset)
+        for dataset in (LABELLED, UNLABELLED)
+    )
+    to_score = features.input_problems()
+    to_learn = to_score | features.label_problems()
     found = {
         LABELLED: findings(labelled, to_learn, [KEY]).distinct(),
         UNLABELLED: findings(unlabelled, to_score, [KEY]),
@@ -117,24 +120,56 @@ def build_feature_matrix(
     """Store model-ready feature vectors for both datasets, and return them as arrays.
 
     ``out_dir`` gets the tables ``labelled`` and ``unlabelled``, whose MLlib vectors name their
-    slots and mark the categorical ones, and ``quarantine`` with the rows that cannot be encoded.
+    slots and mark the categorical ones, ``quarantine`` with the rows that cannot be encoded, and
+    the fitted ``pipeline``.
     """
     out_dir = out_dir or scratch_path(spark, "features")
-    vocabularies = _vocabularies(spark, data_dir)
-    layout = features.vector_layout(vocabularies)
-    checks = features.input_problems(outside_vocabularies(vocabularies))
+    pipeline = fit_feature_pipeline(spark, data_dir, f"{out_dir}/pipeline")
+    checks = features.input_problems()
+
+    def prepared(dataset: str) -> DataFrame:
+        return pipeline.prepare(read_passengers(spark, data_dir, dataset), dataset)
 
     def encoded(dataset: str) -> DataFrame:
         kept = [KEY, LABEL] if dataset == LABELLED else [KEY]
-        encodable = passing(_prepared(spark, data_dir, dataset), checks)
-        stored = store(encodable.select(*kept, layout.vector()), f"{out_dir}/{dataset}")
+        assembled = pipeline.layout.assemble(passing(prepared(dataset), checks))
+        stored = store(assembled.select(*kept, "features"), f"{out_dir}/{dataset}")
         return stored.withColumn("features", vector_to_array(F.col("features")))
 
-    set_aside = both_datasets(lambda dataset: failing(_prepared(spark, data_dir, dataset), checks))
+    set_aside = both_datasets(lambda dataset: failing(prepared(dataset), checks))
     set_aside.write.parquet(f"{out_dir}/quarantine")
     return both_datasets(encoded)
 
 
+def fit_feature_pipeline(spark: SparkSession, data_dir: str, pipeline_dir: str) -> FeaturePipeline:
+    """Learn the encoders from the labelled passengers, and save them with the rules and fills."""
+    pipeline = _fitted_pipeline(spark, data_dir)
+    pipeline.save(spark, pipeline_dir)
+    return pipeline
+
+
+def encode_updates(spark: SparkSession, data_dir: str, pipeline_dir: str) -> DataFrame:
+    """Encode each update of the feed once with a saved pipeline. Needs no labelled table."""
+    updates = features.with_salutation(read_table(spark, data_dir, "passenger_updates"))
+    keep = ["update_id", KEY]
+    distinct = updates.select(*keep, *MODEL_COLUMNS).distinct()
+    return FeaturePipeline.load(spark, pipeline_dir).encode(distinct, keep)
+
+
+def reuse_feature_pipeline(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Fit and save the feature pipeline, then reload it to encode the feed of later records.
+
+    A record that cannot be encoded has null ``features`` and names the causes in ``bad_columns``.
+    """
+    out_dir = out_dir or scratch_path(spark, "pipeline")
+    fit_feature_pipeline(spark, data_dir, out_dir)
+    encoded = encode_updates(spark, data_dir, out_dir)
+    vector = F.col("features")
+    return encoded.withColumn("features", F.when(vector.isNotNull(), vector_to_array(vector)))
+
+
 JOBS = (
     index_categories,
     index_tickets,
@@ -144,4 +179,5 @@ JOBS = (
     learn_bucket_edges,
     unencodable_rows,
     build_feature_matrix,
+    reuse_feature_pipeline,
 )

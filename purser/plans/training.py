@@ -12,25 +12,33 @@ from purser.learning.parallel import run_concurrently
 from purser.operators import split
 from purser.operators.metrics import area_and_accuracy, precision_recall_area, predicted_label
 from purser.operators.split import HOLDOUT, TRAIN
-from purser.passengers.model import PassengerModel, read_examples
+from purser.passengers.model import PassengerModel, Replacements, count_inputs, read_examples
 from purser.passengers.rules import TRAVEL_CLASSES
 from purser.passengers.tables import KEY, LABEL
-from purser.sources.scratch import stage
+from purser.sources.scratch import scratch_scope, stage
 from purser.sources.tables import small_table, stack
 
 
-def _scored_by_own_model(training: DataFrame, unseen: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``*keep, probability`` of each distinct unseen row; null if there is nothing to train on."""
-    if training.isEmpty():
+def _scored_by_own_model(
+    training: DataFrame, counts: DataFrame, unseen: DataFrame, keep: Sequence[str]
+) -> DataFrame:
+    """``*keep, probability`` of each distinct unseen row; null if there is nothing to train on.
+
+    ``counts`` is the training rows' share of ``count_inputs``, which all models get from one scan.
+    """
+    if counts.isEmpty():
         return unseen.select(*keep, F.lit(None).cast("double").alias("probability")).distinct()
-    return stage(PassengerModel.fit(training).score(unseen.distinct(), keep), "scores")
+    model = PassengerModel.fit(training, replacements=Replacements.from_counts(counts))
+    return stage(model.score(unseen.distinct(), keep), "scores")
 
 
+@scratch_scope()
 def train_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a forest on 80% of the passengers, and report its quality on them and on the rest."""
     rows = read_examples(spark, data_dir, subset=split.subset_by_key(KEY))
     model = PassengerModel.fit(rows.where(F.col("subset") == TRAIN))
-    return area_and_accuracy(model.scores_for_metrics(rows, ["subset"]), ["subset"])
+    report = area_and_accuracy(model.scores_for_metrics(rows, ["subset"]), ["subset"])
+    return small_table(spark, report.collect(), report.schema.toDDL())
 
 
 def forest_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +53,12 @@ def forest_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every labelled passenger with a model that learned from the other nine folds."""
     rows = read_examples(spark, data_dir, fold=split.fold_by_key(KEY))
+    counts = count_inputs(rows, ["fold"])
 
     def score(fold: int) -> DataFrame:
-        in_fold = F.col("fold") == fold
-        return _scored_by_own_model(rows.where(~in_fold), rows.where(in_fold), [KEY, "fold", LABEL])
+        others, keep = F.col("fold") != fold, [KEY, "fold", LABEL]
+        training, unseen = rows.where(others), rows.where(~others)
+        return _scored_by_own_model(training, counts.where(others), unseen, keep)
 
     return stack(run_concurrently(spark, score, range(split.N_FOLDS)))
 
@@ -57,15 +67,17 @@ def forest_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a separate forest for each travel class, and score the class's held-out passengers."""
     rows = read_examples(spark, data_dir, subset=split.subset_by_key(KEY))
     is_train = F.col("subset") == TRAIN
+    counts = count_inputs(rows.where(is_train), ["pclass"])
 
     def score(pclass: int) -> DataFrame:
-        own = rows.where(F.col("pclass") == pclass)
-        keep = [KEY, "pclass", LABEL]
-        return _scored_by_own_model(own.where(is_train), own.where(~is_train), keep)
+        is_own, keep = F.col("pclass") == pclass, [KEY, "pclass", LABEL]
+        training, unseen = rows.where(is_own & is_train), rows.where(is_own & ~is_train)
+        return _scored_by_own_model(training, counts.where(is_own), unseen, keep)
 
     return stack(run_concurrently(spark, score, TRAVEL_CLASSES))
 
 
+@scratch_scope()
 def learning_curve(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (5, 10, 20, 40, 80)
 ) -> DataFrame:

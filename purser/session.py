@@ -11,7 +11,7 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # With very many one-hot slots, generated methods would grow too long for the JVM to compile.
+    # A longer generated method would not be compiled by the JVM, and run far slower than none.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 

@@ -35,6 +35,16 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def outside_scopes() -> Iterator[None]:
+    """Let the scratch space that is taken in the block last as long as the application."""
+    enclosing = _scope.set(None)
+    try:
+        yield
+    finally:
+        _scope.reset(enclosing)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that all executors can reach.
 
@@ -48,7 +58,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def lasting_path(spark: SparkSession, purpose: str) -> str:
     """Like ``scratch_path``, but it lasts as long as the application, whatever the scope."""
-    return f"{TemporaryFolder(spark, _shared_folder(spark)).path}/{purpose}"
+    with outside_scopes():
+        return scratch_path(spark, purpose)
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from purser.functions.numeric import is_missing
 from purser.operators import metrics
-from purser.operators.encode import mark_unseen
-from purser.operators.profile import group_profile
+from purser.operators.encode import is_unseen, learn_vocabularies, with_indexes
+from purser.operators.profile import merged_profile, partial_profile
 from purser.passengers.rules import CATEGORIES, LABELLED
 from purser.passengers.tables import LABEL, RECORD, read_passengers
 from purser.plans.profiling import FARE_GROUPS
@@ -33,20 +33,29 @@ def stream_fare_profile(
     """Keep the fare summary by class and port current while bookings and corrections arrive.
 
     A correction can withdraw a group's minimum or maximum, which no running aggregate could undo.
-    So each passenger's newest class, port and fare are kept in a narrow table, and the summary is
-    computed from that.
+    So each passenger's newest class, port and fare are kept in a narrow table, with partial
+    statistics for each of its buckets. A batch recomputes only the buckets that it touches.
     """
     out_dir = out_dir or scratch_path(spark, "fares")
     columns = {name: RECORD[name] for name in (*FARE_GROUPS, "fare")}
     fares = per_passenger_table(spark, f"{out_dir}/fares", columns)
-    summary = StoredSummary(spark, out_dir)
+    partials, summary = StoredSummary(spark, f"{out_dir}/buckets"), StoredSummary(spark, out_dir)
+
+    def by_bucket(buckets: list[int]) -> DataFrame:
+        current = fares.read(buckets).withColumn("bucket", fares.bucket())
+        return partial_profile(current, ["bucket", *FARE_GROUPS], "fare")
+
+    schema = by_bucket([]).schema
 
     def summarise() -> DataFrame:
-        profile = group_profile(fares.read(), FARE_GROUPS, "fare")
+        profile = merged_profile(partials.read(schema), FARE_GROUPS, "fare")
         return profile.withColumnRenamed("n_rows", "n_passengers")
 
     def update(updates: DataFrame, batch: str) -> None:
         fares.merge(batch, updates)
+        touched = [row[0] for row in updates.select(fares.bucket()).distinct().collect()]
+        untouched = partials.read(schema).where(~F.col("bucket").isin(touched))
+        partials.publish(untouched.unionByName(by_bucket(touched)), batch)
         summary.publish(summarise(), batch)
 
     for_each_batch(stream_table(spark, data_dir, "passenger_updates", pace), update, out_dir, pace)
@@ -64,10 +73,10 @@ def stream_daily_gaps(
         "missing_age": is_missing("age"),
         "missing_fare": is_missing("fare"),
         "missing_port": F.isnull("embarked"),
-        "n_unseen": F.col("sex_unseen") | F.col("embarked_unseen"),
+        "n_unseen": is_unseen("sex") | is_unseen("embarked"),
         "n_late": delay > LATE_AFTER // timedelta(microseconds=1),
     }
-    observed = mark_unseen(updates, labelled, CATEGORIES).select(
+    observed = with_indexes(updates, learn_vocabularies(labelled, CATEGORIES)).select(
         "update_id",
         utc_date("changed_at").alias("change_date"),
         *(condition.alias(name) for name, condition in conditions.items()),

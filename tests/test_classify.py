@@ -1,4 +1,4 @@
-"""The whole job, run once from the command line on real CSV files with the full search."""
+"""The whole job, from the command line with the full search, on CSV files of two layouts."""
 
 import csv
 from collections import defaultdict
@@ -10,7 +10,15 @@ import pytest
 from purser.catalog import sql_definitions
 from purser.cli import main
 from purser.plans.classify import classify_end_to_end, read_report
-from tests.support import assert_matches_sql, load_rows, run_sql, write_csv_files, write_tables
+from purser.sources.csv import read_csv
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    load_rows,
+    run_sql,
+    write_csv_files,
+    write_tables,
+)
 
 
 def records(folder: str, job: str) -> list[dict]:
@@ -21,7 +29,11 @@ def records(folder: str, job: str) -> list[dict]:
 @pytest.fixture(scope="module")
 def out_dir(spark, data_dir, tmp_path_factory) -> str:
     root = tmp_path_factory.mktemp("classify")
-    inputs = write_csv_files(root, load_rows(data_dir, "manifest_lines"))
+    lines = load_rows(data_dir, "manifest_lines")
+    for line in lines:
+        if line["file_id"] % 2 and line["line_text"].strip():
+            line["line_text"] = f"Remark,{line['line_text']}"
+    inputs = write_csv_files(root, lines)
     main(["classify", "--csv", *inputs, "--out-dir", f"{root}/out"])
     return f"{root}/out"
 
@@ -86,6 +98,22 @@ def test_the_winner_and_its_quality_are_reported(spark, out_dir):
     assert quality["holdout"].area > quality["holdout"].n_positive / quality["holdout"].n_rows + 0.2
 
 
+def test_the_saved_model_scores_other_files_without_a_search(
+    spark, out_dir, predictions, typed_dir, tmp_path
+):
+    model, lists = ["--model-dir", f"{out_dir}/model"], str(Path(out_dir).parent / "unlabelled")
+    main(["score-lists", "--csv", lists, *model, "--out-dir", f"{tmp_path}/lists"])
+    scores = spark.read.parquet(f"{tmp_path}/lists/scores")
+    assert_same_rows(scores.select("passenger_id", "predictedLabel"), predictions)
+
+    main(["score", "--data-dir", typed_dir, *model, "--out-dir", f"{tmp_path}/table"])
+    written = read_csv(spark, f"{tmp_path}/table", "PassengerId bigint, Survived string")
+    assert_same_rows(written, predictions)
+    n_unusable = len(load_rows(typed_dir, "passengers_unlabelled")) - len(predictions)
+    for quarantine in ("lists/unusable", "table/_unusable"):
+        assert spark.read.parquet(f"{tmp_path}/{quarantine}").count() == n_unusable
+
+
 def test_a_taken_output_folder_stops_the_job_before_any_work(spark, data_dir, tmp_path):
     with pytest.raises(FileExistsError):
         classify_end_to_end(spark, data_dir, str(tmp_path))

@@ -6,16 +6,17 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from purser.cli import main
 from purser.operators.csv_lines import parse_lines
 from purser.passengers.manifests import REJECTED, LoadedManifests, as_manifest_lines, manifest_text
+from purser.passengers.tables import read_all_passengers
 from purser.plans.ingest import csv_rejected_lines, export_csv, ingest_manifests
 from purser.sources.csv import located_lines, number_lines, read_csv, write_csv
 from purser.sources.tables import small_table
+from tests.awkward import HEADER
 from tests.support import assert_same_rows, load_rows, session_settings
 
-HEADER = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
-
-SPECIAL_CHARACTERS = ['"', ",", "\\", "\r", "\n", "\t", " ", "#", "\0", "\ufeff", "é"]
+SPECIAL_CHARACTERS = ['"', ",", "\\", "\r", "\n", "\t", " ", "#", "\0", "\ufeff", "\uffff", "é"]
 SPECIAL_TEXTS = [
     "".join(letters) for n in (1, 2, 3, 4) for letters in product(SPECIAL_CHARACTERS, repeat=n)
 ]
@@ -79,8 +80,8 @@ def test_every_short_line_is_judged_and_parsed_strictly(spark):
         expected.append((line_no, text, *verdict))
 
     lines = small_table(spark, enumerate(texts, 2), "line_no bigint, line_text string")
-    layouts = {"only": {"id": "int", "a": "string", "b": "string"}}
-    parsed = parse_lines(lines, layouts, F.lit("only"), "id")
+    columns = {"id": "int", "a": "string", "b": "string"}
+    parsed = parse_lines(lines, columns, "id", F.lit([0, 1, 2]), F.lit(3))
     assert_same_rows(parsed.select("line_no", "line_text", "a", "b", "reason"), expected)
 
 
@@ -114,17 +115,46 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert len({row.file_id for row in rows}) == len(files)
 
 
-def test_files_with_other_columns_are_refused(spark, tmp_path):
+def test_lists_are_loaded_by_their_headers(spark, tmp_path):
     labelled, unlabelled = tmp_path / "labelled.csv", tmp_path / "unlabelled.csv"
-    labelled.write_text(f"\ufeff{HEADER.lower()}\r\n", encoding="utf-8")
-    unlabelled.write_text(HEADER.replace("Survived,", "").replace("Name", '"Name"'))
-    assert as_manifest_lines(manifest_text(spark.read, str(labelled), str(unlabelled))).count() == 2
+    header = '\ufeffparch,Note,"SURVIVED",sibsp,passenger_id'
+    labelled.write_text(f'{header}\r\n2,"a,b",1,3,7\r\n2,1,3,8\r\n', encoding="utf-8")
+    unlabelled.write_text("Survived,SibSp,PassengerId\nnot known,4,9\n")
+    main(["load", "--csv", str(labelled), str(unlabelled), "--data-dir", f"{tmp_path}/data"])
+
+    columns = ["dataset", "passenger_id", "survived", "sibsp", "parch", "name"]
+    expected = [("labelled", 7, 1, 3, 2, None), ("unlabelled", 9, None, 4, None, None)]
+    assert_same_rows(read_all_passengers(spark, f"{tmp_path}/data").select(columns), expected)
+    assert_same_rows(ingest_manifests(spark, f"{tmp_path}/data").select(columns), expected)
+    rejected = csv_rejected_lines(spark, f"{tmp_path}/data")
+    assert_same_rows(rejected.drop("file_id"), [(3, "shape", "2,1,3,8\r")])
 
-    labelled.write_text(HEADER.replace("SibSp,Parch", "Parch,SibSp"))
-    with pytest.raises(ValueError, match="unexpected CSV header"):
+
+@pytest.mark.parametrize("header", ["Survived,Age", "PassengerId,Age", f"{HEADER},age", 'a,"b'])
+def test_a_header_without_id_or_label_or_with_a_column_twice_is_refused(spark, tmp_path, header):
+    labelled, unlabelled = tmp_path / "labelled.csv", tmp_path / "unlabelled.csv"
+    labelled.write_text(header)
+    unlabelled.write_text(HEADER)
+    with pytest.raises(ValueError, match="unexpected CSV header in .*/labelled.csv"):
         as_manifest_lines(manifest_text(spark.read, str(labelled), str(unlabelled)))
 
 
+def test_files_of_any_layouts_become_one_table(spark, tmp_path):
+    # Made-up names.
+    files = {
+        "a [1] 100%.csv": 'AGE,name,PassengerId\nNaN," Orr,\n""Al"" \\",1\n,é,1\n',
+        "b.csv": "Remark,passengerid,Cabin\r\nanything,2,B1\r\n",
+        "only a header.csv": HEADER,
+    }
+    (tmp_path / "in").mkdir()
+    for name, text in files.items():
+        (tmp_path / "in" / name).write_bytes(text.encode())
+    main(["load-table", "--csv", f"{tmp_path}/in", "--out-dir", f"{tmp_path}/out"])
+    loaded = spark.read.parquet(f"{tmp_path}/out").select("passenger_id", "name", "age", "cabin")
+    expected = [(1, ' Orr,\n"Al" \\', math.nan, None), (1, "é", None, None), (2, None, None, "B1")]
+    assert_same_rows(loaded, expected)
+
+
 def test_a_load_accounts_for_every_line(spark, awkward_dir, tmp_path):
     out_dir = str(tmp_path / "loaded")
     ingest_manifests(spark, awkward_dir, out_dir)

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer
@@ -14,17 +15,19 @@ def test_mllib_can_tune_save_and_reload_a_pipeline_with_the_classifier(spark, da
     tuned = TrainValidationSplit(
         estimator=Pipeline(stages=[without_cabin, classifier]),
         estimatorParamMaps=ParamGridBuilder().addGrid(classifier.maxDepth, [0, 4]).build(),
-        evaluator=BinaryClassificationEvaluator(
-            rawPredictionCol="probability", labelCol="survived", metricName="areaUnderPR"
-        ),
+        evaluator=BinaryClassificationEvaluator(),
         parallelism=2,
         seed=1,
     ).fit(read_passengers(spark, data_dir, "labelled").where(has_usable_label()))
-    trees = tuned.bestModel.stages[-1].fitted.forest.trees
+    trees = tuned.bestModel.stages[-1].fitted.classifier.model
     assert (trees.getMaxDepth(), trees.getNumTrees) == (4, 5)
 
     tuned.bestModel.save(str(tmp_path / "best"))
     unlabelled = read_passengers(spark, data_dir, "unlabelled")
     scored = PipelineModel.load(str(tmp_path / "best")).transform(unlabelled)
     assert_same_rows(scored, tuned.transform(unlabelled))
-    assert_same_rows(scored.drop("probability", "prediction"), unlabelled.drop("cabin"))
+    added = ["rawPrediction", "probability", "prediction", "predictedLabel"]
+    assert_same_rows(scored.drop(*added), unlabelled.drop("cabin"))
+    for raw, probability, prediction, label in scored.select(*added).collect():
+        assert list(raw) == pytest.approx(list(5 * probability))
+        assert prediction == int(label) == (probability[1] > 0.5)

@@ -1,23 +1,32 @@
 import math
 
-import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import Bucketizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
 
+from purser.catalog import sql_definitions
 from purser.operators.checks import passing
-from purser.operators.encode import (
-    MAX_ONE_HOT_SLOTS,
-    CategoryIndex,
-    learn_vocabularies,
-    outside_vocabularies,
-)
+from purser.operators.encode import CategoryIndex, VectorLayout, learn_vocabularies
 from purser.operators.impute import GroupFill, learn_medians, learn_modes
 from purser.passengers import features, rules
+from purser.passengers.pipeline import FeaturePipeline
 from purser.passengers.tables import read_passengers
-from purser.plans.encoding import build_feature_matrix, index_categories
+from purser.plans.encoding import (
+    build_feature_matrix,
+    encode_updates,
+    index_categories,
+    reuse_feature_pipeline,
+)
 from purser.sources.tables import small_table
-from tests.support import assert_same_rows, load_rows
+from tests.awkward import awkward_tables
+from tests.support import (
+    assert_same_rows,
+    counting_reads,
+    load_rows,
+    physical_plan,
+    run_sql,
+    write_tables,
+)
 
 
 def test_saved_medians_fill_other_rows(spark, tmp_path):
@@ -61,10 +70,23 @@ def test_a_saved_numbering_encodes_another_table(spark, data_dir, tmp_path):
     assert_same_rows(encoded, [("male", 0), ("female", 1), ("new", None)])
 
 
-def test_too_many_values_for_one_hot_slots_are_refused(spark):
-    tickets = spark.range(MAX_ONE_HOT_SLOTS + 1).select(F.col("id").cast("string").alias("ticket"))
-    with pytest.raises(ValueError, match="CategoryIndex"):
-        learn_vocabularies(tickets, ["ticket"])
+def test_neither_plan_nor_vectors_grow_with_the_number_of_categories(spark):
+    tickets = spark.range(20_000).withColumn("ticket", F.format_string("%05d", "id"))
+    layout = VectorLayout(["ticket", "id"], learn_vocabularies(tickets, ["ticket"]))
+    assembled = layout.assemble(tickets.where("id IN (7, 19998, 19999)"))
+    assert len(physical_plan(assembled)) < 5_000
+    vectors = {row.id: row.features for row in assembled.collect()}
+    assert {number: (v.size, v.indices.tolist()) for number, v in vectors.items()} == {
+        7: (20_000, [7, 19_999]),
+        19_998: (20_000, [19_998, 19_999]),
+        19_999: (20_000, [19_999]),
+    }
+
+
+def test_medians_by_group_and_overall_come_from_one_scan(spark):
+    rows, n_read = counting_reads(spark.range(100).selectExpr("id % 3 AS kind", "id AS x"))
+    assert learn_medians(rows, "kind", ["x"]).fallbacks == {"x": 49}
+    assert n_read.value == 100
 
 
 def slot_kinds(table, column: str) -> dict[int, str]:
@@ -73,9 +95,10 @@ def slot_kinds(table, column: str) -> dict[int, str]:
 
 
 def test_vectors_equal_those_of_mllib_stages(spark, data_dir):
-    usual = {"sex": ["male", "female"], "embarked": ["S", "C", "Q"]}
-    prepared = features.prepare(read_passengers(spark, data_dir, rules.LABELLED), rules.LABELLED)
-    clean = passing(prepared, features.input_problems(outside_vocabularies(usual)))
+    labelled = read_passengers(spark, data_dir, rules.LABELLED)
+    usual = labelled.where("sex IN ('male', 'female') AND embarked IN ('S', 'C', 'Q')")
+    pipeline = FeaturePipeline.fit(usual)
+    clean = passing(pipeline.prepare(usual, rules.LABELLED), features.input_problems())
 
     renamed = {"sex": "sex_slots", "embarked": "port_slots", "fare_bucket": "band"}
     stages = [
@@ -84,12 +107,12 @@ def test_vectors_equal_those_of_mllib_stages(spark, data_dir):
         Bucketizer(splits=[*rules.FARE_EDGES, math.inf], inputCol="fare", outputCol="band"),
         VectorAssembler(inputCols=[renamed.get(n, n) for n in rules.INPUTS], outputCol="expected"),
     ]
-    layout = features.vector_layout(learn_vocabularies(clean, rules.CATEGORIES))
-    both = Pipeline(stages=stages).fit(clean).transform(clean).select(layout.vector(), "expected")
+    theirs = Pipeline(stages=stages).fit(clean).transform(clean)
+    both = pipeline.layout.assemble(theirs).select("features", "expected")
 
-    assert len(layout.slots) == 23
-    assert slot_kinds(both, "features") == slot_kinds(both, "expected")
-    assert all(list(ours) == list(theirs.toArray()) for ours, theirs in both.collect())
+    assert len(slot_kinds(both, "features")) == 23
+    assert slot_kinds(both, "features") == slot_kinds(theirs, "expected")
+    assert all(ours == expected for ours, expected in both.collect())
 
 
 def test_every_row_is_either_encoded_or_quarantined(spark, awkward_dir, tmp_path):
@@ -103,3 +126,34 @@ def test_every_row_is_either_encoded_or_quarantined(spark, awkward_dir, tmp_path
         assert n_rows == len(load_rows(awkward_dir, f"passengers_{dataset}"))
         kinds = slot_kinds(encoded, "features")
         assert (kinds[0], kinds[1], kinds[max(kinds)]) == ("numeric", "binary", "nominal")
+
+
+def test_a_reloaded_pipeline_encodes_updates_like_unlabelled_rows(spark, awkward_dir, tmp_path):
+    tables = awkward_tables()
+    updates = {row["update_id"]: row for row in tables["passenger_updates"]}
+    tables["passengers_unlabelled"] = [row | {"passenger_id": n} for n, row in updates.items()]
+    as_unlabelled, sql = write_tables(tmp_path / "as unlabelled", tables), sql_definitions()
+    _, vectors = run_sql(as_unlabelled, sql["build_feature_matrix"])
+    vectors = {number: vector for dataset, number, _, vector in vectors if dataset == "unlabelled"}
+    problems = {row[:3] for row in run_sql(as_unlabelled, sql["unencodable_rows"])[1]}
+
+    def causes(number: int) -> list[str]:
+        order = ["pclass", "sex", "age", "sibsp", "parch", "fare", "embarked"]
+        return [name for name in order if ("unlabelled", number, name) in problems]
+
+    expected = [(n, row["passenger_id"], vectors.get(n), causes(n)) for n, row in updates.items()]
+    assert_same_rows(reuse_feature_pipeline(spark, awkward_dir, f"{tmp_path}/saved"), expected)
+
+    feed_only = write_tables(tmp_path / "feed", {"passenger_updates": tables["passenger_updates"]})
+    kinds = slot_kinds(encode_updates(spark, feed_only, f"{tmp_path}/saved"), "features")
+    assert (kinds[0], kinds[1], kinds[max(kinds)]) == ("numeric", "binary", "nominal")
+
+
+def test_a_saved_pipeline_keeps_its_own_rules(spark, awkward_dir, tmp_path):
+    labelled = read_passengers(spark, awkward_dir, rules.LABELLED)
+    own = rules.FeatureRules(port_fill="Q", fare_edges=[0, 50], title_flags={"miss": ["Mx"]})
+    FeaturePipeline.fit(labelled, own).save(spark, f"{tmp_path}/saved")
+    prepared = FeaturePipeline.load(spark, f"{tmp_path}/saved").prepare(
+        labelled.where("embarked IS NULL AND fare = 120"), rules.LABELLED
+    )
+    assert_same_rows(prepared.select("embarked", "fare_bucket", "miss").distinct(), [("Q", 1, 0)])

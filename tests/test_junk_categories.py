@@ -1,11 +1,17 @@
-"""Jobs that need no slot per category also work when junk gives a column very many values."""
+"""No job drops, merges or refuses categories when junk gives a column very many values."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from purser.catalog import jobs, sql_definitions
-from purser.operators.encode import MAX_ONE_HOT_SLOTS
-from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, write_tables
+from purser.learning.forest import ForestSetting
+from purser.passengers.model import PassengerModel
+from purser.passengers.tables import read_passengers
+from purser.plans.classify import classify_end_to_end
+from tests.awkward import HEADER, awkward_tables
+from tests.support import assert_matches_sql, assert_same_rows, write_tables
+
+N_JUNK = 10_001
 
 
 @pytest.fixture(scope="module")
@@ -14,7 +20,7 @@ def junk_dir(tmp_path_factory) -> str:
     usable = next(row for row in tables["passengers_labelled"] if row["survived"] == 0)
     tables["passengers_labelled"] += [
         {**usable, "passenger_id": 1_000 + number, "sex": f"junk {number}"}
-        for number in range(MAX_ONE_HOT_SLOTS + 1)
+        for number in range(N_JUNK)
     ]
     tables["passengers_unlabelled"][0]["sex"] = "junk 9999"
     return write_tables(tmp_path_factory.mktemp("junk"), tables)
@@ -31,3 +37,65 @@ def test_every_passenger_is_still_scored(spark, junk_dir):
     scores = [row.probability for row in jobs()["batch_score"](spark, junk_dir).collect()]
     assert len(scores) == len(awkward_tables()["passengers_unlabelled"])
     assert all(0 <= score <= 1 for score in scores)
+
+
+def passenger(number: int, sex: str, port: str, label: int | None = None) -> dict:
+    """A made-up passenger with nothing missing."""
+    record = {"pclass": 3, "name": "Orr, Mr. Al", "age": 30, "sibsp": 0, "parch": 0, "fare": 8}
+    return {"passenger_id": number, "survived": label, "sex": sex, "embarked": port, **record}
+
+
+def test_every_category_has_its_own_slot(spark, tmp_path):
+    labelled = [passenger(n, f"junk {n:05d}", "S") | {"fare": -1} for n in range(N_JUNK)]
+    sexes = ["junk 00000", "junk 09999", "junk 10000", "unseen"]
+    unlabelled = [passenger(n, sex, "S") for n, sex in enumerate(sexes)]
+    folder = write_tables(
+        tmp_path, {"passengers_labelled": labelled, "passengers_unlabelled": unlabelled}
+    )
+
+    def slots(job: str, vector: str, first: int, length: int):
+        place = F.array_position(F.slice(vector, first, length), 1.0)
+        return jobs()[job](spark, folder).select("passenger_id", F.size(vector), place)
+
+    expected = [(0, N_JUNK, 1), (1, N_JUNK, 10_000), (2, N_JUNK, N_JUNK), (3, N_JUNK, 0)]
+    assert_same_rows(slots("one_hot_keep_unseen", "sex_vec", 1, N_JUNK), expected)
+    expected = [(0, 10_020, 1), (1, 10_020, 10_000), (2, 10_020, 0)]
+    assert_same_rows(slots("build_feature_matrix", "features", 2, N_JUNK - 1), expected)
+
+
+def test_commoner_junk_does_not_cost_a_rare_port_its_encoding(spark, tmp_path):
+    groups = [("male", "S", 0, 9), ("male", "Q", 1, 8), ("male", "C", 0, 2)]
+    groups += [(f"junk {n}", "S", 0, 9) for n in range(250)]
+    traits = [group[:3] for group in groups for _ in range(group[3])]
+    tables = {
+        "passengers_labelled": [passenger(n, *each) for n, each in enumerate(traits)],
+        "passengers_unlabelled": [passenger(0, "male", "S"), passenger(1, "male", "Q")],
+    }
+    folder = write_tables(tmp_path / "data", tables)
+    scored = jobs()["batch_score"](spark, folder, f"{tmp_path}/out")
+    from_s, from_q = (row.probability for row in scored.orderBy("passenger_id").collect())
+    assert from_q > from_s + 0.1
+
+    replacements = PassengerModel.load(spark, f"{tmp_path}/out/model").preparation
+    completed = replacements.apply(read_passengers(spark, folder, "unlabelled"))
+    assert_same_rows(completed.select("embarked", "embarked_index"), [("S", 0), ("Q", 1)])
+
+
+def test_the_whole_job_labels_every_encodable_line(spark, tmp_path):
+    def line(number: int, sex: str, label: str = "") -> str:
+        return f'{number},{label}3,"Orr, Mr. Al",{sex},30,0,0,T1,8,,S'
+
+    labelled = [line(n, ["male", "female"][n % 2], f"{n % 2},") for n in range(300)]
+    labelled += [line(1_000 + n, f"junk {n}", "9,") for n in range(N_JUNK)]
+    unlabelled = [line(*each) for each in enumerate(["male", "female", "junk 9999", "unseen"])]
+    files = {"labelled": labelled, "unlabelled": unlabelled}
+    lines = [
+        {"file_id": file_id, "line_no": line_no, "dataset": dataset, "line_text": text}
+        for file_id, (dataset, texts) in enumerate(files.items())
+        for line_no, text in enumerate([HEADER, *texts], 1)
+    ]
+    for each in lines:
+        each["line_text"] = each["line_text"].replace('Mr. Al",female', 'Mrs. Bo",female')
+    folder = write_tables(tmp_path, {"manifest_lines": lines})
+    labels = dict(classify_end_to_end(spark, folder, settings=[ForestSetting()]).collect())
+    assert labels.keys() == {0, 1, 2} and (labels[0], labels[1]) == ("0", "1")

@@ -10,23 +10,27 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from purser.learning import search
+from purser.learning.contributions import path_contributions
 from purser.learning.flag_tree import grow_flag_tree
-from purser.learning.forest import Forest, ForestSetting, grow, learn_binnings, tally, training_set
+from purser.learning.forest import (
+    Forest,
+    ForestSetting,
+    grow,
+    learn_binnings,
+    tally,
+    training_sample,
+    training_set,
+)
 from purser.learning.importance import eliminate_inputs, shuffled_copies
 from purser.learning.rules import forest_rules, score_by_rules
 from purser.learning.search import cross_validate, settings_grid
-from purser.operators.encode import VectorLayout
+from purser.operators.encode import VectorLayout, learn_vocabularies
 from purser.operators.split import fold_by_key, subset_by_key
 from purser.sources.scratch import stage
 from purser.sources.tables import small_table
 from tests.support import AS_IF_LARGE, assert_same_rows, plain_pr_area, session_settings
 
-LAYOUT = VectorLayout(
-    inputs=["colour", "length", "grade", "noise"],
-    one_hot={"colour": ["red", "green", "blue"]},
-    nominal={"grade": 4},
-    continuous={"length": 3},
-)
+COLOURS = ["red", "green", "blue"]
 
 
 def widgets(spark, n_rows: int, seed: int):
@@ -34,7 +38,7 @@ def widgets(spark, n_rows: int, seed: int):
     rng = random.Random(seed)
     rows = []
     for number in range(n_rows):
-        colour, length = rng.choice(LAYOUT.one_hot["colour"]), rng.lognormvariate(0, 1)
+        colour, length = rng.choice(COLOURS), rng.lognormvariate(0, 1)
         grade = rng.randrange(4)
         odds = math.exp(2 * (colour == "red") + 2 * (grade % 2) - 1) * length**2
         noise, good = rng.randrange(2), int(rng.random() * (1 + odds) > 1)
@@ -54,33 +58,57 @@ def unseen(spark):
 
 
 @pytest.fixture(scope="module")
-def forest(train) -> Forest:
-    return Forest.fit(train, LAYOUT, "good")
+def layout(train) -> VectorLayout:
+    return VectorLayout(
+        inputs=["colour", "length", "grade", "noise"],
+        one_hot=learn_vocabularies(train, ["colour"]),
+        nominal={"grade": 4},
+        continuous=["length"],
+    )
+
+
+@pytest.fixture(scope="module")
+def forest(train, layout) -> Forest:
+    return Forest.fit(train, layout, "good", "id")
 
 
 def area(forest: Forest, rows) -> float:
     return plain_pr_area(forest.score(rows, ["good"]).select("probability", "good").collect())
 
 
-def test_counted_rows_teach_as_much_as_mllib_learns_from_all_rows(spark, unseen):
+def test_a_forest_learns_as_much_as_mllib_does_from_unbinned_rows(spark, layout, unseen):
     many = widgets(spark, 40_000, seed=3)
-    counted = Forest.fit(many, LAYOUT, "good")
-    with training_set(tally(many, LAYOUT, counted.binning, ["good"]), LAYOUT, "good") as pieces:
-        n_pieces, total_weight = pieces.agg(F.count("*"), F.sum("weight")).first()
-    assert n_pieces < 12_000
-    assert total_weight == 40_000
-
-    plain = RandomForestClassifier(labelCol="good", maxDepth=8, seed=1)
-    model = plain.fit(many.select(LAYOUT.vector(), "good"))
-    scored = model.transform(unseen.select(LAYOUT.vector(), "good")).collect()
+    plain = RandomForestClassifier(labelCol="good", maxDepth=8, seed=1).fit(layout.assemble(many))
+    scored = plain.transform(layout.assemble(unseen)).collect()
     expected = plain_pr_area((row.probability[1], row.good) for row in scored)
-    assert area(counted, unseen) == pytest.approx(expected, abs=0.005)
+    binned = Forest.fit(many, layout, "good", "id")
+    assert area(binned, unseen) == pytest.approx(expected, abs=0.005)
     assert expected > 0.9
 
 
-def test_a_forest_ignores_row_order_and_partitioning(spark, forest, train, unseen):
+@pytest.mark.parametrize("max_rows", [30_000, 10**9, 2_000])
+def test_training_takes_every_row_singly_up_to_the_bound(spark, layout, max_rows, monkeypatch):
+    many, given = widgets(spark, 30_000, seed=4), []
+
+    def watched_grow(training, layout, setting):
+        given.extend([training.columns, training.count()])
+        return grow(training, layout, setting)
+
+    monkeypatch.setattr("purser.learning.forest.grow", watched_grow)
+    fitted = Forest.fit(many, layout, "good", "id", ForestSetting(max_training_rows=max_rows))
+    columns, n_learned = given
+    assert columns == ["features", "label"]
+    assert n_learned == many.where(training_sample(many, "id", max_rows)).count()
+    assert n_learned == (30_000 if max_rows >= 30_000 else pytest.approx(max_rows, rel=0.1))
+
+    assert fitted.binning == learn_binnings(many, layout, [32])[32]
+    judged = fitted.scores_for_metrics(many, "good", [])
+    assert judged.agg(F.sum("n_rows")).first()[0] == 30_000 and area(fitted, many) > 0.9
+
+
+def test_a_forest_ignores_row_order_and_partitioning(spark, forest, layout, train, unseen):
     with session_settings(spark, AS_IF_LARGE):
-        again = Forest.fit(train.repartition(5, "noise", "length"), LAYOUT, "good")
+        again = Forest.fit(train.repartition(5, "noise", "length"), layout, "good", "id")
     assert again.score(unseen, ["id"]).collect() == forest.score(unseen, ["id"]).collect()
 
 
@@ -91,63 +119,68 @@ def test_a_reloaded_forest_scores_alike_and_bins_no_kept_column(spark, forest, u
     assert_same_rows(scored.select("id", "length"), unseen.select("id", "length"))
 
 
-def test_two_rows_of_one_label_are_enough_but_none_are_not(train):
+def test_two_rows_of_one_label_are_enough_but_none_are_not(train, layout):
     few = train.where("id < 2").withColumns({"good": F.lit(0), "length": F.lit(math.inf)})
-    assert {row[1] for row in Forest.fit(few, LAYOUT, "good").score(train, ["id"]).collect()} == {0}
+    scored = Forest.fit(few, layout, "good", "id").score(train, ["id"])
+    assert {row.probability for row in scored.collect()} == {0}
     with pytest.raises(ValueError, match="no rows"):
-        Forest.fit(train.limit(0), LAYOUT, "good")
+        Forest.fit(train.limit(0), layout, "good", "id")
 
 
-def test_rules_score_like_the_forest_and_count_every_row(forest, train, unseen):
+def test_rules_counts_and_contributions_equal_a_walk_down_the_trees(forest, train, unseen):
     rules = stage(forest_rules(forest, train, "good"), "rules")
     for rows in (train, unseen):
         assert_same_rows(score_by_rules(rows, rules, ["id"]), forest.score(rows, ["id"]))
 
     nodes = {(node.tree_no, node.node_id): node for node in rules.collect()}
     reached = {key: [] for key in nodes}
+    explained = {row.id: row for row in path_contributions(forest, train, ["id"]).collect()}
     for row in train.collect():
+        credits = dict.fromkeys(forest.layout.inputs, 0.0)
         for tree in range(20):
             node = nodes[tree, 1]
             reached[tree, 1].append(row.good)
             while node.feature:
                 value = row[node.feature] == node.category if node.category else row[node.feature]
                 left = value in node.left_values if node.left_values else value <= node.threshold
-                node = nodes[tree, 2 * node.node_id + (not left)]
+                parent, node = node, nodes[tree, 2 * node.node_id + (not left)]
                 reached[tree, node.node_id].append(row.good)
+                credits[parent.feature] += (node.probability - parent.probability) / 20
+        assert explained[row.id].contributions == pytest.approx(list(credits.values()))
     counts = {key: (len(labels), sum(labels)) for key, labels in reached.items()}
     assert {key: (node.n_rows, node.n_positive) for key, node in nodes.items()} == counts
 
 
-def test_the_search_equals_fitting_every_setting_and_fold_on_its_own(train, tmp_path):
+def test_the_search_equals_fitting_every_setting_and_fold_on_its_own(train, layout, tmp_path):
     grid = settings_grid([8], [1, 3, 6], ["entropy"])
-    result = cross_validate(train, LAYOUT, "good", "id", grid, str(tmp_path), n_folds=2)
-    binning = learn_binnings(train, LAYOUT, [8])[8]
+    result = cross_validate(train, layout, "good", "id", grid, str(tmp_path), n_folds=2)
+    binning = learn_binnings(train, layout, [8])[8]
 
     def fold_area(setting: ForestSetting, fold: int) -> float:
         in_fold = fold_by_key("id", 2) == fold
-        tallied = tally(train.where(~in_fold), LAYOUT, binning, ["good"])
-        with training_set(tallied, LAYOUT, "good") as pieces:
-            return area(Forest(LAYOUT, binning, grow(pieces, setting)), train.where(in_fold))
+        tallied = tally(train.where(~in_fold), layout, binning, ["good"], F.lit(True))
+        model = grow(training_set(tallied, layout, "good"), layout, setting)
+        return area(Forest(layout, binning, model), train.where(in_fold))
 
     expected = {setting: fmean(fold_area(setting, fold) for fold in (0, 1)) for setting in grid}
     assert result.mean_areas == pytest.approx(expected, abs=1e-9)
     assert result.best == max(expected, key=expected.get)
-    assert (result.n_rows, result.forest.trees.getMaxDepth()) == (1_500, result.best.max_depth)
+    assert (result.n_rows, result.forest.model.getMaxDepth()) == (1_500, result.best.max_depth)
 
 
-def test_a_restart_fits_only_what_is_missing_or_has_other_data(train, tmp_path, monkeypatch):
+def test_a_restart_fits_only_what_is_missing_or_changed(train, layout, tmp_path, monkeypatch):
     grid = [replace(s, num_trees=2) for s in settings_grid([8], [2], ["entropy", "gini"])]
     grown, failing = [], {"gini"}
 
-    def watched_grow(training, setting):
+    def watched_grow(training, layout, setting):
         if setting.impurity in failing:
             raise InterruptedError
         grown.append(setting.impurity)
-        return grow(training, setting)
+        return grow(training, layout, setting)
 
     def fits_of_search(rows) -> list[str]:
         grown.clear()
-        cross_validate(rows, LAYOUT, "good", "id", grid, str(tmp_path), n_folds=2)
+        cross_validate(rows, layout, "good", "id", grid, str(tmp_path), n_folds=2)
         return sorted(grown[:-1])
 
     monkeypatch.setattr(search, "grow", watched_grow)
@@ -159,10 +192,10 @@ def test_a_restart_fits_only_what_is_missing_or_has_other_data(train, tmp_path,
     assert fits_of_search(train.where("id > 0")) == ["entropy", "entropy", "gini", "gini"]
 
 
-def test_a_fold_with_one_label_stops_the_search_before_any_fit(train, tmp_path):
+def test_a_fold_with_one_label_stops_the_search_before_any_fit(train, layout, tmp_path):
     lopsided = train.where((fold_by_key("id") != 4) | (F.col("good") == 0))
     with pytest.raises(ValueError, match=r"folds \[4\]"):
-        cross_validate(lopsided, LAYOUT, "good", "id", search.DEFAULT_GRID, str(tmp_path))
+        cross_validate(lopsided, layout, "good", "id", search.DEFAULT_GRID, str(tmp_path))
     assert list(tmp_path.iterdir()) == []
 
 
@@ -177,8 +210,9 @@ def test_each_copy_permutes_one_column_and_keeps_the_others(spark):
             assert mean_distance > 140 if name == shuffled else mean_distance == 0
 
 
-def test_elimination_drops_the_useless_input_first(train):
-    steps = eliminate_inputs(train.withColumn("part", subset_by_key("id")), LAYOUT, "good", "part")
+def test_elimination_drops_the_useless_input_first(train, layout):
+    parted = train.withColumn("part", subset_by_key("id"))
+    steps = eliminate_inputs(parted, layout, "good", "id", "part")
     assert [len(step.inputs) for step in steps] == [4, 3, 2, 1]
     assert (steps[0].weakest, steps[-1].inputs) == ("noise", ["length"])
     areas = [step.areas["holdout"] for step in steps]

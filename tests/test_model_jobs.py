@@ -3,19 +3,25 @@
 import csv
 import hashlib
 import math
+from itertools import product
 from statistics import fmean
 
 import pytest
 
 from purser.cli import main
-from purser.learning.search import settings_grid
+from purser.learning.kinds import KINDS
 from purser.passengers import rules
+from purser.passengers.manifests import CSV_NAMES
 from purser.passengers.model import PassengerModel, Replacements, read_examples
 from purser.passengers.tables import RECORD, read_passengers
 from purser.plans import explaining, training, tuning
-from purser.plans.scoring import batch_score
+from purser.plans.promoting import live_model_path, retrain_and_promote
+from purser.plans.scoring import batch_score, load_model, score_new_manifests
+from purser.plans.updating import rescore_changed
+from purser.sources.ledger import Ledger
 from purser.sources.tables import ddl, small_table
-from tests.awkward import learnable_tables
+from purser.streaming.loading import stream_score_updates
+from tests.awkward import as_lines, learnable_tables, plausible_passengers
 from tests.support import assert_same_rows, load_rows, plain_pr_area, write_tables
 
 
@@ -53,6 +59,14 @@ def assert_beats_scoring_by_sex(scored, usable: list[dict]) -> None:
     assert plain_pr_area((row.probability, row.survived) for row in scored) > by_sex
 
 
+def assert_within_group_bounds(scored: list[tuple[dict, float]], usable: list[dict]) -> None:
+    """By sex and class, mean scores lie within 0.2 of the labelled share of label 1."""
+    for group in product(("male", "female"), (1, 2, 3)):
+        scores = [score for record, score in scored if (record["sex"], record["pclass"]) == group]
+        share = share_of_ones(row for row in usable if (row["sex"], row["pclass"]) == group)
+        assert len(scores) >= 20 and fmean(scores) == pytest.approx(share, abs=0.2)
+
+
 def test_replacements_complete_any_record(spark):
     def table(*records):
         return small_table(spark, records, ddl(RECORD))
@@ -135,18 +149,37 @@ def test_learning_curve(spark, data_dir, usable):
 
 
 def test_the_grid_search_saves_and_reports_its_winner(spark, data_dir, usable, tmp_path):
-    out_dir, grid = str(tmp_path), settings_grid([25], [1, 4], ["entropy"])
-    rows = tuning.grid_search_cv(spark, data_dir, out_dir, grid).collect()
+    # The parameters are asked for first, so they start the search and the report only resumes it.
+    parameters = dict(tuning.best_params(spark, data_dir, str(tmp_path)).collect())
+    rows = tuning.grid_search_cv(spark, data_dir, str(tmp_path)).collect()
     train = [row for row in usable if not is_holdout(row)]
-    assert [(row.max_depth, row.n_rows) for row in rows] == [(1, len(train)), (4, len(train))]
+    assert len({row[:3] for row in rows}) == 18 and {row.n_rows for row in rows} == {len(train)}
+    assert all(share_of_ones(train) + 0.25 <= row.mean_area <= 1 for row in rows)
+    assert len(Ledger(spark, f"{tmp_path}/trials").finished()) == 180
     (best,) = (row for row in rows if row.is_best)
-    assert best.mean_area == max(row.mean_area for row in rows) > share_of_ones(train) + 0.25
+    assert best.mean_area == max(row.mean_area for row in rows)
 
-    parameters = dict(tuning.best_params(spark, data_dir, out_dir).collect())
-    expected = {"maxDepth": str(best.max_depth), "maxBins": "25", "numTrees": "20"}
+    expected = {"maxDepth": str(best.max_depth), "maxBins": str(best.max_bins), "numTrees": "20"}
     assert parameters.items() > expected.items()
-    model = PassengerModel.load(spark, tuning.winner_path(spark, out_dir))
-    assert model.forest.trees.getMaxDepth() == best.max_depth
+    model = PassengerModel.load(spark, tuning.winner_path(spark, str(tmp_path)))
+    assert model.classifier.model.getMaxDepth() == best.max_depth
+
+
+def test_all_kinds_of_classifier_learn_and_the_best_is_saved(spark, data_dir, usable, tmp_path):
+    rows = tuning.compare_classifiers(spark, data_dir, str(tmp_path)).collect()
+    train = [row for row in usable if not is_holdout(row)]
+    assert [(row.classifier, row.n_rows) for row in rows] == [(kind, len(train)) for kind in KINDS]
+    for row in rows:
+        assert len(row.fold_areas) == 10 and row.is_best == (row.holdout_area is not None)
+        assert row.mean_area == fmean(row.fold_areas) >= share_of_ones(train) + 0.2
+    (best,) = (row for row in rows if row.is_best)
+    assert best.mean_area == max(row.mean_area for row in rows)
+
+    model = PassengerModel.load(spark, tuning.winner_path(spark, str(tmp_path)))
+    scored = model.score(read_examples(spark, data_dir), ["passenger_id", "survived"]).collect()
+    area = plain_pr_area((row.probability, row.survived) for row in scored if is_holdout(row))
+    assert best.holdout_area == pytest.approx(area)
+    assert area >= share_of_ones(filter(is_holdout, usable)) + 0.25
 
 
 def test_halving_keeps_the_best_third_in_each_heat(spark, data_dir, usable):
@@ -242,3 +275,80 @@ def test_training_and_scoring_each_need_only_their_own_table(spark, data_dir, us
         main(score)
     main([*score, "--overwrite"])
     assert len(read_predictions(tmp_path / "out")) == len(unlabelled)
+
+
+def test_contributions_add_up_to_the_scores_of_the_batch_job(spark, data_dir, usable):
+    records = {row["passenger_id"]: row for row in load_rows(data_dir, "passengers_unlabelled")}
+    scores = {row.passenger_id: row.probability for row in batch_score(spark, data_dir).collect()}
+    assert_within_group_bounds([(records[n], score) for n, score in scores.items()], usable)
+
+    rows = explaining.explain_predictions(spark, data_dir).collect()
+    assert {row.passenger_id: row.probability for row in rows} == pytest.approx(scores)
+    (baseline,) = {row.baseline for row in rows}
+    assert baseline == pytest.approx(share_of_ones(usable), abs=0.05)
+    assert all(baseline + sum(row.contributions) == pytest.approx(row.probability) for row in rows)
+
+    def credit_for_sex(sex: str) -> float:
+        places = [rules.INPUTS.index(name) for name in ("sex", "mr", "mrs", "miss")]
+        own = (row for row in rows if records[row.passenger_id]["sex"] == sex)
+        return fmean(sum(row.contributions[place] for place in places) for row in own)
+
+    assert credit_for_sex("female") > 0.05 and credit_for_sex("male") < -0.03
+
+
+@pytest.mark.parametrize("job", [rescore_changed, stream_score_updates])
+def test_scores_of_updates_keep_the_group_bounds(spark, data_dir, usable, job):
+    updates = {row["update_id"]: row for row in load_rows(data_dir, "passenger_updates")}
+    rows = job(spark, data_dir).dropna().collect()
+    assert_within_group_bounds([(updates[row.update_id], row.probability) for row in rows], usable)
+
+
+def test_lists_are_scored_by_their_headers(spark, usable, tmp_path):
+    records = plausible_passengers(range(5_000, 5_400))
+    needed = ["passenger_id", "pclass", "name", "sex", "age", "sibsp", "parch", "fare", "embarked"]
+    # In the second file, a column that scoring does not need holds text instead of a number.
+    unknown = [row | {"survived": "?"} for row in records]
+    files = [(records, needed), (unknown, list(CSV_NAMES)[::-1])]
+    files += [(records[:3], needed[:-1]), (records[:3], [*needed, "age"])]
+    lines = [line for number, file in enumerate(files) for line in as_lines(number, *file)]
+    lines.append({**lines[1], "line_no": 999, "line_text": lines[1]["line_text"] + ",extra"})
+    tables = {"passengers_labelled": usable, "manifest_lines": lines}
+    rows = score_new_manifests(spark, write_tables(tmp_path, tables), f"{tmp_path}/out").collect()
+
+    first, second = ({row[1:3]: row[3:] for row in rows if row.file_id == n} for n in (0, 1))
+    assert first == second and len(rows) == 2 * len(first) == 2 * len(records)
+    for raw, (of_zero, of_one), prediction, label in first.values():
+        assert raw == pytest.approx([20 * of_zero, 20 * of_one]) and sum(raw) == pytest.approx(20)
+        assert prediction == int(label) == (of_one > 0.5)
+    assert_within_group_bounds([(records[r.line_no - 2], r.probability[1]) for r in rows], usable)
+
+    refused = spark.read.parquet(f"{tmp_path}/out/scored/rejected_files")
+    assert_same_rows(refused.select("file_id", "bad_columns"), [(2, ["Embarked"]), (3, ["Age"])])
+    rejected = spark.read.parquet(f"{tmp_path}/out/scored/manifests/outcome=rejected")
+    assert_same_rows(rejected.groupBy("reason").count(), [("header", 6), ("shape", 1)])
+
+
+def test_a_model_is_promoted_only_if_it_does_better(spark, data_dir, tmp_path):
+    old, new = plausible_passengers(range(12)), plausible_passengers(range(100, 1_100))
+    tables = {
+        "passengers_labelled": old,
+        "manifest_lines": as_lines(0, new, list(CSV_NAMES)),
+        "passengers_unlabelled": load_rows(data_dir, "passengers_unlabelled"),
+    }
+    folder, out_dir = write_tables(tmp_path / "data", tables), f"{tmp_path}/models"
+    current, candidate = retrain_and_promote(spark, folder, out_dir).collect()
+    n_holdout = sum(map(is_holdout, old + new))
+    assert current[:3] == ("current", len(old) - sum(map(is_holdout, old)), n_holdout)
+    assert candidate[:3] == ("candidate", len(old + new) - n_holdout, n_holdout)
+    assert candidate.area > current.area and candidate.is_live and not current.is_live
+
+    live, passengers = live_model_path(spark, out_dir), read_passengers(spark, folder, "unlabelled")
+    before, after = (
+        load_model(spark, path).predict(passengers, ["passenger_id"]).drop("probability")
+        for path in (live.replace("candidate", "current"), out_dir)
+    )
+    assert (current.n_changed, candidate.n_changed) == (0, before.subtract(after).count())
+
+    kept, equal = retrain_and_promote(spark, folder, out_dir).collect()
+    assert kept[1:] == pytest.approx((*candidate[1:5], 0)) and equal[4:] == (False, 0)
+    assert live_model_path(spark, out_dir) == live

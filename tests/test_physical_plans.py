@@ -58,8 +58,7 @@ def test_a_preview_sorts_no_table(plan_of):
 
 
 def test_listing_rejected_lines_parses_each_line_once(plan_of):
-    n_layouts = 2
-    assert plan_of("csv_rejected_lines").count("from_csv") == n_layouts
+    assert plan_of("csv_rejected_lines").count("regexp_extract_all") == 1
 
 
 def longest_generated_method(spark, result) -> int:

@@ -8,11 +8,13 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from purser.operators.encode import learn_vocabularies, with_indexes
 from purser.operators.joins import join_strategy, lookup
 from purser.operators.ordering import number_rows, running_totals
 from purser.operators.quantiles import exact_medians, exact_quantiles
 from purser.sources.scratch import stage
 from purser.sources.tables import small_table
+from purser.streaming.runner import Pace, append_to_table
 from tests.support import AS_IF_LARGE, assert_same_rows, physical_plan, session_settings
 
 
@@ -38,6 +40,19 @@ def test_lookup_spreads_a_key_that_holds_most_rows_as_exact_copies(spark, as_if_
     assert largest_task_share(joined) < 0.4
 
 
+def test_a_streams_hot_category_is_known_from_the_vocabulary(spark, as_if_large, tmp_path):
+    sex = F.when(F.col("id") % 10 > 0, "male").otherwise("female").alias("sex")
+    rows = spark.range(8_000, numPartitions=16).select(sex)
+    rows.write.parquet(f"{tmp_path}/feed")
+    stream = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/feed")
+    indexed = with_indexes(stream, learn_vocabularies(rows, ["sex"]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        placed = indexed.withColumn("task", F.spark_partition_id())
+        stored = append_to_table(placed, f"{tmp_path}/out", Pace())
+    tasks = Counter(row.task for row in stored.where("sex = 'male' AND sex_index = 0").collect())
+    assert tasks.total() == 7_200 and max(tasks.values()) <= 0.5 * tasks.total()
+
+
 def test_lookup_keeps_rows_that_need_nothing(spark, as_if_large):
     rows = small_table(spark, [(1, True), (1, False), (1, None)], "key int, wanted boolean")
     table = small_table(spark, [(1, "one")], "key int, value string")

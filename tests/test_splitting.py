@@ -30,6 +30,13 @@ def test_a_random_split_is_whole_and_repeatable(spark, data_dir):
     assert train_share(rows) == pytest.approx(0.8, abs=2 / math.sqrt(len(rows)))
     assert random_split(spark, data_dir).collect() == rows
 
+    records, groups = {record["passenger_id"]: record for record in given}, defaultdict(list)
+    for row in rows:
+        for name in ("survived", "sex", "pclass"):
+            groups[name, records[row.passenger_id][name]].append(row)
+    for own in groups.values():
+        assert abs(train_share(own) - 0.8) * len(own) <= 2 + 2 * math.sqrt(len(own))
+
 
 def test_stratified_folds_are_even_within_each_label(spark, awkward_dir):
     given = load_rows(awkward_dir, "passengers_labelled")
