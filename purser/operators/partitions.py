@@ -32,11 +32,14 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(max(_MOST_SKETCHES, rows.sparkSession.sparkContext.defaultParallelism))
 
 
-def for_storing(rows: DataFrame, n_rows: int = 0) -> DataFrame:
-    """About ``n_rows`` narrow rows, by default few, in as many partitions as are worth a file.
+def files_worth_writing(spark: SparkSession, n_rows: int) -> int:
+    """How many files to give that many narrow rows: at least one for every core.
 
-    A number of shuffle partitions that suits wide rows would leave a great many tiny files. Every
-    core still gets a task.
+    A number of shuffle partitions that suits wide rows would leave a great many tiny files.
     """
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(max(n_cores, math.ceil(n_rows / _NARROW_ROWS_PER_FILE)))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _NARROW_ROWS_PER_FILE))
+
+
+def for_storing(rows: DataFrame, n_rows: int = 0) -> DataFrame:
+    """About ``n_rows`` narrow rows, by default few, in as many partitions as are worth a file."""
+    return rows.coalesce(files_worth_writing(rows.sparkSession, n_rows))

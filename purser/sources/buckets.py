@@ -34,7 +34,7 @@ def write_buckets(
 
     Rows that come out of such buckets need no ``shuffle``; each task then writes files of its own.
     """
-    gathered = rows.repartition(n_buckets, key) if shuffle else rows
+    gathered = rows.repartitionById(n_buckets, bucket_of(key, n_buckets)) if shuffle else rows
     writer = gathered.write.bucketBy(n_buckets, key).sortBy(key)
     with _table_name(rows.sparkSession) as name:
         writer.saveAsTable(name, format="parquet", path=qualified(rows.sparkSession, path))
