@@ -23,7 +23,7 @@ from purser.llm.columns import (
 )
 from purser.llm.line_index import LineIndex
 from purser.operators.joins import join_strategy
-from purser.operators.partitions import for_storing
+from purser.operators.partitions import files_worth_writing, for_storing
 from purser.sources.scratch import scratch_path, scratch_scope, stage
 from purser.sources.tables import stack, store
 
@@ -98,7 +98,8 @@ def deduplicate_lines(docs: DataFrame, *, min_length: int = 10, n_batches: int =
     with scratch_scope():
         batched = _line_hashes(docs, min_length).withColumn("batch", batch)
         lines = store(batched, scratch_path(spark, "lines"), partition_by=["batch"])
-        index = LineIndex(spark, scratch_path(spark, "index"))
+        n_buckets = files_worth_writing(spark, lines.count())
+        index = LineIndex(spark, scratch_path(spark, "index"), n_buckets=n_buckets)
         runs = [index.add(n, lines.where(F.col("batch") == n)) for n in range(n_batches)]
         drops = store(_places_to_drop(lines, stack(runs)), drops_path)
     return _without_lines(docs, drops)

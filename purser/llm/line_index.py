@@ -69,9 +69,9 @@ class LineIndex:
         folder = self._runs.finished()[run.name]
         return read_buckets(self._spark, folder, _RUN_SCHEMA, "line_hash", self._n_buckets)
 
-    def _write(self, run: Run, rows: DataFrame) -> None:
+    def _write(self, run: Run, rows: DataFrame, *, shuffle: bool = True) -> None:
         with self._runs.attempt(run.name) as folder:
-            write_buckets(rows, folder, "line_hash", self._n_buckets)
+            write_buckets(rows, folder, "line_hash", self._n_buckets, shuffle=shuffle)
 
     def _compact(self) -> None:
         level = 0
@@ -86,8 +86,9 @@ class LineIndex:
         Aggregating first leaves one row per task of a line that very many documents share.
         """
         fresh = lines.groupBy("line_hash").agg(F.min("doc_id").alias("doc_id"))
-        fresh = fresh.repartition(self._n_buckets, "line_hash")
-        for run in self.live_runs():
+        if runs := self.live_runs():
+            fresh = fresh.repartition(self._n_buckets, "line_hash")
+        for run in runs:
             fresh = fresh.join(self.read(run).hint("merge"), "line_hash", "left_anti")
         return fresh
 
@@ -101,5 +102,6 @@ class LineIndex:
         run = Run(0, batch, batch)
         if batch == self.n_batches:
             self._compact()
-            self._write(run, self.unseen(lines))
+            # What comes out of a join with the runs is in their buckets already.
+            self._write(run, self.unseen(lines), shuffle=batch == 0)
         return self.read(run)

@@ -67,6 +67,7 @@ def test_batches_across_restarts_and_compactions(spark, tmp_path):
         found += results_of(drop_seen_lines(table(spark, docs[6 * batch :][:6]), index, batch))
     assert found == by_hand(docs)
     assert index.live_runs() == [Run(2, 0, 3), Run(0, 4, 4)]
+    assert all(len(index.read(run).inputFiles()) <= 3 for run in (Run(2, 0, 3), Run(0, 1, 1)))
 
     repeated = results_of(drop_seen_lines(table(spark, docs[6:12]), index, 1))
     assert repeated <= found and index.n_batches == 5
