@@ -47,19 +47,20 @@ def parse_lines(
     * ``no_id``: an empty ``key`` field.
     """
     has_shape = F.col("_intact") & F.array_size("_fields").eqNullSafe(n_fields)
-    picked = F.transform(positions, lambda position: F.get("_fields", position))
-    texts = F.when(has_shape, F.transform(picked, lambda field: csv_fields.unquote(field)))
-    split = _with_once(_with_fields(lines), "_texts", texts)
+    picked = F.array(*(F.get("_fields", positions[number]) for number in range(len(columns))))
+    split = _with_once(_with_fields(lines), "_picked", F.when(has_shape, picked))
+    unquoted = (csv_fields.unquote(F.col("_picked")[number]) for number in range(len(columns)))
+    split = _with_once(split, "_texts", F.array(*unquoted))
 
     text = {name: F.col("_texts")[number] for number, name in enumerate(columns)}
     values = (csv_fields.typed(text[name], kind).alias(name) for name, kind in columns.items())
     parsed, record = _with_once(split, "_record", F.struct(*values)), F.col("_record")
     numbers = (name for name, kind in columns.items() if kind != "string")
     unreadable = ((text[name] != "") & record[name].isNull() for name in numbers)
-    is_skipped = (F.col("line_no") == 1) | (F.col("_text") == "")
+    is_skipped = (F.col("line_no") == 1) | F.col("line_text").isin("", "\r")
     reason = (
         F.when(is_skipped, None)
-        .when(F.col("_texts").isNull(), "shape")
+        .when(F.col("_picked").isNull(), "shape")
         .when(reduce(or_, unreadable, F.lit(False)), "number")
         .when(record[key].isNull(), "no_id")
     )
