@@ -25,6 +25,7 @@ _ALPHABETS = {
     "d": string.digits,
     "l": string.ascii_lowercase,
     "U": string.ascii_uppercase,
+    "L": string.ascii_letters,
     "h": "0123456789abcdef",
     "K": string.ascii_uppercase + string.digits,
     "k": string.ascii_letters + string.digits,
@@ -72,7 +73,8 @@ _ENTITIES = {
     "secret": [
         '<token|TOKEN|secret|api_key|password><=| = |: >"«<{h32}|{h40}|{k12-40}{d1}|{K30}{d1}>»"',
         "<password|PASSWORD|passwd|pwd|token|key><=|: >«<{h12-24}{d1}|{k4-10}{d1}{k3-10}>»",
-        "«<AKIA{K7}{d1}{K8}|ghp_{k35}{d1}|sk-{k31}{d1}>»",
+        '<password|PASSWORD|passwd|pwd|token|secret><=«<{l8-20}|{L8-32}>»| = "«{L8-32}»">',
+        "«<AKIA<{K16}|{U16}>|ghp_<{k36}|{L36}>|sk-<{k32}|{L32}>>»",
     ],
     "ssn": [
         "<|SSN |social security number >«{d3}-{d2}-{d4}»",
@@ -91,6 +93,7 @@ _HARMLESS = [
     "<commit|sha|checksum|revision> <{h7}|{h32}|{h40}>{d1}",
     "{d1-3}<,|> {d1-3}<,|> {d1-3}<| {d1-3} {d1-3}>",
     "<@{l4-9}|{U1-3}{d1-3}|{l2-7}{d1-2}|[{d1-2}]|({d1-4})|the dot {l2-6}|Dear <Sir|Customer>>",
+    "<{U2-9} {U14-24} {d1-4}|{l3-7}_key=<{l2-6}|None>|token = <None|{l3-6}({l1-5})>>",
     "https://{l4-9}." + _DOMAIN + "/{l3-8}/{d1-6}",
 ]
 

@@ -1,8 +1,9 @@
 """The segments of a text that could be personal data, and their features.
 
 A candidate is a run of at most ``MAX_TOKENS`` tokens on one line that holds an anchor: a digit, an
-at sign, a spelled-out "dot", or a capital after a form of address. Everything else is outside any
-entity, which is what makes it affordable to decode whole corpora.
+at sign, a spelled-out "dot", a capital after a form of address, a well-known prefix of access keys,
+or the value given to a credential. Everything else is outside any entity, which is what makes it
+affordable to decode whole corpora.
 """
 
 import re
@@ -22,7 +23,9 @@ N_FEATURES = 2**15
 # The anchor is the last character of a match.
 ANCHOR = (
     r"[0-9@]|[ (\[]dot[ )\]][A-Za-z ]"
-    r"|(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra|Dear|name is|[Nn]ame:)\.? [A-Z]"
+    r"|(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra|Dear|name is|[Nn]ame:)\.? [A-ZÀ-ÖØ-Þ]"
+    r"|(?:AKIA|ghp_|sk-)[A-Za-z]{16}"
+    r'|(?:password|PASSWORD|passwd|pwd|token|TOKEN|secret|key)(?: ?= ?"?|: ")[A-Za-z]'
 )
 
 _ANCHOR = re.compile(ANCHOR)
