@@ -6,11 +6,12 @@ probe is found by measuring recall against brute force, so it adapts to how hard
 
 Buckets are gathered into cells of about one task's size, and a query travels once to each cell in
 which it probes. A crowded cell is cut into parts on both sides, so no task grows with the data.
+Of equal vectors only those that can win the tie are compared, so copies cost linear work.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from purser.llm.vectors import (
     Probes,
     Vectors,
     as_lists,
+    contenders,
     exact_neighbours,
     merge_shortlists,
     rerank,
@@ -198,7 +200,11 @@ class NeighbourIndex:
         if k < 1:
             raise ValueError("k must be at least 1")
         asking = stage(usable_vectors(queries), "queries")
-        n_probes = min(n_probes or self.calibrate(asking, k)[0], self._n_buckets)
+        index = replace(self, rows=stage(contenders(self.rows, k), "contenders"))
+        return index._search(asking, k, n_probes or index.calibrate(asking, k)[0])
+
+    def _search(self, asking: DataFrame, k: int, n_probes: int) -> DataFrame:
+        n_probes = min(n_probes, self._n_buckets)
         found = self._probe(asking, k, n_probes)
         if n_probes == self._n_buckets:
             return found
@@ -209,7 +215,7 @@ class NeighbourIndex:
             return found
         wider = self._n_buckets if self.n_rows <= k else 8 * n_probes
         return found.join(served, "query_id", "left_semi").union(
-            self.search(unserved, k, n_probes=wider)
+            self._search(stage(unserved, "queries"), k, wider)
         )
 
 

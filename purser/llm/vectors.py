@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -28,6 +28,18 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     return embeddings.where(is_usable).select(vec_id, "embedding").distinct()
 
 
+def contenders(rows: DataFrame, k: int) -> DataFrame:
+    """The rows that can be among the ``k`` best of some query.
+
+    Equal vectors tie for every query, and ties go to the smaller id. So no copy after the first
+    ``k + 1`` is ever returned, even to a query that is one of them. Spark applies such a limit in
+    every task before it shuffles, so a huge group of copies does not meet in one task.
+    """
+    copies = Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy("vec_id")
+    numbered = rows.withColumn("_copy", F.row_number().over(copies))
+    return numbered.where(F.col("_copy") <= k + 1).drop("_copy")
+
+
 def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of(lengths), values)
 

@@ -6,9 +6,10 @@ import pytest
 from purser.llm.cross_polytope import CrossPolytopeHash, hadamard
 from purser.llm.neighbours import NeighbourIndex
 from purser.llm.queries import nearest_embeddings, read_table
+from purser.llm.vectors import contenders
 from purser.sources.tables import small_table
 from tests.llm.corpus import with_clashes
-from tests.support import AS_IF_LARGE, session_settings
+from tests.support import AS_IF_LARGE, physical_plan, session_settings
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>"
 
@@ -74,6 +75,19 @@ def test_recall_with_a_crowd_of_copies(spark, spread_of_lengths):
         assert [vec_id for vec_id, _ in lists[60]] == list(range(0, 30, 3))
 
 
+def test_copies_that_lose_every_tie_are_not_compared_and_no_result_changes(spark):
+    vectors = {n: [[2.0, 1.0], [1.0, 2.0], [n / 50, -1.0]][n % 3] for n in range(90)}
+    rows = small_table(spark, vectors.items(), EMBEDDINGS).repartition(4)
+    compared = contenders(rows, 5)
+    assert {row.vec_id for row in compared.collect()} == {*range(18), *range(2, 90, 3)}
+    assert "row_number(), 6, Partial" in physical_plan(compared)
+
+    index = NeighbourIndex.build(rows, n_tables=1)
+    lists = lists_of(index.search(rows, 5, n_probes=2**index.hashes.n_bits))
+    assert index.rows.count() == 90
+    assert lists == {vec_id: brute_force(vectors, vec_id, 5) for vec_id in vectors}
+
+
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = {0: [1, 2, 3], 1: [-1, -2, -3], 2: [1], 3: [1, 0, 0], 4: [0, 1e-200]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
