@@ -180,7 +180,7 @@ class NeighbourIndex:
             lists = rerank(Vectors.of(visits, dimension), Vectors.of(entries, dimension), probes, k)
             return pa.Table.from_batches(lists, SHORTLISTS)
 
-        path = scratch_path(queries.sparkSession, "neighbours")
+        path = scratch_path(queries.sparkSession, "found")
         with scratch_scope():
             entries, visits = self._entries(), self._visits(queries, n_probes)
             crowded = self._crowded_cells(entries, visits)
@@ -199,9 +199,11 @@ class NeighbourIndex:
         """
         if k < 1:
             raise ValueError("k must be at least 1")
-        asking = stage(usable_vectors(queries), "queries")
-        index = replace(self, rows=stage(contenders(self.rows, k), "contenders"))
-        return index._search(asking, k, n_probes or index.calibrate(asking, k)[0])
+        path = scratch_path(queries.sparkSession, "neighbours")
+        with scratch_scope():
+            asking = stage(usable_vectors(queries), "queries")
+            index = replace(self, rows=stage(contenders(self.rows, k), "contenders"))
+            return store(index._search(asking, k, n_probes or index.calibrate(asking, k)[0]), path)
 
     def _search(self, asking: DataFrame, k: int, n_probes: int) -> DataFrame:
         n_probes = min(n_probes, self._n_buckets)
