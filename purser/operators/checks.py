@@ -5,11 +5,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from purser.sources.scratch import stage
+
 
 def _passes(checks: Mapping[str, Column]) -> Column:
     return F.coalesce(*checks.values()).isNull()
 
 
+def _problems(checks: Mapping[str, Column]) -> Column:
+    results = [
+        F.struct(F.lit(name).alias("column_name"), check.alias("problem"))
+        for name, check in checks.items()
+    ]
+    return F.filter(F.array(*results), lambda result: result["problem"].isNotNull())
+
+
 def passing(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
     """The rows without a problem."""
     return rows.where(_passes(checks))
@@ -17,12 +27,22 @@ def passing(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
 
 def failing(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
     """All other rows, with ``problems``: an array of ``column_name, problem``."""
-    results = [
-        F.struct(F.lit(name).alias("column_name"), check.alias("problem"))
-        for name, check in checks.items()
-    ]
-    problems = F.filter(F.array(*results), lambda result: result["problem"].isNotNull())
-    return rows.where(~_passes(checks)).withColumn("problems", problems)
+    return rows.where(~_passes(checks)).withColumn("problems", _problems(checks))
+
+
+def quarantine_failing(
+    rows: DataFrame, checks: Mapping[str, Column], path: str, keep: Sequence[str]
+) -> DataFrame:
+    """Write the ``failing`` rows to a new folder, and return the columns ``keep`` of the others.
+
+    The rows are computed once, into a scratch table in which only the failing ones are whole.
+    """
+    judged = rows.withColumn("_passes", _passes(checks))
+    whole = F.when(~F.col("_passes"), F.struct(*rows.columns))
+    stored = stage(judged.select(*keep, "_passes", whole.alias("_whole")), "checked")
+    failed = stored.where(~F.col("_passes")).select("_whole.*")
+    failed.withColumn("problems", _problems(checks)).write.parquet(path)
+    return stored.where("_passes").select(*keep)
 
 
 def findings(rows: DataFrame, checks: Mapping[str, Column], keep: Sequence[str]) -> DataFrame:

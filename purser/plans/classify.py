@@ -1,13 +1,13 @@
 """The whole job: from raw passenger lists to a CSV file of predicted labels."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.learning.forest import ForestSetting
 from purser.learning.search import DEFAULT_GRID, cross_validate
-from purser.operators.checks import failing, passing
+from purser.operators.checks import quarantine_failing
 from purser.operators.metrics import area_and_accuracy
 from purser.operators.split import TRAIN, subset_by_key
 from purser.passengers import features
@@ -19,7 +19,7 @@ from purser.passengers.tables import KEY, LABEL, read_table
 from purser.plans.profiling import sorted_fare_profile
 from purser.sources.csv import read_csv, write_csv
 from purser.sources.files import require_absent
-from purser.sources.scratch import scratch_path, stage
+from purser.sources.scratch import scratch_path
 
 REPORTS = ("fare_profile", "search", "parameters", "quality")
 
@@ -59,16 +59,16 @@ def classify_lines(
     loaded = LoadedManifests.write(lines, f"{out_dir}/manifests")
     report("fare_profile", sorted_fare_profile(loaded.table(LABELLED)))
     pipeline = FeaturePipeline.fit(loaded.table(LABELLED))
-    labelled = pipeline.prepare(loaded.table(LABELLED), LABELLED)
-    unlabelled = pipeline.prepare(loaded.table(UNLABELLED), UNLABELLED)
 
-    to_score = features.input_problems()
-    to_learn = to_score | features.label_problems()
-    failing(labelled, to_learn).write.parquet(f"{out_dir}/unusable/{LABELLED}")
-    failing(unlabelled, to_score).write.parquet(f"{out_dir}/unusable/{UNLABELLED}")
+    def usable(dataset: str, checks: Mapping[str, Column], *keep: str) -> DataFrame:
+        prepared = pipeline.prepare(loaded.table(dataset), dataset)
+        columns = [*keep, *pipeline.layout.columns]
+        return quarantine_failing(prepared, checks, f"{out_dir}/unusable/{dataset}", columns)
 
-    usable = passing(labelled, to_learn).withColumn("subset", subset_by_key(KEY))
-    examples = stage(usable.select(KEY, LABEL, "subset", *pipeline.layout.columns), "examples")
+    labelled = usable(LABELLED, features.input_problems() | features.label_problems(), KEY, LABEL)
+    unlabelled = usable(UNLABELLED, features.input_problems(), KEY)
+
+    examples = labelled.withColumn("subset", subset_by_key(KEY))
     search = cross_validate(
         examples.where(F.col("subset") == TRAIN),
         pipeline.layout,
@@ -84,7 +84,7 @@ def classify_lines(
     scores = forest.scores_for_metrics(examples, LABEL, ["subset"])
     report("quality", area_and_accuracy(scores, ["subset"]))
 
-    predictions = with_predicted_label(forest.score(passing(unlabelled, to_score), [KEY]))
+    predictions = with_predicted_label(forest.score(unlabelled, [KEY]))
     return write_predictions(predictions, f"{out_dir}/predictions", single_file=single_file)
 
 
