@@ -49,14 +49,17 @@ def parse_lines(
     has_shape = F.col("_intact") & F.array_size("_fields").eqNullSafe(n_fields)
     picked = F.array(*(F.get("_fields", positions[number]) for number in range(len(columns))))
     split = _with_once(_with_fields(lines), "_picked", F.when(has_shape, picked))
-    unquoted = (csv_fields.unquote(F.col("_picked")[number]) for number in range(len(columns)))
-    split = _with_once(split, "_texts", F.array(*unquoted))
-
-    text = {name: F.col("_texts")[number] for number, name in enumerate(columns)}
-    values = (csv_fields.typed(text[name], kind).alias(name) for name, kind in columns.items())
-    parsed, record = _with_once(split, "_record", F.struct(*values)), F.col("_record")
-    numbers = (name for name, kind in columns.items() if kind != "string")
-    unreadable = ((text[name] != "") & record[name].isNull() for name in numbers)
+    unquoted = {name: csv_fields.unquote(F.col("_picked")[n]) for n, name in enumerate(columns)}
+
+    # Only the fields behind the verdict go through generators, so Spark can prune all others.
+    judged = [name for name, kind in columns.items() if kind != "string" or name == key]
+    split = _with_once(split, "_texts", F.array(*(unquoted[name] for name in judged)))
+    text = unquoted | {name: F.col("_texts")[number] for number, name in enumerate(judged)}
+    typed = {name: csv_fields.typed(text[name], kind).alias(name) for name, kind in columns.items()}
+    parsed = _with_once(split, "_record", F.struct(*(typed[name] for name in judged)))
+    record = F.col("_record")
+    values = typed | {name: record[name].alias(name) for name in judged}
+    unreadable = ((text[name] != "") & record[name].isNull() for name in judged)
     is_skipped = (F.col("line_no") == 1) | F.col("line_text").isin("", "\r")
     reason = (
         F.when(is_skipped, None)
@@ -65,7 +68,7 @@ def parse_lines(
         .when(record[key].isNull(), "no_id")
     )
     verdict = [is_skipped.alias("is_skipped"), reason.alias("reason")]
-    return parsed.select(*lines.columns, "_record.*", *verdict)
+    return parsed.select(*lines.columns, *values.values(), *verdict)
 
 
 def read_headers(lines: DataFrame, names: Sequence[Collection[str]]) -> DataFrame:
