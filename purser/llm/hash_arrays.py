@@ -97,8 +97,10 @@ def _code_type(n_rows: int) -> str:
     return "<u2" if n_rows <= 2**16 else "<u4"
 
 
-def write_shard(folder: str, shard: int, fingerprints: np.ndarray, sums: np.ndarray) -> str:
-    """Write the result of ``total_sums`` to a new file in the folder, and return its name."""
+def write_shard(
+    folder: str, shard: int, fingerprints: np.ndarray, sums: np.ndarray
+) -> tuple[str, int]:
+    """Write the result of ``total_sums`` to a new file in the folder; return its name and size."""
     row_hashes = np.zeros(len(sums), np.uint64)
     for column in sums.T:
         row_hashes = combine(row_hashes, column.astype(np.uint64))
@@ -118,7 +120,7 @@ def write_shard(folder: str, shard: int, fingerprints: np.ndarray, sums: np.ndar
     with create_file(f"{folder}/{name}") as sink:
         for section in sections:
             sink.write(section.tobytes())
-    return name
+    return name, sum(section.nbytes for section in sections)
 
 
 class _Shard:
@@ -160,6 +162,9 @@ class HashArrays:
     files: Sequence[str | None]
     n_columns: int
 
+    def shards_of(self, hashes: np.ndarray) -> np.ndarray:
+        return _split(hashes, len(self.files))[0].astype(np.int32)
+
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """The sums of the hashes, one array per column; zeros for a hash that is absent.
 

@@ -10,7 +10,8 @@ Orders are counted from the highest down, in one pass each. An occurrence of an
 adds 1 in all. Every statistic is thus a plain sum: no words are shuffled, and no task has to gather
 the followers of a frequent context.
 
-The model takes about as many bytes as its training text. Scoring shuffles nothing.
+The model takes about as many bytes as its training text. While every worker can map all of it,
+scoring shuffles nothing. Beyond that, n-grams are sent to the workers that map their shards.
 """
 
 import math
@@ -28,6 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from purser.llm import hash_arrays
 from purser.llm.columns import text_or_empty, with_fields
 from purser.llm.hash_arrays import HashArrays
+from purser.llm.routing import Finder, with_routed_measures
 from purser.llm.workers import offsets_of, places_in_runs, ship_library, text_slices
 from purser.session import session_defaults
 from purser.sources.files import qualified, read_json, require_absent, write_json
@@ -36,6 +38,8 @@ from purser.sources.files import qualified, read_json, require_absent, write_jso
 _START, _END = (xxhash.xxh3_64_intdigest(mark) for mark in (b" start", b" end"))
 _TEXT_BYTES_PER_SHARD = 12 * 2**20
 
+MAX_MAPPED_BYTES = 8 * 2**30
+
 # Otherwise each order's shuffle files stay on the executors until they are garbage collected.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -43,6 +47,7 @@ _SHARD_SUMMARY = pa.schema(
     {
         "shard": pa.int32(),
         "file": pa.string(),
+        "n_bytes": pa.int64(),
         "n_occurrences": pa.int64(),
         "adjusted_total": pa.int64(),
         "counts_of_counts": pa.list_(pa.int64()),
@@ -99,15 +104,13 @@ class _Level:
     order: int
     is_highest: bool
     files: list[str | None]
+    n_bytes: int
     n_occurrences: int
     adjusted_total: int
     counts_of_counts: list[int]
 
-    def lookup(self, path: str, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Counts, adjusted counts, and below the highest order the four context statistics."""
-        table = HashArrays(f"{path}/order-{self.order}", self.files, 1 if self.is_highest else 6)
-        sums = table.lookup(ngrams)
-        return sums[0], _adjusted(sums), sums[2:]
+    def table(self, path: str) -> HashArrays:
+        return HashArrays(f"{path}/order-{self.order}", self.files, 1 if self.is_highest else 6)
 
     def discounts(self) -> np.ndarray:
         """What is taken from adjusted counts of 0, 1, 2 and more.
@@ -129,6 +132,11 @@ def _adjusted(sums: np.ndarray) -> np.ndarray:
     return sums[min(1, len(sums) - 1)]
 
 
+def _statistics(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counts, adjusted counts, and below the highest order the four context statistics."""
+    return sums[0], _adjusted(sums), sums[2:]
+
+
 def _contributions(
     tokens: _Tokens, order: int, path: str, above: _Level | None
 ) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -137,7 +145,7 @@ def _contributions(
     is_whole, is_predicted = tokens.places >= order - 1, tokens.places > 0
     columns = [is_predicted[is_whole]]
     if above:
-        count, adjusted, _ = above.lookup(path, ngrams[order])
+        count, adjusted, _ = _statistics(above.table(path).lookup(ngrams[order]))
         has_word_before = tokens.places >= order
         share = has_word_before / np.maximum(count, 1)
         # Nothing precedes a start mark, so n-grams that begin with it keep their plain counts.
@@ -161,9 +169,11 @@ def _count_level(
         shard = blocks["shard"][0].as_py()
         fingerprints, sums = hash_arrays.total_sums(blocks)
         adjusted = _adjusted(sums.T).astype(np.int64)
+        file, n_bytes = hash_arrays.write_shard(f"{path}/order-{order}", shard, fingerprints, sums)
         summary = {
             "shard": shard,
-            "file": hash_arrays.write_shard(f"{path}/order-{order}", shard, fingerprints, sums),
+            "file": file,
+            "n_bytes": n_bytes,
             "n_occurrences": int(sums[:, 0].sum()),
             "adjusted_total": int(adjusted.sum()),
             "counts_of_counts": np.bincount(np.minimum(adjusted, 5), minlength=6)[1:].tolist(),
@@ -179,6 +189,7 @@ def _count_level(
         order=order,
         is_highest=above is None,
         files=[files.get(number) for number in range(n_shards)],
+        n_bytes=sum(shard.n_bytes for shard in shards),
         n_occurrences=sum(shard.n_occurrences for shard in shards),
         adjusted_total=sum(shard.adjusted_total for shard in shards),
         counts_of_counts=[sum(shard.counts_of_counts[n] for shard in shards) for n in range(5)],
@@ -222,6 +233,10 @@ class LanguageModel:
         levels = [_Level(**level) for level in read_json(spark, f"{path}/model.json")]
         return cls(qualified(spark, path), levels)
 
+    @property
+    def n_bytes(self) -> int:
+        return sum(level.n_bytes for level in self.levels)
+
     @property
     def n_training_tokens(self) -> int:
         return self.levels[0].n_occurrences
@@ -231,14 +246,16 @@ class LanguageModel:
         """The different training tokens, the end mark included."""
         return sum(self.levels[0].counts_of_counts)
 
-    def _probabilities(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
+    def _probabilities(
+        self, tokens: _Tokens, finders: Sequence[Finder]
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Each token's probability after the tokens before it, and its count in training."""
         probability = np.full(len(tokens.places), 1 / (self.vocabulary_size + 1))
         once, twice, *more = self.levels[0].counts_of_counts
         total = self.levels[0].adjusted_total
         reserved = self.levels[0].discounts()[1:] @ [once, twice, sum(more)]
-        for level, ngrams in zip(self.levels, tokens.ngrams(len(self.levels))):
-            count, adjusted, context = level.lookup(self.path, ngrams)
+        for level, find, ngrams in zip(self.levels, finders, tokens.ngrams(len(self.levels))):
+            count, adjusted, context = _statistics(find(ngrams))
             discounted = adjusted - level.discounts()[np.minimum(adjusted, 3).astype(np.intp)]
             np.divide(discounted + reserved * probability, total, out=probability, where=total > 0)
             if level.order == 1:
@@ -249,25 +266,37 @@ class LanguageModel:
                 reserved = np.roll(sum(discount * n for discount, n in taken), 1)
         return probability, word_counts
 
-    def _score_texts(self, texts: pa.Array) -> pa.StructArray:
+    def _ngrams(self, texts: pa.Array) -> list[np.ndarray]:
+        return _Tokens(texts).ngrams(len(self.levels))
+
+    def _score_texts(self, texts: pa.Array, finders: Sequence[Finder]) -> pa.StructArray:
         tokens = _Tokens(texts)
-        probability, counts = self._probabilities(tokens)
+        probability, counts = self._probabilities(tokens, finders)
         add_one = (counts + 1) / (self.n_training_tokens + self.vocabulary_size + 1)
         per_token = (1, counts > 0, np.log10(add_one), np.log10(probability))
         return pa.StructArray.from_arrays(list(map(tokens.sum_by_text, per_token)), _SCORES.names)
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, *, max_mapped_bytes: int = MAX_MAPPED_BYTES) -> DataFrame:
         """Add each whole text's log10 probability ``score`` and its ``perplexity`` per token.
 
         Also added are ``n_tokens``, the words and the end mark; ``n_known``, those seen in
         training; and as a yardstick ``unigram_score``, by word counts with one added to each. A
         null or empty text is just the end mark. Every row is scored on its text alone.
+
+        A model of up to ``max_mapped_bytes`` is mapped whole on every executor. Of a larger one,
+        each maps only some shards and answers for those. The scores are the same.
         """
+        tables = [level.table(self.path) for level in self.levels]
 
         def score_batch(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._score_texts(texts[part]) for part in text_slices(texts)])
+            finders = [table.lookup for table in tables]
+            parts = [self._score_texts(texts[part], finders) for part in text_slices(texts)]
+            return pa.concat_arrays(parts)
 
         ship_library(docs.sparkSession)
-        scores = F.arrow_udf(score_batch, from_arrow_schema(_SCORES))(text_or_empty())
-        perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
-        return with_fields(docs, scores).withColumn("perplexity", perplexity)
+        if self.n_bytes <= max_mapped_bytes:
+            scores = F.arrow_udf(score_batch, from_arrow_schema(_SCORES))(text_or_empty())
+            scored = with_fields(docs, scores)
+        else:
+            scored = with_routed_measures(docs, tables, self._ngrams, self._score_texts, _SCORES)
+        return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))

@@ -26,14 +26,13 @@ from purser.llm.vectors import (
     SHORTLISTS,
     Probes,
     Vectors,
-    as_lists,
     contenders,
     exact_neighbours,
     merge_shortlists,
     rerank,
     usable_vectors,
 )
-from purser.llm.workers import bounded_slices, ship_library
+from purser.llm.workers import as_lists, bounded_slices, ship_library
 from purser.operators.joins import join_strategy, lookup
 from purser.operators.partitions import for_storing
 from purser.sources.scratch import scratch_path, scratch_scope, stage

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from purser.llm.workers import bounded_slices, offsets_of, places_in_runs, ship_library
+from purser.llm.workers import as_lists, bounded_slices, offsets_of, places_in_runs, ship_library
 
 SHORTLISTS = pa.schema(
     {"query_id": pa.int64(), "vec_ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())}
@@ -40,10 +40,6 @@ def contenders(rows: DataFrame, k: int) -> DataFrame:
     return numbered.where(F.col("_copy") <= k + 1).drop("_copy")
 
 
-def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(offsets_of(lengths), values)
-
-
 class Vectors(NamedTuple):
     ids: np.ndarray
     matrix: np.ndarray
