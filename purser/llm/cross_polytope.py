@@ -57,9 +57,11 @@ class CrossPolytopeHash:
     def buckets(self, vectors: np.ndarray, table: int, n_probes: int = 1) -> np.ndarray:
         """Each vector's most promising buckets in a table, from its own bucket on.
 
-        Buckets are ranked by the sum of the vector's inner products with their vertices.
+        Buckets are ranked by the sum of the vector's inner products with their vertices. A vector
+        of zeros is equally near to all, and is hashed like one of ones.
         """
-        scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+        largest = np.abs(vectors).max(axis=1, keepdims=True)
+        scaled = np.divide(vectors, largest, out=np.ones_like(vectors), where=largest > 0)
         units = np.ascontiguousarray(scaled.T / np.linalg.norm(scaled, axis=1), np.float32)
         buckets, scores = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1))
         for nearness in self._nearness(units, table):

@@ -11,11 +11,11 @@ Of equal vectors only those that can win the tie are compared, so copies cost li
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,6 +35,7 @@ from purser.llm.vectors import (
 from purser.llm.workers import as_lists, bounded_slices, ship_library
 from purser.operators.joins import join_strategy, lookup
 from purser.operators.partitions import for_storing
+from purser.sources.files import read_json, require_absent, write_json
 from purser.sources.scratch import scratch_path, scratch_scope, stage
 from purser.sources.tables import store
 
@@ -58,6 +59,7 @@ class NeighbourIndex:
     def build(
         cls,
         embeddings: DataFrame,
+        path: str | None = None,
         *,
         n_tables: int = 16,
         bucket_rows: int = 128,
@@ -68,11 +70,13 @@ class NeighbourIndex:
 
         A row takes no part if its id is null, or its vector is null, zero, or has a component that
         is null or not finite. Exactly repeated rows count once, shorter vectors are filled up with
-        zeros, and other columns are ignored.
+        zeros, and other columns are ignored. The index goes to the new folder ``path``, from where
+        other applications can ``load`` it, or else to scratch space.
         """
         spark = embeddings.sparkSession
+        path = path or scratch_path(spark, "index")
+        require_absent(spark, path)
         ship_library(spark)
-        path = scratch_path(spark, "index")
         with scratch_scope():
             vectors = stage(usable_vectors(embeddings), "vectors")
             n_rows, longest = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
@@ -88,7 +92,16 @@ class NeighbourIndex:
                     yield batch.append_column("buckets", lists)
 
             entered = vectors.mapInArrow(enter, _widened(vectors, "buckets array<bigint>"))
-            return cls(store(entered, path), n_rows, hashes, cell_rows)
+            rows = store(entered, f"{path}/rows")
+        described = {"n_rows": n_rows, "hashes": asdict(hashes), "cell_rows": cell_rows}
+        write_json(spark, f"{path}/index.json", described)
+        return cls(rows, n_rows, hashes, cell_rows)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "NeighbourIndex":
+        saved = read_json(spark, f"{path}/index.json")
+        hashes = CrossPolytopeHash(**saved["hashes"])
+        return cls(spark.read.parquet(f"{path}/rows"), **saved | {"hashes": hashes})
 
     @property
     def _n_buckets(self) -> int:

@@ -97,6 +97,23 @@ def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     assert lists == {vec_id: brute_force(usable, vec_id, 20) for vec_id in usable}
 
 
+def test_a_stored_index_answers_queries_from_another_table(spark, tmp_path):
+    chance = np.random.default_rng(2)
+    vectors = dict(enumerate(chance.normal(size=(200, 4)).tolist()))
+    rows = small_table(spark, vectors.items(), EMBEDDINGS)
+    built = NeighbourIndex.build(rows, f"{tmp_path}/index", n_tables=2, bucket_rows=8, seed=5)
+    index = NeighbourIndex.load(spark, f"{tmp_path}/index")
+    assert (index.n_rows, index.hashes, index.cell_rows) == (200, built.hashes, built.cell_rows)
+
+    # The last query lies wholly outside the dimensions of the index, so all rows tie for it.
+    queries = {1000: [1.0, -2.0], 1001: [0.5, 1.0, 0.0, -1.0, 9.0], 1002: [0.0] * 4 + [1.0]}
+    asking = small_table(spark, queries.items(), EMBEDDINGS)
+    lists = lists_of(index.search(asking, 3, n_probes=2**index.hashes.n_bits))
+    assert lists == {n: brute_force(vectors | {n: own}, n, 3) for n, own in queries.items()}
+    with pytest.raises(FileExistsError):
+        NeighbourIndex.build(rows, f"{tmp_path}/index")
+
+
 @pytest.mark.parametrize("records", [[], [(0, [1.0])]])
 def test_nothing_to_find(spark, records):
     rows = small_table(spark, records, EMBEDDINGS)
