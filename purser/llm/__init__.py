@@ -17,5 +17,5 @@ pass through, and a column that the operator adds replaces an input column of th
 ``neighbours``      Search embeddings for the largest inner products
 ==================  ====================================================================
 
-``queries`` applies each of them to the tables of a data folder.
+``cli`` offers each of them as a command, and ``queries`` applies each to a whole data folder.
 """
