@@ -7,8 +7,8 @@ affordable to decode whole corpora.
 """
 
 import re
-from bisect import bisect_right
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 from zlib import crc32
@@ -33,6 +33,9 @@ _TOKEN = re.compile(r"(?:[0-9A-Fa-f]{1,4}::?){3,7}[0-9A-Fa-f]{1,4}\b|\w+(?:[.@%+
 _CUE_DISTANCE = 4
 _LONGEST_SHAPE = 13
 
+# No token holds a blank, so a passage has many more tokens than a candidate and its cue reach over.
+_PASSAGE = re.compile(r"(?:\S+\s*){1,64}")
+
 
 def anchored_lines(text: str) -> Iterator[tuple[int, str]]:
     """Every line that holds an anchor, with its offset in the text."""
@@ -170,16 +173,35 @@ class Stretch:
             yield Column([first - self._first for first in firsts], np.array(rows, np.intp))
 
 
-def stretches(line: str) -> Iterator[Stretch]:
-    """The parts of a line within reach of an anchor. They can be decoded independently."""
-    tokens = list(_TOKEN.finditer(line))
-    starts = [token.start() for token in tokens]
-    anchors = {bisect_right(starts, found.end() - 1) - 1 for found in _ANCHOR.finditer(line)}
+def _holders(starts: list[int], characters: Iterable[int]) -> set[int]:
+    """Which of some consecutive parts of a line hold any of the characters."""
+    return {bisect_right(starts, character) - 1 for character in characters}
+
+
+def _surroundings(places: set[int], reach: int, n_places: int) -> list[list[int]]:
+    """The first place and the stop of each run of places within reach of the given ones."""
     bounds: list[list[int]] = []
-    for anchor in sorted(anchors):
-        first, stop = max(anchor + 1 - MAX_TOKENS, 0), min(anchor + MAX_TOKENS, len(tokens))
+    for place in sorted(places):
+        first, stop = max(place - reach, 0), min(place + reach + 1, n_places)
         if bounds and first <= bounds[-1][1]:
             bounds[-1][1] = stop
         else:
             bounds.append([first, stop])
-    return (Stretch(tokens, anchors, first, stop) for first, stop in bounds)
+    return bounds
+
+
+def stretches(line: str) -> Iterator[Stretch]:
+    """The parts of a line within reach of an anchor. They can be decoded independently.
+
+    Tokens take some fifty times the memory of their text, so of a long line only the passages
+    around the anchors are cut into tokens, one run of passages at a time.
+    """
+    marks = [found.end() - 1 for found in _ANCHOR.finditer(line)]
+    cuts = [*(passage.start() for passage in _PASSAGE.finditer(line)), len(line)]
+    for passages in _surroundings(_holders(cuts, marks), 1, len(cuts) - 1):
+        start, end = (cuts[number] for number in passages)
+        tokens = list(_TOKEN.finditer(line, start, end))
+        own_marks = marks[bisect_left(marks, start) : bisect_left(marks, end)]
+        anchors = _holders([token.start() for token in tokens], own_marks)
+        for first, stop in _surroundings(anchors, MAX_TOKENS - 1, len(tokens)):
+            yield Stretch(tokens, anchors, first, stop)
