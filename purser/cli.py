@@ -154,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--data-dir", required=True, help="folder with passengers_unlabelled")
     score.add_argument("--model-dir", required=True, help="folder of a saved model")
     score.add_argument("--out-dir", required=True, help="new folder for the CSV files")
-    score.add_argument("--overwrite", action="store_true", help="replace the folder if it exists")
+    score.add_argument("--overwrite", action="store_true", help="replace earlier predictions")
 
     lists = command("score-lists", _score_lists, "score raw CSV lists with a saved model")
     source = lists.add_mutually_exclusive_group(required=True)
@@ -185,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--every", help="streams: keep running at this interval, such as '1 minute'")
     run.add_argument("--files-per-batch", type=int, help="streams: the most files in one batch")
     run.add_argument("--single-file", action="store_true", help="export_csv: write one file")
-    run.add_argument("--overwrite", action="store_true", help="export_csv: replace the folder")
+    run.add_argument("--overwrite", action="store_true", help="export_csv: replace an earlier one")
 
     command("jobs", _list_jobs, "list the jobs")
     return parser

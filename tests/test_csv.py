@@ -22,6 +22,15 @@ SPECIAL_TEXTS = [
 ]
 
 
+@pytest.mark.parametrize("name", ["notes.txt", "list.csv", "part-0.parquet", ".profile", "_mine"])
+def test_overwriting_spares_whatever_is_not_an_earlier_export(spark, data_dir, tmp_path, name):
+    (tmp_path / name).write_text("precious")
+    for target in (tmp_path, tmp_path / name):
+        with pytest.raises(FileExistsError, match=name):
+            export_csv(spark, data_dir, str(target), overwrite=True)
+    assert [file.read_text() for file in tmp_path.iterdir()] == ["precious"]
+
+
 def test_reads_doubled_quotes_and_infers_types(spark, tmp_path):
     # Made-up names.
     lines = [
