@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,12 @@ from purser.sources.tables import store
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
+@cache
+def _private_folder() -> tempfile.TemporaryDirectory:
+    """Room for sessions on one machine, which only this user can read and which goes at exit."""
+    return tempfile.TemporaryDirectory(prefix="purser-", ignore_cleanup_errors=True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -20,8 +27,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="purser-"))
-    return context.getCheckpointDir()
+    return f"file:{_private_folder().name}"
 
 
 @contextmanager

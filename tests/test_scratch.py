@@ -1,3 +1,6 @@
+import os
+import subprocess
+import sys
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -26,6 +29,28 @@ def test_a_scope_frees_what_it_and_its_threads_took_and_nothing_else(spark):
     assert stage(earlier, "later").count() == 3
 
 
+LOCAL_APPLICATION = """
+from purser.session import session_builder
+from purser.sources.scratch import stage
+
+spark = session_builder("local").master("local[1]").config("spark.ui.enabled", False).getOrCreate()
+print(stage(spark.range(3), "numbers").inputFiles()[0], spark.sparkContext.getCheckpointDir())
+"""
+
+
+def test_a_local_application_without_a_shared_folder_leaves_nothing_behind(tmp_path):
+    printed = subprocess.check_output(
+        [sys.executable, "-c", LOCAL_APPLICATION],
+        cwd=Path(__file__).parents[1],
+        env=os.environ | {"TMPDIR": str(tmp_path), "SPARK_CONF_DIR": str(tmp_path)},
+        text=True,
+        timeout=300,
+    )
+    file, checkpoint_dir = printed.split()[-2:]
+    assert file.startswith(tmp_path.as_uri()) and checkpoint_dir == "None"
+    assert list(tmp_path.glob("purser-*")) == []
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     on_cluster = Mock()
     on_cluster.conf.get.return_value = None
