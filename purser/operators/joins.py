@@ -26,18 +26,18 @@ def _broadcast_threshold(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
-def join_strategy(table: DataFrame, broadcast_bytes: int | None = None) -> str:
+def join_strategy(table: DataFrame) -> str:
     """The join hint that suits the size of a stored table of numbers, texts and numeric arrays.
 
-    It is broadcast if it is within ``broadcast_bytes``, by default the session's
-    ``spark.sql.autoBroadcastJoinThreshold``. It is hashed if each partition's share fits in memory,
-    and otherwise sorted, which can spill. The rows are measured, because Spark's own estimate goes
-    by the Parquet files, which can be far smaller than what they hold.
+    It is broadcast if it is within the session's ``spark.sql.autoBroadcastJoinThreshold``. It is
+    hashed if each partition's share fits in memory, and otherwise sorted, which can spill. The rows
+    are measured, because Spark's own estimate goes by the Parquet files, which can be far smaller
+    than what they hold.
     """
     spark = table.sparkSession
     row_bytes = sum(map(_field_bytes, table.schema), F.lit(_WORD_BYTES))
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    if size <= (broadcast_bytes or _broadcast_threshold(spark)):
+    if size <= _broadcast_threshold(spark):
         return BROADCAST
     fits_by_partition = size <= _HASHED_PARTITION_BYTES * shuffle_partitions(spark)
     return "shuffle_hash" if fits_by_partition else "merge"
