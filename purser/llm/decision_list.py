@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 # Each bin of a histogram ends 2% above its start, so that 116 bins cover a power of ten.
 _BIN_RATIO = 1.02
 
+# One example may be a slip of the labeller. A share instead of a count would lose rare kinds.
+_FEWEST_POSITIVES = 2
+
 
 class Condition(NamedTuple):
     feature: str
@@ -154,21 +157,19 @@ def learn_rules(
     max_rules: int = 12,
     max_conditions: int = 4,
     min_precision: float = 0.8,
-    min_support: float = 0.002,
 ) -> list[Rule]:
     """Rules that pick out the positive examples, in the order in which to try them.
 
     ``examples`` is a stored table with the booleans ``is_positive`` and ``is_for_pruning`` and the
     features, which are doubles, neither null nor negative. Learning ends with the first rule that
-    is less precise than ``min_precision``, or whose positives are fewer than two or than
-    ``min_support`` of all examples. Without examples of both labels there are no rules.
+    is less precise than ``min_precision``, or that covers only a single positive, however many
+    examples there are. Without examples of both labels there are no rules.
     """
     columns = {name: F.col(name) for name in features}
-    fewest_positives = max(2, min_support * examples.count())
     rules: list[Rule] = []
     while len(rules) < max_rules and (rule := _prune(_grow(examples, columns, max_conditions))):
         n_covered = rule.n_positive + rule.n_negative
-        if rule.n_positive < max(fewest_positives, min_precision * n_covered):
+        if rule.n_positive < max(_FEWEST_POSITIVES, min_precision * n_covered):
             break
         rules.append(rule)
         examples = examples.where(~rule.holds(columns))

@@ -90,6 +90,22 @@ def test_learned_rules_reject_unlabelled_junk_and_keep_the_rest(spark, tmp_path)
     assert not re.search("Exchange|Python|Arrow", physical_plan(kept))
 
 
+def test_a_kind_of_junk_in_one_of_a_thousand_documents_gets_its_rule(spark):
+    # The junk is made up for the test: a common kind with symbols, and a rare one that stutters.
+    def text(n):
+        words = [f"w{n}x{place}" for place in range(24)]
+        if n % 1000 == 1:
+            return " ".join(word for word in words[:6] for _ in range(4))
+        return (" " if n % 10 else " #").join(words)
+
+    junk = {n for n in range(12_000) if n % 10 == 0 or n % 1000 == 1}
+    docs = table(spark, [Doc(n, text(n)) for n in range(12_000)])
+    labels = small_table(spark, [(n, int(n not in junk)) for n in range(10_000)], LABELS)
+    fitted = QualityFilter().fit(docs, labels)
+    assert [(rule.n_positive, rule.n_negative) for rule in fitted.rules] == [(1000, 0), (10, 0)]
+    assert {row.doc_id for row in fitted.judge(docs).where("NOT kept").collect()} == junk
+
+
 def test_without_labels_or_documents_there_are_no_rules(spark):
     no_labels, one_label = (small_table(spark, each, LABELS) for each in ([], [(1, 0)]))
     assert QualityFilter().fit(table(spark, plain_docs(5)), no_labels).rules == ()
