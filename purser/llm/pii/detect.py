@@ -5,34 +5,42 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from purser.llm.columns import text_or_empty, with_fields
-from purser.llm.pii.segments import ANCHOR, anchored_lines
 from purser.llm.pii.semi_crf import SemiMarkovCRF
-from purser.llm.pii.spans import KINDS, SPAN_FIELDS, Span, pattern_spans
-from purser.llm.workers import ship_library
+from purser.llm.pii.spans import KINDS, SPAN_FIELDS, Span, anchored_lines, pattern_spans
+from purser.llm.workers import ship_library, text_slices
 
 _SPANS = pa.list_(pa.struct(SPAN_FIELDS | {"by_pattern": pa.bool_()}))
 
 
-def _line_spans(line: str, model: SemiMarkovCRF) -> list[tuple[Span, bool]]:
-    matched = sorted(pattern_spans(line), key=lambda span: span.start)
-    starts = [span.start for span in matched]
-    reach = list(accumulate((span.end for span in matched), max, initial=0))
-    added = (new for new in model.spans(line) if new.end > reach[bisect_right(starts, new.start)])
-    found = [(span, True) for span in matched] + [(span, False) for span in added]
-    return sorted(found, key=lambda each: (each[0].start, KINDS.index(each[0].kind), each[0].end))
+def _model_spans(texts: list[str], model: SemiMarkovCRF) -> list[list[Span]]:
+    """Each text's spans. Lines are decoded independently, so many texts can be read as one."""
+    offsets = list(accumulate((len(text) + 1 for text in texts), initial=0))
+    spans: list[list[Span]] = [[] for _ in texts]
+    for kind, start, end in model.spans("\n".join(texts)):
+        number = bisect_right(offsets, start) - 1
+        spans[number].append(Span(kind, start - offsets[number], end - offsets[number]))
+    return spans
 
 
-def _text_spans(text: str, model: SemiMarkovCRF) -> Iterator[tuple[str, int, int, bool]]:
-    # Every pattern needs an anchor too, and none reaches over a line feed.
+def _matched_spans(text: str) -> Iterator[Span]:
     for offset, line in anchored_lines(text):
-        for (kind, start, end), by_pattern in _line_spans(line, model):
-            yield kind, offset + start, offset + end, by_pattern
+        for kind, start, end in pattern_spans(line):
+            yield Span(kind, offset + start, offset + end)
+
+
+def _text_spans(text: str, decoded: list[Span]) -> list[tuple[str, int, int, bool]]:
+    matched = sorted(_matched_spans(text), key=lambda span: span.start)
+    starts = [span.start for span in matched]
+    reach = list(accumulate((span.end for span in matched), max, initial=0))
+    added = (new for new in decoded if new.end > reach[bisect_right(starts, new.start)])
+    found = [(span, True) for span in matched] + [(span, False) for span in added]
+    found.sort(key=lambda each: (each[0].start, KINDS.index(each[0].kind), each[0].end))
+    return [(*span, by_pattern) for span, by_pattern in found]
 
 
 def find_personal_data(docs: DataFrame, model: SemiMarkovCRF) -> DataFrame:
@@ -43,11 +51,10 @@ def find_personal_data(docs: DataFrame, model: SemiMarkovCRF) -> DataFrame:
     """
 
     def find(texts: pa.Array) -> pa.Array:
-        has_anchor = pc.match_substring_regex(texts, ANCHOR).to_pylist()
-        spans = (
-            list(_text_spans(text.as_py(), model)) if is_anchored else []
-            for text, is_anchored in zip(texts, has_anchor)
-        )
+        spans = []
+        for part in text_slices(texts):
+            some = texts[part].to_pylist()
+            spans += map(_text_spans, some, _model_spans(some, model))
         return pa.array(spans, _SPANS)
 
     ship_library(docs.sparkSession)

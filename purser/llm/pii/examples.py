@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from purser.llm.columns import bind, id_and_text, seeded_sample, words
-from purser.llm.pii.segments import ANCHOR
 from purser.llm.pii.spans import SPAN_FIELDS, Span
 from purser.llm.workers import ship_library
 
@@ -36,6 +35,8 @@ _DOMAIN = "<com|org|net|de|fr|es|edu>"
 _HOST = "{l3-8}<|{d1}><|.{l4-7}>." + _DOMAIN
 _CARD_CUE = "<|||card |credit card: |Visa >"
 _PHONE_CUE = "<||call |tel. |Phone: |fax |mobile >"
+_PASSPHRASE = "«<{l8-20}|{L8-32}>»"
+_QUOTED_OR_NOT = f"<{_PASSPHRASE}|\"{_PASSPHRASE}\"|'{_PASSPHRASE}'>"
 
 _ENTITIES = {
     "email": [
@@ -68,13 +69,16 @@ _ENTITIES = {
     ],
     "person": [
         f"<Mr|Mrs|Ms|Dr|Prof|Sr|Sra><.|> «{_NAME}<| {_NAME}>»",
-        f"<Herr|Frau|Mme|Dear|my name is|Name:> «{_NAME}<| {_NAME}>»",
+        f"<Herr|Frau|Mme|Miss|Dear|my name is|Name:> «{_NAME}<| {_NAME}>»",
     ],
     "secret": [
         '<token|TOKEN|secret|api_key|password><=| = |: >"«<{h32}|{h40}|{k12-40}{d1}|{K30}{d1}>»"',
         "<password|PASSWORD|passwd|pwd|token|key><=|: >«<{h12-24}{d1}|{k4-10}{d1}{k3-10}>»",
         '<password|PASSWORD|passwd|pwd|token|secret><=«<{l8-20}|{L8-32}>»| = "«{L8-32}»">',
-        "«<AKIA<{K16}|{U16}>|ghp_<{k36}|{L36}>|sk-<{k32}|{L32}>>»",
+        "<password|passwd|pwd|token|secret|api_key><=| = >" + _QUOTED_OR_NOT,
+        "<password|passwd|pwd|api_key>: " + _QUOTED_OR_NOT,
+        "«<ghp_<{k36}|{L36}>|sk-<{k32}|{L32}>>»",
+        "«AKIA<{K16}|{U16}>»",
     ],
     "ssn": [
         "<|SSN |social security number >«{d3}-{d2}-{d4}»",
@@ -102,6 +106,7 @@ _RANDOM_RUN = re.compile(r"\{(\w)(\d+)(?:-(\d+))?\}")
 _EXAMPLES = pa.schema({"text": pa.string(), "spans": pa.list_(pa.struct(SPAN_FIELDS))})
 _CONTEXT_WORDS = 24
 _LONGEST_CONTEXT_WORD = 40
+_SUSPECT_WORD = "[0-9@]|(?:AKIA|ghp_|sk-)[A-Za-z]{16}|(?i:password|passwd|pwd|token|secret|key)="
 
 
 def _fill(template: str, chance: random.Random) -> str:
@@ -115,7 +120,7 @@ def _fill(template: str, chance: random.Random) -> str:
 
 
 def invent_example(contexts: Sequence[Sequence[str]], chance: random.Random) -> dict:
-    """A ``text`` with one or two entities or harmless numbers, and the entities' ``spans``."""
+    """A ``text`` with one or two entities or harmless numbers and a plain line, and ``spans``."""
 
     def some_words() -> str:
         context = chance.choice(contexts)
@@ -132,7 +137,11 @@ def invent_example(contexts: Sequence[Sequence[str]], chance: random.Random) ->
             spans.append(Span(kind, len(text + cue), len(text + cue + entity)))
             text += cue + entity + rest
         text += chance.choice([" ", " ", " ", ", ", ". ", "! ", "; ", "** "]) + some_words()
-    return {"text": text.rstrip(" "), "spans": spans}
+    # Nearly all that the model will read is prose, in which capitals alone do not make a name.
+    heading = chance.choice([str.title, str.title, str.upper])(some_words())
+    plain = some_words() + heading + " ".join(chance.choice(contexts))
+    ending = chance.choice([str.title, str])(some_words()).rstrip() + chance.choice(["", ".", ","])
+    return {"text": f"{text.rstrip(' ')}\n{plain} {ending}", "spans": spans}
 
 
 def _context(all_words: Column) -> Column:
@@ -140,7 +149,7 @@ def _context(all_words: Column) -> Column:
     start = 1 + F.pmod(F.hash(all_words), F.greatest(F.size(all_words) - _CONTEXT_WORDS, F.lit(1)))
     return F.filter(
         F.slice(all_words, start, _CONTEXT_WORDS),
-        lambda word: ~word.rlike(ANCHOR) & (F.length(word) <= _LONGEST_CONTEXT_WORD),
+        lambda word: ~word.rlike(_SUSPECT_WORD) & (F.length(word) <= _LONGEST_CONTEXT_WORD),
     )
 
 

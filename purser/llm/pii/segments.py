@@ -1,14 +1,11 @@
 """The segments of a text that could be personal data, and their features.
 
-A candidate is a run of at most ``MAX_TOKENS`` tokens on one line that holds an anchor: a digit, an
-at sign, a spelled-out "dot", a capital after a form of address, a well-known prefix of access keys,
-or the value given to a credential. Everything else is outside any entity, which is what makes it
-affordable to decode whole corpora.
+A candidate is any run of at most ``MAX_TOKENS`` tokens on one line that begins with a word, a plus
+sign or a bracket and ends with a word. ``screening`` computes the same features for whole passages.
 """
 
 import re
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 from zlib import crc32
@@ -20,31 +17,9 @@ from purser.llm.pii.spans import digits_of, passes_luhn
 MAX_TOKENS = 10
 N_FEATURES = 2**15
 
-# The anchor is the last character of a match.
-ANCHOR = (
-    r"[0-9@]|[ (\[]dot[ )\]][A-Za-z ]"
-    r"|(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra|Dear|name is|[Nn]ame:)\.? [A-ZÀ-ÖØ-Þ]"
-    r"|(?:AKIA|ghp_|sk-)[A-Za-z]{16}"
-    r'|(?:password|PASSWORD|passwd|pwd|token|TOKEN|secret|key)(?: ?= ?"?|: ")[A-Za-z]'
-)
-
-_ANCHOR = re.compile(ANCHOR)
-_TOKEN = re.compile(r"(?:[0-9A-Fa-f]{1,4}::?){3,7}[0-9A-Fa-f]{1,4}\b|\w+(?:[.@%+/-]\w+)*|\S")
-_CUE_DISTANCE = 4
-_LONGEST_SHAPE = 13
-
-# No token holds a blank, so a passage has many more tokens than a candidate and its cue reach over.
-_PASSAGE = re.compile(r"(?:\S+\s*){1,64}")
-
-
-def anchored_lines(text: str) -> Iterator[tuple[int, str]]:
-    """Every line that holds an anchor, with its offset in the text."""
-    end = 0
-    while anchor := _ANCHOR.search(text, end):
-        start = text.rfind("\n", 0, anchor.start()) + 1
-        line_feed = text.find("\n", anchor.end())
-        end = len(text) if line_feed < 0 else line_feed
-        yield start, text[start:end]
+TOKEN = re.compile(r"(?:[0-9A-Fa-f]{1,4}::?){3,7}[0-9A-Fa-f]{1,4}\b|\w+(?:[.@%+/-]\w+)*|\S")
+CUE_DISTANCE = 4
+LONGEST_SHAPE = 13
 
 
 class _Look(NamedTuple):
@@ -57,17 +32,25 @@ class _Look(NamedTuple):
 
 
 @lru_cache(maxsize=2**14)
-def _look(token: str) -> _Look:
-    classes = "".join(
-        "9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in token
-    )
+def look(token: str) -> _Look:
+    classes = "".join(map(_class_of, token))
+    digits = digits_of(token) if "9" in classes else ""
+    return _Look(*_shape_and_outline(classes), digits, token[0].isalnum())
+
+
+@lru_cache(maxsize=2**14)
+def _class_of(c: str) -> str:
+    return "9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c
+
+
+@lru_cache(maxsize=2**14)
+def _shape_and_outline(classes: str) -> tuple[str, str]:
     # A long mix of letters and digits, as in a key, has no pattern worth telling apart.
     mixed = re.sub("[Aa9]{6,}", lambda run: _mix(run[0]) or run[0], classes)
     letters_joined = re.sub(r"([Aa])\1+", r"\1", mixed)
     shape = re.sub("9+", "9", letters_joined)
     outline = re.sub("9+", lambda run: str(min(len(run[0]), 20)), letters_joined)
-    is_word = token[0].isalnum()
-    return _Look(shape[:_LONGEST_SHAPE], outline[:_LONGEST_SHAPE], digits_of(token), is_word)
+    return shape[:LONGEST_SHAPE], outline[:LONGEST_SHAPE]
 
 
 def _mix(classes: str) -> str | None:
@@ -76,7 +59,7 @@ def _mix(classes: str) -> str | None:
     return "m" if "A" not in classes else "M" if "a" not in classes else "x"
 
 
-def _numbered(*features: str) -> list[int]:
+def numbered(*features: str) -> list[int]:
     return [crc32(feature.encode()) % N_FEATURES for feature in features]
 
 
@@ -88,17 +71,17 @@ class Column(NamedTuple):
 
 
 class Stretch:
-    """Consecutive tokens of a line such that no candidate reaches over either end."""
+    """Consecutive tokens of a line that are decoded together, among those that give cues."""
 
-    def __init__(self, tokens: list[re.Match], anchors: set[int], first: int, stop: int) -> None:
-        self._tokens, self._anchors = tokens, anchors
+    def __init__(self, tokens: list[re.Match], first: int, stop: int) -> None:
+        self._tokens = tokens
         self._first, self._stop = first, stop
 
     def __len__(self) -> int:
         return self._stop - self._first
 
     def characters(self, first: int, last: int) -> tuple[int, int]:
-        """Where in the line a segment starts and ends. Tokens count from the stretch's first."""
+        """Where in the text a segment starts and ends. Tokens count from the stretch's first."""
         return self._tokens[self._first + first].start(), self._tokens[self._first + last].end()
 
     def _text(self, place: int) -> str:
@@ -110,29 +93,29 @@ class Stretch:
 
     def _cue(self, place: int) -> str:
         """The nearest word before a token."""
-        before = (self._text(place - distance) for distance in range(1, _CUE_DISTANCE + 1))
-        return next((word.lower() for word in before if _look(word).is_word), "")
+        before = (self._text(place - distance) for distance in range(1, CUE_DISTANCE + 1))
+        return next((word.lower() for word in before if look(word).is_word), "")
 
     def _opening(self, place: int) -> list[int]:
         own, before = self._text(place), self._text(place - 1)
-        shape = _look(own).shape
-        return _numbered(
+        shape = look(own).shape
+        return numbered(
             f"cue {self._cue(place)}",
             f"first {shape}",
             f"begins {own[:3]}",
             f"before {before.lower()}",
-            f"opens {_look(before).outline} {self._touches_next(place - 1)} {shape}",
+            f"opens {look(before).outline} {self._touches_next(place - 1)} {shape}",
         )
 
     def _closing(self, place: int) -> list[int]:
         own, after = self._text(place), self._text(place + 1)
-        shape = _look(own).shape
-        return _numbered(
+        shape = look(own).shape
+        return numbered(
             "entity",
             f"last {shape}",
             f"ends {own[-6:].lower()}",
             f"after {after.lower()}",
-            f"closes {shape} {self._touches_next(place)} {_look(after).outline}",
+            f"closes {shape} {self._touches_next(place)} {look(after).outline}",
         )
 
     def _whole(self, first: int, last: int, looks: list[_Look]) -> list[int]:
@@ -141,7 +124,7 @@ class Stretch:
         digits = "".join(digit_runs)
         n_digits, n_plain = min(len(digits), 24), shapes.count("a")
         n_characters = self._tokens[last].end() - self._tokens[first].start()
-        return _numbered(
+        return numbered(
             f"shapes {' '.join(shapes)}",
             f"outlines {' '.join(outlines)}",
             f"tokens {len(looks)}",
@@ -155,16 +138,13 @@ class Stretch:
         """One column per token, made on demand, so that a long stretch takes little memory."""
         openings: dict[int, list[int]] = {}
         looks: list[_Look] = []
-        last_anchor = -1
         for last in range(self._first, self._stop):
             token = self._text(last)
-            looks = [*looks[1 - MAX_TOKENS :], _look(token)]
+            looks = [*looks[1 - MAX_TOKENS :], look(token)]
             openings.pop(last - MAX_TOKENS, None)
             if looks[-1].is_word or token in "+(":
                 openings[last] = self._opening(last)
-            if last in self._anchors:
-                last_anchor = last
-            firsts = [first for first in openings if first <= last_anchor and looks[-1].is_word]
+            firsts = list(openings) if looks[-1].is_word else []
             closing = self._closing(last) if firsts else []
             rows = [
                 openings[first] + closing + self._whole(first, last, looks[first - last - 1 :])
@@ -173,35 +153,8 @@ class Stretch:
             yield Column([first - self._first for first in firsts], np.array(rows, np.intp))
 
 
-def _holders(starts: list[int], characters: Iterable[int]) -> set[int]:
-    """Which of some consecutive parts of a line hold any of the characters."""
-    return {bisect_right(starts, character) - 1 for character in characters}
-
-
-def _surroundings(places: set[int], reach: int, n_places: int) -> list[list[int]]:
-    """The first place and the stop of each run of places within reach of the given ones."""
-    bounds: list[list[int]] = []
-    for place in sorted(places):
-        first, stop = max(place - reach, 0), min(place + reach + 1, n_places)
-        if bounds and first <= bounds[-1][1]:
-            bounds[-1][1] = stop
-        else:
-            bounds.append([first, stop])
-    return bounds
-
-
-def stretches(line: str) -> Iterator[Stretch]:
-    """The parts of a line within reach of an anchor. They can be decoded independently.
-
-    Tokens take some fifty times the memory of their text, so of a long line only the passages
-    around the anchors are cut into tokens, one run of passages at a time.
-    """
-    marks = [found.end() - 1 for found in _ANCHOR.finditer(line)]
-    cuts = [*(passage.start() for passage in _PASSAGE.finditer(line)), len(line)]
-    for passages in _surroundings(_holders(cuts, marks), 1, len(cuts) - 1):
-        start, end = (cuts[number] for number in passages)
-        tokens = list(_TOKEN.finditer(line, start, end))
-        own_marks = marks[bisect_left(marks, start) : bisect_left(marks, end)]
-        anchors = _holders([token.start() for token in tokens], own_marks)
-        for first, stop in _surroundings(anchors, MAX_TOKENS - 1, len(tokens)):
-            yield Stretch(tokens, anchors, first, stop)
+def stretches(text: str) -> Iterator[Stretch]:
+    """Every line that has a token, with all its candidates."""
+    for line in re.finditer(r"\S.*", text):
+        tokens = list(TOKEN.finditer(text, *line.span()))
+        yield Stretch(tokens, 0, len(tokens))

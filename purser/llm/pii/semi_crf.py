@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.llm.pii.segments import N_FEATURES, Column, Stretch, anchored_lines, stretches
+from purser.llm.pii.screening import Screen
+from purser.llm.pii.segments import N_FEATURES, Column, Stretch, stretches
 from purser.llm.pii.spans import KINDS, Span
 from purser.llm.workers import ship_library
 from purser.sources.files import read_json, write_json
@@ -74,8 +75,9 @@ class SemiMarkovCRF:
             last, label = first - 1, int(label_before[first, label])
         return segments[::-1]
 
-    def spans(self, line: str) -> Iterator[Span]:
-        for stretch in stretches(line):
+    def spans(self, text: str) -> Iterator[Span]:
+        """The entities of the best segmentation of every line, in order."""
+        for stretch in Screen(self.weights, self.transitions).stretches(text):
             for first, last, label in self.best_segments(stretch.columns(), len(stretch)):
                 yield Span(KINDS[label - 1], *stretch.characters(first, last))
 
@@ -184,11 +186,10 @@ class _Learner:
         self._step_size = step_size
 
     def learn(self, text: str, spans: Sequence[Span]) -> None:
-        for offset, line in anchored_lines(text):
-            labels = {(a - offset, b - offset): 1 + KINDS.index(kind) for kind, a, b in spans}
-            for stretch in stretches(line):
-                columns = list(stretch.columns())
-                self._step(columns, list(_true_segments(stretch, columns, labels)))
+        labels = {(start, end): 1 + KINDS.index(kind) for kind, start, end in spans}
+        for stretch in stretches(text):
+            columns = list(stretch.columns())
+            self._step(columns, list(_true_segments(stretch, columns, labels)))
 
     def _step(self, columns: Sequence[Column], segments: Sequence[Segment]) -> None:
         """The gradient is how often the model expects each feature, less how often it is true."""

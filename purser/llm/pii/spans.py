@@ -52,6 +52,19 @@ _PATTERNS = {
     "phone": (r"(\+[0-9][ ().0-9-]+[0-9])", _is_phone),
 }
 
+# Every match of a pattern holds one of these, and none reaches over a line feed.
+_ANCHOR = re.compile("[0-9@]")
+
+
+def anchored_lines(text: str) -> Iterator[tuple[int, str]]:
+    """Every line in which a pattern could match, with its offset in the text."""
+    end = 0
+    while anchor := _ANCHOR.search(text, end):
+        start = text.rfind("\n", 0, anchor.start()) + 1
+        line_feed = text.find("\n", anchor.end())
+        end = len(text) if line_feed < 0 else line_feed
+        yield start, text[start:end]
+
 
 def pattern_spans(text: str) -> Iterator[Span]:
     """The leftmost matches of each kind that do not overlap, less those that fail its check."""
