@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from purser.learning.forest import ForestSetting
 from purser.learning.parallel import run_concurrently
 from purser.operators import split
 from purser.operators.metrics import area_and_accuracy, precision_recall_area, predicted_label
@@ -83,7 +84,8 @@ def learning_curve(
 ) -> DataFrame:
     """Show how quality grows with the training data, to judge whether more rows are worth it.
 
-    The training sets are nested, and all are judged on the same holdout.
+    The training sets are nested, and all are judged on the same holdout. Their size is what is
+    measured, so each forest learns from all its ``n_train`` rows, without the usual bound.
     """
     if max(percents) > split.TRAIN_PERCENT:
         raise ValueError(f"more than {split.TRAIN_PERCENT}% would include holdout rows")
@@ -95,7 +97,8 @@ def learning_curve(
         n_train, n_holdout = rows.agg(F.count_if(is_train), F.count_if(is_holdout)).first()
         areas = {}
         if n_train:
-            model = PassengerModel.fit(rows.where(is_train))
+            setting = ForestSetting(max_training_rows=n_train)
+            model = PassengerModel.fit(rows.where(is_train), setting)
             subset = F.when(is_train, TRAIN).otherwise(HOLDOUT)
             judged = rows.where(is_train | is_holdout).withColumn("subset", subset)
             scores = model.scores_for_metrics(judged, ["subset"])

@@ -3,12 +3,14 @@
 import csv
 import hashlib
 import math
+from dataclasses import astuple
 from itertools import product
 from statistics import fmean
 
 import pytest
 
 from purser.cli import main
+from purser.learning import forest
 from purser.learning.kinds import KINDS
 from purser.passengers import rules
 from purser.passengers.manifests import CSV_NAMES
@@ -148,6 +150,23 @@ def test_learning_curve(spark, data_dir, usable):
     assert rows[-1].holdout_area > rows[0].holdout_area
 
 
+def test_the_learning_curve_trains_on_all_the_rows_that_it_reports(spark, data_dir, monkeypatch):
+    # A small default bound stands in for a table of millions of rows.
+    bounded = forest.ForestSetting(max_training_rows=50)
+    monkeypatch.setattr(forest.ForestSetting.__init__, "__defaults__", astuple(bounded))
+    monkeypatch.setattr(PassengerModel.fit.__func__, "__defaults__", (bounded, None))
+    grow, n_learned = forest.grow, []
+
+    def count_and_grow(rows, layout, setting):
+        n_learned.append(rows.count())
+        return grow(rows, layout, setting)
+
+    monkeypatch.setattr(forest, "grow", count_and_grow)
+    rows = training.learning_curve(spark, data_dir, percents=(20, 80)).collect()
+    assert sorted(n_learned) == [row.n_train for row in rows]
+    assert min(n_learned) > bounded.max_training_rows
+
+
 def test_the_grid_search_saves_and_reports_its_winner(spark, data_dir, usable, tmp_path):
     # The parameters are asked for first, so they start the search and the report only resumes it.
     parameters = dict(tuning.best_params(spark, data_dir, str(tmp_path)).collect())
