@@ -19,9 +19,16 @@ from purser.learning.forest import (
 )
 from purser.learning.search import cross_validate, settings_grid
 from purser.operators.encode import VectorLayout, learn_vocabularies
+from purser.passengers.model import PassengerModel
+from purser.plans import tuning
 from purser.sources.ledger import Ledger
 from purser.sources.scratch import stage
 from purser.sources.tables import small_table
+from tests.awkward import learnable_tables
+from tests.support import write_tables
+
+# Without single rows, a small table is trained on as one of millions of rows would be.
+COUNTED = ForestSetting(max_single_rows=0)
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +47,11 @@ def widgets(spark):
     return stage(layout.indexed(table), "widgets"), layout
 
 
+@pytest.fixture(scope="module")
+def data_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("learnable"), learnable_tables())
+
+
 @pytest.fixture
 def n_learned(monkeypatch) -> list[int]:
     """The number of rows behind each forest of a search, which may not fit rows one by one."""
@@ -122,3 +134,16 @@ def test_a_search_learns_from_all_of_many_rows_by_their_counts(spark, n_learned,
     n_learned.clear()
     assert run().mean_areas == result.mean_areas
     assert n_learned == [1_200_000]
+
+
+def test_a_winner_grown_from_counts_lists_every_parameter(
+    spark, data_dir, n_learned, tmp_path, monkeypatch
+):
+    grid = [replace(COUNTED, max_bins=25, max_depth=1, impurity="entropy")]
+    monkeypatch.setattr(tuning.grid_search_cv, "__defaults__", (None, grid))
+    listed = dict(tuning.best_params(spark, data_dir, str(tmp_path)).collect())
+    winner = PassengerModel.load(spark, tuning.winner_path(spark, str(tmp_path))).classifier
+    expected = grid[0].estimator(winner.layout).extractParamMap()
+    assert listed == {each.name: str(value) for each, value in expected.items()}
+    assert listed == dict(winner.parameters(spark).collect())
+    assert len(n_learned) == 11
