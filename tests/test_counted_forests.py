@@ -19,12 +19,13 @@ from purser.learning.forest import (
 )
 from purser.learning.search import cross_validate, settings_grid
 from purser.operators.encode import VectorLayout, learn_vocabularies
+from purser.passengers.manifests import CSV_NAMES
 from purser.passengers.model import PassengerModel
-from purser.plans import tuning
+from purser.plans import classify, tuning
 from purser.sources.ledger import Ledger
 from purser.sources.scratch import stage
 from purser.sources.tables import small_table
-from tests.awkward import learnable_tables
+from tests.awkward import as_lines, learnable_tables, plausible_passengers
 from tests.support import write_tables
 
 # Without single rows, a small table is trained on as one of millions of rows would be.
@@ -147,3 +148,17 @@ def test_a_winner_grown_from_counts_lists_every_parameter(
     assert listed == {each.name: str(value) for each, value in expected.items()}
     assert listed == dict(winner.parameters(spark).collect())
     assert len(n_learned) == 11
+
+
+def test_the_whole_job_learns_from_the_counts_of_all_its_training_rows(spark, n_learned, tmp_path):
+    lines = as_lines(0, plausible_passengers(range(1_500)), list(CSV_NAMES))
+    columns = [name for name in CSV_NAMES if name != "survived"]
+    unlabelled = as_lines(1, plausible_passengers(range(2_000, 2_200)), columns)
+    lines += [line | {"dataset": "unlabelled"} for line in unlabelled]
+    data_dir = write_tables(tmp_path / "data", {"manifest_lines": lines})
+    out_dir, grid = f"{tmp_path}/out", [replace(COUNTED, max_depth=2)]
+    predictions = classify.classify_end_to_end(spark, data_dir, out_dir, grid).collect()
+    assert len(predictions) == 200 and {row.survived for row in predictions} == {"0", "1"}
+    quality = {row.subset: row for row in classify.read_report(spark, out_dir, "quality").collect()}
+    assert n_learned[-1] == sum(n_learned[:-1]) / 9 == quality["train"].n_rows
+    assert quality["holdout"].area > quality["holdout"].n_positive / quality["holdout"].n_rows + 0.2
