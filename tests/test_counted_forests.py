@@ -2,14 +2,14 @@
 
 import math
 import random
-from dataclasses import replace
+from dataclasses import astuple, replace
 from itertools import product
 from statistics import fmean, pvariance
 
 import pytest
 from pyspark.sql import functions as F
 
-from purser.learning import counted, search
+from purser.learning import counted, forest, search
 from purser.learning.forest import (
     ForestSetting,
     grow,
@@ -21,7 +21,7 @@ from purser.learning.search import cross_validate, settings_grid
 from purser.operators.encode import VectorLayout, learn_vocabularies
 from purser.passengers.manifests import CSV_NAMES
 from purser.passengers.model import PassengerModel
-from purser.plans import classify, tuning
+from purser.plans import classify, training, tuning
 from purser.sources.ledger import Ledger
 from purser.sources.scratch import stage
 from purser.sources.tables import small_table
@@ -55,15 +55,16 @@ def data_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def n_learned(monkeypatch) -> list[int]:
-    """The number of rows behind each forest of a search, which may not fit rows one by one."""
+    """The number of rows behind each forest, none of which may be fitted row by row."""
     sizes = []
 
     def watched(tallied, layout, label, settings):
         sizes.extend([tallied.agg(F.sum("n_sampled")).first()[0]] * len(settings))
         return grow_from_counts(tallied, layout, label, settings)
 
-    monkeypatch.setattr(search, "grow", lambda *_: pytest.fail("the rows were spelled out"))
-    monkeypatch.setattr(search, "grow_from_counts", watched)
+    for module in (search, forest):
+        monkeypatch.setattr(module, "grow", lambda *_: pytest.fail("the rows were spelled out"))
+        monkeypatch.setattr(module, "grow_from_counts", watched)
     return sizes
 
 
@@ -162,3 +163,13 @@ def test_the_whole_job_learns_from_the_counts_of_all_its_training_rows(spark, n_
     quality = {row.subset: row for row in classify.read_report(spark, out_dir, "quality").collect()}
     assert n_learned[-1] == sum(n_learned[:-1]) / 9 == quality["train"].n_rows
     assert quality["holdout"].area > quality["holdout"].n_positive / quality["holdout"].n_rows + 0.2
+
+
+def test_the_learning_curve_learns_from_the_counts_of_all_the_rows_that_it_reports(
+    spark, data_dir, n_learned, monkeypatch
+):
+    monkeypatch.setattr(ForestSetting.__init__, "__defaults__", astuple(COUNTED))
+    rows = training.learning_curve(spark, data_dir, percents=(20, 80)).collect()
+    assert sorted(n_learned) == [row.n_train for row in rows]
+    share = fmean(row["survived"] == 1 for row in learnable_tables()["passengers_labelled"])
+    assert all(row.train_area > row.holdout_area > share + 0.2 for row in rows)
