@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from dataclasses import astuple, replace
 from itertools import product
 from statistics import fmean, pvariance
@@ -17,7 +18,7 @@ from purser.learning.forest import (
     training_set,
     with_probability,
 )
-from purser.learning.search import cross_validate, settings_grid
+from purser.learning.search import Split, Trials, cross_validate, settings_grid
 from purser.operators.encode import VectorLayout, learn_vocabularies
 from purser.passengers.manifests import CSV_NAMES
 from purser.passengers.model import PassengerModel
@@ -138,6 +139,60 @@ def test_a_search_learns_from_all_of_many_rows_by_their_counts(spark, n_learned,
     assert n_learned == [1_200_000]
 
 
+def test_forests_scored_together_give_exactly_the_scores_of_their_models(widgets):
+    tallied, layout = widgets
+    grid = [replace(s, num_trees=3) for s in settings_grid([6], [2, 7], ["entropy", "gini"])]
+    forests = dict(zip("abcd", grow_from_counts(tallied, layout, "good", grid)))
+    expected, found = Counter(), Counter()
+    for name, grown in forests.items():
+        for row in with_probability(grown.model, layout.assemble(tallied)).collect():
+            expected[name, row.good, row.probability] += row.n_sampled
+    scored = counted.score_counted(tallied.repartition(3), "good", "n_sampled", forests)
+    for row in scored.collect():
+        found[row.forest, row.label, row.probability] += row.n_rows
+    assert found == expected
+
+
+def test_a_search_reads_each_distinct_row_once_per_fold_and_loads_only_its_winner(
+    spark, tmp_path, monkeypatch
+):
+    n_read, loaded, as_model = [], [], counted._as_model
+
+    def watched_grow(tallied, *others):
+        n_read.append(tallied.count())
+        return grow_from_counts(tallied, *others)
+
+    def watched_load(*arguments):
+        loaded.append(as_model(*arguments))
+        return loaded[-1]
+
+    monkeypatch.setattr(search, "grow_from_counts", watched_grow)
+    monkeypatch.setattr(counted, "_as_model", watched_load)
+    rows = spark.range(700).selectExpr("id", "id % 7 AS x", "int(id % 7 = 3) AS y")
+    grid = [replace(COUNTED, max_depth=depth) for depth in (1, 2)]
+    result = cross_validate(rows, VectorLayout(["x"]), "y", "id", grid, str(tmp_path), n_folds=3)
+    assert result.mean_areas[grid[0]] <= result.mean_areas[grid[1]] == 1
+    assert n_read[:-1] == [7, 7, 7]
+    assert loaded == [result.forest.model]
+
+
+def test_forests_recorded_together_are_resumed_one_by_one(spark, n_learned, tmp_path):
+    rows = spark.range(700).selectExpr("id", "id % 7 AS x", "int(id % 5 < id * id % 7) AS y")
+    grid = [replace(COUNTED, max_depth=depth, num_trees=1) for depth in (1, 4, 2)]
+    # Part 2 has no rows.
+    splits = [Split((0,), 1), Split((0, 1), 2)]
+
+    def areas(settings) -> dict:
+        trials = Trials(rows, VectorLayout(["x"]), "y", "id", F.col("id") % 2, grid, str(tmp_path))
+        return trials.areas(settings, splits)
+
+    first = areas(grid[:2])
+    assert first[grid[0]][0] < first[grid[1]][0] and first[grid[1]][1] is None
+    n_learned.clear()
+    assert areas(grid[1:])[grid[1]] == pytest.approx(first[grid[1]])
+    assert sorted(n_learned) == [350, 700]
+
+
 def test_a_winner_grown_from_counts_lists_every_parameter(
     spark, data_dir, n_learned, tmp_path, monkeypatch
 ):
