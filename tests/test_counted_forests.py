@@ -7,10 +7,12 @@ from dataclasses import astuple, replace
 from itertools import product
 from statistics import fmean, pvariance
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from purser.learning import counted, forest, search
+from purser.learning import counted, forest, histograms, search
 from purser.learning.forest import (
     ForestSetting,
     grow,
@@ -103,6 +105,34 @@ def test_a_forest_ignores_its_company_partitioning_and_number_of_passes(widgets,
         assert probabilities(alone, *widgets) == probabilities(together[number], *widgets)
 
 
+def test_a_forest_ignores_how_many_blocks_a_task_counts(widgets, monkeypatch):
+    tallied, layout = widgets
+    monkeypatch.setattr(counted, "_ROWS_PER_BLOCK", 200)
+
+    def grown(blocks_per_task: int) -> list[float]:
+        monkeypatch.setattr(counted, "_BLOCKS_PER_TASK", blocks_per_task)
+        (model,) = grow_from_counts(tallied, layout, "good", [ForestSetting(max_depth=3)])
+        return probabilities(model, *widgets)
+
+    assert grown(1) == grown(10)
+
+
+def test_a_pass_reuses_the_draws_and_sends_one_histogram_per_tree(monkeypatch):
+    size, seeds = 10**6, [(1, number) for number in range(40)]
+
+    def packed(block: int) -> list[pa.RecordBatch]:
+        rows = {"x": [0, 1], "_label": [0, 1], "_count": [size] * 2, "_block": [block] * 2}
+        return list(histograms.pack([pa.record_batch(rows)], [("x", 2, None, None)], 2, seeds))
+
+    blocks = pa.Table.from_batches(packed(0) + packed(1)).combine_chunks().to_batches()
+    roots = [counted._Tree(seed, "gini", n, 1).open_nodes(1, 1, 2) for n, seed in enumerate(seeds)]
+    monkeypatch.setattr(np.random, "default_rng", lambda *_: pytest.fail("rows were drawn again"))
+    sent = pa.Table.from_batches(histograms.count_labels(blocks, roots, 2)).to_pylist()
+    assert [row["tree"] for row in sent] == list(range(40))
+    assert len({row["sums"] for row in sent}) == 40
+    assert all(np.frombuffer(row["sums"]) == pytest.approx([2 * size] * 2, 0.01) for row in sent)
+
+
 def test_equal_rows_are_drawn_independently_however_many_they_are(spark, tmp_path):
     size = 10**10
     tallied = small_table(spark, [(0, 0, size), (4, 1, size)], "x int, y int, n_sampled bigint")
