op7_personal_data: cut and describe each distinct word once

Symptom: Finding personal data took 979 CPU s per GB on 0.51 GB of documents, 954 of them in Python.
Evidence: The scan stage took 442 of 500 task seconds. A profile put most of it in per-token Python: a regex match and a cache lookup for every token, and a chain of calls for every word the cache lacked.
Fix: Split and dictionary-encode each passage with Arrow, tokenize only its distinct words and compute their features in bulk. Bounds run over fixed windows of tokens. The packed records and their large per-worker cache are gone; spans are unchanged.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 863 -> 582 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 60 -> 33 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6303 -> 3574 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 146 -> 80 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 492 -> 317 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -6,14 +6,15 @@ arrays. Decoding only where the bound is not negative gives the same spans as de
 """
 
 import re
-import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import product
+from itertools import product, repeat, starmap
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from purser.llm.pii.segments import (
     CUE_DISTANCE,
@@ -23,33 +24,41 @@ from purser.llm.pii.segments import (
     TOKEN,
     Stretch,
     look,
+    masked,
     numbered,
 )
-from purser.llm.workers import offsets_of
+from purser.llm.workers import as_lists, offsets_of
 
 # Tokens take many times the memory of their text, so a text is read in passages, cut at blanks.
-_PASSAGE = re.compile(r"\S.{0,24000}\S*\s*", re.DOTALL)
-# A token or a line feed, with the blanks after it.
-_PIECE = re.compile(rf"(?:{TOKEN.pattern}|\n)[^\S\n]*")
+# Within one, equal words share their work.
+_PASSAGE = re.compile(r"\S.{0,1000000}\S*\s*", re.DOTALL)
+# Bounds take some hundred bytes for each piece, so they are worked out for this many at a time.
+_PIECES_PER_WINDOW = 6000
+# Passages and windows overlap by the pieces that a candidate and its cue reach over.
+_OVERLAP = CUE_DISTANCE + MAX_TOKENS
+# A token, a line feed or another blank, with the space that ends its word.
+_PART = re.compile(rf"(?:{TOKEN.pattern}|[^\S ]) ?| ")
+_BLANKS = "".join(filter(str.isspace, map(chr, range(2**16)))).replace("\n", "")
 # Far more than sums of single floats can differ by their order.
 _ROUNDING = 0.01
 
 
 class _Facts(NamedTuple):
-    """Arrays with an entry per piece."""
+    """Arrays with an entry per piece, which is a token or a line feed."""
 
-    width: np.ndarray
+    # Checksums of the features that depend on how a token is spelled. Its look decides the rest.
+    cue: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
+    # Sizes and sorts.
     length: np.ndarray
     is_line_feed: np.ndarray
     is_word: np.ndarray
     can_open: np.ndarray
     n_digits: np.ndarray
     # Checksums of features.
-    cue: np.ndarray
-    before: np.ndarray
-    after: np.ndarray
-    begins: np.ndarray
-    ends: np.ndarray
     first: np.ndarray
     last: np.ndarray
     characters: np.ndarray
@@ -67,12 +76,15 @@ class _Facts(NamedTuple):
     brackets: np.ndarray
 
 
-@lru_cache(maxsize=2**14)
-def _packed_look(shape: str, outline: str, size: int) -> bytes:
+@lru_cache(maxsize=2**12)
+def _look_facts(piece: str) -> tuple[int, ...]:
+    """One piece's entries of ``_Facts``, from ``length`` on."""
+    shape, outline, digits, is_word = look(piece)
+    own = len(piece), piece == "\n", is_word, is_word or piece in "+(", len(digits)
     texts = (
         f"first {shape}",
         f"last {shape}",
-        f"characters {min(size, 12)} {shape}",
+        f"characters {min(len(piece) // 4, 12)} {shape}",
         f"opens {outline} False",
         f"opens {outline} True",
         f"closes {shape} False",
@@ -82,30 +94,36 @@ def _packed_look(shape: str, outline: str, size: int) -> bytes:
     )
     encoded = [text.encode() for text in texts]
     counts = *map(len, encoded[-2:]), shape == "a", 1 + (shape == "(") - (shape == ")")
-    return struct.pack("=13I", *map(crc32, encoded), *counts)
-
-
-@lru_cache(maxsize=2**18)
-def _packed_facts(piece: str) -> bytes:
-    """One piece's entries of ``_Facts``."""
-    token = piece.rstrip() or "\n"
-    shape, outline, digits, is_word = look(token)
-    lower = token.lower().encode()
-    own = struct.pack(
-        "=11I",
-        len(piece),
-        len(token),
-        token == "\n",
-        is_word,
-        is_word or token in "+(",
-        len(digits),
-        crc32(b"cue " + lower),
-        crc32(b"before " + lower),
-        crc32(b"after " + lower),
-        crc32(b"begins " + token[:3].encode()),
-        crc32(b"ends " + token[-6:].lower().encode()),
+    return *own, *map(crc32, encoded), *counts
+
+
+def _spaced(words: pa.Array) -> str:
+    """The words with spaces between them, so that one call can cut, lower or mask them all."""
+    return pc.binary_join(as_lists(words, [len(words)]), " ")[0].as_py()
+
+
+def _words(text: str) -> pa.DictionaryArray:
+    """The texts between spaces, as indices into the distinct ones."""
+    return pc.split_pattern(text, " ").values.dictionary_encode()
+
+
+def _checksums(text: str, *names: bytes) -> list[np.ndarray]:
+    """For each name, the checksums of that name followed by each of the texts between spaces."""
+    words = text.encode().split(b" ")
+    return [np.fromiter(map(crc32, words, repeat(crc32(name))), np.uint32) for name in names]
+
+
+def _described(pieces: pa.Array) -> np.ndarray:
+    """A row with the entries of ``_Facts`` for each piece."""
+    whole = _spaced(pieces)
+    spelling = (
+        *_checksums(whole.lower(), b"cue ", b"before ", b"after "),
+        *_checksums(_spaced(pc.utf8_slice_codeunits(pieces, 0, 3)), b"begins "),
+        *_checksums(_spaced(pc.utf8_slice_codeunits(pieces, -6)).lower(), b"ends "),
     )
-    return own + _packed_look(shape, outline, len(token) // 4)
+    masks = _words(masked(whole))
+    looks = np.array([_look_facts(mask) for mask in masks.dictionary.to_pylist()], np.uint32)
+    return np.hstack([np.transpose(spelling), looks.take(masks.indices, axis=0)])
 
 
 # CRC-32 is linear: for each byte of a checksum, what its values turn into after so many more bytes.
@@ -125,17 +143,38 @@ def _joined(heads: np.ndarray, tails: np.ndarray, tail_bytes: np.ndarray) -> np.
     return tails
 
 
-def _passages(text: str) -> Iterator[tuple[int, list[str]]]:
-    """Offsets and pieces of passages that overlap by what a candidate and its cue reach over."""
-    pieces = ["\n"] * CUE_DISTANCE
+def _cut(passage: str) -> tuple[pa.DictionaryArray, pa.Array, str]:
+    """A passage's pieces, where each starts, and the end that the next passage repeats.
+
+    No token holds a space, so it is enough to cut each distinct word once.
+    """
+    words = _words(passage)
+    parts = pa.array(_PART.findall(_spaced(words.dictionary) + " "), pa.string())
+    word_ends = 1 + np.flatnonzero(pc.ends_with(parts, " "))
+    by_word = as_lists(np.arange(len(parts)), np.diff(word_ends, prepend=0))
+    in_order = by_word.take(words.indices).flatten()
+
+    trimmed = pc.utf8_rtrim(parts, _BLANKS)
+    pieces = pc.if_else(pc.equal(trimmed, ""), None, trimmed).dictionary_encode().take(in_order)
+    widths = pc.utf8_length(parts).take(in_order)
+    starts = pc.subtract(pc.cumulative_sum(widths), widths).filter(pieces.is_valid())
+    return pieces.drop_null(), starts, passage[starts[-_OVERLAP:][0].as_py() :]
+
+
+def _windows(text: str) -> Iterator[tuple[_Facts, np.ndarray]]:
+    """Facts and starts in the text of overlapping runs of pieces, between added line feeds."""
+    overlap = "\n" * CUE_DISTANCE
     for passage in _PASSAGE.finditer(text):
-        pieces = pieces[-CUE_DISTANCE - MAX_TOKENS :]
-        offset = passage.start() - sum(map(len, pieces))
-        pieces += _PIECE.findall(passage[0])
-        if passage.end() == len(text):
-            pieces += ["\n"] * MAX_TOKENS
-        if len(pieces) > CUE_DISTANCE + MAX_TOKENS:
-            yield offset, pieces
+        offset = np.int64(passage.start() - len(overlap))
+        padding = "\n" * MAX_TOKENS if passage.end() == len(text) else ""
+        pieces, starts, overlap = _cut(f"{overlap}{passage[0]}{padding}")
+        table = _described(pieces.dictionary)
+        for first in range(0, len(pieces) - _OVERLAP, _PIECES_PER_WINDOW):
+            window = slice(first, first + _PIECES_PER_WINDOW + _OVERLAP)
+            yield (
+                _Facts(*table.take(pieces.indices[window], axis=0).T.astype(np.int64, order="C")),
+                offset + starts[window].to_numpy(),
+            )
 
 
 def _stretch(text: str, cue_start: int, start: int, end: int, next_end: int) -> Stretch:
@@ -178,11 +217,11 @@ class Screen:
             total += self._weights.take(each & (N_FEATURES - 1), axis=0)
         return total
 
-    def _edges(self, facts: _Facts) -> tuple[np.ndarray, np.ndarray]:
+    def _edges(self, facts: _Facts, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """By piece and kind, the scores of opening and of closing an entity with it."""
-        places = np.arange(len(facts.width))
+        places = np.arange(len(starts))
         before, after = places - 1, np.roll(places, -1)
-        touches = (facts.width == facts.length) & (facts.is_line_feed == 0)
+        touches = (starts + facts.length == starts[after]) & (facts.is_line_feed == 0)
         touches &= facts.is_line_feed[after] == 0
         nearest = np.maximum.accumulate(places * (facts.is_word | facts.is_line_feed))[before]
         has_cue = (places - nearest <= CUE_DISTANCE) & facts.is_word[nearest]
@@ -201,7 +240,7 @@ class Screen:
 
         A candidate's form is its shapes, outlines and brackets. The gains leave it out.
         """
-        opening, closing = self._edges(facts)
+        opening, closing = self._edges(facts, starts)
         ends, stop = starts + facts.length, len(starts) - MAX_TOKENS
         firsts = slice(CUE_DISTANCE, stop)
         totals = [offsets_of(each) for each in (facts.is_plain, facts.n_digits, facts.is_line_feed)]
@@ -238,12 +277,8 @@ class Screen:
         kept = np.unique(np.flatnonzero(gains >= 0) // gains.shape[1])
         return firsts[kept], stops[kept] - 1
 
-    def _reaches(self, offset: int, pieces: list[str]) -> list[list[int]]:
+    def _reaches(self, facts: _Facts, starts: np.ndarray) -> list[list[int]]:
         """Where in the text each contender's cue may start, it lies, and the next piece ends."""
-        table = np.frombuffer(b"".join(map(_packed_facts, pieces)), np.uint32)
-        table = table.reshape(len(pieces), -1).T.astype(np.int64, order="C")
-        facts = _Facts(*table)
-        starts = offset + offsets_of(facts.width)[:-1]
         firsts, lasts = self._contenders(facts, starts)
         cue_starts, ends = np.maximum(starts[firsts - CUE_DISTANCE], 0), starts + facts.length
         reaches = np.column_stack([cue_starts, starts[firsts], ends[lasts], ends[lasts + 1]])
@@ -252,8 +287,8 @@ class Screen:
     def stretches(self, text: str) -> Iterator[Stretch]:
         """The runs of contenders that overlap or meet. They can be decoded independently."""
         run: list[int] = []
-        for offset, pieces in _passages(text):
-            for reach in self._reaches(offset, pieces):
+        for reaches in starmap(self._reaches, _windows(text)):
+            for reach in reaches:
                 if run and reach[1] < run[3]:
                     run[2:] = max(run[2:], reach[2:])
                     continue

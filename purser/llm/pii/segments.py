@@ -43,6 +43,13 @@ def _class_of(c: str) -> str:
     return "9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c
 
 
+def masked(text: str) -> str:
+    """The text with letters and ASCII digits as their classes: ``Öl-12`` looks like ``Aa-99``."""
+    return text.translate(
+        {ord(c): ord(_class_of(c) if c.isalpha() or c.isascii() else c) for c in set(text)}
+    )
+
+
 @lru_cache(maxsize=2**14)
 def _shape_and_outline(classes: str) -> tuple[str, str]:
     # A long mix of letters and digits, as in a key, has no pattern worth telling apart.
