op7_personal_data: rule most candidates out with one bound for all kinds

Symptom: Finding personal data still took 665 CPU s per GB on 0.51 GB of documents, 646 of them in Python.
Evidence: The screen summed nine scores for each of ten lengths at every token, and then hashed the form of about one candidate for every two tokens, most of them runs of plain words.
Fix: Shortlist candidates with a single upper bound over all kinds, use the known form of plain runs instead of the best possible one, and score by kind only what is left. Every bound still comes from the model's weights; spans are unchanged.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 863 -> 582 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 60 -> 33 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6303 -> 3574 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 146 -> 80 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 492 -> 317 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -3,11 +3,14 @@
 An entity of the best segmentation scores at least what its tokens would score as outside tokens, or
 else replacing it would give a better one. That gain is bounded from above for every candidate, in
 arrays. Decoding only where the bound is not negative gives the same spans as decoding everything.
+
+The bound is tightened in three steps, each dearer and taken for fewer candidates: one number for
+all kinds, then one for each kind, and then with the weights of the candidate's own form.
 """
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import product, repeat, starmap
 from typing import NamedTuple
 from zlib import crc32
@@ -177,6 +180,16 @@ def _windows(text: str) -> Iterator[tuple[_Facts, np.ndarray]]:
             )
 
 
+def _best_kind(scores: np.ndarray) -> np.ndarray:
+    """Each row's maximum. Over rows as short as these, ``max(axis=1)`` is far slower."""
+    return reduce(np.maximum, scores.T)
+
+
+def _content(n_digits: np.ndarray, n_plain: np.ndarray) -> np.ndarray:
+    """The place in a table that goes by the number of digits, and then by that of plain words."""
+    return (MAX_TOKENS + 1) * n_digits + n_plain
+
+
 def _stretch(text: str, cue_start: int, start: int, end: int, next_end: int) -> Stretch:
     cue_start = max(cue_start, text.rfind("\n", cue_start, start) + 1)
     tokens = list(TOKEN.finditer(text, cue_start, next_end))
@@ -193,20 +206,29 @@ class Screen:
         leaving = (transitions[1:] - transitions[0]).max(axis=1)
         fixed = self._named(["entity"])[0] + entering + leaving + _ROUNDING
         counts = range(MAX_TOKENS + 1)
-        self._by_tokens = [
+        by_tokens = [
             fixed + self._named([f"tokens {n}"])[0] - (n - 1) * transitions[0, 0] for n in counts
         ]
-        self._by_characters = self._named(f"characters {n} " for n in range(13))
+        self._by_characters = self._named(f"characters {n // 4} " for n in range(4 * 12 + 1))
         self._by_brackets = self._named(f"brackets {n}" for n in range(-MAX_TOKENS, MAX_TOKENS + 1))
-        # By the numbers of plain words and of digits, with the better outcome of Luhn's check.
-        cases = list(product(counts, range(25)))
+        # By the numbers of digits and of plain words, with the better outcome of Luhn's check.
+        cases = list(product(range(25), counts))
         failed, passed = (
-            self._named(f"digits {n_digits} {n_plain > 0} {passes}" for n_plain, n_digits in cases)
+            self._named(f"digits {n_digits} {n_plain > 0} {passes}" for n_digits, n_plain in cases)
             for passes in (False, True)
         )
-        plain = self._named(f"plain words {n_plain}" for n_plain, _ in cases)
-        self._by_content = plain + np.maximum(failed, passed)
-        self._best_form = 2 * weights.max(axis=0) + self._by_brackets.max(axis=0)
+        plain = self._named(f"plain words {n_plain}" for _, n_plain in cases)
+        # The next three go by length and content. The form of a run of plain words is known.
+        self._by_content = np.array(by_tokens)[:, None] + plain + np.maximum(failed, passed)
+        self._with_form = self._by_content + 2 * weights.max(axis=0)
+        for n in counts:
+            form = self._named(["shapes" + " a" * n, "outlines" + " a" * n]).sum(axis=0)
+            self._with_form[n, n] = self._by_content[n, n] + form
+        self._best_content = (self._with_form + self._by_brackets.max(axis=0)).max(axis=2)
+        # Any content with more digits than the table tells apart is clipped to its last column.
+        self._best_content[:, -1] = self._best_content[:, -len(counts) :].max(axis=1)
+        self._best_characters = _best_kind(self._by_characters)
+        self._best_weights = _best_kind(weights)
 
     def _named(self, features: Iterable[str]) -> np.ndarray:
         return self._weights[numbered(*features)]
@@ -235,47 +257,61 @@ class Screen:
         opening[facts.can_open == 0] = closing[facts.is_word == 0] = -np.inf
         return opening, closing
 
-    def _hopefuls(self, facts: _Facts, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """First pieces, lengths and gains of the candidates that the best of forms would save.
-
-        A candidate's form is its shapes, outlines and brackets. The gains leave it out.
-        """
-        opening, closing = self._edges(facts, starts)
+    def _shortlist(
+        self, facts: _Facts, starts: np.ndarray, opening: np.ndarray, closing: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """First pieces and rising lengths of candidates that gain if each part picks its kind."""
+        opening, closing = _best_kind(opening), _best_kind(closing)
         ends, stop = starts + facts.length, len(starts) - MAX_TOKENS
         firsts = slice(CUE_DISTANCE, stop)
-        totals = [offsets_of(each) for each in (facts.is_plain, facts.n_digits, facts.is_line_feed)]
+        totals = offsets_of(_content(facts.n_digits, facts.is_plain))
+        kept = []
         for n in range(1, MAX_TOKENS + 1):
             lasts = slice(CUE_DISTANCE + n - 1, stop + n - 1)
-            n_plain, n_digits, n_line_feeds = (total[1:][lasts] - total[firsts] for total in totals)
-            by_content = self._by_content + self._by_tokens[n] + self._best_form
-            bounds = by_content.take(25 * n_plain + np.minimum(n_digits, 24), axis=0)
-            bounds += opening[firsts]
-            bounds += closing[lasts]
+            bounds = opening[firsts] + closing[lasts]
+            bounds += self._best_content[n].take(totals[1:][lasts] - totals[firsts], mode="clip")
             if n == 1:
-                bounds += self._summed(facts.characters[firsts])
+                bounds += self._best_weights.take(facts.characters[firsts] & (N_FEATURES - 1))
             else:
-                n_characters = ends[lasts] - starts[firsts]
-                bounds += self._by_characters.take(n_characters // 4, axis=0, mode="clip")
-            is_hopeful = np.zeros(len(bounds), bool)
-            is_hopeful[np.flatnonzero(bounds >= 0) // bounds.shape[1]] = True
-            kept = np.flatnonzero(is_hopeful & (n_line_feeds == 0))
-            gains = bounds.take(kept, axis=0) - self._best_form
-            yield CUE_DISTANCE + kept, np.full(len(kept), n), gains
+                bounds += self._best_characters.take(ends[lasts] - starts[firsts], mode="clip")
+            kept.append(np.flatnonzero(bounds >= 0))
+        lengths = np.repeat(range(1, MAX_TOKENS + 1), [len(each) for each in kept])
+        return CUE_DISTANCE + np.concatenate(kept), lengths
+
+    def _hopefuls(self, facts: _Facts, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """First pieces, lengths and gains of the candidates that the best of forms would save.
+
+        A candidate's form is its shapes and outlines. The gains leave it out.
+        """
+        opening, closing = self._edges(facts, starts)
+        firsts, lengths = self._shortlist(facts, starts, opening, closing)
+        lasts = firsts + lengths - 1
+        counted = facts.is_plain, facts.n_digits, facts.is_line_feed, facts.brackets - 1
+        n_plain, n_digits, n_line_feeds, n_open = (
+            total[1:].take(lasts) - total.take(firsts) for total in map(offsets_of, counted)
+        )
+        n_characters = (starts + facts.length).take(lasts) - starts.take(firsts)
+        gains = self._by_characters.take(n_characters, axis=0, mode="clip")
+        gains[lengths == 1] = self._summed(facts.characters[firsts[lengths == 1]])
+        gains += opening.take(firsts, axis=0)
+        gains += closing.take(lasts, axis=0)
+        gains += self._by_brackets.take(MAX_TOKENS + n_open, axis=0)
+        contents = _content(np.minimum(n_digits, 24), n_plain)
+        bounds = _best_kind(gains + self._with_form[lengths, contents])
+        kept = np.flatnonzero((bounds >= 0) & (n_line_feeds == 0))
+        firsts, lengths, contents = firsts[kept], lengths[kept], contents[kept]
+        return firsts, lengths, gains[kept] + self._by_content[lengths, contents]
 
     def _contenders(self, facts: _Facts, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first and last pieces of the candidates whose gain may not be negative."""
-        firsts, lengths, gains = map(np.concatenate, zip(*self._hopefuls(facts, starts)))
-        shapes, outlines = (np.full(len(firsts), crc32(name)) for name in (b"shapes", b"outlines"))
+        firsts, lengths, gains = self._hopefuls(facts, starts)
+        forms = np.tile([[crc32(b"shapes")], [crc32(b"outlines")]], len(firsts))
+        parts = np.array([[facts.shape, facts.outline], [facts.shape_bytes, facts.outline_bytes]])
         for step in range(lengths.max(initial=0)):
             longer = slice(np.searchsorted(lengths, step, "right"), None)
-            at = firsts[longer] + step
-            shapes[longer] = _joined(shapes[longer], facts.shape[at], facts.shape_bytes[at])
-            outlines[longer] = _joined(outlines[longer], facts.outline[at], facts.outline_bytes[at])
-        depths, stops = offsets_of(facts.brackets - 1), firsts + lengths
-        gains += self._summed(shapes, outlines)
-        gains += self._by_brackets.take(MAX_TOKENS + depths[stops] - depths[firsts], axis=0)
-        kept = np.unique(np.flatnonzero(gains >= 0) // gains.shape[1])
-        return firsts[kept], stops[kept] - 1
+            forms[:, longer] = _joined(forms[:, longer], *parts.take(firsts[longer] + step, axis=2))
+        kept = _best_kind(gains + self._summed(*forms)) >= 0
+        return firsts[kept], firsts[kept] + lengths[kept] - 1
 
     def _reaches(self, facts: _Facts, starts: np.ndarray) -> list[list[int]]:
         """Where in the text each contender's cue may start, it lies, and the next piece ends."""
