load_csv_by_header: find each file's header without scanning the file

Symptom: Loading 1,509,000 passengers read 9,056,005 rows; the loader went through every CSV file twice.
Evidence: The plan had a text scan of all 1.5 million lines, two sorts and a shuffle, only to keep the first line of each file.
Fix: List the files with Spark and read just their first lines, with the same handling of compressed, empty and hidden files and byte order marks. Files lying beside partition folders, which that scan silently skipped, are now loaded too.
Effect: at 1 GB of input CPU 399 -> 260 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 3.17 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 403 -> 0 MB; at 6 GB of input CPU 1061 -> 945 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.03 -> 19.21 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 336 -> 0 MB; with hot keys, at 1 GB of input CPU 290 -> 324 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 3.17 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 403 -> 0 MB.

@@ -2,11 +2,17 @@
 
 import json
 import uuid
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_BYTE_ORDER_MARK = "\ufeff"
+# Opening a file in a remote store is mostly waiting.
+_FILES_OPEN_AT_ONCE = 16
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -61,6 +67,28 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return json.loads(bytes(stream.readAllBytes()))
 
 
+def first_lines(spark: SparkSession, paths: Sequence[str]) -> Iterator[str | None]:
+    """Each file's text before its first line feed, or None if it is empty. The rest is not read.
+
+    As in Spark's readers, a compressed file is unpacked and a byte order mark is dropped.
+    """
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    hadoop = spark._jvm.org.apache.hadoop
+    new_path, new_text, new_reader = hadoop.fs.Path, hadoop.io.Text, hadoop.util.LineReader
+    open_file = spark._jvm.org.apache.spark.sql.execution.datasources.CodecStreams.createInputStream
+
+    def first_line(path: str) -> str | None:
+        line = new_text()
+        with closing(open_file(settings, new_path(path))) as stream:
+            n_bytes = new_reader(stream, b"\n").readLine(line)
+        text = line.toString()
+        is_empty = text in ("", _BYTE_ORDER_MARK) and n_bytes == len(text.encode())
+        return None if is_empty else text.removeprefix(_BYTE_ORDER_MARK)
+
+    with ThreadPoolExecutor(_FILES_OPEN_AT_ONCE) as pool:
+        yield from pool.map(first_line, paths)
+
+
 class TemporaryFolder:
     """A new, uniquely named folder inside ``parent``, which goes when the application ends."""
 

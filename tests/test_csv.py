@@ -1,4 +1,5 @@
 import csv
+import gzip
 import math
 from itertools import product
 
@@ -11,7 +12,7 @@ from purser.operators.csv_lines import parse_lines
 from purser.passengers.manifests import REJECTED, LoadedManifests, as_manifest_lines, manifest_text
 from purser.passengers.tables import read_all_passengers
 from purser.plans.ingest import csv_rejected_lines, export_csv, ingest_manifests
-from purser.sources.csv import located_lines, number_lines, read_csv, write_csv
+from purser.sources.csv import located_lines, number_lines, read_csv, read_csv_by_header, write_csv
 from purser.sources.tables import small_table
 from tests.awkward import HEADER
 from tests.support import assert_same_rows, load_rows, session_settings
@@ -164,6 +165,46 @@ def test_files_of_any_layouts_become_one_table(spark, tmp_path):
     assert_same_rows(loaded, expected)
 
 
+def read_by_header(spark, folder, files):
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    columns, csv_names = {"id": "int", "note": "string"}, {"id": "Id", "note": "Note"}
+    return read_csv_by_header(spark, str(folder), columns, csv_names)
+
+
+def test_headers_are_found_without_a_scan(spark, tmp_path):
+    def last_job():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(), default=None)
+
+    before = last_job()
+    rows = read_by_header(spark, tmp_path, {"a.csv": b"Id,Note\n1,a\n", "b.csv": b"note,id\nb,2\n"})
+    assert last_job() == before
+    assert_same_rows(rows, [(1, "a"), (2, "b")])
+
+
+def test_empty_hidden_compressed_and_marked_files_are_read_as_spark_reads_them(spark, tmp_path):
+    assert read_by_header(spark, tmp_path, {}).collect() == []
+    # The byte that is not UTF-8 is made up for this test.
+    files = {
+        "empty.csv": b"",
+        "empty.csv.gz": gzip.compress(b""),
+        "only a mark.csv": "\ufeff".encode(),
+        "_hidden.csv": b"Id\n9\n",
+        "marked {é}+%20.csv": '\ufeff"Id",Note\r\n1,a\r\n1,a\r\n'.encode(),
+        "packed.csv.gz": gzip.compress(b"Note,Id\nb,\n,2\n"),
+        "latin.csv": b"R\xe9f,Id\nx,3",
+    }
+    expected = [(1, "a"), (1, "a"), (None, "b"), (2, None), (3, None)]
+    assert_same_rows(read_by_header(spark, tmp_path, files), expected)
+
+
+@pytest.mark.parametrize("start", ["\n", "\ufeff\n", "\r\n", "Other\n", "Id,ID\n"])
+def test_a_first_line_without_a_known_column_or_with_one_twice_is_refused(spark, tmp_path, start):
+    with pytest.raises(ValueError, match="the header of .*/list.csv"):
+        read_by_header(spark, tmp_path, {"list.csv": f"{start}Id\n1\n".encode()})
+
+
 def test_a_load_accounts_for_every_line(spark, awkward_dir, tmp_path):
     out_dir = str(tmp_path / "loaded")
     ingest_manifests(spark, awkward_dir, out_dir)
