accuracy_by_slice: shuffle scores and passengers once each

Symptom: The report wrote and read 59 MB of shuffle for 58 MB of input.
Evidence: Both tables were grouped on more columns than the join key, which removed under 1% of their rows, and were then shuffled again for the join: four shuffles of 14 to 16 MB.
Fix: Group passengers by id alone, as rows with the same id are copies, and count the confusion cells after the join. Only the scores of hot passengers are merged before it, so one id still cannot crowd a task.
Effect: at 1 GB of input CPU 216 -> 206 s, shuffle 0.59 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.35 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 269 -> 134 MB; at 6 GB of input CPU 682 -> 402 s, shuffle 3.58 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 2.09 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 705 -> 268 MB; with hot keys, at 1 GB of input CPU 190 -> 198 s, shuffle 0.59 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.35 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 269 -> 134 MB.

@@ -51,6 +51,21 @@ def _hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in draws.where(F.col("count") >= DRAWS_PER_PARTITION / 2).collect()]
 
 
+def count_hot_copies(rows: DataFrame, key: str, count: str) -> DataFrame:
+    """Merge the equal rows of hot keys. The new column ``count`` says how many each stands for.
+
+    If the other columns have few values, no key can then crowd a join. Merging the rows of all keys
+    would shuffle the whole table once more; this way a sample finds those that are worth it.
+    """
+    single = rows.withColumn(count, F.lit(1).cast("bigint"))
+    hot_keys = _hot_keys(rows, key)
+    if not hot_keys:
+        return single
+    is_hot = F.col(key).isin(hot_keys)
+    merged = rows.where(is_hot).groupBy(*rows.columns).agg(F.count("*").alias(count))
+    return single.where(~is_hot.eqNullSafe(True)).unionByName(merged)
+
+
 def _left_join(rows: DataFrame, table: DataFrame, key: str, *also: Column) -> DataFrame:
     same_key = F.col(key).eqNullSafe(F.col("_table_key"))
     keyed = table.withColumnRenamed(key, "_table_key")

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.operators import metrics
+from purser.operators.joins import count_hot_copies
+from purser.operators.partitions import shuffle_partitions
 from purser.operators.split import fold_by_key
 from purser.passengers.rules import LABELLED
 from purser.passengers.tables import KEY, LABEL, read_passengers, read_table
@@ -63,15 +65,23 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accuracy_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where each model goes wrong, by the sex and travel class of the passengers."""
-    # Both sides shrink to one row per passenger first, so a much-scored one cannot skew the join.
-    cells = metrics.confusion_cells(_logged_scores(spark, data_dir), [KEY, "scorer"])
-    traits = read_passengers(spark, data_dir, LABELLED).select(KEY, "sex", "pclass").distinct()
-    joined = cells.join(traits.withColumn("is_matched", F.lit(True)), KEY, "left")
+    # Each side is shuffled once, by passenger. Of a score, only its side of the cut-off matters.
+    predicted = metrics.predicted_label("score").alias("predicted")
+    outcomes = _logged_scores(spark, data_dir).select(KEY, "scorer", LABEL, predicted)
+    # Rows with the same id are copies, so the greatest of a passenger's values is the only one.
+    traits = (
+        read_passengers(spark, data_dir, LABELLED)
+        .groupBy(KEY)
+        .agg(F.max("sex").alias("sex"), F.max("pclass").alias("pclass"))
+        .withColumn("is_matched", F.lit(True))
+    )
+    counted = count_hot_copies(outcomes, KEY, "n_copies")
+    # These rows compress so well that partitions merged by size would give a task more to sort.
+    joined = counted.repartition(shuffle_partitions(spark), KEY).join(traits, KEY, "left")
 
     slices = ["scorer", "is_matched", "sex", "pclass"]
-    sums = [F.sum(name).alias(name) for name in metrics.CONFUSION_CELLS]
-    per_slice = joined.fillna({"is_matched": False}).groupBy(*slices).agg(*sums)
-    rates = metrics.with_rates(per_slice)
+    scores = metrics.as_scores(joined.fillna({"is_matched": False}), "predicted", LABEL, "n_copies")
+    rates = metrics.with_rates(metrics.confusion_cells(scores, slices))
     return rates.select(*slices, "n_rows", "false_pos", "false_neg", "accuracy")
 
 

@@ -8,7 +8,7 @@ from purser.catalog import jobs
 from purser.passengers.manifests import parse_manifests
 from purser.passengers.model import PassengerModel, read_examples
 from purser.passengers.tables import KEY, read_table
-from tests.support import physical_plan, session_settings
+from tests.support import AS_IF_LARGE, physical_plan, session_settings
 
 # HotSpot leaves longer methods to its interpreter, which makes each row several times dearer.
 LONGEST_COMPILED_METHOD = 8_000
@@ -51,6 +51,13 @@ def test_scans_read_only_what_is_needed(plan_of):
     assert plan_of("missing_ages_by_title").count("struct<name:string,age:double>") == 2
 
 
+def test_slices_shuffle_scores_and_passengers_once_each(spark, plan_of):
+    with session_settings(spark, AS_IF_LARGE):
+        plan = plan_of("accuracy_by_slice")
+    assert plan.count(f"Exchange hashpartitioning({KEY}") == 2
+    assert "Broadcast" not in plan
+
+
 def test_a_preview_sorts_no_table(plan_of):
     plan = plan_of("preview_rows")
     assert "TakeOrderedAndProject" in plan

@@ -8,14 +8,23 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from purser.catalog import sql_definitions
 from purser.operators.encode import learn_vocabularies, with_indexes
-from purser.operators.joins import join_strategy, lookup
+from purser.operators.joins import count_hot_copies, join_strategy, lookup
 from purser.operators.ordering import number_rows, running_totals
 from purser.operators.quantiles import exact_medians, exact_quantiles
+from purser.plans.evaluation import accuracy_by_slice
 from purser.sources.scratch import stage
 from purser.sources.tables import small_table
 from purser.streaming.runner import Pace, append_to_table
-from tests.support import AS_IF_LARGE, assert_same_rows, physical_plan, session_settings
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_same_rows,
+    physical_plan,
+    session_settings,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -40,6 +49,40 @@ def test_lookup_spreads_a_key_that_holds_most_rows_as_exact_copies(spark, as_if_
     assert largest_task_share(joined) < 0.4
 
 
+def test_the_copies_of_a_hot_key_are_merged_and_no_row_is_lost(spark, as_if_large):
+    key = F.when(F.col("id") % 5 == 0, 7).when(F.col("id") % 1000 > 1, F.col("id")).alias("key")
+    rows = spark.range(20_000, numPartitions=16).select(key, (F.col("id") % 2).alias("label"))
+    counted, totals = count_hot_copies(rows, "key", "n").collect(), Counter()
+    for row in counted:
+        totals[row.key, row.label] += row.n
+    assert totals == Counter(map(tuple, rows.collect()))
+    assert sum(row.key == 7 for row in counted) == 2
+
+
+@pytest.mark.parametrize("hot_ids", [[], [3], [3, -1], [None]])
+@pytest.mark.parametrize("n_passengers", [0, 300])
+def test_slices_count_every_score_once(spark, as_if_large, tmp_path, n_passengers, hot_ids):
+    rng = random.Random(3)
+    sexes, classes = ["male", "Male", "male ", "", None], [0, 1, None]
+    passengers = [
+        {"passenger_id": number or None, "sex": rng.choice(sexes), "pclass": rng.choice(classes)}
+        for number in range(n_passengers)
+    ]
+    scores = [
+        {
+            "passenger_id": passenger_id,
+            "scorer": rng.choice(["a", "", None]),
+            "score": rng.choice([-1.0, 0.5, 0.51, 7.0, math.nan, math.inf, None]),
+            "survived": rng.choice([0, 0, 1, 1, 9, None]),
+        }
+        for passenger_id in [None, *range(400), *hot_ids * 200]
+    ]
+    tables = {"passengers_labelled": passengers + passengers[:50], "candidate_scores": scores * 2}
+    folder = write_tables(tmp_path, tables)
+    sql = sql_definitions()["accuracy_by_slice"]
+    assert_matches_sql(accuracy_by_slice(spark, folder), folder, sql)
+
+
 def test_a_streams_hot_category_is_known_from_the_vocabulary(spark, as_if_large, tmp_path):
     sex = F.when(F.col("id") % 10 > 0, "male").otherwise("female").alias("sex")
     rows = spark.range(8_000, numPartitions=16).select(sex)
