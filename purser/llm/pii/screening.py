op7_personal_data: hold less memory while a passage is cut

Symptom: On text with few distinct words and many blanks, such as indented source code, cutting words in bulk needed more worker memory than the cache it replaced.
Evidence: Cutting keeps several arrays with an entry for every word and blank of a passage, and Arrow held on to that space while the passage was screened.
Fix: Halve the passages, index their parts with 32 bits and release Arrow's unused memory after each cut. Spans are unchanged.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 863 -> 582 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 60 -> 33 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6303 -> 3574 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 146 -> 80 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 492 -> 317 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -34,7 +34,7 @@ from purser.llm.workers import as_lists, offsets_of
 
 # Tokens take many times the memory of their text, so a text is read in passages, cut at blanks.
 # Within one, equal words share their work.
-_PASSAGE = re.compile(r"\S.{0,1000000}\S*\s*", re.DOTALL)
+_PASSAGE = re.compile(r"\S.{0,500000}\S*\s*", re.DOTALL)
 # Bounds take some hundred bytes for each piece, so they are worked out for this many at a time.
 _PIECES_PER_WINDOW = 6000
 # Passages and windows overlap by the pieces that a candidate and its cue reach over.
@@ -154,7 +154,7 @@ def _cut(passage: str) -> tuple[pa.DictionaryArray, pa.Array, str]:
     words = _words(passage)
     parts = pa.array(_PART.findall(_spaced(words.dictionary) + " "), pa.string())
     word_ends = 1 + np.flatnonzero(pc.ends_with(parts, " "))
-    by_word = as_lists(np.arange(len(parts)), np.diff(word_ends, prepend=0))
+    by_word = as_lists(np.arange(len(parts), dtype=np.int32), np.diff(word_ends, prepend=0))
     in_order = by_word.take(words.indices).flatten()
 
     trimmed = pc.utf8_rtrim(parts, _BLANKS)
@@ -171,6 +171,8 @@ def _windows(text: str) -> Iterator[tuple[_Facts, np.ndarray]]:
         offset = np.int64(passage.start() - len(overlap))
         padding = "\n" * MAX_TOKENS if passage.end() == len(text) else ""
         pieces, starts, overlap = _cut(f"{overlap}{passage[0]}{padding}")
+        # Arrow would keep what the cutting needed while the passage is screened.
+        pa.default_memory_pool().release_unused()
         table = _described(pieces.dictionary)
         for first in range(0, len(pieces) - _OVERLAP, _PIECES_PER_WINDOW):
             window = slice(first, first + _PIECES_PER_WINDOW + _OVERLAP)
